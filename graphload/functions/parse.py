@@ -34,19 +34,19 @@ def _col(c) -> Column:
 def parse_int64(c) -> Column:
     """Optional sign and decimal digits with optional blanks, fitting 64 bits; else null."""
     c = _col(c)
-    return F.when(c.rlike(INTEGER_PATTERN), F.trim(c, " \t").try_cast("bigint"))
+    return F.when(c.rlike(INTEGER_PATTERN), F.trim(c, F.lit(" \t")).try_cast("bigint"))
 
 
 def parse_date(c) -> Column:
     """A valid calendar date written exactly yyyy-MM-dd; else null."""
     c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def parse_float(c, allow_nan: bool = True) -> Column:
     """Decimal or exponent notation, optionally NaN, finite otherwise; else null."""
     c = _col(c)
-    text = F.trim(c, " \t")
+    text = F.trim(c, F.lit(" \t"))
     value = F.when(c.rlike(FLOAT_PATTERN), text.try_cast("double"))
     finite_or_nan = F.when(F.isnan(value), F.lit(allow_nan)).otherwise(
         (value != float("inf")) & (value != float("-inf"))
@@ -57,7 +57,7 @@ def parse_float(c, allow_nan: bool = True) -> Column:
 def parse_decimal_10_2(c) -> Column:
     """Plain decimal rounded half away from zero to two places, |x| < 10^8; else null."""
     c = _col(c)
-    exact = F.when(c.rlike(DECIMAL_PATTERN), F.trim(c, " \t").try_cast("decimal(38,28)"))
+    exact = F.when(c.rlike(DECIMAL_PATTERN), F.trim(c, F.lit(" \t")).try_cast("decimal(38,28)"))
     rounded = F.round(exact, 2)
     return F.when(F.abs(rounded) < F.lit(DECIMAL_10_2_LIMIT), rounded.cast("decimal(10,2)"))
 
