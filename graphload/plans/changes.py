@@ -24,7 +24,7 @@ from graphload.sources.dropped_files import load_item_lines
 from graphload.sources.tables import Tables
 
 
-def _write(graph, name: str) -> dict[str, str]:
+def _write(graph, name: str) -> dict[str, list[str]]:
     spark = next(iter(graph.nodes.values())).sparkSession
     return graph_store.write_graph(graph, scratch_dir(spark, name))
 
@@ -219,7 +219,7 @@ def delete_detach(spark: SparkSession, tables_dir: str) -> DataFrame:
     doomed = g.invoices.where(is_true(F.col("issued") < F.lit(dt.date(2024, 1, 15)))).select("_nid")
     new_graph, removed = mutate.delete_nodes(g, invoices_to_delete=doomed)
     folders = _write(new_graph, "delete")
-    kept_edges = spark.read.parquet(folders["BELONGS_TO"])
+    kept_edges = spark.read.parquet(*folders["BELONGS_TO"])
     had = g.belongs_to.select("src").distinct()
     orphans = had.join(kept_edges.select("src").distinct(), "src", "left_anti")
     return (

@@ -107,22 +107,22 @@ def run_load(
         attempt = scratch_dir(spark, "checked").rsplit("/", 1)[1]
         checked.write.parquet(f"{checked_path}/{attempt}")
         quarantine_rows(rejected, invoice_items).write.parquet(f"{root}/_quarantine/{attempt}")
-        graph_store._write_pointer(spark, f"{checked_path}/_SUCCESS_MARK", {"checked": f"{checked_path}/{attempt}"})
-    checked_data = graph_store._read_pointer(spark, f"{checked_path}/_SUCCESS_MARK")["checked"]
+        graph_store._write_pointer(spark, f"{checked_path}/_SUCCESS_MARK", {"checked": [f"{checked_path}/{attempt}"]})
+    checked_data = graph_store._read_pointer(spark, f"{checked_path}/_SUCCESS_MARK")["checked"][0]
     checked = spark.read.parquet(checked_data)
     graph = load_tables(checked.where(F.col("accepted")), invoice_items)
     folders = graph_store.write_graph(graph, root, stop_after=stop_after)
     return load_summary(spark, checked, folders)
 
 
-def load_summary(spark: SparkSession, checked: DataFrame, folders: dict[str, str]) -> DataFrame:
+def load_summary(spark: SparkSession, checked: DataFrame, folders: dict[str, list[str]]) -> DataFrame:
     counts = checked.agg(
         F.count("*").alias("extracted"),
         F.count_if(F.col("accepted")).alias("processed"),
         F.count_if(~F.col("accepted")).alias("failed"),
     )
-    items = spark.read.parquet(folders["InvoiceItem"]).agg(F.count("*").alias("items"))
-    edges = spark.read.parquet(folders["BELONGS_TO"]).agg(F.count("*").alias("edges"))
+    items = spark.read.parquet(*folders["InvoiceItem"]).agg(F.count("*").alias("items"))
+    edges = spark.read.parquet(*folders["BELONGS_TO"]).agg(F.count("*").alias("edges"))
     return counts.crossJoin(items).crossJoin(edges)
 
 
@@ -219,3 +219,22 @@ SELECT 'Invoice' AS "table", count(*) FILTER (WHERE violations = 0) AS rows FROM
 UNION ALL SELECT 'InvoiceItem', CAST(COALESCE(sum(n) FILTER (WHERE violations = 0), 0) AS BIGINT) FROM per
 UNION ALL SELECT 'BELONGS_TO', CAST(COALESCE(sum(n) FILTER (WHERE violations = 0), 0) AS BIGINT) FROM per
 """
+
+
+def jdbc_extract(spark: SparkSession, tables_dir: str, partitions: int = 4) -> DataFrame:
+    """The extract read from a relational database in parallel key ranges.
+
+    The invoice tables are first copied into an in-process database; both
+    are then read back split into key ranges and nested as the extract task
+    does.
+    """
+    from graphload.sources import jdbc
+    from graphload.sources.tables import SOURCE_SCHEMAS
+
+    t = Tables(spark, tables_dir)
+    url = jdbc.embedded_url()
+    jdbc.copy_to_embedded(t.invoices, url, "invoices")
+    jdbc.copy_to_embedded(t.invoice_items, url, "invoice_items")
+    invoices = jdbc.read_ranges(spark, url, "invoices", "id", partitions, SOURCE_SCHEMAS["invoices"])
+    items = jdbc.read_ranges(spark, url, "invoice_items", "invoice_id", partitions, SOURCE_SCHEMAS["invoice_items"])
+    return nest_extract(invoices, items)

@@ -3,8 +3,12 @@
 Layout of one stored graph under `root`:
 
     root/<Table>/attempt-<id>/    one Parquet dataset per write attempt
-    root/<Table>/_committed/      which attempt completed (a one-row JSON dataset)
-    root/_published/              the committed attempt of every table
+    root/<Table>/_committed/      which attempt completed (a small JSON dataset)
+    root/_published/              the data folders of every table
+
+A published table may list several folders: a graph that extends another
+one (an append) lists the base graph's folders plus its own, so appending
+never copies what is already stored.
 
 A table counts as written only when its commit record exists, and the graph
 is visible to readers only once `_published` is written, after all tables.
@@ -31,12 +35,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _read_pointer(spark: SparkSession, path: str) -> dict[str, str]:
-    return {row["table"]: row["path"] for row in spark.read.json(path).collect()}
+def _read_pointer(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Table name to data folders, from a small pointer dataset (one row per folder)."""
+    out: dict[str, list[str]] = {}
+    for row in spark.read.json(path).collect():
+        out.setdefault(row["table"], []).append(row["path"])
+    return {k: sorted(v) for k, v in out.items()}
 
 
-def _write_pointer(spark: SparkSession, path: str, entries: dict[str, str]) -> None:
-    rows = [(k, v) for k, v in sorted(entries.items())]
+def _write_pointer(spark: SparkSession, path: str, entries: dict[str, list[str]]) -> None:
+    rows = [(k, p) for k, paths in sorted(entries.items()) for p in paths]
     spark.createDataFrame(rows, "table STRING, path STRING").coalesce(1).write.mode("errorifexists").json(path)
 
 
@@ -48,7 +56,7 @@ def graph_tables(graph: Graph) -> dict[str, DataFrame]:
     return {**graph.nodes, **graph.edges}
 
 
-def committed_tables(spark: SparkSession, root: str, schema: GraphSchema = INVOICE_GRAPH) -> dict[str, str]:
+def committed_tables(spark: SparkSession, root: str, schema: GraphSchema = INVOICE_GRAPH) -> dict[str, list[str]]:
     """Tables of `root` whose write completed before, with their data folders."""
     done = {}
     for name in table_names(schema):
@@ -66,11 +74,14 @@ class StopRequested(RuntimeError):
     """Raised by a test hook to stop a write part-way, as a crash would."""
 
 
-def write_graph(graph: Graph, root: str, stop_after: str | None = None) -> dict[str, str]:
+def write_graph(graph: Graph, root: str, stop_after: str | None = None,
+                base: dict[str, list[str]] | None = None) -> dict[str, list[str]]:
     """Write every table of `graph` under `root`, then publish.  Restart-safe.
 
-    Returns the published table folders.  `stop_after` names a table after
-    whose commit the write stops, simulating a crash for restart tests.
+    Returns the published table folders.  With `base` (the folders of a
+    published graph) the written tables extend it.  `stop_after` names a
+    table after whose commit the write stops, simulating a crash for
+    restart tests.
     """
     spark = next(iter(graph.nodes.values())).sparkSession
     if is_published(spark, root):
@@ -80,12 +91,19 @@ def write_graph(graph: Graph, root: str, stop_after: str | None = None) -> dict[
         if name not in done:
             data = f"{root}/{name}/attempt-{uuid.uuid4().hex[:12]}"
             df.write.mode("errorifexists").parquet(data)
-            _write_pointer(spark, f"{root}/{name}/_committed", {name: data})
-            done[name] = data
+            _write_pointer(spark, f"{root}/{name}/_committed", {name: [data]})
+            done[name] = [data]
         if stop_after == name:
             raise StopRequested(f"stopped after writing {name}")
-    _write_pointer(spark, f"{root}/_published", done)
-    return done
+    published = {n: [*(base or {}).get(n, []), *paths] for n, paths in done.items()}
+    _write_pointer(spark, f"{root}/_published", published)
+    return published
+
+
+def published_folders(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    if not is_published(spark, root):
+        raise FileNotFoundError(f"no published graph at {root}")
+    return _read_pointer(spark, f"{root}/_published")
 
 
 def read_graph(spark: SparkSession, root: str, schema: GraphSchema = INVOICE_GRAPH) -> Graph:
@@ -93,6 +111,6 @@ def read_graph(spark: SparkSession, root: str, schema: GraphSchema = INVOICE_GRA
     if not is_published(spark, root):
         raise FileNotFoundError(f"no published graph at {root}")
     folders = _read_pointer(spark, f"{root}/_published")
-    nodes = {n: spark.read.schema(t.table_schema).parquet(folders[n]) for n, t in schema.nodes.items()}
-    edges = {n: spark.read.schema(t.table_schema).parquet(folders[n]) for n, t in schema.edges.items()}
+    nodes = {n: spark.read.schema(t.table_schema).parquet(*folders[n]) for n, t in schema.nodes.items()}
+    edges = {n: spark.read.schema(t.table_schema).parquet(*folders[n]) for n, t in schema.edges.items()}
     return Graph(schema, nodes, edges)
