@@ -40,8 +40,6 @@ ARITHMETIC_OPS = PRICE_OPS[1:]
 CHANGE_STATUS_SCHEMA = "change_id BIGINT, item_id BIGINT, seq BIGINT, op STRING, status STRING, reason STRING"
 FOLD_SCHEMA = "item_id BIGINT, seq BIGINT, applied BOOLEAN, price DOUBLE"
 
-_INIT_SEQ = -(2**63)
-
 # The fold below runs in Python workers; shipping it by value means workers need only
 # numpy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,10 +48,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def _fold_prices(batches):
     """Apply price changes per item in sequence order.
 
-    Input rows (item_id, seq, op, value, value_null) arrive sorted by item
-    then seq; an `init` row carries the item's starting price.  Emits, per
-    row, whether it applied and the price after it (null stays null, NaN
-    stays NaN).
+    Input rows (item_id, seq, op, value, value_null, start, start_null)
+    arrive sorted by item then seq; `start` is the item's price before any
+    change.  Emits, per row, whether it applied and the price after it (null
+    stays null, NaN stays NaN).
     """
     item, price = None, None
     for pdf in batches:
@@ -61,16 +59,19 @@ def _fold_prices(batches):
         ops = pdf["op"].to_numpy()
         vals = pdf["value"].to_numpy(dtype="float64", na_value=np.nan)
         nulls = pdf["value_null"].to_numpy(dtype=bool)
+        starts = pdf["start"].to_numpy(dtype="float64", na_value=np.nan)
+        start_nulls = pdf["start_null"].to_numpy(dtype=bool)
         applied = np.zeros(len(pdf), dtype=bool)
         after = np.full(len(pdf), np.nan, dtype="float64")
         after_null = np.zeros(len(pdf), dtype=bool)
         for i in range(len(pdf)):
             if items[i] != item:
-                item, price = items[i], None
+                item = items[i]
+                price = None if start_nulls[i] else float(starts[i])
             op = ops[i]
-            if op == "init" or op == "set_price":
+            if op == "set_price":
                 price = None if nulls[i] else float(vals[i])
-                applied[i] = op == "set_price"
+                applied[i] = True
             elif price is not None and not np.isnan(price):
                 v = float(vals[i])
                 if op == "add_price":
@@ -128,20 +129,20 @@ def judge_changes(graph_items: DataFrame, invoices: DataFrame, changes: DataFram
         ),
     )
     # The price fold over changes still valid so far.
-    price_rows = ch.where(op.isin(*PRICE_OPS) & F.col("_reason").isNull()).select(
-        "item_id", "seq", "op", "value", F.col("value").isNull().alias("value_null")
-    )
-    starts = graph_items.join(price_rows.select("item_id").distinct(), "item_id", "left_semi").select(
-        "item_id", F.lit(_INIT_SEQ).cast("bigint").alias("seq"), F.lit("init").alias("op"),
-        F.col("price").alias("value"), F.col("price").isNull().alias("value_null"),
+    # Each price change carries its item's starting price, so the fold needs only the rows of
+    # one item together and in order: hash partitioning by item, sorting within partitions.
+    starts = graph_items.select("item_id", F.col("price").alias("start"), F.col("price").isNull().alias("start_null"))
+    price_rows = (
+        ch.where(op.isin(*PRICE_OPS) & F.col("_reason").isNull())
+        .select("item_id", "seq", "op", "value", F.col("value").isNull().alias("value_null"))
+        .join(starts, "item_id", "inner")
     )
     folded = (
-        price_rows.unionByName(starts)
-        .repartition("item_id")
+        price_rows.repartition("item_id")
         .sortWithinPartitions("item_id", "seq")
         .mapInPandas(_fold_prices, FOLD_SCHEMA)
     )
-    ch = ch.join(folded.where(F.col("seq") != _INIT_SEQ).select("item_id", "seq", "applied"), ["item_id", "seq"], "left")
+    ch = ch.join(folded.select("item_id", "seq", "applied"), ["item_id", "seq"], "left")
     reason = F.coalesce(
         F.col("_reason"),
         F.when(op.isin(*ARITHMETIC_OPS) & ~F.col("applied"), F.lit("price_not_a_number")),
