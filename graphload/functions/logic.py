@@ -38,3 +38,17 @@ def count_true(p: Column) -> Column:
 
 def count_false(p: Column) -> Column:
     return F.count_if(is_false(p))
+
+
+_OPS = {">": "__gt__", ">=": "__ge__", "<": "__lt__", "<=": "__le__", "==": "__eq__"}
+
+
+def num_filter(c, op: str, value) -> Column:
+    """A numeric comparison for use as a whole filter condition.
+
+    Keeps the same rows as `is_true(num(c) <op> value)`: unknown and false
+    both drop a row, so NaN only needs excluding.  Unlike that form, the
+    plain comparison reaches the Parquet scan as a pushed filter.
+    """
+    c = _col(c)
+    return getattr(c, _OPS[op])(value) & ~F.isnan(c)

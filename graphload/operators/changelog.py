@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from graphload.functions.parse import id_text
 from graphload.model import Graph
+from graphload.session import checkpoint_root
 
 # Change operations, spelled exactly; anything else is rejected.
 PRICE_OPS = ("set_price", "add_price", "subtract_price", "multiply_price", "divide_price")
@@ -160,6 +161,11 @@ def replay(graph: Graph, changes: DataFrame) -> tuple[Graph, DataFrame]:
     items = graph.items.select(F.col("_nid").cast("bigint").alias("item_id"), "price")
     invoices = graph.invoices.select(F.col("_nid").cast("bigint").alias("invoice_id"))
     judged, folded = judge_changes(items, invoices, changes)
+    # Statuses and the price fold feed every output table; checkpointing them to the shared
+    # folder runs the fold once and cuts the lineage the outputs would otherwise repeat.
+    checkpoint_root(judged.sparkSession)
+    judged = judged.checkpoint(eager=True)
+    folded = folded.checkpoint(eager=True)
     ok = judged.where(F.col("status") == "applied")
 
     deleted = ok.where(F.col("op") == "delete").select(id_text("item_id").alias("_nid")).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphload.functions.logic import is_true, num
+from graphload.functions.logic import num_filter
 from graphload.operators import paging as pg
 from graphload.operators.traverse import edge_rows, item_links
 from graphload.plans.graph_sql import with_graph
@@ -117,7 +117,7 @@ def invoice_listing_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     each one's three dearest items and the number of qualifying invoices."""
     g = stored_graph(spark, tables_dir)
     links = item_links(g, ["itemId", "price"])
-    expensive = links.where(is_true(num("price") > 100)).select(F.col("dst").alias("_nid"))
+    expensive = links.where(num_filter("price", ">", 100)).select(F.col("dst").alias("_nid"))
     qualifying = g.invoices.join(expensive, "_nid", "left_semi")
     order = [F.col("issued").desc_nulls_first(), F.col("id").asc()]
     first = pg.page(qualifying.select("_nid", "id", "issued"), order, offset=0, limit=20)

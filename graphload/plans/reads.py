@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphload.functions.logic import is_true, num
+from graphload.functions.logic import is_true, num, num_filter
 from graphload.model import Graph
 from graphload.operators import traverse as tr
 from graphload.operators.build import graph_from_tables
@@ -202,7 +202,7 @@ def filter_equality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "is_null": pos.isNull(),
         "not_null": pos.isNotNull(),
     }
-    return _tests({k: inv.where(is_true(p)) for k, p in tests.items()}, "id")
+    return _tests({k: inv.where(p) for k, p in tests.items()}, "id")
 
 
 INVOICES_BY_POS_EQUALITY_SQL = with_graph("""
@@ -220,12 +220,13 @@ def filter_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = stored_graph(spark, tables_dir, with_edges=False)
     items = g.items.select(F.col("itemId").alias("id"), "price", "quantity")
     inv = g.invoices
+    # Whole filter conditions: unknown drops the row like false, and plain comparisons reach the scan.
     parts = {
-        "price_gt": items.where(is_true(num("price") > 4)),
-        "price_lte": items.where(is_true(num("price") <= 2)),
-        "quantity_lt": items.where(is_true(num("quantity") < 1)),
-        "issued_gte": inv.where(is_true(F.col("issued") >= F.lit(dt.date(2025, 1, 1)))),
-        "issued_lt": inv.where(is_true(F.col("issued") < F.lit(dt.date(2024, 3, 1)))),
+        "price_gt": items.where(num_filter("price", ">", 4)),
+        "price_lte": items.where(num_filter("price", "<=", 2)),
+        "quantity_lt": items.where(F.col("quantity") < 1),
+        "issued_gte": inv.where(F.col("issued") >= F.lit(dt.date(2025, 1, 1))),
+        "issued_lt": inv.where(F.col("issued") < F.lit(dt.date(2024, 3, 1))),
     }
     return _tests(parts, "id")
 
@@ -251,7 +252,7 @@ def filter_string(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id_starts": id_.startswith("12"),
         "id_ends": id_.endswith("7"),
     }
-    return _tests({k: inv.where(is_true(p)) for k, p in tests.items()}, "id")
+    return _tests({k: inv.where(p) for k, p in tests.items()}, "id")
 
 
 INVOICES_BY_TEXT_MATCH_SQL = with_graph("""

@@ -53,13 +53,13 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(v):
-    """Comparable form of a value: floats to 9 significant digits, NaN as text."""
+    """Comparable form of a value: decimals as floats, NaN as text, nesting as tuples."""
     if v is None:
         return None
     if isinstance(v, float):
-        return "NaN" if math.isnan(v) else float(f"{v:.9g}")
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -84,4 +84,19 @@ def sql_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _key(r):
-    return tuple((x is None, str(x)) for x in r)
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in r)
+
+
+def close(a, b) -> bool:
+    """Equal, with floats compared to a relative tolerance of 1e-9."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_rows_equal(got: list[tuple], expected: list[tuple]) -> None:
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert close(g, e), (g, e)

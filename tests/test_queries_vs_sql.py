@@ -7,7 +7,7 @@ repeated keys).
 from __future__ import annotations
 
 import pytest
-from conftest import duck, rows_of, sql_rows, tables_dir
+from conftest import assert_rows_equal, duck, rows_of, sql_rows, tables_dir
 
 from graphload.plans import aggregates, changes, checks, files, load, pages, reads, reload
 from graphload.streaming import jobs as streams
@@ -84,6 +84,4 @@ def test_query_matches_sql(spark, folder, query, sql):
     df = query(spark, path)
     cols, expected = sql_rows(duck(path), sql)
     assert df.columns == cols
-    got = rows_of(df)
-    assert len(got) == len(expected)
-    assert got == expected
+    assert_rows_equal(rows_of(df), expected)
