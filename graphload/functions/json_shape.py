@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphload.session import checkpoint_root
+
 
 def is_complete_json(body) -> Column:
     """True when the text is exactly one well-formed JSON value."""
@@ -39,6 +41,7 @@ def field_paths(df: DataFrame, body: str, keep: list[str], max_depth: int = 64)
     Levels are expanded one at a time until no object or array is left; the
     loop runs once per nesting level of the data, not once per row.
     """
+    checkpoint_root(df.sparkSession)
     cur = df.where(is_complete_json(body)).select(
         *keep, F.lit("").alias("path"), F.parse_json(F.col(body)).alias("v"), F.lit(False).alias("keyed")
     )
@@ -56,9 +59,11 @@ def field_paths(df: DataFrame, body: str, keep: list[str], max_depth: int = 64)
         arrays = cur.where(as_arr.isNotNull()).select(
             *keep, "path", F.explode(as_arr).alias("v"), F.lit(False).alias("keyed")
         )
-        nxt = objects.unionByName(arrays)
-        found.append(objects.select(*keep, "path", json_type(F.col("v")).alias("type")))
-        containers = nxt.where(
+        # Each level is checkpointed, so the next level and the final union read it
+        # instead of re-parsing every body from the start.
+        level = objects.unionByName(arrays).checkpoint(eager=True)
+        found.append(level.where("keyed").select(*keep, "path", json_type(F.col("v")).alias("type")))
+        containers = level.where(
             F.col("v").try_cast("map<string,variant>").isNotNull() | F.col("v").try_cast("array<variant>").isNotNull()
         )
         if containers.isEmpty():

@@ -138,10 +138,13 @@ def judge_changes(graph_items: DataFrame, invoices: DataFrame, changes: DataFram
         .select("item_id", "seq", "op", "value", F.col("value").isNull().alias("value_null"))
         .join(starts, "item_id", "inner")
     )
+    # Checkpointed: statuses and final prices both read the fold, which runs once.
+    checkpoint_root(ch.sparkSession)
     folded = (
         price_rows.repartition("item_id")
         .sortWithinPartitions("item_id", "seq")
         .mapInPandas(_fold_prices, FOLD_SCHEMA)
+        .checkpoint(eager=True)
     )
     ch = ch.join(folded.select("item_id", "seq", "applied"), ["item_id", "seq"], "left")
     reason = F.coalesce(
@@ -161,11 +164,9 @@ def replay(graph: Graph, changes: DataFrame) -> tuple[Graph, DataFrame]:
     items = graph.items.select(F.col("_nid").cast("bigint").alias("item_id"), "price")
     invoices = graph.invoices.select(F.col("_nid").cast("bigint").alias("invoice_id"))
     judged, folded = judge_changes(items, invoices, changes)
-    # Statuses and the price fold feed every output table; checkpointing them to the shared
-    # folder runs the fold once and cuts the lineage the outputs would otherwise repeat.
-    checkpoint_root(judged.sparkSession)
+    # Statuses feed every output table; checkpointing them to the shared folder cuts the
+    # lineage the outputs would otherwise repeat.
     judged = judged.checkpoint(eager=True)
-    folded = folded.checkpoint(eager=True)
     ok = judged.where(F.col("status") == "applied")
 
     deleted = ok.where(F.col("op") == "delete").select(id_text("item_id").alias("_nid")).distinct()

@@ -18,7 +18,7 @@ from graphload.operators import changelog, mutate
 from graphload.plans.files import _item_lines_sql
 from graphload.plans.graph_sql import with_graph
 from graphload.plans.reads import stored_graph
-from graphload.session import scratch_dir
+from graphload.session import checkpoint_root, scratch_dir
 from graphload.sources import graph_store
 from graphload.sources.dropped_files import load_item_lines
 from graphload.sources.tables import Tables
@@ -273,7 +273,9 @@ def create_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     missing invoice once; rows with a null invoice, price or quantity or a NaN price are rejected."""
     g, t = stored_graph(spark, tables_dir, with_edges=False), Tables(spark, tables_dir)
     rows, _ = load_item_lines(t.item_csv)
-    rows = rows.withColumn("_inv", id_text("invoice_id"))
+    # The typed lines feed the new nodes, edges and the report: checkpoint them once.
+    checkpoint_root(spark)
+    rows = rows.withColumn("_inv", id_text("invoice_id")).checkpoint(eager=True)
     bad = F.col("invoice_id").isNull() | F.col("price").isNull() | F.isnan("price") | F.col("quantity").isNull()
     ok, rejected = rows.where(~bad), rows.where(bad)
     missing = ok.select(F.col("_inv").alias("id")).join(g.invoices.select(F.col("_nid").alias("id")), "id", "left_anti")

@@ -100,15 +100,13 @@ def run_load(
     Restart-safe: tables committed by an earlier, stopped run under the same
     `root` are kept and only the missing ones are written.
     """
-    checked_path = f"{root}/_checked"
-    if not graph_store._exists(spark, f"{checked_path}/_SUCCESS_MARK"):
+    checked_data = graph_store.committed_attempt(spark, f"{root}/_checked")
+    if checked_data is None:
         checked = validate_extract(invoices, invoice_items)
         accepted, rejected = enforce(checked, mode)
-        attempt = scratch_dir(spark, "checked").rsplit("/", 1)[1]
-        checked.write.parquet(f"{checked_path}/{attempt}")
-        quarantine_rows(rejected, invoice_items).write.parquet(f"{root}/_quarantine/{attempt}")
-        graph_store._write_pointer(spark, f"{checked_path}/_SUCCESS_MARK", {"checked": [f"{checked_path}/{attempt}"]})
-    checked_data = graph_store._read_pointer(spark, f"{checked_path}/_SUCCESS_MARK")["checked"][0]
+        if graph_store.committed_attempt(spark, f"{root}/_quarantine") is None:
+            graph_store.write_attempt(quarantine_rows(rejected, invoice_items), f"{root}/_quarantine")
+        checked_data = graph_store.write_attempt(checked, f"{root}/_checked")
     checked = spark.read.parquet(checked_data)
     graph = load_tables(checked.where(F.col("accepted")), invoice_items)
     folders = graph_store.write_graph(graph, root, stop_after=stop_after)

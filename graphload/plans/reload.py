@@ -82,17 +82,21 @@ def snapshot_graph(snapshot: DataFrame, item_lines: DataFrame, batch: str) -> Gr
 
 
 def reload(spark: SparkSession, graph_root: str, invoice_lines: DataFrame, item_lines: DataFrame,
-           policy: str, out_root: str) -> dict[str, list[str]]:
+           policy: str, out_root: str, judged: DataFrame | None = None) -> dict[str, list[str]]:
     """Reload a snapshot into the published graph at `graph_root` under a policy.
 
     Writes the extended graph under `out_root` and returns its folders; the
     `error` policy raises `ConflictError` and writes nothing on a conflict.
+    `judged` may pass the snapshot's `snapshot_invoices` against this graph,
+    when it is already computed.
     """
     if policy not in POLICIES:
         raise ValueError(f"unknown policy {policy!r}")
     base = graph_store.published_folders(spark, graph_root)
-    stored_ids = spark.read.parquet(*base["Invoice"]).select("id")
-    snap = snapshot_invoices(invoice_lines, item_lines, stored_ids).where("accepted")
+    if judged is None:
+        stored_ids = spark.read.parquet(*base["Invoice"]).select("id")
+        judged = snapshot_invoices(invoice_lines, item_lines, stored_ids)
+    snap = judged.where("accepted")
     if policy == "error" and not snap.where("conflict").isEmpty():
         raise ConflictError("snapshot invoices conflict with the graph; nothing was written")
     if policy == "skip":
@@ -107,18 +111,17 @@ def reload_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     graph_root = scratch_dir(spark, "reload-base")
     run_load(spark, t.invoices, t.invoice_items, graph_root)
-    inv_lines, _ = load_invoice_lines(t.invoice_csv)
-    item_lines, _ = load_item_lines(t.item_csv)
+    # The typed snapshot and its verdicts feed every policy: checkpoint them once.
+    inv_lines = load_invoice_lines(t.invoice_csv)[0].checkpoint(eager=True)
+    item_lines = load_item_lines(t.item_csv)[0].checkpoint(eager=True)
     stored_ids = spark.read.parquet(*graph_store.published_folders(spark, graph_root)["Invoice"]).select("id")
-    conflicts = (
-        snapshot_invoices(inv_lines, item_lines, stored_ids).where("accepted")
-        .agg(F.count_if("conflict").alias("conflicts"))
-    )
+    judged = snapshot_invoices(inv_lines, item_lines, stored_ids).checkpoint(eager=True)
+    conflicts = judged.where("accepted").agg(F.count_if("conflict").alias("conflicts"))
     rows = []
     for policy in POLICIES:
         out = scratch_dir(spark, f"reload-{policy}")
         try:
-            folders = reload(spark, graph_root, inv_lines, item_lines, policy, out)
+            folders = reload(spark, graph_root, inv_lines, item_lines, policy, out, judged=judged)
         except ConflictError:
             folders = graph_store.published_folders(spark, graph_root)
         counts = [

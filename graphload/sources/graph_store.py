@@ -3,15 +3,15 @@
 Layout of one stored graph under `root`:
 
     root/<Table>/attempt-<id>/    one Parquet dataset per write attempt
-    root/<Table>/_committed/      which attempt completed (a small JSON dataset)
     root/_published/              the data folders of every table
 
 A published table may list several folders: a graph that extends another
 one (an append) lists the base graph's folders plus its own, so appending
 never copies what is already stored.
 
-A table counts as written only when its commit record exists, and the graph
-is visible to readers only once `_published` is written, after all tables.
+A table counts as written only when an attempt folder holds the `_SUCCESS`
+marker Spark writes at job commit, and the graph is visible to readers only
+once `_published` is written, after all tables.
 A restarted write keeps committed tables and writes the others to new
 attempt folders, so nothing is written twice and no reader sees a partial
 table.  Nothing is ever overwritten or deleted.
@@ -27,9 +27,14 @@ from pyspark.sql.utils import AnalysisException
 from graphload.model import INVOICE_GRAPH, Graph, GraphSchema
 
 
+POINTER_SCHEMA = "table STRING, path STRING"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark-written dataset at `path` completed: its `_SUCCESS` marker is written
+    at job commit.  Resolving the path runs no job."""
     try:
-        spark.read.json(path).limit(1).collect()
+        spark.read.text(f"{path}/_SUCCESS")
         return True
     except AnalysisException:
         return False
@@ -38,14 +43,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def _read_pointer(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """Table name to data folders, from a small pointer dataset (one row per folder)."""
     out: dict[str, list[str]] = {}
-    for row in spark.read.json(path).collect():
+    for row in spark.read.schema(POINTER_SCHEMA).json(path).collect():
         out.setdefault(row["table"], []).append(row["path"])
     return {k: sorted(v) for k, v in out.items()}
 
 
 def _write_pointer(spark: SparkSession, path: str, entries: dict[str, list[str]]) -> None:
     rows = [(k, p) for k, paths in sorted(entries.items()) for p in paths]
-    spark.createDataFrame(rows, "table STRING, path STRING").coalesce(1).write.mode("errorifexists").json(path)
+    spark.createDataFrame(rows, POINTER_SCHEMA).coalesce(1).write.mode("errorifexists").json(path)
 
 
 def table_names(schema: GraphSchema) -> list[str]:
@@ -56,13 +61,34 @@ def graph_tables(graph: Graph) -> dict[str, DataFrame]:
     return {**graph.nodes, **graph.edges}
 
 
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The attempt folder under `folder` whose write completed, if any.
+
+    With no attempt written the path does not resolve and no job runs; the
+    listing job runs only when a restart finds earlier attempts.
+    """
+    try:
+        found = spark.read.format("binaryFile").load(f"{folder}/attempt-*/_SUCCESS").select("path").collect()
+    except AnalysisException:
+        return None
+    done = sorted(r["path"].rsplit("/", 1)[0] for r in found)
+    return done[0] if done else None
+
+
+def write_attempt(df: DataFrame, folder: str) -> str:
+    """Write `df` to a new attempt folder under `folder`; return its path."""
+    path = f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def committed_tables(spark: SparkSession, root: str, schema: GraphSchema = INVOICE_GRAPH) -> dict[str, list[str]]:
     """Tables of `root` whose write completed before, with their data folders."""
     done = {}
     for name in table_names(schema):
-        marker = f"{root}/{name}/_committed"
-        if _exists(spark, marker):
-            done.update(_read_pointer(spark, marker))
+        path = committed_attempt(spark, f"{root}/{name}")
+        if path:
+            done[name] = [path]
     return done
 
 
@@ -89,10 +115,7 @@ def write_graph(graph: Graph, root: str, stop_after: str | None = None,
     done = committed_tables(spark, root, graph.schema)
     for name, df in graph_tables(graph).items():
         if name not in done:
-            data = f"{root}/{name}/attempt-{uuid.uuid4().hex[:12]}"
-            df.write.mode("errorifexists").parquet(data)
-            _write_pointer(spark, f"{root}/{name}/_committed", {name: [data]})
-            done[name] = [data]
+            done[name] = [write_attempt(df, f"{root}/{name}")]
         if stop_after == name:
             raise StopRequested(f"stopped after writing {name}")
     published = {n: [*(base or {}).get(n, []), *paths] for n, paths in done.items()}

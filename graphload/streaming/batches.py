@@ -38,7 +38,10 @@ class BatchLog:
 
     def folders(self, table: str) -> list[str]:
         try:
-            rows = self.spark.read.json(f"{self.root}/batch=*/_committed").where(f"table = '{table}'").collect()
+            rows = (
+                self.spark.read.schema(graph_store.POINTER_SCHEMA).json(f"{self.root}/batch=*/_committed")
+                .where(f"table = '{table}'").collect()
+            )
         except AnalysisException:
             return []
         return sorted(r["path"] for r in rows)
