@@ -236,3 +236,97 @@ def jdbc_extract(spark: SparkSession, tables_dir: str, partitions: int = 4) -> D
     invoices = jdbc.read_ranges(spark, url, "invoices", "id", partitions, SOURCE_SCHEMAS["invoices"])
     items = jdbc.read_ranges(spark, url, "invoice_items", "invoice_id", partitions, SOURCE_SCHEMAS["invoice_items"])
     return nest_extract(invoices, items)
+
+
+# ---------------------------------------------------------------------------
+# Building blocks of the extract, as flat results
+
+
+def join_invoice_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inner join of invoices to their items: invoices without items and items whose invoice
+    is null or missing drop out.  One row per joined item."""
+    t = Tables(spark, tables_dir)
+    inv, items = t.invoices, t.invoice_items
+    return inv.join(items, inv["id"] == items["invoice_id"], "inner").select(
+        inv["id"], inv["issue_date"], inv["pos"], items["id"].alias("item_id"), items["price"], items["quantity"]
+    )
+
+
+JOINED_ITEMS_SQL = """
+SELECT i.id, i.issue_date, i.pos, ii.id AS item_id, ii.price, ii.quantity
+FROM invoices i JOIN invoice_items ii ON i.id = ii.invoice_id
+"""
+
+
+def _flat_nested(records: DataFrame) -> DataFrame:
+    """One row per nested item with its 1-based position in the invoice's list."""
+    entry = F.col("_e.node")
+    return records.select("id", F.posexplode("items.create").alias("_p", "_e")).select(
+        "id", (F.col("_p") + 1).cast("bigint").alias("position"), entry.getField("itemId").alias("itemId"),
+        entry.getField("invoiceId").alias("invoiceId"), entry.getField("price").alias("price"),
+        entry.getField("quantity").alias("quantity"),
+    )
+
+
+def nest_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items nested under their invoice in numeric item id order, reported flat with each
+    item's position in its invoice's list."""
+    t = Tables(spark, tables_dir)
+    return _flat_nested(nest_extract(t.invoices, t.invoice_items, ordered=False))
+
+
+def payload_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nested records written as JSON (null fields kept) and read back typed, reported
+    flat: the read-back rows must equal the written ones."""
+    t = Tables(spark, tables_dir)
+    path = scratch_dir(spark, "payload-json")
+    write_payload_json(nest_extract(t.invoices, t.invoice_items, ordered=False), path)
+    return _flat_nested(read_payload_json(spark, path))
+
+
+NESTED_ITEM_POSITIONS_SQL = """
+SELECT i.id, row_number() OVER (PARTITION BY i.id ORDER BY ii.id) AS position,
+       CAST(ii.id AS VARCHAR) AS itemId, CAST(i.id AS VARCHAR) AS invoiceId, ii.price, ii.quantity
+FROM invoices i JOIN invoice_items ii ON i.id = ii.invoice_id
+"""
+
+
+def order_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extract's hand-over order: invoices with items numbered by ascending numeric id,
+    next to the order of their ids as graph text ('10' before '2')."""
+    from graphload.operators.paging import global_row_number
+
+    t = Tables(spark, tables_dir)
+    ids = t.invoices.join(t.invoice_items.select(F.col("invoice_id").alias("id")).distinct(), "id", "left_semi")
+    by_number = global_row_number(ids.select("id"), [F.col("id").asc()], name="numeric_position")
+    return global_row_number(
+        by_number.withColumn("text", F.col("id").cast("string")), [F.col("text").asc()], name="text_position"
+    ).select("id", "numeric_position", "text_position")
+
+
+EXTRACT_ORDER_SQL = """
+SELECT id, row_number() OVER (ORDER BY id) AS numeric_position,
+       row_number() OVER (ORDER BY CAST(id AS VARCHAR)) AS text_position
+FROM invoices WHERE id IN (SELECT invoice_id FROM invoice_items)
+"""
+
+
+def graph_write_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the graph, publish it, and read the item nodes back from storage with their
+    invoice through the stored edges."""
+    t = Tables(spark, tables_dir)
+    root = scratch_dir(spark, "write-read")
+    run_load(spark, t.invoices, t.invoice_items, root)
+    g = graph_store.read_graph(spark, root)
+    edges = g.belongs_to.join(g.invoices.select(F.col("_nid").alias("dst"), F.col("id").alias("invoice")), "dst")
+    return g.items.join(edges.withColumnRenamed("src", "_nid"), "_nid").select(
+        "itemId", "invoiceId", "price", "quantity", "total", "invoice", "date", F.array_join("_labels", ":").alias("labels")
+    )
+
+
+STORED_ITEMS_SQL = _CHECKED_SQL + """
+SELECT CAST(ii.id AS VARCHAR) AS itemId, CAST(ii.invoice_id AS VARCHAR) AS invoiceId, ii.price,
+       CAST(ii.quantity AS DOUBLE) AS quantity, CAST(NULL AS DOUBLE) AS total,
+       CAST(ii.invoice_id AS VARCHAR) AS invoice, CAST(NULL AS DATE) AS date, 'InvoiceItem:PGInvoice' AS labels
+FROM invoice_items ii JOIN per ON per.id = ii.invoice_id WHERE per.violations = 0
+"""

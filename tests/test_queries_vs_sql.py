@@ -74,6 +74,11 @@ CASES = [
     (changes.upsert_invoices, changes.UPSERTED_INVOICES_SQL),
     (reload.reload_snapshot, reload.RELOAD_COUNTS_SQL),
     (streams.stream_upserts, changes.UPSERTED_INVOICES_SQL),
+    (load.join_invoice_items, load.JOINED_ITEMS_SQL),
+    (load.nest_items, load.NESTED_ITEM_POSITIONS_SQL),
+    (load.payload_json_roundtrip, load.NESTED_ITEM_POSITIONS_SQL),
+    (load.order_by_id, load.EXTRACT_ORDER_SQL),
+    (load.graph_write_read, load.STORED_ITEMS_SQL),
 ]
 
 
