@@ -38,7 +38,6 @@ PRICE_OPS = ("set_price", "add_price", "subtract_price", "multiply_price", "divi
 KNOWN_OPS = (*PRICE_OPS, "set_quantity", "connect", "disconnect", "delete")
 ARITHMETIC_OPS = PRICE_OPS[1:]
 
-CHANGE_STATUS_SCHEMA = "change_id BIGINT, item_id BIGINT, seq BIGINT, op STRING, status STRING, reason STRING"
 FOLD_SCHEMA = "item_id BIGINT, seq BIGINT, applied BOOLEAN, price DOUBLE"
 
 # The fold below runs in Python workers; shipping it by value means workers need only

@@ -17,12 +17,14 @@ from graphload.functions.parse import (
     fails, id_text, parse_date, parse_decimal_10_2, parse_float, parse_int64,
 )
 
-VIOLATION_COLUMNS = ["entity", "key", "rule", "field", "detail"]
-VIOLATION_SCHEMA = "entity STRING, key STRING, rule STRING, field STRING, detail STRING"
+
+def _lit(v) -> Column:
+    return v if isinstance(v, Column) else F.lit(v)
 
 
 def violations(df: DataFrame, entity, key: Column, rule, field, detail: Column | None = None) -> DataFrame:
-    lit = lambda v: v if isinstance(v, Column) else F.lit(v)
+    """Violation rows (entity, key, rule, field, detail), all text."""
+    lit = _lit
     return df.select(
         lit(entity).cast("string").alias("entity"),
         key.cast("string").alias("key"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from graphload.functions.logic import count_false, count_true, is_true
 from graphload.model import Graph
+from graphload.session import checkpoint_root
 
 
 def numeric_text_key(c) -> Column:
@@ -135,11 +136,17 @@ def multi_hop_counts(graph: Graph) -> DataFrame:
     an invoice's size.  Items linked to more than `MAX_SUBSET_INVOICES`
     invoices take an exact join-and-distinct path instead.
     """
-    pairs = edge_pairs(graph)
-    sets = pairs.groupBy("src").agg(F.array_sort(F.collect_set("dst")).alias("S"))
-    sets = sets.withColumn("k", F.size("S"))
+    # One row per linked item with its invoice set; every branch below derives from it, so
+    # the edges are scanned and grouped once.
+    checkpoint_root(graph.belongs_to.sparkSession)
+    sets = (
+        graph.belongs_to.groupBy("src").agg(F.array_sort(F.collect_set("dst")).alias("S"))
+        .withColumn("k", F.size("S"))
+        .checkpoint(eager=True)
+    )
+    pairs = sets.select("src", F.explode("S").alias("dst"))
     light = sets.where(F.col("k") <= MAX_SUBSET_INVOICES)
-    heavy_ids = sets.where(F.col("k") > MAX_SUBSET_INVOICES).select("src")
+    heavy = sets.where(F.col("k") > MAX_SUBSET_INVOICES)
 
     def subsets(df: DataFrame) -> DataFrame:
         masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.col("k")).cast("int") - 1)
@@ -157,8 +164,8 @@ def multi_hop_counts(graph: Graph) -> DataFrame:
 
     # Heavy items (rare): count them per light item by a join on shared invoices, and give
     # heavy items their own exact union by join and distinct.
-    heavy_pairs = pairs.join(heavy_ids, "src", "left_semi")
-    light_pairs = pairs.join(heavy_ids, "src", "left_anti")
+    heavy_pairs = heavy.select("src", F.explode("S").alias("dst"))
+    light_pairs = light.select("src", F.explode("S").alias("dst"))
     heavy_seen_by_light = (
         light_pairs.alias("x").join(heavy_pairs.alias("y"), F.col("x.dst") == F.col("y.dst"))
         .select(F.col("x.src").alias("src"), F.col("y.src").alias("other")).distinct()

@@ -75,6 +75,16 @@ def infer_payload_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def infer_node_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per label set of the stored graph, each property, its types and whether every node has it."""
+    return node_profile(stored_graph(spark, tables_dir, with_edges=False))
+
+
+def infer_edge_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per edge type of the stored graph, its end label sets and each property's types."""
+    return edge_profile(stored_graph(spark, tables_dir))
+
+
 def rebuild_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of the stored graph: per label set and edge type, each property's types and
     whether every node or edge has it."""
@@ -143,3 +153,7 @@ GRAPH_PROFILE_SQL = (
     + "\nUNION ALL\n"
     + _profile_sql("BELONGS_TO", "e", [("date", "Date", "date")], "InvoiceItem:PGInvoice", "Invoice")
 )
+
+# Node part and edge part of the profile.
+NODE_PROFILE_SQL = "SELECT * FROM (" + GRAPH_PROFILE_SQL + ") WHERE entity <> 'BELONGS_TO'"
+EDGE_PROFILE_SQL = "SELECT * FROM (" + GRAPH_PROFILE_SQL + ") WHERE entity = 'BELONGS_TO'"

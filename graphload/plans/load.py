@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphload.functions.parse import id_text
+from graphload.functions.parse import date_text, id_text
 from graphload.operators.build import item_violations, load_tables, validate_extract
 from graphload.operators.extract import extract_invoices as nest_extract
 from graphload.operators.extract import read_payload_json, write_payload_json
@@ -20,9 +20,6 @@ from graphload.session import scratch_dir
 from graphload.sources import graph_store
 from graphload.sources.tables import Tables
 
-LOAD_SUMMARY_SCHEMA = "extracted BIGINT, processed BIGINT, failed BIGINT, items BIGINT, edges BIGINT"
-
-
 class SchemaViolation(ValueError):
     """Raised by the `fail` gate when any invoice would be rejected."""
 
@@ -330,3 +327,84 @@ SELECT CAST(ii.id AS VARCHAR) AS itemId, CAST(ii.invoice_id AS VARCHAR) AS invoi
        CAST(ii.invoice_id AS VARCHAR) AS invoice, CAST(NULL AS DATE) AS date, 'InvoiceItem:PGInvoice' AS labels
 FROM invoice_items ii JOIN per ON per.id = ii.invoice_id WHERE per.violations = 0
 """
+
+
+def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A dry run of the load's gate: invoices extracted, those that would be processed and
+    those that would fail, without writing anything.  Zeros for empty input."""
+    t = Tables(spark, tables_dir)
+    return validate_extract(t.invoices, t.invoice_items).agg(
+        F.count("*").alias("extracted"),
+        F.count_if(F.col("accepted")).alias("processed"),
+        F.count_if(~F.col("accepted")).alias("failed"),
+    )
+
+
+GATE_COUNTS_SQL = _CHECKED_SQL + """
+SELECT count(*) AS extracted, count(*) FILTER (WHERE violations = 0) AS processed,
+       count(*) FILTER (WHERE violations > 0) AS failed
+FROM per
+"""
+
+
+def create_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split the nested create records of the extract into Invoice nodes, InvoiceItem nodes
+    and BELONGS_TO edges, write them, and return the created invoices (id, pos, issued)."""
+    from graphload.operators.build import split_nested
+
+    t = Tables(spark, tables_dir)
+    records = nest_extract(t.invoices, t.invoice_items, ordered=False).select(
+        F.col("id").cast("string").alias("id"), F.col("issue_date").alias("issued"), "pos", "items"
+    )
+    graph = split_nested(records)
+    root = scratch_dir(spark, "create-invoices")
+    graph_store.write_graph(graph, root)
+    return graph_store.read_graph(spark, root).invoices.select("id", "pos", "issued")
+
+
+CREATED_FROM_EXTRACT_SQL = """
+SELECT CAST(id AS VARCHAR) AS id, pos, issue_date AS issued
+FROM invoices WHERE id IN (SELECT invoice_id FROM invoice_items)
+"""
+
+
+def cast_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids and dates as the graph holds them: integer ids as plain decimal text, dates as
+    yyyy-MM-dd; null stays null."""
+    t = Tables(spark, tables_dir)
+    return t.invoices.select("id", id_text("id").alias("id_text"), date_text("issue_date").alias("issued_text"))
+
+
+IDS_AS_TEXT_SQL = """
+SELECT id, CAST(id AS VARCHAR) AS id_text, CAST(issue_date AS VARCHAR) AS issued_text FROM invoices
+"""
+
+
+def map_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source columns mapped to graph fields for each extracted invoice: id to text,
+    issue_date to issued, pos kept, and the number of nested items."""
+    t = Tables(spark, tables_dir)
+    records = nest_extract(t.invoices, t.invoice_items, ordered=False)
+    return records.select(
+        F.col("id").cast("string").alias("id"), F.col("issue_date").alias("issued"), "pos",
+        F.size("items.create").cast("bigint").alias("items"),
+    )
+
+
+MAPPED_FIELDS_SQL = """
+SELECT CAST(i.id AS VARCHAR) AS id, CAST(i.issue_date AS VARCHAR) AS issued, i.pos, count(*) AS items
+FROM invoices i JOIN invoice_items ii ON i.id = ii.invoice_id
+GROUP BY i.id, i.issue_date, i.pos
+"""
+
+
+def build_object(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per extracted item, its create object `{node: {itemId, invoiceId, price, quantity}}` as
+    JSON text with null-valued keys kept."""
+    t = Tables(spark, tables_dir)
+    records = nest_extract(t.invoices, t.invoice_items, ordered=False)
+    entries = records.select(F.explode("items.create").alias("e"))
+    return entries.select(
+        F.col("e.node.itemId").alias("itemId"),
+        F.to_json(F.col("e"), {"ignoreNullFields": "false"}).alias("object"),
+    )

@@ -26,19 +26,16 @@ ITEM_FILE_HEADER = ("no", "id", "quantity", "price")
 INVOICE_POSITIONAL_TARGETS = ("id", "issue_date", "pos")
 ITEM_POSITIONAL_TARGETS = ("invoice_id", "id", "price", "quantity")
 
-# Converter of each target column, and whether a null is allowed there.
+# Converter of each target column; pos is kept verbatim.
 _CONVERTERS = {
-    "id": (parse_int64, True),
-    "invoice_id": (parse_int64, True),
-    "issue_date": (parse_date, True),
-    "pos": (None, True),
-    "price": (parse_float, True),
-    "quantity": (parse_decimal_10_2, True),
+    "id": parse_int64,
+    "invoice_id": parse_int64,
+    "issue_date": parse_date,
+    "pos": None,
+    "price": parse_float,
+    "quantity": parse_decimal_10_2,
 }
 
-TYPED_INVOICE_SCHEMA = "file STRING, line BIGINT, id BIGINT, issue_date DATE, pos STRING"
-TYPED_ITEM_SCHEMA = "file STRING, line BIGINT, invoice_id BIGINT, id BIGINT, price DOUBLE, quantity DECIMAL(10,2)"
-
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file, line): re-delivered identical rows count once."""
@@ -54,7 +51,7 @@ def bind(lines: DataFrame, mapping: dict[str, str], not_null: tuple[str, ...] =
     """
     typed, bad = [], []
     for target, source in mapping.items():
-        conv, _ = _CONVERTERS[target]
+        conv = _CONVERTERS[target]
         raw = F.col(source)
         value = raw if conv is None else conv(raw)
         typed.append(value.alias(target))

@@ -219,3 +219,26 @@ def test_stream_upserts_survive_restart(spark):
     first = sorted(tuple(r) for r in streams.stream_upserts(spark, path, out).collect())
     again = sorted(tuple(r) for r in streams.stream_upserts(spark, path, out).collect())
     assert first == again
+
+
+def test_build_object_keeps_null_keys(spark):
+    path = tables_dir("odd")
+    from graphload.plans import load
+
+    rows = duckdb.sql(
+        f"SELECT ii.id, i.id AS inv, ii.price, ii.quantity FROM '{path}/invoices.parquet' i "
+        f"JOIN '{path}/invoice_items.parquet' ii ON i.id = ii.invoice_id"
+    ).fetchall()
+    expected = sorted((str(r[0]), str(r[1]), r[2], None if r[3] is None else float(r[3])) for r in rows)
+    got = []
+    for r in load.build_object(spark, path).collect():
+        obj = json.loads(r["object"])
+        assert set(obj) == {"node"} and set(obj["node"]) == {"itemId", "invoiceId", "price", "quantity"}
+        n = obj["node"]
+        assert n["itemId"] == r["itemId"]
+        got.append((n["itemId"], n["invoiceId"], n["price"], n["quantity"]))
+    got.sort(key=lambda x: (x[0], x[1]))
+    expected.sort(key=lambda x: (x[0], x[1]))
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert g[:2] == e[:2] and _same(g[2], e[2]) and _same(g[3], e[3]), (g, e)

@@ -214,3 +214,11 @@ def test_restart_after_stop_publishes_one_complete_graph(spark):
     assert first == again == clean
     g = graph_store.read_graph(spark, root)
     assert g.items.count() == g.items.select("_nid").distinct().count()
+
+
+def test_edges_read_from_either_end_agree(spark):
+    g = reads.stored_graph(spark, tables_dir("odd"))
+    cols = ["itemId", "id", "date", "price", "pos"]
+    a = sorted(tuple(r) for r in tr.edge_rows(g).select(*cols).collect())
+    b = sorted(tuple(r) for r in tr.edge_rows_from_invoice(g).select(*cols).collect())
+    assert a == b

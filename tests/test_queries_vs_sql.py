@@ -79,6 +79,12 @@ CASES = [
     (load.payload_json_roundtrip, load.NESTED_ITEM_POSITIONS_SQL),
     (load.order_by_id, load.EXTRACT_ORDER_SQL),
     (load.graph_write_read, load.STORED_ITEMS_SQL),
+    (load.load_summary, load.GATE_COUNTS_SQL),
+    (load.create_invoices, load.CREATED_FROM_EXTRACT_SQL),
+    (load.cast_to_text, load.IDS_AS_TEXT_SQL),
+    (load.map_fields, load.MAPPED_FIELDS_SQL),
+    (checks.infer_node_schema, checks.NODE_PROFILE_SQL),
+    (checks.infer_edge_schema, checks.EDGE_PROFILE_SQL),
 ]
 
 
