@@ -107,10 +107,10 @@ def run_load(
     checked = spark.read.parquet(checked_data)
     graph = load_tables(checked.where(F.col("accepted")), invoice_items)
     folders = graph_store.write_graph(graph, root, stop_after=stop_after)
-    return load_summary(spark, checked, folders)
+    return run_counts(spark, checked, folders)
 
 
-def load_summary(spark: SparkSession, checked: DataFrame, folders: dict[str, list[str]]) -> DataFrame:
+def run_counts(spark: SparkSession, checked: DataFrame, folders: dict[str, list[str]]) -> DataFrame:
     counts = checked.agg(
         F.count("*").alias("extracted"),
         F.count_if(F.col("accepted")).alias("processed"),

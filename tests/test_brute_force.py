@@ -236,7 +236,9 @@ def test_build_object_keeps_null_keys(spark):
         assert set(obj) == {"node"} and set(obj["node"]) == {"itemId", "invoiceId", "price", "quantity"}
         n = obj["node"]
         assert n["itemId"] == r["itemId"]
-        got.append((n["itemId"], n["invoiceId"], n["price"], n["quantity"]))
+        # Spark's JSON writer spells NaN as the string "NaN".
+        price = float("nan") if n["price"] == "NaN" else n["price"]
+        got.append((n["itemId"], n["invoiceId"], price, n["quantity"]))
     got.sort(key=lambda x: (x[0], x[1]))
     expected.sort(key=lambda x: (x[0], x[1]))
     assert len(got) == len(expected)

@@ -219,6 +219,9 @@ def test_restart_after_stop_publishes_one_complete_graph(spark):
 def test_edges_read_from_either_end_agree(spark):
     g = reads.stored_graph(spark, tables_dir("odd"))
     cols = ["itemId", "id", "date", "price", "pos"]
-    a = sorted(tuple(r) for r in tr.edge_rows(g).select(*cols).collect())
-    b = sorted(tuple(r) for r in tr.edge_rows_from_invoice(g).select(*cols).collect())
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
+
+    a = sorted(key(r) for r in tr.edge_rows(g).select(*cols).collect())
+    b = sorted(key(r) for r in tr.edge_rows_from_invoice(g).select(*cols).collect())
     assert a == b
