@@ -1,4 +1,8 @@
-"""Aggregate queries over item nodes and over each side of BELONGS_TO."""
+"""Aggregate queries over item nodes and over each side of BELONGS_TO.
+
+Sums are exact decimal sums.  Spark converts a double to DECIMAL through its
+shortest text form, so the reference SQL converts through text as well.
+"""
 
 from __future__ import annotations
 
@@ -32,9 +36,9 @@ def items_numeric_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ITEM_FIELD_STATS_SQL = with_graph("""
-SELECT 'price' AS field, min(nprice) AS min, max(nprice) AS max, (CAST(sum(CAST(nprice AS DECIMAL(38,18))) AS DOUBLE) / count(nprice)) AS average,
-       COALESCE(CAST(sum(CAST(nprice AS DECIMAL(38,18))) AS DOUBLE), 0) AS sum FROM it
-UNION ALL SELECT 'quantity', min(quantity), max(quantity), (CAST(sum(CAST(quantity AS DECIMAL(38,18))) AS DOUBLE) / count(quantity)), COALESCE(CAST(sum(CAST(quantity AS DECIMAL(38,18))) AS DOUBLE), 0) FROM it
+SELECT 'price' AS field, min(nprice) AS min, max(nprice) AS max, (CAST(sum(CAST(CAST(nprice AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) / count(nprice)) AS average,
+       COALESCE(CAST(sum(CAST(CAST(nprice AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE), 0) AS sum FROM it
+UNION ALL SELECT 'quantity', min(quantity), max(quantity), (CAST(sum(CAST(CAST(quantity AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) / count(quantity)), COALESCE(CAST(sum(CAST(CAST(quantity AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE), 0) FROM it
 UNION ALL SELECT 'total', CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(0 AS DOUBLE)
 """)
 
@@ -67,8 +71,8 @@ def invoice_items_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 INVOICE_ITEM_STATS_SQL = with_graph("""
 SELECT inv.id, count(it.itemId) AS count,
-       min(it.nprice) AS price_min, max(it.nprice) AS price_max, (CAST(sum(CAST(it.nprice AS DECIMAL(38,18))) AS DOUBLE) / count(it.nprice)) AS price_avg,
-       COALESCE(CAST(sum(CAST(it.nprice AS DECIMAL(38,18))) AS DOUBLE), 0) AS price_sum, COALESCE(CAST(sum(CAST(it.quantity AS DECIMAL(38,18))) AS DOUBLE), 0) AS quantity_sum,
+       min(it.nprice) AS price_min, max(it.nprice) AS price_max, (CAST(sum(CAST(CAST(it.nprice AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) / count(it.nprice)) AS price_avg,
+       COALESCE(CAST(sum(CAST(CAST(it.nprice AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE), 0) AS price_sum, COALESCE(CAST(sum(CAST(CAST(it.quantity AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE), 0) AS quantity_sum,
        min_by(it.itemId, (length(it.itemId), it.itemId)) AS shortest_item,
        min_by(it.itemId, (-length(it.itemId), it.itemId)) AS longest_item
 FROM inv LEFT JOIN p ON p.dst = inv.id LEFT JOIN it ON it.itemId = p.src
@@ -106,7 +110,7 @@ def filter_by_items_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 INVOICES_BY_ITEM_AGGREGATE_SQL = with_graph("""
 , s AS (
-    SELECT inv.id, count(it.itemId) AS n, COALESCE(CAST(sum(CAST(it.nprice AS DECIMAL(38,18))) AS DOUBLE), 0) AS total, (CAST(sum(CAST(it.nprice AS DECIMAL(38,18))) AS DOUBLE) / count(it.nprice)) AS average
+    SELECT inv.id, count(it.itemId) AS n, COALESCE(CAST(sum(CAST(CAST(it.nprice AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE), 0) AS total, (CAST(sum(CAST(CAST(it.nprice AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) / count(it.nprice)) AS average
     FROM inv LEFT JOIN p ON p.dst = inv.id LEFT JOIN it ON it.itemId = p.src
     GROUP BY inv.id
 )
@@ -138,7 +142,7 @@ def items_agg_by_invoice_filter(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 ITEMS_OF_P01_INVOICES_STATS_SQL = with_graph("""
-SELECT count(*) AS count, min(nprice) AS price_min, max(nprice) AS price_max, (CAST(sum(CAST(nprice AS DECIMAL(38,18))) AS DOUBLE) / count(nprice)) AS price_avg,
-       COALESCE(CAST(sum(CAST(nprice AS DECIMAL(38,18))) AS DOUBLE), 0) AS price_sum, COALESCE(CAST(sum(CAST(quantity AS DECIMAL(38,18))) AS DOUBLE), 0) AS quantity_sum
+SELECT count(*) AS count, min(nprice) AS price_min, max(nprice) AS price_max, (CAST(sum(CAST(CAST(nprice AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) / count(nprice)) AS price_avg,
+       COALESCE(CAST(sum(CAST(CAST(nprice AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE), 0) AS price_sum, COALESCE(CAST(sum(CAST(CAST(quantity AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE), 0) AS quantity_sum
 FROM it WHERE itemId IN (SELECT p.src FROM p JOIN inv ON inv.id = p.dst WHERE inv.pos = 'P01')
 """)

@@ -225,3 +225,17 @@ def test_edges_read_from_either_end_agree(spark):
     a = sorted(key(r) for r in tr.edge_rows(g).select(*cols).collect())
     b = sorted(key(r) for r in tr.edge_rows_from_invoice(g).select(*cols).collect())
     assert a == b
+
+
+def test_empty_input_gives_zeros_and_typed_tables(spark):
+    from graphload.model import INVOICE_GRAPH
+    from graphload.sources.tables import SOURCE_SCHEMAS
+
+    invoices = spark.createDataFrame([], SOURCE_SCHEMAS["invoices"])
+    items = spark.createDataFrame([], SOURCE_SCHEMAS["invoice_items"])
+    root = tempfile.mkdtemp(prefix="run-") + "/graph"
+    assert tuple(load.run_load(spark, invoices, items, root).collect()[0]) == (0, 0, 0, 0, 0)
+    g = graph_store.read_graph(spark, root)
+    for name, df in {**g.nodes, **g.edges}.items():
+        expected = (INVOICE_GRAPH.nodes.get(name) or INVOICE_GRAPH.edges[name]).table_schema
+        assert df.count() == 0 and df.columns == [f.name for f in expected.fields]
