@@ -82,6 +82,14 @@ def traverse_invoice(graph: Graph, invoice_cols=("id", "issued", "pos")) -> Data
     return items.join(linked, "src", "left").select("itemId", *invoice_cols)
 
 
+def quantifier_counts(graph: Graph, pred: Column, links: DataFrame | None = None) -> DataFrame:
+    """Every invoice node with `_t` and `_f`, its links where the predicate is true and false
+    (0 for childless invoices): all four quantifiers read from one aggregation."""
+    links = links if links is not None else item_links(graph)
+    per = links.groupBy("dst").agg(count_true(pred).alias("_t"), count_false(pred).alias("_f"))
+    return graph.invoices.join(per.withColumnRenamed("dst", "_nid"), "_nid", "left").fillna(0, ["_t", "_f"])
+
+
 def invoices_with_items(graph: Graph, pred: Column, quantifier: str, links: DataFrame | None = None) -> DataFrame:
     """Invoice nodes by a quantifier over their linked items (or given link rows).
 

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphload.functions.logic import is_true, num
+from graphload.functions.logic import num
 from graphload.operators import aggregate as ag
 from graphload.operators.traverse import edge_pairs
 from graphload.plans.graph_sql import with_graph
-from graphload.plans.reads import _tests, stored_graph
+from graphload.plans.reads import stored_graph, tag_rows
 
 
 def items_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def filter_by_items_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
         "price_sum_gt_1000": F.col("price_sum") > 1000,
         "avg_price_lt_1": F.col("price_avg") < 1,
     }
-    return _tests({k: stats.where(is_true(p)) for k, p in tests.items()}, "id")
+    return tag_rows(stats, "id", tests, prefilter=False)
 
 
 INVOICES_BY_ITEM_AGGREGATE_SQL = with_graph("""

@@ -27,10 +27,17 @@ def stored_graph(spark: SparkSession, tables_dir: str, with_edges: bool = True)
     return graph_from_tables(t.invoices, t.invoice_items, t.belongs_to if with_edges else None)
 
 
-def _tests(parts: dict[str, DataFrame], key: str) -> DataFrame:
-    """Union of per-test results as (test, key)."""
-    frames = [df.select(F.lit(name).alias("test"), F.col(key)) for name, df in parts.items()]
-    return reduce(DataFrame.unionByName, frames)
+def tag_rows(df: DataFrame, key: str, tests: dict[str, Column], prefilter: bool = True) -> DataFrame:
+    """(test, key) for every row and test whose predicate is true, in one pass over `df`.
+
+    With `prefilter`, rows passing no test are dropped first by the OR of all
+    predicates, which the Parquet scan can use to skip data.
+    """
+    if prefilter:
+        any_test = reduce(lambda a, b: a | b, tests.values())
+        df = df.where(any_test)
+    tags = F.array_compact(F.array(*[F.when(is_true(p), F.lit(name)) for name, p in tests.items()]))
+    return df.select(F.explode(tags).alias("test"), F.col(key))
 
 
 # ---------------------------------------------------------------------------
@@ -83,11 +90,8 @@ INVOICES_WITH_ONE_BIG_QUANTITY_SQL = with_graph(f", {_QUANT_STATS.strip()} SELEC
 def filter_by_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items linked to an invoice at point of sale P01, and the items that are not."""
     g = stored_graph(spark, tables_dir)
-    pred = F.col("pos") == "P01"
-    return _tests(
-        {"invoice": tr.items_by_invoice(g, pred), "invoice_not": tr.items_by_invoice(g, pred, negate=True)},
-        "itemId",
-    )
+    flagged = tr.has_linked_invoice_flag(g, F.col("pos") == "P01", "_hit")
+    return tag_rows(flagged, "itemId", {"invoice": F.col("_hit"), "invoice_not": ~F.col("_hit")}, prefilter=False)
 
 
 ITEMS_BY_P01_INVOICE_SQL = with_graph("""
@@ -103,8 +107,10 @@ def filter_by_edge(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = stored_graph(spark, tables_dir)
     rows = tr.edge_rows(g, item_cols=("price",), invoice_cols=())
     pred = (F.col("date") >= F.lit(dt.date(2025, 1, 1))) & (num("price") > 4)
-    parts = {q: tr.invoices_with_items(g, pred, q, links=rows) for q in ("some", "none", "all", "single")}
-    return _tests(parts, "id")
+    counts = tr.quantifier_counts(g, pred, links=rows)
+    t, f = F.col("_t"), F.col("_f")
+    tests = {"some": t > 0, "none": t == 0, "all": (t > 0) & (f == 0), "single": t == 1}
+    return tag_rows(counts, "id", tests, prefilter=False)
 
 
 INVOICES_BY_EDGE_PREDICATE_SQL = with_graph("""
@@ -202,7 +208,7 @@ def filter_equality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "is_null": pos.isNull(),
         "not_null": pos.isNotNull(),
     }
-    return _tests({k: inv.where(p) for k, p in tests.items()}, "id")
+    return tag_rows(inv, "id", tests)
 
 
 INVOICES_BY_POS_EQUALITY_SQL = with_graph("""
@@ -220,15 +226,17 @@ def filter_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = stored_graph(spark, tables_dir, with_edges=False)
     items = g.items.select(F.col("itemId").alias("id"), "price", "quantity")
     inv = g.invoices
-    # Whole filter conditions: unknown drops the row like false, and plain comparisons reach the scan.
-    parts = {
-        "price_gt": items.where(num_filter("price", ">", 4)),
-        "price_lte": items.where(num_filter("price", "<=", 2)),
-        "quantity_lt": items.where(F.col("quantity") < 1),
-        "issued_gte": inv.where(F.col("issued") >= F.lit(dt.date(2025, 1, 1))),
-        "issued_lt": inv.where(F.col("issued") < F.lit(dt.date(2024, 3, 1))),
+    # One pass per table; the OR of its tests reaches the scan as a pushed filter.
+    item_tests = {
+        "price_gt": num_filter("price", ">", 4),
+        "price_lte": num_filter("price", "<=", 2),
+        "quantity_lt": F.col("quantity") < 1,
     }
-    return _tests(parts, "id")
+    invoice_tests = {
+        "issued_gte": F.col("issued") >= F.lit(dt.date(2025, 1, 1)),
+        "issued_lt": F.col("issued") < F.lit(dt.date(2024, 3, 1)),
+    }
+    return tag_rows(items, "id", item_tests).unionByName(tag_rows(inv, "id", invoice_tests))
 
 
 NODES_BY_RANGE_SQL = with_graph("""
@@ -252,7 +260,7 @@ def filter_string(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id_starts": id_.startswith("12"),
         "id_ends": id_.endswith("7"),
     }
-    return _tests({k: inv.where(p) for k, p in tests.items()}, "id")
+    return tag_rows(inv, "id", tests)
 
 
 INVOICES_BY_TEXT_MATCH_SQL = with_graph("""
@@ -273,9 +281,7 @@ def filter_boolean(spark: SparkSession, tables_dir: str) -> DataFrame:
     and_not = and_not & ~F.col("invoiceId").endswith("3")
     flagged = tr.has_linked_invoice_flag(g, F.col("pos") == "P02", "_p02")
     or_rel = (price < 1) | F.col("_p02")
-    return _tests(
-        {"and_not": g.items.where(is_true(and_not)), "or_rel": flagged.where(is_true(or_rel))}, "itemId"
-    )
+    return tag_rows(flagged, "itemId", {"and_not": and_not, "or_rel": or_rel}, prefilter=False)
 
 
 ITEMS_BY_BOOLEAN_SQL = with_graph("""
