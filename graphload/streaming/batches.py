@@ -11,6 +11,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from graphload.sources import graph_store
@@ -22,7 +24,7 @@ class BatchLog:
         self.root = root.rstrip("/")
 
     def _marker(self, batch_id: int) -> str:
-        return f"{self.root}/batch={batch_id:012d}/_committed"
+        return f"{self.root}/batch-{batch_id:012d}/_committed"
 
     def is_committed(self, batch_id: int) -> bool:
         return graph_store._exists(self.spark, self._marker(batch_id))
@@ -31,7 +33,7 @@ class BatchLog:
         """Write every table of the batch, then its commit record."""
         folders = {}
         for name, df in tables.items():
-            path = f"{self.root}/batch={batch_id:012d}/{name}/attempt-{uuid.uuid4().hex[:12]}"
+            path = f"{self.root}/batch-{batch_id:012d}/{name}/attempt-{uuid.uuid4().hex[:12]}"
             df.write.mode("errorifexists").parquet(path)
             folders[name] = [path]
         graph_store._write_pointer(self.spark, self._marker(batch_id), folders)
@@ -39,7 +41,7 @@ class BatchLog:
     def folders(self, table: str) -> list[str]:
         try:
             rows = (
-                self.spark.read.schema(graph_store.POINTER_SCHEMA).json(f"{self.root}/batch=*/_committed")
+                self.spark.read.schema(graph_store.POINTER_SCHEMA).json(f"{self.root}/batch-*/_committed")
                 .where(f"table = '{table}'").collect()
             )
         except AnalysisException:
@@ -53,6 +55,13 @@ class BatchLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_where_in(self, table: str, schema: T.StructType, column: str, values: list) -> DataFrame:
+        """Committed rows whose `column` is in `values`.  Tables written clustered by that
+        column let the filter skip Parquet row groups by their min/max statistics."""
+        if not values:
+            return self.spark.createDataFrame([], schema)
+        return self.read(table, schema).where(F.col(column).isin(values))
+
 
 def run_to_end(stream_df: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now through `handler(batch_df, batch_id)`, then stop.

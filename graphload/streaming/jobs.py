@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from graphload.functions.parse import id_text
 from graphload.model import INVOICE, INVOICE_GRAPH, INVOICE_ITEM, Graph, labels_literal
 from graphload.operators import changelog, payloads
 from graphload.operators.build import graph_from_tables
+from graphload.session import checkpoint_root
 from graphload.sources.tables import SOURCE_SCHEMAS
 from graphload.streaming.batches import BatchLog, run_to_end
 
@@ -155,6 +157,16 @@ def stream_upserts(spark: SparkSession, tables_dir: str, out: str | None = None)
 # Item changes
 
 CHANGE_SCHEMA = SOURCE_SCHEMAS["item_changes"]
+
+# Buckets of the change log: a batch reads the logged history of the buckets its items fall in.
+LOG_BUCKETS = 64
+
+
+LOGGED_CHANGE_SCHEMA = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("bucket", T.IntegerType(), True)])
+
+
+def _bucket(col: str):
+    return F.pmod(F.xxhash64(col), F.lit(LOG_BUCKETS)).cast("int")
 ITEM_STATE_SCHEMA = "_nid STRING, itemId STRING, price DOUBLE, quantity DOUBLE, batch BIGINT"
 EDGE_STATE_SCHEMA = "src STRING, dst STRING, date DATE, batch BIGINT"
 TOUCHED_SCHEMA = "_nid STRING, batch BIGINT"
@@ -171,12 +183,26 @@ def changes_stream(spark: SparkSession, source: DataFrame, graph: Graph, out: st
     an item's current state is the one of the last batch that touched it.
     """
     log = BatchLog(spark, f"{out}/batches")
+    checkpoint_root(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
+        # The log is written clustered by item bucket; a batch reads back only the buckets its
+        # items fall in (at most LOG_BUCKETS values), skipping the rest by Parquet statistics.
+        batch = (
+            batch.withColumn("bucket", _bucket("item_id"))
+            .repartitionByRange("bucket").sortWithinPartitions("bucket", "item_id", "seq")
+            .checkpoint(eager=True)
+        )
         touched_ids = batch.select("item_id").distinct()
-        history = log.read("changes", CHANGE_SCHEMA).unionByName(batch).join(touched_ids, "item_id", "left_semi")
+        buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+        history = (
+            log.read_where_in("changes", LOGGED_CHANGE_SCHEMA, "bucket", buckets)
+            .unionByName(batch)
+            .join(touched_ids, "item_id", "left_semi")
+            .drop("bucket")
+        )
         touched = touched_ids.select(id_text("item_id").alias("_nid"))
         sub = Graph(graph.schema, {
             "Invoice": graph.invoices,
