@@ -239,3 +239,48 @@ def test_empty_input_gives_zeros_and_typed_tables(spark):
     for name, df in {**g.nodes, **g.edges}.items():
         expected = (INVOICE_GRAPH.nodes.get(name) or INVOICE_GRAPH.edges[name]).table_schema
         assert df.count() == 0 and df.columns == [f.name for f in expected.fields]
+
+
+def test_hot_invoice_and_multi_invoice_items(spark):
+    """Made-up graph: invoice 1 holds a third of the items, some items link to two or three
+    invoices, one item links to none.  Sibling counts, quantifiers and statistics are
+    checked against plain Python."""
+    from graphload.sources.tables import SOURCE_SCHEMAS
+
+    rng = random.Random(11)
+    n_items, n_invoices = 900, 60
+    invoices = [(i, dt.date(2024, 1, 1) + dt.timedelta(days=i), f"P{i % 7:02d}") for i in range(1, n_invoices + 1)]
+    items, edges = [], set()
+    for item in range(1, n_items + 1):
+        price = None if item % 97 == 0 else float("nan") if item % 89 == 0 else round(rng.uniform(-5, 200), 2)
+        qty = None if item % 83 == 0 else decimal.Decimal(rng.randint(0, 40))
+        home = 1 if item % 3 == 0 else rng.randint(2, n_invoices)
+        items.append((item, home, price, qty))
+        if item != 500:
+            edges.add((item, home, None))
+        if item % 50 == 0:
+            edges.add((item, 1 if home != 1 else 2, dt.date(2025, 2, 1)))
+        if item % 120 == 0:
+            edges.add((item, rng.randint(2, n_invoices), None))
+    g = graph_from_tables(
+        spark.createDataFrame(invoices, SOURCE_SCHEMAS["invoices"]),
+        spark.createDataFrame(items, SOURCE_SCHEMAS["invoice_items"]),
+        spark.createDataFrame(sorted(edges, key=str), SOURCE_SCHEMAS["belongs_to"]),
+    )
+    by_item, by_invoice = {}, {}
+    for it, inv, _ in edges:
+        by_item.setdefault(it, set()).add(inv)
+        by_invoice.setdefault(inv, set()).add(it)
+    expected = {}
+    for it, *_ in items:
+        invs = by_item.get(it, set())
+        union = set().union(*(by_invoice[i] for i in invs)) if invs else set()
+        expected[str(it)] = (len(invs), len(union - {it}))
+    got = {r["itemId"]: (r["invoices"], r["siblings"]) for r in tr.multi_hop_counts(g).collect()}
+    assert got == expected
+
+    qty = {it: q for it, _, _, q in items}
+    some = {str(i) for i, members in by_invoice.items() if any(qty[m] is not None and qty[m] > 25 for m in members)}
+    assert {r["id"] for r in tr.invoices_with_items(g, F.col("quantity") > 25, "some").collect()} == some
+    stats = {r["id"]: r["count"] for r in ag.invoice_item_stats(g).collect()}
+    assert stats == {str(i): len(by_invoice.get(i, ())) for i, *_ in invoices}
