@@ -384,3 +384,26 @@ def mutation_info(spark: SparkSession, tables_dir: str) -> DataFrame:
         .crossJoin(nodes_b.join(nodes_a, "_nid", "left_anti").agg(F.count("*").alias("nodes_deleted")))
         .crossJoin(diff(eb, ea).agg(F.count("*").alias("relationships_deleted")))
     )
+
+
+def superseded_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of upserts: every distinct non-null-key request that a higher sequence number for
+    the same key overrode, with the winning sequence number."""
+    requests = Tables(spark, tables_dir).invoice_upserts.where(F.col("id").isNotNull()).dropDuplicates()
+    winners = requests.groupBy("id").agg(F.max("seq").alias("winner_seq"))
+    return requests.join(winners, "id").where(F.col("seq") < F.col("winner_seq")).select("id", "seq", "winner_seq")
+
+
+SUPERSEDED_UPSERTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM invoice_upserts WHERE id IS NOT NULL),
+w AS (SELECT id, max(seq) AS winner_seq FROM r GROUP BY id)
+SELECT r.id, r.seq, w.winner_seq FROM r JOIN w ON r.id = w.id WHERE r.seq < w.winner_seq
+"""
+
+
+def orphaned_items_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items that remain after replaying the change log but have no edge to any invoice, as a
+    cardinality check of the new graph would report them."""
+    _, new_graph, _ = replay_changes(spark, tables_dir)
+    linked = new_graph.belongs_to.select(F.col("src").alias("_nid"))
+    return new_graph.items.join(linked, "_nid", "left_anti").select("itemId")

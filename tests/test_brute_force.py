@@ -244,3 +244,10 @@ def test_build_object_keeps_null_keys(spark):
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
         assert g[:2] == e[:2] and _same(g[2], e[2]) and _same(g[3], e[3]), (g, e)
+
+
+def test_orphaned_items_after_changes(spark):
+    path = tables_dir("sf0.001")
+    _, _, (after, _, _) = _replay_expected(path)
+    expected = {str(k) for k, (_, _, edges) in after.items() if edges == 0}
+    assert {r["itemId"] for r in changes.orphaned_items_after_changes(spark, path).collect()} == expected

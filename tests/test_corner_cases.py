@@ -284,3 +284,20 @@ def test_hot_invoice_and_multi_invoice_items(spark):
     assert {r["id"] for r in tr.invoices_with_items(g, F.col("quantity") > 25, "some").collect()} == some
     stats = {r["id"]: r["count"] for r in ag.invoice_item_stats(g).collect()}
     assert stats == {str(i): len(by_invoice.get(i, ())) for i, *_ in invoices}
+
+
+def test_half_written_table_is_never_published(spark):
+    """A stop during a table write leaves an attempt folder without the success marker; the
+    restart ignores it and publishes one complete copy."""
+    from graphload.sources.tables import Tables
+
+    t = Tables(spark, tables_dir("sf0.001"))
+    root = tempfile.mkdtemp(prefix="run-") + "/graph"
+    # A partial write: some rows of the item table, and no success marker.
+    partial = f"{root}/InvoiceItem/attempt-partial"
+    reads.stored_graph(spark, tables_dir("sf0.001"), with_edges=False).items.limit(10).write.parquet(partial)
+    os.remove(f"{partial}/_SUCCESS")
+    summary = load.run_load(spark, t.invoices, t.invoice_items, root).collect()[0]
+    g = graph_store.read_graph(spark, root)
+    assert g.items.count() == summary["items"]
+    assert all("attempt-partial" not in p for p in graph_store.published_folders(spark, root)["InvoiceItem"])

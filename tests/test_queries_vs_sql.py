@@ -85,6 +85,7 @@ CASES = [
     (load.map_fields, load.MAPPED_FIELDS_SQL),
     (checks.infer_node_schema, checks.NODE_PROFILE_SQL),
     (checks.infer_edge_schema, checks.EDGE_PROFILE_SQL),
+    (changes.superseded_upserts, changes.SUPERSEDED_UPSERTS_SQL),
 ]
 
 
