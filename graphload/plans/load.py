@@ -130,11 +130,12 @@ def process_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_with_retries(job, root: str, retries: int = 2):
-    """Run `job(root)`, retrying up to `retries` times; reruns resume under the same root."""
+    """Run `job(root)`, retrying up to `retries` times; reruns resume under the same root.
+    A schema-gate failure is final: retrying would reject the same invoices again."""
     for attempt in range(retries + 1):
         try:
             return job(root)
-        except graph_store.StopRequested:
+        except (graph_store.StopRequested, SchemaViolation):
             raise
         except Exception:
             if attempt == retries:
