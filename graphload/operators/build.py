@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphload.functions.parse import id_text
-from graphload.model import BELONGS_TO, INVOICE, INVOICE_GRAPH, INVOICE_ITEM, Graph, labels_literal
+from graphload.model import INVOICE, INVOICE_GRAPH, INVOICE_ITEM, Graph, labels_literal
 
 
 def invoice_nodes_from_table(invoices: DataFrame) -> DataFrame:
@@ -177,5 +177,5 @@ def empty_graph(spark) -> Graph:
 
 __all__ = [
     "graph_from_tables", "validate_extract", "load_tables", "split_nested", "empty_graph",
-    "invoice_nodes_from_table", "item_nodes_from_table", "edges_from_table", "BELONGS_TO",
+    "invoice_nodes_from_table", "item_nodes_from_table", "edges_from_table",
 ]
