@@ -153,3 +153,23 @@ def upsert_nodes(nodes: DataFrame, requests: DataFrame, key: str, seq: str, fiel
     out_cols.append(F.col("n._stored").isNull().alias("_created"))
     return merged.select(*out_cols)
 
+
+
+def graph_diff(before: Graph, after: Graph) -> DataFrame:
+    """Per table, rows present only after (added) and only before (removed), comparing whole
+    rows; a changed row counts once in each.  Multiset differences run as aggregations."""
+    parts = []
+    for name in [*before.nodes, *before.edges]:
+        b = (before.nodes.get(name) if name in before.nodes else before.edges[name])
+        a = (after.nodes.get(name) if name in after.nodes else after.edges[name])
+        cols = [c for c in b.columns if c != "_labels"]
+        b, a = b.select(*cols), a.select(*cols)
+        parts.append(
+            a.exceptAll(b).agg(F.count("*").alias("added"))
+            .crossJoin(b.exceptAll(a).agg(F.count("*").alias("removed")))
+            .select(F.lit(name).alias("table"), "added", "removed")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

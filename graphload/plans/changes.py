@@ -407,3 +407,10 @@ def orphaned_items_after_changes(spark: SparkSession, tables_dir: str) -> DataFr
     _, new_graph, _ = replay_changes(spark, tables_dir)
     linked = new_graph.belongs_to.select(F.col("src").alias("_nid"))
     return new_graph.items.join(linked, "_nid", "left_anti").select("itemId")
+
+
+def graph_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows added and removed per table between the stored graph and the graph after replaying
+    the change log; an item whose price or quantity changed counts as one of each."""
+    before, after, _ = replay_changes(spark, tables_dir)
+    return mutate.graph_diff(before, after)

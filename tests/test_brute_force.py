@@ -251,3 +251,18 @@ def test_orphaned_items_after_changes(spark):
     _, _, (after, _, _) = _replay_expected(path)
     expected = {str(k) for k, (_, _, edges) in after.items() if edges == 0}
     assert {r["itemId"] for r in changes.orphaned_items_after_changes(spark, path).collect()} == expected
+
+
+def test_graph_version_diff(spark):
+    path = tables_dir("sf0.001")
+    items, edges, (after, edges_after, _) = _replay_expected(path)
+    changed = sum(1 for k, v in after.items() if not (_same(v[0], items[k][0]) and _same(v[1], items[k][1])))
+    deleted = len(items) - len(after)
+    before_e = {(str(a), str(b), d) for a, b, d in edges}
+    after_e = {(str(a), str(b), d) for a, b, d in edges_after}
+    got = {r["table"]: (r["added"], r["removed"]) for r in changes.graph_version_diff(spark, path).collect()}
+    assert got == {
+        "Invoice": (0, 0),
+        "InvoiceItem": (changed, changed + deleted),
+        "BELONGS_TO": (len(after_e - before_e), len(before_e - after_e)),
+    }
