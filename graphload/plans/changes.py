@@ -414,3 +414,32 @@ def graph_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     the change log; an item whose price or quantity changed counts as one of each."""
     before, after, _ = replay_changes(spark, tables_dir)
     return mutate.graph_diff(before, after)
+
+
+def late_upsert_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert requests that arrived after a request with a higher sequence number for the same
+    key had already arrived, with how many seconds later.  Such a request never changes the
+    node; the report shows how late the feed runs.  Balanced when one key holds many requests."""
+    from graphload.operators.scans import min_over_later
+
+    requests = (
+        Tables(spark, tables_dir).invoice_upserts.where(F.col("id").isNotNull())
+        .select("id", "seq", "received_at").distinct()
+    )
+    scanned = min_over_later(requests, "id", "seq", "received_at", "_first_newer")
+    late = scanned.where(F.col("_first_newer") < F.col("received_at"))
+    delay = (F.unix_micros("received_at") - F.unix_micros("_first_newer")) / 1e6
+    return late.select("id", "seq", delay.alias("delay_seconds"))
+
+
+LATE_UPSERTS_SQL = """
+WITH r AS (SELECT DISTINCT id, seq, received_at FROM invoice_upserts WHERE id IS NOT NULL),
+m AS (
+    SELECT id, seq, received_at,
+           min(received_at) OVER (PARTITION BY id ORDER BY seq DESC
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS first_newer
+    FROM r
+)
+SELECT id, seq, (epoch_us(received_at) - epoch_us(first_newer)) / 1e6 AS delay_seconds
+FROM m WHERE first_newer < received_at
+"""

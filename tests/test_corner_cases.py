@@ -301,3 +301,25 @@ def test_half_written_table_is_never_published(spark):
     g = graph_store.read_graph(spark, root)
     assert g.items.count() == summary["items"]
     assert all("attempt-partial" not in p for p in graph_store.published_folders(spark, root)["InvoiceItem"])
+
+
+def test_min_over_later_splits_a_hot_key(spark):
+    """Made-up rows: key 'hot' holds most rows, so it spans several range partitions."""
+    from graphload.operators.scans import min_over_later
+
+    rng = random.Random(5)
+    rows = [("hot", s, rng.randint(0, 10_000)) for s in range(3000)]
+    rows += [(f"k{k}", s, rng.randint(0, 10_000)) for k in range(50) for s in range(rng.randint(1, 8))]
+    df = spark.createDataFrame(rows, "k STRING, s BIGINT, v BIGINT").repartition(5)
+    got = {(r["k"], r["s"]): r["m"] for r in min_over_later(df, "k", "s", "v", "m").collect()}
+    by_key = {}
+    for k, s, v in rows:
+        by_key.setdefault(k, []).append((s, v))
+    expected = {}
+    for k, vals in by_key.items():
+        vals.sort()
+        best = None
+        for s, v in reversed(vals):
+            expected[(k, s)] = best
+            best = v if best is None else min(best, v)
+    assert got == expected

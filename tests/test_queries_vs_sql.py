@@ -86,6 +86,7 @@ CASES = [
     (checks.infer_node_schema, checks.NODE_PROFILE_SQL),
     (checks.infer_edge_schema, checks.EDGE_PROFILE_SQL),
     (changes.superseded_upserts, changes.SUPERSEDED_UPSERTS_SQL),
+    (changes.late_upsert_arrivals, changes.LATE_UPSERTS_SQL),
 ]
 
 
