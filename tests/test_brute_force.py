@@ -266,3 +266,22 @@ def test_graph_version_diff(spark):
         "InvoiceItem": (changed, changed + deleted),
         "BELONGS_TO": (len(after_e - before_e), len(before_e - after_e)),
     }
+
+
+def test_payload_stream_several_batches_and_restart(spark):
+    path = tables_dir("sf0.001")
+    expected = _payload_expected(path)
+    src = tempfile.mkdtemp(prefix="run-")
+    con = duckdb.connect()
+    for part in range(3):
+        con.execute(
+            f"COPY (SELECT payload_id, sent_at, body FROM (SELECT *, ntile(3) OVER (ORDER BY sent_at, payload_id) AS p "
+            f"FROM '{path}/invoice_payloads.parquet') WHERE p = {part + 1}) "
+            f"TO '{src}/invoice_payloads_{part}.parquet' (FORMAT parquet)"
+        )
+    stored = Tables(spark, path).invoices.selectExpr("CAST(id AS STRING) AS id")
+    out = tempfile.mkdtemp(prefix="run-")
+    for _ in range(2):
+        source = streams.read_stream(spark, src, "invoice_payloads")
+        got = {r[0]: r[1] for r in streams.load_payloads_stream(spark, source, stored, out).collect()}
+        assert got == expected
