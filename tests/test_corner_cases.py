@@ -323,3 +323,33 @@ def test_min_over_later_splits_a_hot_key(spark):
             expected[(k, s)] = best
             best = v if best is None else min(best, v)
     assert got == expected
+
+
+def test_childless_invoice_and_text_order(spark):
+    """Made-up rows: invoice 10 has two items, invoice 2 one, invoice 9 none."""
+    from graphload.operators.extract import extract_invoices
+    from graphload.sources.tables import SOURCE_SCHEMAS
+
+    inv = spark.createDataFrame(
+        [(10, dt.date(2024, 5, 1), "P01"), (2, dt.date(2024, 5, 2), "P02"), (9, None, None)],
+        SOURCE_SCHEMAS["invoices"],
+    )
+    items = spark.createDataFrame(
+        [(101, 10, 3.0, decimal.Decimal("30")), (102, 10, 1.0, decimal.Decimal("1")),
+         (21, 2, 5.0, decimal.Decimal("2"))],
+        SOURCE_SCHEMAS["invoice_items"],
+    )
+    g = graph_from_tables(inv, items)
+    # The extract drops the childless invoice and hands over in numeric id order.
+    assert [r["id"] for r in extract_invoices(inv, items).collect()] == [2, 10]
+    # In the graph ids are text: '10' sorts before '2'.
+    assert [r["id"] for r in g.invoices.orderBy("id").collect()] == ["10", "2", "9"]
+    lists = {r["id"]: r["item_ids"] for r in tr.traverse_items(g).collect()}
+    assert lists["9"] == []
+    pred = F.col("quantity") > 25
+    assert "9" in {r["id"] for r in tr.invoices_with_items(g, pred, "none").collect()}
+    assert "9" not in {r["id"] for r in tr.invoices_with_items(g, pred, "all").collect()}
+    stats = {r["id"]: r for r in ag.invoice_item_stats(g).collect()}
+    assert stats["9"]["count"] == 0 and stats["9"]["price_sum"] == 0.0 and stats["9"]["price_avg"] is None
+    order = [F.col("id").asc()]
+    assert paging.page(g.invoices, order, offset=5, limit=2).count() == 0
