@@ -20,12 +20,6 @@ from graphload.model import Graph
 from graphload.session import checkpoint_root
 
 
-def numeric_text_key(c) -> Column:
-    """Sort key putting decimal id text in numeric order, text order as tie-break."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.struct(c.try_cast("decimal(38,0)").alias("n"), c.alias("t"))
-
-
 def edge_pairs(graph: Graph) -> DataFrame:
     """Distinct (src, dst) pairs of BELONGS_TO."""
     return graph.belongs_to.select("src", "dst").distinct()
@@ -57,18 +51,26 @@ def edge_rows_from_invoice(graph: Graph, item_cols=("itemId", "price"), invoice_
 
 def traverse_items(graph: Graph, child_pred: Column | None = None) -> DataFrame:
     """Per invoice: `item_ids` (all linked items) and `matching_ids` (items where the predicate
-    is true), both in ascending numeric order; empty arrays, never null."""
+    is true), both in ascending numeric order; empty arrays, never null.
+
+    Items are collected and sorted once per invoice, each with its predicate
+    flag; the matching list is filtered from the sorted one.
+    """
     links = item_links(graph)
-    key = F.struct(numeric_text_key("itemId").alias("k"), F.col("itemId").alias("v"))
-    agg = [F.array_sort(F.collect_list(key)).alias("_all")]
-    if child_pred is not None:
-        agg.append(F.array_sort(F.collect_list(F.when(is_true(child_pred), key))).alias("_match"))
-    per = links.groupBy("dst").agg(*agg)
+    flag = is_true(child_pred) if child_pred is not None else F.lit(False)
+    entry = F.struct(
+        F.col("itemId").try_cast("bigint").alias("n"),
+        F.when(F.col("itemId").try_cast("bigint").isNull(), F.col("itemId").try_cast("decimal(38,0)")).alias("w"),
+        F.col("itemId").alias("v"),
+        flag.alias("m"),
+    )
+    per = links.groupBy("dst").agg(F.array_sort(F.collect_list(entry)).alias("_all"))
     empty = F.array().cast("array<string>")
     out = graph.invoices.select("_nid", "id").join(per, graph.invoices["_nid"] == per["dst"], "left")
     cols = [F.col("id"), F.coalesce(F.transform("_all", lambda e: e.getField("v")), empty).alias("item_ids")]
     if child_pred is not None:
-        cols.append(F.coalesce(F.transform("_match", lambda e: e.getField("v")), empty).alias("matching_ids"))
+        matching = F.transform(F.filter("_all", lambda e: e.getField("m")), lambda e: e.getField("v"))
+        cols.append(F.coalesce(matching, empty).alias("matching_ids"))
     return out.select(*cols)
 
 
