@@ -443,3 +443,11 @@ m AS (
 SELECT id, seq, (epoch_us(received_at) - epoch_us(first_newer)) / 1e6 AS delay_seconds
 FROM m WHERE first_newer < received_at
 """
+
+
+def rejected_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change requests the replay rejects, with the reason: unknown_op, missing_item,
+    deleted_item, null_value, zero_divisor, price_not_a_number, null_invoice or
+    missing_invoice."""
+    _, _, judged = replay_changes(spark, tables_dir)
+    return judged.where(F.col("status") == "rejected").select("change_id", "item_id", "op", "reason")

@@ -285,3 +285,13 @@ def test_payload_stream_several_batches_and_restart(spark):
         source = streams.read_stream(spark, src, "invoice_payloads")
         got = {r[0]: r[1] for r in streams.load_payloads_stream(spark, source, stored, out).collect()}
         assert got == expected
+
+
+def test_rejected_changes_match_sequential_replay(spark):
+    path = tables_dir("odd")
+    _, _, (_, _, status) = _replay_expected(path)
+    expected = {k for k, v in status.items() if v == "rejected"}
+    got = {r["change_id"]: r["reason"] for r in changes.rejected_changes(spark, path).collect()}
+    assert set(got) == expected
+    assert set(got.values()) <= {"unknown_op", "missing_item", "deleted_item", "null_value", "zero_divisor",
+                                 "price_not_a_number", "null_invoice", "missing_invoice"}
