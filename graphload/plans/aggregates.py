@@ -146,3 +146,30 @@ SELECT count(*) AS count, min(nprice) AS price_min, max(nprice) AS price_max, (C
        COALESCE(CAST(sum(CAST(CAST(nprice AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE), 0) AS price_sum, COALESCE(CAST(sum(CAST(CAST(quantity AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE), 0) AS quantity_sum
 FROM it WHERE itemId IN (SELECT p.src FROM p JOIN inv ON inv.id = p.dst WHERE inv.pos = 'P01')
 """)
+
+
+def pos_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billing rollup of the stored graph: per point of sale and issue month (yyyy-MM, null
+    when the invoice has no date), the invoices, the items linked to them (an item linked to
+    two invoices counts under each) and the exact sum of those items' prices."""
+    g = stored_graph(spark, tables_dir)
+    per_invoice = ag.invoice_item_stats(g)
+    months = g.invoices.select("id", "pos", F.date_format("issued", "yyyy-MM").alias("month"))
+    return months.join(per_invoice, "id").groupBy("pos", "month").agg(
+        F.count("*").alias("invoices"),
+        F.sum("count").cast("bigint").alias("items"),
+        F.sum(F.col("price_sum").cast(ag.SUM_TYPE)).cast("double").alias("price_sum"),
+    )
+
+
+POS_MONTH_ROLLUP_SQL = with_graph("""
+, per AS (
+    SELECT inv.id, inv.pos, strftime(inv.issued, '%Y-%m') AS month, count(it.itemId) AS n,
+           COALESCE(CAST(sum(CAST(CAST(it.nprice AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE), 0) AS s
+    FROM inv LEFT JOIN p ON p.dst = inv.id LEFT JOIN it ON it.itemId = p.src
+    GROUP BY inv.id, inv.pos, inv.issued
+)
+SELECT pos, month, count(*) AS invoices, CAST(sum(n) AS BIGINT) AS items,
+       CAST(sum(CAST(CAST(s AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) AS price_sum
+FROM per GROUP BY pos, month
+""")

@@ -87,6 +87,7 @@ CASES = [
     (checks.infer_edge_schema, checks.EDGE_PROFILE_SQL),
     (changes.superseded_upserts, changes.SUPERSEDED_UPSERTS_SQL),
     (changes.late_upsert_arrivals, changes.LATE_UPSERTS_SQL),
+    (aggregates.pos_month_rollup, aggregates.POS_MONTH_ROLLUP_SQL),
 ]
 
 
