@@ -43,3 +43,28 @@ def min_over_later(df: DataFrame, key: str, order: str, value: str, out: str) ->
         .withColumn(out, F.least(F.col("_here"), F.col("_after")))
         .drop("_pid", "_here", "_after")
     )
+
+
+def last_known(df: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
+    """Add `out`: per row, the `value` of the row of the same `key` with the greatest `order`
+    at or before this row's among rows where `value` is set (null when none).  A forward fill
+    per key; `(key, order)` must be unique."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(parts, F.col(key), F.col(order))
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    set_rows = F.when(F.col(value).isNotNull(), F.struct(F.col(order).alias("o"), F.col(value).alias("v")))
+    upto_here = Window.partitionBy("_pid", key).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_here", F.max(set_rows).over(upto_here))
+    summary = ranged.groupBy("_pid", key).agg(F.max(set_rows).alias("_last"))
+    before_parts = Window.partitionBy(key).orderBy(F.col("_pid")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select("_pid", key, F.max("_last").over(before_parts).alias("_before"))
+    return (
+        local.join(carried, ["_pid", key], "left")
+        .withColumn(out, F.coalesce(F.col("_here"), F.col("_before")).getField("v"))
+        .drop("_pid", "_here", "_before")
+    )

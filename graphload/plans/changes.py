@@ -451,3 +451,45 @@ def rejected_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     missing_invoice."""
     _, _, judged = replay_changes(spark, tables_dir)
     return judged.where(F.col("status") == "rejected").select("change_id", "item_id", "op", "reason")
+
+
+def item_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item that exists before the changes, every change request in sequence order with
+    its status and the item's price and quantity after it (null once the item is deleted).
+    The values after each change are forward fills per item that stay balanced when one item
+    holds many changes."""
+    from graphload.operators.scans import last_known
+
+    t = Tables(spark, tables_dir)
+    g = stored_graph(spark, tables_dir)
+    items = g.items.select(F.col("_nid").cast("bigint").alias("item_id"), "price", "quantity")
+    invoices = g.invoices.select(F.col("_nid").cast("bigint").alias("invoice_id"))
+    judged, folded = changelog.judge_changes(items, invoices, t.item_changes)
+    judged = judged.join(items.select("item_id"), "item_id", "left_semi")
+    applied = F.col("status") == "applied"
+    rows = judged.join(folded.select("item_id", "seq", F.col("price").alias("_p"), "applied"), ["item_id", "seq"], "left")
+    # The starting values stand before every change, at the lowest possible position.
+    starts = items.select(
+        "item_id", F.lit(-(2**63)).cast("bigint").alias("seq"), F.lit(None).cast("bigint").alias("change_id"),
+        F.lit(None).cast("string").alias("op"), F.lit(None).cast("string").alias("status"),
+        F.struct(F.col("price").alias("x")).alias("_pv"), F.struct(F.col("quantity").alias("x")).alias("_qv"),
+    )
+    steps = rows.select(
+        "item_id", "seq", "change_id", "op", "status",
+        F.when(applied & F.col("op").isin(*changelog.PRICE_OPS), F.struct(F.col("_p").alias("x"))).alias("_pv"),
+        F.when(applied & (F.col("op") == "set_quantity"), F.struct(F.col("value").alias("x"))).alias("_qv"),
+    )
+    timeline = steps.unionByName(starts)
+    filled = last_known(timeline, "item_id", "seq", "_pv", "_price")
+    filled = last_known(filled, "item_id", "seq", "_qv", "_qty")
+    gone = F.col("_deleted_at").isNotNull() & (F.col("seq") >= F.col("_deleted_at"))
+    deleted_at = judged.groupBy("item_id").agg(F.max("_deleted_at").alias("_deleted_at"))
+    return (
+        filled.where(F.col("change_id").isNotNull())
+        .join(deleted_at, "item_id", "left")
+        .select(
+            id_text("item_id").alias("itemId"), "seq", "change_id", "op", "status",
+            F.when(gone, None).otherwise(F.col("_price.x")).alias("price"),
+            F.when(gone, None).otherwise(F.col("_qty.x")).alias("quantity"),
+        )
+    )

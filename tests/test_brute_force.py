@@ -295,3 +295,30 @@ def test_rejected_changes_match_sequential_replay(spark):
     assert set(got) == expected
     assert set(got.values()) <= {"unknown_op", "missing_item", "deleted_item", "null_value", "zero_divisor",
                                  "price_not_a_number", "null_invoice", "missing_invoice"}
+
+
+def test_item_change_history_matches_sequential_replay(spark):
+    path = tables_dir("odd")
+    con = duckdb.connect()
+    items = {r[0]: (r[1], float(r[2]) if r[2] is not None else None)
+             for r in con.execute(f"SELECT id, price, quantity FROM '{path}/invoice_items.parquet'").fetchall()}
+    invoices = {r[0] for r in con.execute(f"SELECT id FROM '{path}/invoices.parquet'").fetchall()}
+    cols = ["change_id", "item_id", "op", "value", "invoice_id", "edge_date", "seq"]
+    log = sorted((dict(zip(cols, r)) for r in con.execute(
+        f"SELECT {', '.join(cols)} FROM '{path}/item_changes.parquet'").fetchall()),
+        key=lambda c: (c["seq"], c["change_id"]))
+    expected, done = {}, []
+    for c in log:
+        done.append(c)
+        if c["item_id"] not in items:
+            continue
+        state, _, status = replay({c["item_id"]: items[c["item_id"]]}, invoices, [],
+                                  [d for d in done if d["item_id"] == c["item_id"]])
+        after = state.get(c["item_id"])
+        expected[c["change_id"]] = (status[c["change_id"]],
+                                    None if after is None else after[0], None if after is None else after[1])
+    got = {r["change_id"]: (r["status"], r["price"], r["quantity"])
+           for r in changes.item_change_history(spark, path).collect()}
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert v[0] == got[k][0] and _same(v[1], got[k][1]) and _same(v[2], got[k][2]), (k, v, got[k])

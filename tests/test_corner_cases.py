@@ -353,3 +353,21 @@ def test_childless_invoice_and_text_order(spark):
     assert stats["9"]["count"] == 0 and stats["9"]["price_sum"] == 0.0 and stats["9"]["price_avg"] is None
     order = [F.col("id").asc()]
     assert paging.page(g.invoices, order, offset=5, limit=2).count() == 0
+
+
+def test_last_known_splits_a_hot_key(spark):
+    """Made-up rows: key 'hot' holds most rows; about a third carry a value."""
+    from graphload.operators.scans import last_known
+
+    rng = random.Random(9)
+    rows = [("hot", s, rng.randint(0, 99) if rng.random() < 0.3 else None) for s in range(3000)]
+    rows += [(f"k{k}", s, rng.randint(0, 99) if rng.random() < 0.5 else None)
+             for k in range(40) for s in range(rng.randint(1, 6))]
+    df = spark.createDataFrame(rows, "k STRING, s BIGINT, v BIGINT").repartition(5)
+    got = {(r["k"], r["s"]): r["f"] for r in last_known(df, "k", "s", "v", "f").collect()}
+    expected, last = {}, {}
+    for k, s, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        if v is not None:
+            last[k] = v
+        expected[(k, s)] = last.get(k)
+    assert got == expected
