@@ -79,6 +79,7 @@ def test_complete_json(spark):
 
 # ---------------------------------------------------------------------------
 # A worked example: three invoices and five items as CSV files, loaded by position.
+# The rows are made up for the test.
 
 SEED_INVOICES = "no,date,pos\n1,2024-01-10,P01\n2,2024-02-10,P01\n3,2024-03-10,P01"
 SEED_ITEMS = "no,id,quantity,price\n1,1,2,1.5\n1,2,2,2.5\n2,3,7,1\n2,4,4,1\n3,5,1,1"
@@ -142,6 +143,7 @@ def test_seed_quantifiers(seed_graph, condition, expected):
 
 def test_csv_reader_keeps_quoted_empty_apart_from_null(spark):
     folder = tempfile.mkdtemp(prefix="run-")
+    # Made-up lines: a quoted empty pos, then an unquoted empty date and pos.
     with open(f"{folder}/part.csv", "w") as f:
         f.write('no,date,pos\n1,2024-01-10,""\n2,,\n')
     rows = sorted(tuple(r)[1:] for r in read_csv_text(spark, folder, INVOICE_FILE_HEADER).collect())
