@@ -117,19 +117,25 @@ def reload_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored_ids = spark.read.parquet(*graph_store.published_folders(spark, graph_root)["Invoice"]).select("id")
     judged = snapshot_invoices(inv_lines, item_lines, stored_ids).checkpoint(eager=True)
     conflicts = judged.where("accepted").agg(F.count_if("conflict").alias("conflicts"))
+    # The stored graph's counts are shared by every policy; each policy adds its own folders.
+    base = graph_store.published_folders(spark, graph_root)
+    tables = (("Invoice", "invoices"), ("InvoiceItem", "items"), ("BELONGS_TO", "edges"))
+    base_counts = _counts(spark, {name: base[name] for name, _ in tables}, tables)
     rows = []
     for policy in POLICIES:
         out = scratch_dir(spark, f"reload-{policy}")
         try:
             folders = reload(spark, graph_root, inv_lines, item_lines, policy, out, judged=judged)
         except ConflictError:
-            folders = graph_store.published_folders(spark, graph_root)
-        counts = [
-            spark.read.parquet(*folders[name]).agg(F.count("*").alias(col))
-            for name, col in (("Invoice", "invoices"), ("InvoiceItem", "items"), ("BELONGS_TO", "edges"))
-        ]
-        row = counts[0].crossJoin(counts[1]).crossJoin(counts[2]).crossJoin(conflicts)
-        rows.append(row.select(F.lit(policy).alias("policy"), "invoices", "items", "edges", "conflicts"))
+            folders = base
+        added = {name: [f for f in folders[name] if f not in base[name]] for name, _ in tables}
+        delta = _counts(spark, added, tables)
+        row = base_counts.alias("b").crossJoin(delta.alias("d")).crossJoin(conflicts).select(
+            F.lit(policy).alias("policy"),
+            *[(F.col(f"b.{col}") + F.col(f"d.{col}")).alias(col) for _, col in tables],
+            "conflicts",
+        )
+        rows.append(row)
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
@@ -182,3 +188,18 @@ SELECT 'skip', CAST(base.inv + ok_inv AS BIGINT), CAST(base.items + ok_items AS
 
 # Per policy: graph counts after reloading the dropped-file snapshot, and the conflicts.
 RELOAD_COUNTS_SQL = _reload_sql()
+
+
+def _counts(spark: SparkSession, folders: dict[str, list[str]], tables) -> DataFrame:
+    """One row: the row count of each table over its folders (0 when it has none)."""
+    parts = []
+    for name, col in tables:
+        paths = folders.get(name, [])
+        if paths:
+            parts.append(spark.read.parquet(*paths).agg(F.count("*").alias(col)))
+        else:
+            parts.append(spark.range(1).select(F.lit(0).cast("bigint").alias(col)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.crossJoin(p)
+    return out
