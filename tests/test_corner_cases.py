@@ -373,3 +373,13 @@ def test_last_known_splits_a_hot_key(spark):
             last[k] = v
         expected[(k, s)] = last.get(k)
     assert got == expected
+
+
+def test_cursor_round_trip_and_first_page_flags(spark):
+    for position in (1, 2, 100, 10_001):
+        assert paging.position_of_cursor(paging.cursor_for_position(position)) == position
+    inv = reads.stored_graph(spark, tables_dir("sf0.001"), with_edges=False).invoices
+    first = paging.cursor_page(inv, [F.col("id").asc()], first=5, after=None).orderBy("position").collect()
+    assert [r["position"] for r in first] == [1, 2, 3, 4, 5]
+    assert not first[0]["has_previous"] and first[0]["has_next"]
+    assert paging.position_of_cursor(first[-1]["cursor"]) == 5
