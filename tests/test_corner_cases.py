@@ -383,3 +383,13 @@ def test_cursor_round_trip_and_first_page_flags(spark):
     assert [r["position"] for r in first] == [1, 2, 3, 4, 5]
     assert not first[0]["has_previous"] and first[0]["has_next"]
     assert paging.position_of_cursor(first[-1]["cursor"]) == 5
+
+
+def test_jdbc_extract_same_rows_for_any_number_of_ranges(spark):
+    path = tables_dir("odd")
+
+    def rows(n):
+        df = load.jdbc_extract(spark, path, partitions=n)
+        return sorted((r["id"], r["issue_date"], r["pos"], len(r["items"]["create"])) for r in df.collect())
+
+    assert rows(1) == rows(7)
