@@ -393,3 +393,14 @@ def test_jdbc_extract_same_rows_for_any_number_of_ranges(spark):
         return sorted((r["id"], r["issue_date"], r["pos"], len(r["items"]["create"])) for r in df.collect())
 
     assert rows(1) == rows(7)
+
+
+def test_unpublished_graph_is_refused(spark):
+    root = tempfile.mkdtemp(prefix="run-") + "/graph"
+    with pytest.raises(FileNotFoundError):
+        graph_store.read_graph(spark, root)
+    g = reads.stored_graph(spark, tables_dir("sf0.001"))
+    with pytest.raises(graph_store.StopRequested):
+        graph_store.write_graph(g, root, stop_after="InvoiceItem")
+    with pytest.raises(FileNotFoundError):
+        graph_store.read_graph(spark, root)
