@@ -28,7 +28,6 @@ RUN_TOKENS = 5
 #: Share of a block's tokens inside repeated runs from which it counts as boilerplate.
 COVERED = 0.5
 
-SPACE = re.compile(r"\s+")
 #: Raw elements, comments, other declarations, then tags; a raw element ends with its own end tag.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -65,7 +64,7 @@ def blocks_of(page: str | None) -> tuple[list[str], list[str], bool]:
 
     def close():
         if parts:
-            text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
+            text = " ".join(html.unescape("".join(parts)).split())
             if text:
                 (inside if article else outside).append(text)
             parts.clear()
