@@ -193,8 +193,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, share: int = 20, **name
 def cut_hits(docs: DataFrame, items: DataFrame, **names) -> DataFrame:
     """`docs` with every passage of item words cut out of the text, from its first to its last letter."""
     text = names.get("text", "text")
-    found = find_items(docs, items, **names)
-    columns = docs.columns
+    packed = pack(docs, text)
+    found, columns = find_items(packed, items, **names), packed.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,7 +205,7 @@ def cut_hits(docs: DataFrame, items: DataFrame, **names) -> DataFrame:
             arrays = [pa.array(texts, batch.column(text).type) if c == text else batch.column(c) for c in columns]
             yield pa.RecordBatch.from_arrays(arrays, names=columns)
 
-    return found.mapInArrow(cut, docs.schema)
+    return unpack(found.mapInArrow(cut, packed.schema), docs, text)
 
 
 def without_words(text: str, spans: list[dict[str, int]]) -> str:

@@ -107,12 +107,11 @@ def passes(rules: tuple[Rule, ...]) -> Column:
 
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """`docs` with its measures and `kept`, the verdict of all rules."""
-    return with_measures(docs, text).withColumn("kept", passes(rules))
+    # The row number, always true, keeps Spark from moving a filter on the verdict below the measures,
+    # which would then be worked out again for every word.
+    return with_measures(docs, text).withColumn("kept", passes(rules) & (F.monotonically_increasing_id() >= 0))
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """The rows of `docs` that pass every rule, with their columns unchanged."""
-    # The row number keeps Spark from moving the filter below the measures, which would then be
-    # worked out again for every word.
-    judged = judge(pack(docs, text), rules, text).withColumn("_at", F.monotonically_increasing_id())
-    return unpack(judged.where(F.col("kept") & (F.col("_at") >= 0)), docs, text)
+    return unpack(judge(pack(docs, text), rules, text).where("kept"), docs, text)
