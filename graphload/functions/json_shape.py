@@ -1,13 +1,15 @@
 """Walk JSON text as field paths, for shape checks and schema inference.
 
 A body counts only if it is one complete JSON value: Spark's JSON parser
-stops after the first value, so the body is also wrapped as `[body]` and must
-form an array of exactly one element.  Paths name object keys from the top
+stops after the first value, so the body is also wrapped as `[body,0]` and must
+form an array of exactly two elements.  Paths name object keys from the top
 joined by '.'; array elements add no step.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from graphload.session import checkpoint_root
 def is_complete_json(body) -> Column:
     """True when the text is exactly one well-formed JSON value."""
     body = F.col(body) if isinstance(body, str) else body
-    single = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    # The closing 0 is the second element only if nothing follows the first value.
+    single = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
     return F.coalesce(single & F.try_parse_json(body).isNotNull(), F.lit(False))
 
 
@@ -35,41 +38,27 @@ def json_type(v: Column) -> Column:
     )
 
 
-def field_paths(df: DataFrame, body: str, keep: list[str], max_depth: int = 64) -> DataFrame:
-    """One row per key occurrence in each complete JSON body: keep columns, path, type.
+def field_paths(df: DataFrame, body: str, keep: list[str]) -> DataFrame:
+    """One row per key occurrence in each complete JSON body: keep columns, keys, path, type.
 
-    Levels are expanded one at a time until no object or array is left; the
-    loop runs once per nesting level of the data, not once per row.
+    `keys` are the object keys from the top, `path` the same joined by '.'.  Each round opens the
+    objects and arrays of one nesting level, until none is left.
     """
     checkpoint_root(df.sparkSession)
-    cur = df.where(is_complete_json(body)).select(
-        *keep, F.lit("").alias("path"), F.parse_json(F.col(body)).alias("v"), F.lit(False).alias("keyed")
+    entry = "array<struct<k:string,v:variant>>"
+    value = F.col("v")
+    inner = F.coalesce(
+        F.map_entries(value.try_cast("map<string,variant>")).cast(entry),
+        F.transform(value.try_cast("array<variant>"), lambda v: F.struct(F.lit(None).cast("string").alias("k"), v.alias("v"))).cast(entry),
     )
+    level = df.where(is_complete_json(body)).select(
+        *keep, F.array().cast("array<string>").alias("keys"), F.parse_json(F.col(body)).alias("v"))
     found = []
-    for _ in range(max_depth):
-        as_obj = F.col("v").try_cast("map<string,variant>")
-        as_arr = F.col("v").try_cast("array<variant>")
-        objects = cur.where(as_obj.isNotNull()).select(
-            *keep, "path", F.explode(as_obj).alias("k", "v")
-        ).select(
-            *keep,
-            F.when(F.col("path") == "", F.col("k")).otherwise(F.concat_ws(".", "path", "k")).alias("path"),
-            "v", F.lit(True).alias("keyed"),
-        )
-        arrays = cur.where(as_arr.isNotNull()).select(
-            *keep, "path", F.explode(as_arr).alias("v"), F.lit(False).alias("keyed")
-        )
-        # Each level is checkpointed, so the next level and the final union read it
-        # instead of re-parsing every body from the start.
-        level = objects.unionByName(arrays).checkpoint(eager=True)
-        found.append(level.where("keyed").select(*keep, "path", json_type(F.col("v")).alias("type")))
-        containers = level.where(
-            F.col("v").try_cast("map<string,variant>").isNotNull() | F.col("v").try_cast("array<variant>").isNotNull()
-        )
-        if containers.isEmpty():
-            break
-        cur = containers
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+    while True:
+        # A checkpointed level is read by the next one and by the result, instead of parsing every body again.
+        level = level.select(*keep, "keys", F.explode(inner).alias("e")).select(
+            *keep, F.when(F.col("e.k").isNull(), F.col("keys")).otherwise(F.array_append("keys", F.col("e.k"))).alias("keys"),
+            F.col("e.v").alias("v"), F.col("e.k").isNotNull().alias("keyed")).checkpoint()
+        found.append(level.where("keyed").select(*keep, "keys", F.array_join("keys", ".").alias("path"), json_type(value).alias("type")))
+        if level.where(inner.isNotNull()).isEmpty():
+            return functools.reduce(DataFrame.unionByName, found)

@@ -92,7 +92,7 @@ INVOICE_ITEM = NodeType(
             T.StructField("invoiceId", T.StringType(), False),
             T.StructField("price", T.DoubleType(), False),
             T.StructField("quantity", T.DoubleType(), False),
-            T.StructField("total", T.DoubleType(), True, metadata={"deprecated": "will be removed soon"}),
+            T.StructField("total", T.DoubleType(), True),
         ]
     ),
     required=("itemId", "invoiceId", "price", "quantity"),

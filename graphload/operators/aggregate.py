@@ -18,14 +18,9 @@ from graphload.model import Graph
 from graphload.operators.traverse import edge_pairs, item_links
 
 
-# Sums are taken over DECIMAL(38,18): decimal addition is exact, so a sum does not depend
-# on how rows are split across tasks, unlike a sum of doubles.
-SUM_TYPE = "decimal(38,18)"
-
-
-def exact_sum(v: Column) -> Column:
-    """Sum of a double column, order-independent, as a double (null over no values)."""
-    return F.sum(v.cast(SUM_TYPE)).cast("double")
+def total(v: Column) -> Column:
+    """Sum of a numeric column as a double, whatever the size of its values (null over no values)."""
+    return F.sum(v.cast("double"))
 
 
 def numeric_stats(c, prefix: str | None = None, stats=("min", "max", "avg", "sum")) -> list[Column]:
@@ -35,8 +30,8 @@ def numeric_stats(c, prefix: str | None = None, stats=("min", "max", "avg", "sum
     out = {
         "min": F.min(v).alias(f"{name}_min"),
         "max": F.max(v).alias(f"{name}_max"),
-        "avg": (exact_sum(v) / F.count(v)).alias(f"{name}_avg"),
-        "sum": F.coalesce(exact_sum(v), F.lit(0.0)).alias(f"{name}_sum"),
+        "avg": (total(v) / F.count(v)).alias(f"{name}_avg"),
+        "sum": F.coalesce(total(v), F.lit(0.0)).alias(f"{name}_sum"),
     }
     return [out[s] for s in stats]
 

@@ -128,14 +128,12 @@ def load_tables(accepted: DataFrame, invoice_items: DataFrame) -> Graph:
 # Nested create records to nodes and edges
 
 
-def split_nested(records: DataFrame, nid_prefix=None) -> Graph:
+def split_nested(records: DataFrame) -> Graph:
     """Split records `{id, issued, pos, items: {create: [{node}]}}` into nodes and edges.
 
-    `nid_prefix` (a Column or None) distinguishes batches whose keys may
-    repeat; items add their array position so repeated item ids stay apart.
+    A node is known by its id.
     """
-    inv_nid = id_text("id") if nid_prefix is None else F.concat_ws(":", nid_prefix, F.col("id"))
-    base = records.withColumn("_inv_nid", inv_nid)
+    base = records.withColumn("_inv_nid", id_text("id"))
     invoice_nodes = base.select(
         F.col("_inv_nid").alias("_nid"),
         labels_literal(INVOICE).alias("_labels"),
@@ -144,13 +142,10 @@ def split_nested(records: DataFrame, nid_prefix=None) -> Graph:
         F.col("pos"),
     )
     exploded = base.select(
-        "_inv_nid", F.posexplode(F.col("items.create")).alias("_pos", "_entry")
+        "_inv_nid", F.explode(F.col("items.create")).alias("_entry")
     )
     node = F.col("_entry.node")
-    item_nid = (
-        node.getField("itemId") if nid_prefix is None
-        else F.concat_ws(":", F.col("_inv_nid"), F.col("_pos").cast("string"))
-    )
+    item_nid = node.getField("itemId")
     item_nodes = exploded.select(
         item_nid.alias("_nid"),
         labels_literal(INVOICE_ITEM).alias("_labels"),
@@ -166,16 +161,7 @@ def split_nested(records: DataFrame, nid_prefix=None) -> Graph:
     return Graph(INVOICE_GRAPH, {"Invoice": invoice_nodes, "InvoiceItem": item_nodes}, {"BELONGS_TO": edges})
 
 
-def empty_graph(spark) -> Graph:
-    """A graph with empty, typed tables."""
-    nodes = {
-        name: spark.createDataFrame([], nt.table_schema) for name, nt in INVOICE_GRAPH.nodes.items()
-    }
-    edges = {name: spark.createDataFrame([], et.table_schema) for name, et in INVOICE_GRAPH.edges.items()}
-    return Graph(INVOICE_GRAPH, nodes, edges)
-
-
 __all__ = [
-    "graph_from_tables", "validate_extract", "load_tables", "split_nested", "empty_graph",
+    "graph_from_tables", "validate_extract", "load_tables", "split_nested",
     "invoice_nodes_from_table", "item_nodes_from_table", "edges_from_table",
 ]

@@ -115,13 +115,6 @@ def invoices_with_items(graph: Graph, pred: Column, quantifier: str, links: Data
     return invoices.join(keep.select(F.col("dst").alias("_nid")), "_nid", "left_semi")
 
 
-def items_by_invoice(graph: Graph, invoice_pred: Column, negate: bool = False) -> DataFrame:
-    """Items with an edge to an invoice where the predicate is true (or, negated, with none)."""
-    matching = graph.invoices.where(is_true(invoice_pred)).select(F.col("_nid").alias("dst"))
-    hits = edge_pairs(graph).join(matching, "dst", "left_semi").select(F.col("src").alias("_nid"))
-    return graph.items.join(hits, "_nid", "left_anti" if negate else "left_semi")
-
-
 def has_linked_invoice_flag(graph: Graph, invoice_pred: Column, name: str) -> DataFrame:
     """Items with a boolean column `name`: whether an edge leads to an invoice matching the
     predicate.  False (not unknown) without such an edge, for use under OR and NOT."""

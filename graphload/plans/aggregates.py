@@ -158,7 +158,7 @@ def pos_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return months.join(per_invoice, "id").groupBy("pos", "month").agg(
         F.count("*").alias("invoices"),
         F.sum("count").cast("bigint").alias("items"),
-        F.sum(F.col("price_sum").cast(ag.SUM_TYPE)).cast("double").alias("price_sum"),
+        ag.total(F.col("price_sum")).alias("price_sum"),
     )
 
 

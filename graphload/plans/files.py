@@ -18,22 +18,29 @@ from graphload.sources.dropped_files import distinct_lines, load_invoice_lines,
 from graphload.sources.tables import Tables
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """`rows` written to a new folder and read back."""
+    path = scratch_dir(rows.sparkSession, "typed-rows")
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def csv_load_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows (file, line, id, issue_date, pos) of invoice files whose every line converts."""
     rows, _ = load_invoice_lines(Tables(spark, tables_dir).invoice_csv)
-    return rows
+    return written(rows)
 
 
 def csv_load_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed item rows of files whose every line converts, fields bound by position."""
     rows, _ = load_item_lines(Tables(spark, tables_dir).item_csv)
-    return rows
+    return written(rows)
 
 
 def csv_load_items_by_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed item rows of files whose every line converts, fields bound by header name."""
     rows, _ = load_item_lines(Tables(spark, tables_dir).item_csv, by_header=True)
-    return rows
+    return written(rows)
 
 
 def load_source_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

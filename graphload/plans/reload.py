@@ -50,7 +50,7 @@ def snapshot_invoices(invoice_lines: DataFrame, item_lines: DataFrame, stored_id
     per_id = items.groupBy("_id").agg(F.count("*").alias("items"), F.sum("_violations").alias("violations"))
     lines_per_id = inv.groupBy("_id").agg(F.count("*").alias("_lines"))
     held = inv.join(per_id, "_id").join(lines_per_id, "_id")
-    stored = stored_ids.select(F.col("id").alias("_text"), F.lit(True).alias("_stored"))
+    stored = stored_ids.select(F.col("id").alias("_text"), F.lit(True).alias("_stored")).distinct()
     held = held.withColumn("_text", id_text("_id")).join(stored, "_text", "left")
     accepted = F.col("violations") == 0
     conflict = accepted & (F.col("_stored").isNotNull() | (F.col("_lines") > 1))

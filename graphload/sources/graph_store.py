@@ -48,9 +48,23 @@ def _read_pointer(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return {k: sorted(v) for k, v in out.items()}
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and `path` as it names it."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
 def _write_pointer(spark: SparkSession, path: str, entries: dict[str, list[str]]) -> None:
+    """Write the pointer beside its place and move it there once complete, so a stop in between
+    leaves no half-written pointer in the way of the next run."""
     rows = [(k, p) for k, paths in sorted(entries.items()) for p in paths]
-    spark.createDataFrame(rows, POINTER_SCHEMA).coalesce(1).write.mode("errorifexists").json(path)
+    beside = f"{path}-{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame(rows, POINTER_SCHEMA).coalesce(1).write.mode("errorifexists").json(beside)
+    files, written = _file_system(spark, beside)
+    _, place = _file_system(spark, path)
+    if files.exists(place) or not files.rename(written, place):
+        raise FileExistsError(f"{path} was written by another run")
 
 
 def table_names(schema: GraphSchema) -> list[str]:
@@ -62,16 +76,9 @@ def graph_tables(graph: Graph) -> dict[str, DataFrame]:
 
 
 def committed_attempt(spark: SparkSession, folder: str) -> str | None:
-    """The attempt folder under `folder` whose write completed, if any.
-
-    With no attempt written the path does not resolve and no job runs; the
-    listing job runs only when a restart finds earlier attempts.
-    """
-    try:
-        found = spark.read.format("binaryFile").load(f"{folder}/attempt-*/_SUCCESS").select("path").collect()
-    except AnalysisException:
-        return None
-    done = sorted(r["path"].rsplit("/", 1)[0] for r in found)
+    """The attempt folder under `folder` whose write completed, if any."""
+    files, markers = _file_system(spark, f"{folder}/attempt-*/_SUCCESS")
+    done = sorted(str(f.getPath().getParent().toString()) for f in files.globStatus(markers) or [])
     return done[0] if done else None
 
 

@@ -20,18 +20,18 @@ from graphload.session import checkpoint_root
 from graphload.sources.tables import SOURCE_SCHEMAS
 from graphload.streaming.batches import BatchLog, run_to_end
 
+# Input that one micro-batch takes.
+BATCH_BYTES = 4 << 30
+
 STATUS_SCHEMA = "payload_id BIGINT, status STRING"
 LOADED_SCHEMA = "id STRING"
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of one table (`<table>*.parquet` under `folder`)."""
-    return (
-        spark.readStream.schema(SOURCE_SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of one table: `<table>*.parquet` under `folder`, each a file or a
+    folder of part files.  A micro-batch takes up to `BATCH_BYTES`, or `files_per_batch` files."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(SOURCE_SCHEMAS[table]).option(*limit).parquet(f"{folder}/{table}*.parquet")
 
 
 # ---------------------------------------------------------------------------
@@ -84,13 +84,14 @@ def load_payloads_stream(spark: SparkSession, source: DataFrame, stored_ids: Dat
     return log.read("status", STATUS_SCHEMA)
 
 
-def stream_payload_load(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def stream_payload_load(spark: SparkSession, tables_dir: str, out: str | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """Stream the create requests of a table folder into the graph; status per request."""
     from graphload.session import scratch_dir
     from graphload.sources.tables import Tables
 
     stored = Tables(spark, tables_dir).invoices.select(id_text("id").alias("id"))
-    return load_payloads_stream(spark, read_stream(spark, tables_dir, "invoice_payloads"), stored,
+    return load_payloads_stream(spark, read_stream(spark, tables_dir, "invoice_payloads", files_per_batch), stored,
                                 out or scratch_dir(spark, "payload-stream"))
 
 
@@ -141,7 +142,8 @@ def upsert_stream(spark: SparkSession, source: DataFrame, invoices: DataFrame, o
     )
 
 
-def stream_upserts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def stream_upserts(spark: SparkSession, tables_dir: str, out: str | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """Stream the upsert requests of a table folder onto the stored Invoice nodes."""
     from graphload.session import scratch_dir
     from graphload.sources.tables import Tables
@@ -149,7 +151,7 @@ def stream_upserts(spark: SparkSession, tables_dir: str, out: str | None = None)
     invoices = Tables(spark, tables_dir).invoices.select(
         id_text("id").alias("id"), F.col("issue_date").alias("issued"), "pos"
     )
-    return upsert_stream(spark, read_stream(spark, tables_dir, "invoice_upserts"), invoices,
+    return upsert_stream(spark, read_stream(spark, tables_dir, "invoice_upserts", files_per_batch), invoices,
                          out or scratch_dir(spark, "upsert-stream"))
 
 
@@ -237,12 +239,13 @@ def changes_stream(spark: SparkSession, source: DataFrame, graph: Graph, out: st
     )
 
 
-def stream_item_changes(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def stream_item_changes(spark: SparkSession, tables_dir: str, out: str | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """Stream the item change log of a table folder onto the stored graph."""
     from graphload.session import scratch_dir
     from graphload.sources.tables import Tables
 
     t = Tables(spark, tables_dir)
     graph = graph_from_tables(t.invoices, t.invoice_items, t.belongs_to)
-    return changes_stream(spark, read_stream(spark, tables_dir, "item_changes"), graph,
+    return changes_stream(spark, read_stream(spark, tables_dir, "item_changes", files_per_batch), graph,
                           out or scratch_dir(spark, "change-stream"))

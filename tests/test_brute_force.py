@@ -282,7 +282,7 @@ def test_payload_stream_several_batches_and_restart(spark):
     stored = Tables(spark, path).invoices.selectExpr("CAST(id AS STRING) AS id")
     out = tempfile.mkdtemp(prefix="run-")
     for _ in range(2):
-        source = streams.read_stream(spark, src, "invoice_payloads")
+        source = streams.read_stream(spark, src, "invoice_payloads", files_per_batch=1)
         got = {r[0]: r[1] for r in streams.load_payloads_stream(spark, source, stored, out).collect()}
         assert got == expected
 

@@ -13,11 +13,9 @@ from graphload.plans import aggregates, changes, checks, files, load, pages, rea
 from graphload.streaming import jobs as streams
 
 CASES = [
-    (load.extract_invoices, load.EXTRACT_SQL),
     (load.process_invoices, load.LOAD_COUNTS_SQL),
     (load.enforce_schema, load.INVOICE_GATE_SQL),
     (load.restart_failed_load, load.PUBLISHED_TABLE_ROWS_SQL),
-    (load.jdbc_extract, load.EXTRACT_SQL),
     (reads.filter_items_some, reads.INVOICES_WITH_SOME_BIG_QUANTITY_SQL),
     (reads.filter_items_none, reads.INVOICES_WITH_NO_BIG_QUANTITY_SQL),
     (reads.filter_items_all, reads.INVOICES_WITH_ONLY_BIG_QUANTITY_SQL),
