@@ -139,5 +139,6 @@ def extract(pages: DataFrame, url: str = "url", source: str = "html") -> DataFra
         .groupBy("_row").agg(F.collect_list("block").alias("boilerplate"))
     )
     unique = F.array_join(F.filter("loose", lambda x, i: ~F.array_contains(F.coalesce("boilerplate", F.array().cast("array<int>")), i)), "\n")
-    return parsed.join(covered, "_row", "left").withColumn(
-        "text", F.when(F.col("marked"), F.col("text")).otherwise(unique)).drop("_row", "_host", "_page", "loose", "marked", "boilerplate")
+    # Only pages that the array decides are joined; the others keep their place.
+    decided = parsed.where(~F.col("marked")).join(covered, "_row", "left").withColumn("text", unique).drop("boilerplate")
+    return parsed.where("marked").unionByName(decided).drop("_row", "_host", "_page", "loose", "marked")
