@@ -4,9 +4,10 @@ A request body is parsed once into a VARIANT; field checks read it with
 `try_variant_get` and check nested items with higher-order functions, so
 validation stays inside the JVM.  A request is rejected when the body is not
 one complete JSON value, has a field outside the declared shape, has no
-`items.create` list, lacks an id, itemId or invoiceId, has an issued value
-that is not a yyyy-MM-dd date, a price or quantity that is not a JSON
-number, or an item whose invoiceId differs from the invoice id.
+`items.create` list, lacks an id, itemId or invoiceId, has an object or list
+where one of these or pos should be, an issued value that is not a yyyy-MM-dd
+date, a price or quantity that is not a JSON number, or an item whose
+invoiceId differs from the invoice id.
 """
 
 from __future__ import annotations
@@ -44,6 +45,12 @@ def _text(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def _nested(v: Column, path: str) -> Column:
+    """True when the value at `path` is an object or a list."""
+    t = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+    return F.coalesce(t.startswith("OBJECT") | t.startswith("ARRAY"), F.lit(False))
+
+
 def _node(entry: Column) -> Column:
     return F.try_variant_get(entry, "$.node", "variant")
 
@@ -54,6 +61,8 @@ def _bad_entry(entry: Column, invoice_id: Column) -> Column:
     return (
         _extra(entry, ENTRY_KEYS)
         | _extra(node, NODE_KEYS)
+        | _nested(node, "$.itemId")
+        | _nested(node, "$.invoiceId")
         | _text(node, "$.itemId").isNull()
         | _text(node, "$.invoiceId").isNull()
         | ~_is_number(F.try_variant_get(node, "$.price", "variant"))
@@ -87,6 +96,8 @@ def validate(payloads: DataFrame) -> DataFrame:
         | _extra(v, TOP_KEYS)
         | _extra(F.try_variant_get(v, "$.items", "variant"), ITEMS_KEYS)
         | create.isNull()
+        | _nested(v, "$.id")
+        | _nested(v, "$.pos")
         | _text(v, "$.id").isNull()
         | (issued_text.isNotNull() & parse_date(issued_text).isNull())
         | F.coalesce(F.exists(create, lambda e: _bad_entry(e, _text(v, "$.id"))), F.lit(False))
@@ -105,7 +116,7 @@ def judge(validated: DataFrame, known_ids: DataFrame) -> DataFrame:
     request in (sent_at, payload_id) order) or loaded.  `known_ids` holds `id` text."""
     ok = validated.where("valid")
     first = ok.groupBy("id").agg(F.min(F.struct("sent_at", "payload_id")).alias("_first"))
-    first = first.join(known_ids.select("id").distinct(), "id", "left_anti").select(
+    first = first.join(known_ids.select("id"), "id", "left_anti").select(
         F.col("_first.payload_id").alias("payload_id"), F.lit(True).alias("_load")
     )
     return validated.join(first, "payload_id", "left").withColumn(

@@ -23,8 +23,7 @@ from graphload.streaming.batches import BatchLog, run_to_end
 # Input that one micro-batch takes.
 BATCH_BYTES = 4 << 30
 
-STATUS_SCHEMA = "payload_id BIGINT, status STRING"
-LOADED_SCHEMA = "id STRING"
+REQUEST_SCHEMA = "payload_id BIGINT, sent_at TIMESTAMP, id STRING, valid BOOLEAN"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -38,50 +37,70 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 # Create requests
 
 
-def payload_graph(loaded: DataFrame) -> Graph:
-    """Nodes and edges of loaded requests: an Invoice, and per item an InvoiceItem and an edge."""
-    invoices = loaded.select(
-        F.col("id").alias("_nid"), labels_literal(INVOICE).alias("_labels"), "id", "issued", "pos"
+def payload_graph(requests: DataFrame) -> Graph:
+    """Nodes and edges of valid requests: an Invoice, and per item an InvoiceItem and an edge,
+    each with the payload_id it came with."""
+    invoices = requests.select(
+        F.col("id").alias("_nid"), labels_literal(INVOICE).alias("_labels"), "id", "issued", "pos", "payload_id"
     )
-    items = loaded.select(F.col("id").alias("_inv"), F.posexplode("items").alias("_pos", "_it"))
+    items = requests.select("payload_id", F.col("id").alias("_inv"), F.posexplode("items").alias("_pos", "_it"))
     nid = F.concat_ws("/", F.col("_inv"), F.col("_pos").cast("string"))
     item_nodes = items.select(
         nid.alias("_nid"), labels_literal(INVOICE_ITEM).alias("_labels"),
         F.col("_it.itemId").alias("itemId"), F.col("_it.invoiceId").alias("invoiceId"),
         F.col("_it.price").alias("price"), F.col("_it.quantity").alias("quantity"),
-        F.lit(None).cast("double").alias("total"),
+        F.lit(None).cast("double").alias("total"), "payload_id",
     )
-    edges = items.select(nid.alias("src"), F.col("_inv").alias("dst"), F.lit(None).cast("date").alias("date"))
+    edges = items.select(
+        nid.alias("src"), F.col("_inv").alias("dst"), F.lit(None).cast("date").alias("date"), "payload_id")
     return Graph(INVOICE_GRAPH, {"Invoice": invoices, "InvoiceItem": item_nodes}, {"BELONGS_TO": edges})
 
 
+def judged_requests(log: BatchLog, stored_ids: DataFrame) -> DataFrame:
+    """Every request received so far with its status, as if all had come in send order."""
+    return payloads.judge(log.read("requests", REQUEST_SCHEMA), stored_ids)
+
+
+def loaded_graph(log: BatchLog, stored_ids: DataFrame) -> Graph:
+    """The nodes and edges that the requests received so far add to the stored graph."""
+    loaded = judged_requests(log, stored_ids).where(F.col("status") == "loaded").select("payload_id")
+
+    def kept(name: str, schema: T.StructType) -> DataFrame:
+        rows = log.read(name, T.StructType([*schema.fields, T.StructField("payload_id", T.LongType())]))
+        return rows.join(loaded, "payload_id", "left_semi").drop("payload_id")
+
+    return Graph(
+        INVOICE_GRAPH,
+        {name: kept(name, node.table_schema) for name, node in INVOICE_GRAPH.nodes.items()},
+        {name: kept(name, edge.table_schema) for name, edge in INVOICE_GRAPH.edges.items()},
+    )
+
+
 def load_payloads_stream(spark: SparkSession, source: DataFrame, stored_ids: DataFrame, out: str) -> DataFrame:
     """Validate and load create requests as they arrive; return the status of every request.
 
-    Per micro-batch, requests are taken in (sent_at, payload_id) order; a
-    valid request whose id is already a node, or was loaded by an earlier
-    request, is a duplicate.  Loaded nodes and edges, statuses and the
-    rejected bodies are committed together per batch.
+    A valid request whose id is already a node, or was loaded by a request sent
+    earlier, is a duplicate.  Requests may arrive out of send order, so each
+    micro-batch appends the nodes and edges of all its valid requests, beside
+    the rejected bodies, and readers take those of the earliest request of an
+    id (see `loaded_graph`).  A batch reads nothing of the batches before it.
     """
     log = BatchLog(spark, f"{out}/batches")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        known = stored_ids.select("id").unionByName(log.read("loaded", LOADED_SCHEMA))
-        judged = payloads.judge(payloads.validate(batch), known).persist()
-        loaded = judged.where(F.col("status") == "loaded")
-        g = payload_graph(loaded)
+        validated = payloads.validate(batch).persist()
+        g = payload_graph(validated.where("valid"))
         log.commit(batch_id, {
-            "status": judged.select("payload_id", "status"),
-            "loaded": loaded.select("id"),
-            "rejected": judged.where(F.col("status") == "rejected").select("payload_id", "sent_at", "body"),
+            "requests": validated.select("payload_id", "sent_at", "id", "valid"),
+            "rejected": validated.where(~F.col("valid")).select("payload_id", "sent_at", "body"),
             **g.nodes, **g.edges,
         })
-        judged.unpersist()
+        validated.unpersist()
 
     run_to_end(source, handle, f"{out}/_checkpoint")
-    return log.read("status", STATUS_SCHEMA)
+    return judged_requests(log, stored_ids).select("payload_id", "status")
 
 
 def stream_payload_load(spark: SparkSession, tables_dir: str, out: str | None = None,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import glob
 import json
 import math
@@ -18,6 +19,7 @@ from graphload.session import scratch_dir
 from graphload.sources import graph_store
 from graphload.sources.tables import Tables
 from graphload.streaming import jobs as streams
+from graphload.streaming.batches import BatchLog
 
 
 def nested_in_python(folder: str) -> list[tuple]:
@@ -99,3 +101,26 @@ def test_stored_copies_of_an_invoice_do_not_multiply_an_append(spark):
     items = spark.createDataFrame([("f", 2, 5, 9, 1.0, 1.0)], "file string, line long, invoice_id long, id long, price double, quantity double")
     stored = spark.createDataFrame([("5",)] * 4, "id string")
     assert reload.snapshot_invoices(lines, items, stored).count() == 1
+
+
+def test_requests_that_arrive_late_are_judged_in_send_order(spark, tmp_path):
+    # Made-up requests: the one sent first comes in the second file.
+    body = lambda pos, **more: json.dumps({"id": "90", "pos": pos, "items": {"create": [
+        {"node": {"itemId": "1", "invoiceId": "90", "price": 1, "quantity": 2}}]}} | more)
+    source, out = tmp_path / "in", str(tmp_path / "out")
+    source.mkdir()
+    stored = spark.createDataFrame([("7",)], "id string")
+    schema = "payload_id long, sent_at timestamp, body string"
+    day = lambda d: dt.datetime(2025, 1, d)
+    arrivals = [
+        [(1, day(3), body("late")), (3, day(1), body({"x": 1})), (4, day(1), body("P", id={"x": 1})), (5, day(4), body("P", id="7"))],
+        [(2, day(2), body("early"))],
+    ]
+    for n, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(source / f"invoice_payloads_{n}.parquet"))
+        stream = streams.read_stream(spark, str(source), "invoice_payloads")
+        got = {r[0]: r[1] for r in streams.load_payloads_stream(spark, stream, stored, out).collect()}
+    assert got == {1: "duplicate", 2: "loaded", 3: "rejected", 4: "rejected", 5: "rejected"}
+    loaded = streams.loaded_graph(BatchLog(spark, f"{out}/batches"), stored)
+    assert [(r["id"], r["pos"]) for r in loaded.invoices.collect()] == [("90", "early")]
+    assert loaded.items.count() == loaded.belongs_to.count() == 1
