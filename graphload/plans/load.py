@@ -222,7 +222,7 @@ def jdbc_extract(spark: SparkSession, tables_dir: str, partitions: int = 4) -> D
     jdbc.copy_to_embedded(t.invoices, url, "invoices")
     jdbc.copy_to_embedded(t.invoice_items, url, "invoice_items")
     invoices = jdbc.read_ranges(spark, url, "invoices", "id", partitions, SOURCE_SCHEMAS["invoices"])
-    items = jdbc.read_ranges(spark, url, "invoice_items", "invoice_id", partitions, SOURCE_SCHEMAS["invoice_items"])
+    items = jdbc.read_ranges(spark, url, "invoice_items", "id", partitions, SOURCE_SCHEMAS["invoice_items"])
     return nest_extract(invoices, items)
 
 
