@@ -36,10 +36,16 @@ def item_links(graph: Graph, item_cols: list[str] | None = None) -> DataFrame:
 
 
 def edge_rows(graph: Graph, item_cols=("itemId", "price"), invoice_cols=("id", "pos")) -> DataFrame:
-    """One row per edge with chosen item and invoice properties (edge read from the item side)."""
+    """One row per edge with chosen item and invoice properties (edge read from the item side).
+
+    Edges have existing ends, so without invoice properties the invoices are not joined; rows then
+    stay spread by item, and a later grouping by invoice combines them before it shuffles.
+    """
     items = graph.items.select(F.col("_nid").alias("src"), *item_cols)
-    invoices = graph.invoices.select(F.col("_nid").alias("dst"), *invoice_cols)
-    return graph.belongs_to.join(items, "src").join(invoices, "dst")
+    rows = graph.belongs_to.join(items, "src")
+    if not invoice_cols:
+        return rows
+    return rows.join(graph.invoices.select(F.col("_nid").alias("dst"), *invoice_cols), "dst")
 
 
 def edge_rows_from_invoice(graph: Graph, item_cols=("itemId", "price"), invoice_cols=("id", "pos")) -> DataFrame:
@@ -130,68 +136,39 @@ def multi_hop_counts(graph: Graph) -> DataFrame:
     """Per item: `invoices` (distinct linked invoices) and `siblings` (distinct other items
     linked to any of them).
 
-    Counting siblings by pairing items within an invoice is quadratic in the
-    hot invoice, so the union of neighbour sets is counted by inclusion and
-    exclusion over invoice subsets: for an item with invoice set S,
-    |union of N(a), a in S| = sum over non-empty T in S of (-1)^(|T|+1) c(T),
-    where c(T) counts items whose invoice set contains T.  Items reach few
-    invoices, so each item enumerates 2^|S| - 1 subsets and nothing grows with
-    an invoice's size.  Items linked to more than `MAX_SUBSET_INVOICES`
-    invoices take an exact join-and-distinct path instead.
+    Pairing items within an invoice would be quadratic in the hot invoice, so
+    siblings are counted per distinct invoice set S.  Adding up the item
+    counts of S's invoices counts an item with invoice set T once for each
+    invoice that S and T share, so (shared - 1) is taken off again for every
+    item whose set shares two or more.  Those sets meet on pairs of invoices,
+    which only items with several invoices have.
     """
-    # One row per linked item with its invoice set; every branch below derives from it, so
-    # the edges are scanned and grouped once.
+    # Read several times below; the edges are scanned and grouped once.
     checkpoint_root(graph.belongs_to.sparkSession)
-    sets = (
-        graph.belongs_to.groupBy("src").agg(F.array_sort(F.collect_set("dst")).alias("S"))
-        .withColumn("k", F.size("S"))
-        .checkpoint(eager=True)
-    )
-    pairs = sets.select("src", F.explode("S").alias("dst"))
-    light = sets.where(F.col("k") <= MAX_SUBSET_INVOICES)
-    heavy = sets.where(F.col("k") > MAX_SUBSET_INVOICES)
-
-    def subsets(df: DataFrame) -> DataFrame:
-        masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.col("k")).cast("int") - 1)
-        return df.select("src", "S", F.explode(masks).alias("m")).select(
-            "src", F.expr("filter(S, (x, i) -> ((m >> i) & 1) = 1)").alias("T")
-        )
-
-    # c(T) over light items' own subsets, plus heavy items' containment handled below.
-    light_subsets = subsets(light)
-    counts = light_subsets.groupBy("T").agg(F.count("*").alias("c"))
-    signed = light_subsets.join(counts, "T").select(
-        "src", F.when(F.size("T") % 2 == 1, F.col("c")).otherwise(-F.col("c")).alias("term")
-    )
-    union_light = signed.groupBy("src").agg(F.sum("term").alias("u"))
-
-    # Heavy items (rare): count them per light item by a join on shared invoices, and give
-    # heavy items their own exact union by join and distinct.
-    heavy_pairs = heavy.select("src", F.explode("S").alias("dst"))
-    light_pairs = light.select("src", F.explode("S").alias("dst"))
-    heavy_seen_by_light = (
-        light_pairs.alias("x").join(heavy_pairs.alias("y"), F.col("x.dst") == F.col("y.dst"))
-        .select(F.col("x.src").alias("src"), F.col("y.src").alias("other")).distinct()
-        .groupBy("src").agg(F.count("*").alias("h"))
-    )
-    heavy_union = (
-        heavy_pairs.alias("x").join(pairs.alias("y"), F.col("x.dst") == F.col("y.dst"))
-        .select(F.col("x.src").alias("src"), F.col("y.src").alias("other")).distinct()
-        .groupBy("src").agg(F.count("*").alias("u"))
+    sets = graph.belongs_to.groupBy("src").agg(F.array_sort(F.collect_set("dst")).alias("S")).checkpoint(eager=True)
+    kinds = sets.groupBy("S").agg(F.count("*").alias("n"))
+
+    members = kinds.select("S", "n", F.explode("S").alias("dst"))
+    linked = members.groupBy("dst").agg(F.sum("n").alias("linked"))
+    summed = members.join(linked, "dst").groupBy("S").agg(F.sum("linked").alias("linked"))
+
+    pairs = (
+        kinds.where(F.size("S") > 1).select("S", "n", F.explode("S").alias("a"))
+        .select("S", "n", "a", F.explode(F.filter("S", lambda x: x > F.col("a"))).alias("b"))
     )
-    union = (
-        union_light.join(heavy_seen_by_light, "src", "left")
-        .select("src", (F.col("u") + F.coalesce(F.col("h"), F.lit(0))).alias("u"))
-        .unionByName(heavy_union)
+    # Two sets that share k invoices meet on k (k - 1) / 2 pairs.
+    shared = (F.sqrt(8 * F.col("met") + 1) + 1) / 2
+    repeated = (
+        pairs.join(pairs.select(F.col("S").alias("T"), F.col("n").alias("m"), "a", "b"), ["a", "b"])
+        .groupBy("S", "T", "m").agg(F.count("*").alias("met"))
+        .groupBy("S").agg(F.sum(F.col("m") * (F.round(shared).cast("bigint") - 1)).alias("repeated"))
     )
-    per_item = sets.select("src", F.col("k").alias("invoices")).join(union, "src")
+    counted = summed.join(repeated, "S", "left").select(
+        "S", (F.col("linked") - F.coalesce("repeated", F.lit(0)) - 1).alias("siblings"))
+    per_item = sets.join(counted, "S").select("src", F.size("S").alias("invoices"), "siblings")
     items = graph.items.select(F.col("_nid").alias("src"), "itemId")
     return items.join(per_item, "src", "left").select(
         "itemId",
-        F.coalesce(F.col("invoices"), F.lit(0)).cast("bigint").alias("invoices"),
-        F.coalesce(F.col("u") - 1, F.lit(0)).cast("bigint").alias("siblings"),
+        F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"),
+        F.coalesce("siblings", F.lit(0)).cast("bigint").alias("siblings"),
     )
-
-
-# Items linked to more invoices than this use the join path of `multi_hop_counts`.
-MAX_SUBSET_INVOICES = 12

@@ -90,11 +90,12 @@ SELECT id, rank, itemId FROM (
 def nested_cursor_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per invoice, its first 2 edges by date descending, price, itemId; with totals."""
     g = stored_graph(spark, tables_dir)
-    rows = edge_rows(g, item_cols=("itemId", "price"), invoice_cols=("id",))
+    rows = edge_rows(g, item_cols=("itemId", "price"), invoice_cols=())
     order = [F.col("date").desc_nulls_first(), F.col("price").asc_nulls_last(), F.col("itemId").asc()]
     top = pg.top_k_per_group(rows, "dst", order, skip=0, keep=2, rank="position")
     totals = g.belongs_to.groupBy("dst").agg(F.count("*").alias("total"))
-    return top.join(totals, "dst").select(
+    inv = g.invoices.select(F.col("_nid").alias("dst"), "id")
+    return top.join(totals, "dst").join(inv, "dst").select(
         "id", F.col("position").cast("bigint").alias("position"), "itemId", "date", "total",
         (F.col("total") > F.col("position")).alias("has_next"),
     )

@@ -25,6 +25,7 @@ from graphload.sources import graph_store
 from graphload.sources.dropped_files import (
     INVOICE_FILE_HEADER, ITEM_FILE_HEADER, load_invoice_lines, load_item_lines, read_csv_text,
 )
+from graphload.sources.tables import SOURCE_SCHEMAS
 
 
 def _one(spark, col, text):
@@ -154,12 +155,15 @@ def test_csv_reader_keeps_quoted_empty_apart_from_null(spark):
 # Skew paths and numbering
 
 
-def test_sibling_counts_join_path_matches(spark, monkeypatch):
-    """Force every multi-invoice item through the exact join path and compare."""
-    path = tables_dir("odd")
-    g = reads.stored_graph(spark, path)
-    expected = {tuple(r) for r in tr.multi_hop_counts(g).collect()}
-    monkeypatch.setattr(tr, "MAX_SUBSET_INVOICES", 1)
+def test_sibling_counts_for_items_with_few_and_many_invoices(spark):
+    links = {1: {1}, 2: {1}, 3: {1, 2, 3}, 4: {2, 3}, 5: set(range(1, 21)), 6: set(range(2, 22)), 7: {30}, 8: set()}
+    everything = set().union(*links.values())
+    g = graph_from_tables(
+        spark.createDataFrame([(i, None, None) for i in everything], SOURCE_SCHEMAS["invoices"]),
+        spark.createDataFrame([(i, None, None, None) for i in links], SOURCE_SCHEMAS["invoice_items"]),
+        spark.createDataFrame([(i, v, None) for i, s in links.items() for v in s], SOURCE_SCHEMAS["belongs_to"]),
+    )
+    expected = {(str(i), len(s), sum(1 for j, t in links.items() if j != i and s & t)) for i, s in links.items()}
     assert {tuple(r) for r in tr.multi_hop_counts(g).collect()} == expected
 
 
