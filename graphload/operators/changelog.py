@@ -13,10 +13,11 @@ replay into set-based parts plus one sequential part:
   `disconnect` (no edge): "last per key" aggregations;
 * price arithmetic is a fold: whether a change applies depends on the price
   the earlier ones left (null or NaN rejects it), and floating-point results
-  depend on the order of application.  The fold runs in `mapInPandas` over
-  rows hash-partitioned by item and sorted by sequence, streaming Arrow
-  batches with the running price carried across batches, so no item's
-  history is ever collected into memory at once.
+  depend on the order of application.  Each `set_price` restarts the price,
+  so an item's history is cut there and its stretches are folded apart, in
+  any task.  The fold runs in `mapInPandas`, streaming Arrow batches with the
+  running price carried across batches, so no stretch is ever collected into
+  memory at once.
 """
 
 from __future__ import annotations
@@ -26,11 +27,12 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphload.functions.parse import id_text
 from graphload.model import Graph
+from graphload.operators.scans import last_known
 from graphload.session import checkpoint_root
 
 # Change operations, spelled exactly; anything else is rejected.
@@ -49,8 +51,9 @@ def _fold_prices(batches):
     """Apply price changes per item in sequence order.
 
     Input rows (item_id, seq, op, value, value_null, start, start_null)
-    arrive sorted by item then seq; `start` is the item's price before any
-    change.  Emits, per row, whether it applied and the price after it (null
+    arrive sorted by item then seq, in stretches that begin with the item's
+    first price change or with a `set_price`; `start` is the item's price
+    before any change.  Emits, per row, whether it applied and the price after it (null
     stays null, NaN stays NaN).
     """
     item, price = None, None
@@ -95,9 +98,21 @@ def _fold_prices(batches):
         })
 
 
-def judge_changes(graph_items: DataFrame, invoices: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def price_stretches(price_rows: DataFrame) -> DataFrame:
+    """Price changes with `stretch`, the seq of the latest `set_price` of the item up to the row
+    (null before the first), found without gathering an item's history in one task."""
+    marked = price_rows.withColumn("_set", F.when(F.col("op") == "set_price", F.col("seq")))
+    return last_known(marked, "item_id", "seq", "_set", "stretch").drop("_set")
+
+
+def judge_changes(
+    graph_items: DataFrame, invoices: DataFrame, changes: DataFrame, prices: bool = True,
+) -> tuple[DataFrame, DataFrame | None]:
     """Every change with `status` ('applied' or 'rejected') and `reason`, and the price fold.
 
+    Without `prices` the fold is left out: price arithmetic is then not checked against the
+    price it meets, and the second result is None.
+
     `graph_items` holds (item_id BIGINT, price DOUBLE) of the starting items;
     `invoices` holds (invoice_id BIGINT) of existing invoices.
     """
@@ -128,9 +143,11 @@ def judge_changes(graph_items: DataFrame, invoices: DataFrame, changes: DataFram
             F.when(F.col("seq") > F.col("_deleted_at"), F.lit("deleted_item")),
         ),
     )
+    if not prices:
+        return _with_status(ch, F.col("_reason")), None
     # The price fold over changes still valid so far.
     # Each price change carries its item's starting price, so the fold needs only the rows of
-    # one item together and in order: hash partitioning by item, sorting within partitions.
+    # one stretch together and in order.
     starts = graph_items.select("item_id", F.col("price").alias("start"), F.col("price").isNull().alias("start_null"))
     price_rows = (
         ch.where(op.isin(*PRICE_OPS) & F.col("_reason").isNull())
@@ -140,8 +157,8 @@ def judge_changes(graph_items: DataFrame, invoices: DataFrame, changes: DataFram
     # Checkpointed: statuses and final prices both read the fold, which runs once.
     checkpoint_root(ch.sparkSession)
     folded = (
-        price_rows.repartition("item_id")
-        .sortWithinPartitions("item_id", "seq")
+        price_stretches(price_rows).repartition("item_id", "stretch")
+        .sortWithinPartitions("item_id", "seq").drop("stretch")
         .mapInPandas(_fold_prices, FOLD_SCHEMA)
         .checkpoint(eager=True)
     )
@@ -150,40 +167,48 @@ def judge_changes(graph_items: DataFrame, invoices: DataFrame, changes: DataFram
         F.col("_reason"),
         F.when(op.isin(*ARITHMETIC_OPS) & ~F.col("applied"), F.lit("price_not_a_number")),
     )
+    return _with_status(ch, reason), folded
+
+
+def _with_status(ch: DataFrame, reason: Column) -> DataFrame:
     return ch.select(
         "change_id", "item_id", "seq", "op", "value", "invoice_id", "edge_date",
         F.when(reason.isNull(), "applied").otherwise("rejected").alias("status"), reason.alias("reason"),
         "_deleted_at",
-    ), folded
+    )
 
 
-def replay(graph: Graph, changes: DataFrame) -> tuple[Graph, DataFrame]:
+def replay(graph: Graph, changes: DataFrame, prices: bool = True) -> tuple[Graph, DataFrame]:
     """Apply the change log to a graph whose item and invoice `_nid` are their integer ids
-    as text.  Returns the new graph and every change with its status."""
+    as text.  Returns the new graph and every change with its status.
+
+    Without `prices` items keep their old price, for results that only need which items and
+    edges exist (see `judge_changes`)."""
     items = graph.items.select(F.col("_nid").cast("bigint").alias("item_id"), "price")
     invoices = graph.invoices.select(F.col("_nid").cast("bigint").alias("invoice_id"))
-    judged, folded = judge_changes(items, invoices, changes)
+    judged, folded = judge_changes(items, invoices, changes, prices)
     # Statuses feed every output table; checkpointing them to the shared folder cuts the
     # lineage the outputs would otherwise repeat.
     judged = judged.checkpoint(eager=True)
     ok = judged.where(F.col("status") == "applied")
 
     deleted = ok.where(F.col("op") == "delete").select(id_text("item_id").alias("_nid")).distinct()
-    final_price = (
-        folded.groupBy("item_id").agg(F.max_by("price", "seq").alias("_price"))
-        .select(id_text("item_id").alias("_nid"), "_price", F.lit(True).alias("_has_price"))
-    )
     final_qty = (
         ok.where(F.col("op") == "set_quantity").groupBy("item_id").agg(F.max_by("value", "seq").alias("_qty"))
         .select(id_text("item_id").alias("_nid"), "_qty")
     )
     new_items = (
-        graph.items.join(deleted, "_nid", "left_anti")
-        .join(final_price, "_nid", "left").join(final_qty, "_nid", "left")
-        .withColumn("price", F.when(F.col("_has_price"), F.col("_price")).otherwise(F.col("price")))
+        graph.items.join(deleted, "_nid", "left_anti").join(final_qty, "_nid", "left")
         .withColumn("quantity", F.coalesce(F.col("_qty"), F.col("quantity")))
-        .select(*graph.items.columns)
     )
+    if folded is not None:
+        final_price = (
+            folded.groupBy("item_id").agg(F.max_by("price", "seq").alias("_price"))
+            .select(id_text("item_id").alias("_nid"), "_price", F.lit(True).alias("_has_price"))
+        )
+        new_items = new_items.join(final_price, "_nid", "left").withColumn(
+            "price", F.when(F.col("_has_price"), F.col("_price")).otherwise(F.col("price")))
+    new_items = new_items.select(*graph.items.columns)
     links = (
         ok.where(F.col("op").isin("connect", "disconnect"))
         .groupBy("item_id", "invoice_id")

@@ -341,10 +341,10 @@ FROM inv FULL OUTER JOIN r ON inv.id = r.id
 # Change-log replay
 
 
-def replay_changes(spark: SparkSession, tables_dir: str, changes: DataFrame | None = None):
+def replay_changes(spark: SparkSession, tables_dir: str, changes: DataFrame | None = None, prices: bool = True):
     t = Tables(spark, tables_dir)
     g = stored_graph(spark, tables_dir)
-    return g, *changelog.replay(g, changes if changes is not None else t.item_changes)
+    return g, *changelog.replay(g, changes if changes is not None else t.item_changes, prices)
 
 
 def item_state(graph) -> DataFrame:
@@ -368,7 +368,7 @@ def apply_item_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mutation_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nodes and edges created and deleted by replaying the change log (an edge is its item,
     invoice and date)."""
-    before, after, _ = replay_changes(spark, tables_dir)
+    before, after, _ = replay_changes(spark, tables_dir, prices=False)
     key = ["src", "dst", "date"]
 
     def diff(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -404,7 +404,7 @@ SELECT r.id, r.seq, w.winner_seq FROM r JOIN w ON r.id = w.id WHERE r.seq < w.wi
 def orphaned_items_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items that remain after replaying the change log but have no edge to any invoice, as a
     cardinality check of the new graph would report them."""
-    _, new_graph, _ = replay_changes(spark, tables_dir)
+    _, new_graph, _ = replay_changes(spark, tables_dir, prices=False)
     linked = new_graph.belongs_to.select(F.col("src").alias("_nid"))
     return new_graph.items.join(linked, "_nid", "left_anti").select("itemId")
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from conftest import tables_dir
 
+from graphload.operators import changelog
 from graphload.plans import aggregates, pages, reads
 
 JVM_ONLY = [
@@ -41,3 +42,23 @@ def test_node_filters_reach_the_scan(spark):
     assert "GreaterThanOrEqual(issue_date" in plan or "Or(" in plan
     plan = _plan(reads.filter_equality(spark, tables_dir("sf0.001")))
     assert "PushedFilters: [Or(" in plan or "EqualTo(pos" in plan
+
+
+@pytest.mark.parametrize("query", [reads.filter_by_edge, pages.nested_cursor_page], ids=["filter_by_edge", "nested_cursor_page"])
+def test_hot_invoice_is_reduced_before_its_edges_are_shuffled(spark, query):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(query(spark, tables_dir("sf0.001"))).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Below the shuffle by invoice (dst) that feeds the grouping stands its partial form.
+    shuffles = [i for i, line in enumerate(plan) if "Exchange hashpartitioning(dst" in line]
+    assert shuffles
+    assert any("partial_" in below or "Partial" in below for i in shuffles for below in plan[i + 1 : i + 3])
+
+
+def test_one_items_price_changes_are_folded_in_stretches(spark):
+    ops = ["add_price", "set_price", "add_price", "set_price"] * 50
+    rows = spark.createDataFrame([(1, i, op) for i, op in enumerate(ops)], "item_id long, seq long, op string")
+    got = {r["seq"]: r["stretch"] for r in changelog.price_stretches(rows).collect()}
+    assert got == {i: max((j for j in range(i + 1) if ops[j] == "set_price"), default=None) for i in range(len(ops))}
