@@ -1,7 +1,7 @@
 """Schema inference from a stored graph.
 
-Each node type is profiled per label set: every property present at least
-once, the type names observed, and whether every node of that label set has
+Nodes are profiled per stored label set: every property present at least
+once, whether the model declares it or not, the type names observed, and whether every node of that label set has
 it (a null value means the property is absent).  Each edge type is profiled
 with the label sets of its two ends.  Profiles are one aggregation pass per
 table, so they cost the same as a count.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,21 +37,24 @@ def _type_name(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
-def _profile(df: DataFrame, entity: str, props: list[T.StructField], src=None, dst=None) -> DataFrame:
-    aggs = [F.count("*").alias("_rows")]
-    for f in props:
-        aggs.append(F.count(F.col(f.name)).alias(f"_n_{f.name}"))
-    wide = df.agg(*aggs)
+def _properties(df: DataFrame, keys: tuple[str, ...]) -> list[T.StructField]:
+    """The stored properties: every column but the keys, declared in the model or not."""
+    return [f for f in df.schema.fields if f.name not in keys]
+
+
+def _profile(df: DataFrame, entity: Column, props: list[T.StructField], src=None, dst=None) -> DataFrame:
+    held = [F.count(F.col(f"`{f.name}`")).alias(f"_n{i}") for i, f in enumerate(props)]
+    wide = df.groupBy(entity.alias("entity")).agg(F.count("*").alias("_rows"), *held)
     rows = [
         F.struct(
             F.lit(f.name).alias("property"),
             F.array(F.lit(_type_name(f.dataType))).alias("types"),
-            F.col(f"_n_{f.name}").alias("_n"),
+            F.col(f"_n{i}").alias("_n"),
         )
-        for f in props
+        for i, f in enumerate(props)
     ]
-    return wide.select("_rows", F.explode(F.array(*rows)).alias("r")).where(F.col("r._n") > 0).select(
-        F.lit(entity).alias("entity"),
+    return wide.select("entity", "_rows", F.explode(F.array(*rows)).alias("r")).where(F.col("r._n") > 0).select(
+        "entity",
         F.col("r.property").alias("property"),
         F.col("r.types").alias("types"),
         (F.col("r._n") == F.col("_rows")).alias("mandatory"),
@@ -65,11 +68,9 @@ def _label_key(labels) -> str:
 
 
 def node_profile(graph: Graph) -> DataFrame:
-    """One row per label set and property present at least once."""
-    parts = []
-    for name, df in graph.nodes.items():
-        nt = graph.schema.nodes[name]
-        parts.append(_profile(df, _label_key(nt.labels), list(nt.fields.fields)))
+    """One row per stored label set and property present at least once."""
+    labels = F.array_join(F.array_sort("_labels"), ":")
+    parts = [_profile(df, labels, _properties(df, ("_nid", "_labels"))) for df in graph.nodes.values()]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -80,5 +81,5 @@ def edge_profile(graph: Graph) -> DataFrame:
         et = graph.schema.edges[name]
         src = _label_key(graph.schema.nodes[et.src].labels)
         dst = _label_key(graph.schema.nodes[et.dst].labels)
-        parts.append(_profile(df, name, list(et.fields.fields), src, dst))
+        parts.append(_profile(df, F.lit(name), _properties(df, ("src", "dst")), src, dst))
     return reduce(DataFrame.unionByName, parts)

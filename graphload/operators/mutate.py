@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphload.functions.logic import is_true
-from graphload.model import INVOICE, labels_literal, Graph
+from graphload.model import INVOICE, INVOICE_ITEM, Graph, labels_literal
 
 
 def set_fields(nodes: DataFrame, updates: list[tuple[Column, dict[str, Column]]]) -> DataFrame:
@@ -80,6 +80,22 @@ def update_edges_of(graph: Graph, invoice_pred: Column, edge_set: dict[str, Colu
     )
 
 
+def create_items_of(graph: Graph, invoice_pred: Column, new_items: DataFrame) -> Graph:
+    """Create items under matching invoices as part of an update.
+
+    `new_items` holds itemId, invoiceId, price, quantity and the edge's date; an item whose
+    invoiceId names no matching invoice is not created.
+    """
+    targets = graph.invoices.where(is_true(invoice_pred)).select(F.col("_nid").alias("dst"), F.col("id").alias("invoiceId"))
+    created = new_items.join(targets, "invoiceId").withColumn("_nid", F.col("itemId"))
+    nodes = created.select(
+        "_nid", labels_literal(INVOICE_ITEM).alias("_labels"), "itemId", "invoiceId", "price", "quantity",
+        F.lit(None).cast("double").alias("total"))
+    edges = created.select(F.col("_nid").alias("src"), "dst", "date")
+    return graph.with_nodes("InvoiceItem", graph.items.unionByName(nodes)).with_edges(
+        "BELONGS_TO", graph.belongs_to.unionByName(edges))
+
+
 def connect(edges: DataFrame, links: DataFrame) -> DataFrame:
     """Link (src, dst, date) pairs: every existing edge of a pair is replaced by the new one."""
     kept = edges.join(links.select("src", "dst"), ["src", "dst"], "left_anti")

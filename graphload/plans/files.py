@@ -14,7 +14,9 @@ from graphload.functions.parse import parse_int64
 from graphload.operators import constraints as cs
 from graphload.operators.paging import global_row_number
 from graphload.session import scratch_dir
-from graphload.sources.dropped_files import distinct_lines, load_invoice_lines, load_item_lines
+from graphload.sources.dropped_files import (
+    INVOICE_FILE_HEADER, ITEM_FILE_HEADER, distinct_lines, load_invoice_lines, load_item_lines, read_csv_text,
+)
 from graphload.sources.tables import Tables
 
 
@@ -44,15 +46,27 @@ def csv_load_items_by_header(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_source_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Seed the typed invoices and invoice_items tables from dropped files.
+    """Seed the typed invoices and invoice_items tables from the lines of dropped files.
 
     Writes the typed rows of accepted files and a report of every file; the
     report (file, target, accepted, lines) is returned, read back from disk.
     """
     t = Tables(spark, tables_dir)
+    return seed_tables(t.invoice_csv, t.item_csv, out_dir)
+
+
+def load_csv_files(spark: SparkSession, invoice_files: str, item_files: str, out_dir: str | None = None) -> DataFrame:
+    """The same seeding from real CSV files with a header line: each argument is a file, a folder
+    or a pattern."""
+    return seed_tables(
+        read_csv_text(spark, invoice_files, INVOICE_FILE_HEADER), read_csv_text(spark, item_files, ITEM_FILE_HEADER), out_dir)
+
+
+def seed_tables(invoice_lines: DataFrame, item_lines: DataFrame, out_dir: str | None = None) -> DataFrame:
+    spark = invoice_lines.sparkSession
     out = out_dir or scratch_dir(spark, "seed")
-    inv_rows, inv_files = load_invoice_lines(t.invoice_csv)
-    item_rows, item_files = load_item_lines(t.item_csv)
+    inv_rows, inv_files = load_invoice_lines(invoice_lines)
+    item_rows, item_files = load_item_lines(item_lines)
     inv_rows.select("id", "issue_date", "pos").write.mode("errorifexists").parquet(f"{out}/invoices")
     item_rows.select("id", "invoice_id", "price", "quantity").write.mode("errorifexists").parquet(
         f"{out}/invoice_items"

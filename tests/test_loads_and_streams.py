@@ -11,10 +11,15 @@ import os
 
 import pytest
 from conftest import close, duck, norm, tables_dir
+from pyspark.sql import functions as F
 
 from graphload.functions.json_shape import field_paths, is_complete_json
 from graphload.operators.aggregate import field_stats
+from graphload.operators.infer import node_profile
+from graphload.operators.mutate import create_items_of
+from graphload.plans import files as files_jobs
 from graphload.plans import load, reload
+from graphload.plans.reads import stored_graph
 from graphload.session import scratch_dir
 from graphload.sources import graph_store
 from graphload.sources.tables import Tables
@@ -124,3 +129,37 @@ def test_requests_that_arrive_late_are_judged_in_send_order(spark, tmp_path):
     loaded = streams.loaded_graph(BatchLog(spark, f"{out}/batches"), stored)
     assert [(r["id"], r["pos"]) for r in loaded.invoices.collect()] == [("90", "early")]
     assert loaded.items.count() == loaded.belongs_to.count() == 1
+
+
+def test_real_csv_files_seed_the_source_tables(spark, tmp_path):
+    # Made-up files; the second invoice file has a date that does not exist.
+    files = {
+        "invoices/a.csv": "no,date,pos\n1,2024-01-10,P01\n2,,\n", "invoices/b.csv": "no,date,pos\n3,2024-02-30,P02\n",
+        "items/c.csv": "no,id,quantity,price\n1,10,2.5,4\n"}
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    out = str(tmp_path / "out")
+    report = files_jobs.load_csv_files(spark, str(tmp_path / "invoices"), str(tmp_path / "items"), out)
+    got = {(os.path.basename(r["file"]), r["target"], r["accepted"], r["lines"]) for r in report.collect()}
+    assert got == {("a.csv", "invoices", True, 2), ("b.csv", "invoices", False, 1), ("c.csv", "invoice_items", True, 1)}
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{out}/invoices").select("id", "pos").collect()) == [(1, "P01"), (2, None)]
+    assert [norm(r) for r in spark.read.parquet(f"{out}/invoice_items").collect()] == [(10, 1, 2.5, 4.0)]
+
+
+def test_inference_reports_undeclared_properties_and_stored_labels(spark):
+    g = stored_graph(spark, tables_dir("sf0.001"))
+    odd = g.invoices.withColumn("currency", F.lit("EUR")).withColumn("_labels", F.array(F.lit("Invoice"), F.lit("Draft")))
+    got = {(r["entity"], r["property"]) for r in node_profile(g.with_nodes("Invoice", odd)).collect()}
+    assert ("Draft:Invoice", "currency") in got and ("InvoiceItem:PGInvoice", "price") in got
+
+
+def test_an_update_can_create_items_under_matching_invoices(spark):
+    g = stored_graph(spark, tables_dir("sf0.001"))
+    hit, other = [g.invoices.where(c).first()["id"] for c in ("pos = 'P01'", "pos <> 'P01'")]
+    new = spark.createDataFrame(
+        [("new-1", hit, 1.0, 2.0, None), ("new-2", other, 1.0, 2.0, None)],
+        "itemId string, invoiceId string, price double, quantity double, date date")
+    changed = create_items_of(g, F.col("pos") == "P01", new)
+    assert [r["itemId"] for r in changed.items.where("itemId LIKE 'new%'").collect()] == ["new-1"]
+    assert [(r["src"], r["dst"]) for r in changed.belongs_to.where("src LIKE 'new%'").collect()] == [("new-1", hit)]
