@@ -43,11 +43,15 @@ def item_nodes_from_table(invoice_items: DataFrame) -> DataFrame:
 
 
 def edges_from_table(belongs_to: DataFrame, invoices: DataFrame, invoice_items: DataFrame) -> DataFrame:
-    """Distinct stored edges whose item and invoice both exist, keyed by the ends' `_nid`."""
-    edges = belongs_to.select("item_id", "invoice_id", "date").distinct()
-    edges = edges.join(invoice_items.select(F.col("id").alias("item_id")), "item_id", "left_semi")
-    edges = edges.join(invoices.select(F.col("id").alias("invoice_id")), "invoice_id", "left_semi")
-    return edges.select(id_text("item_id").alias("src"), id_text("invoice_id").alias("dst"), "date")
+    """Distinct stored edges whose item and invoice both exist, keyed by the ends' `_nid`.
+
+    The items are matched last and repeated edges dropped after that, so rows leave spread by
+    item, which keeps a hot invoice over many tasks and saves later joins on the item a shuffle.
+    """
+    edges = belongs_to.select(id_text("item_id").alias("src"), id_text("invoice_id").alias("dst"), "date")
+    edges = edges.join(invoices.select(id_text("id").alias("dst")), "dst", "left_semi")
+    edges = edges.join(invoice_items.select(id_text("id").alias("src")), "src", "left_semi")
+    return edges.select("src", "dst", "date").distinct()
 
 
 def graph_from_tables(invoices: DataFrame, invoice_items: DataFrame, belongs_to: DataFrame | None = None) -> Graph:

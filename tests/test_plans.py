@@ -57,6 +57,15 @@ def test_hot_invoice_is_reduced_before_its_edges_are_shuffled(spark, query):
     assert any("partial_" in below or "Partial" in below for i in shuffles for below in plan[i + 1 : i + 3])
 
 
+def test_graph_read_reuses_the_spread_by_item(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(reads.filter_items_some(spark, tables_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") <= 7
+
+
 def test_one_items_price_changes_are_folded_in_stretches(spark):
     ops = ["add_price", "set_price", "add_price", "set_price"] * 50
     rows = spark.createDataFrame([(1, i, op) for i, op in enumerate(ops)], "item_id long, seq long, op string")
