@@ -63,13 +63,13 @@ class BatchLog:
         return self.read(table, schema).where(F.col(column).isin(values))
 
 
-def run_to_end(stream_df: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+def run_to_end(stream_df: DataFrame, handler, checkpoint: str) -> None:
     """Process everything available now through `handler(batch_df, batch_id)`, then stop.
 
     Progress is checkpointed, so a rerun resumes after the last finished batch.
     """
     query = (
-        stream_df.writeStream.outputMode(output_mode).foreachBatch(handler)
+        stream_df.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()

@@ -124,34 +124,26 @@ WINNER_SCHEMA = "id STRING, seq BIGINT, issued DATE, pos STRING"
 def upsert_stream(spark: SparkSession, source: DataFrame, invoices: DataFrame, out: str) -> DataFrame:
     """Apply upsert requests as they arrive; return the resulting Invoice nodes.
 
-    A streaming aggregation keeps, per key, the request with the highest seq
-    in the state store, so a late request never overwrites a newer one; each
-    micro-batch commits the keys whose winner changed.  Null keys are
-    committed apart as rejected.
+    Each micro-batch commits, per key, its request with the highest seq, and
+    the null-key requests apart as rejected.  The highest seq over all
+    committed batches wins, so a late request never overwrites a newer one and
+    no key has to be held in streaming state.
     """
     log = BatchLog(spark, f"{out}/batches")
-    rejected_log = BatchLog(spark, f"{out}/rejected")
-    winners = (
-        source.where(F.col("id").isNotNull())
-        .groupBy("id").agg(F.max(F.struct("seq", "issued", "pos")).alias("w"))
-        .select("id", "w.seq", "w.issued", "w.pos")
-    )
+
+    def latest(requests: DataFrame) -> DataFrame:
+        return requests.groupBy("id").agg(F.max(F.struct("seq", "issued", "pos")).alias("w")).select(
+            "id", "w.seq", "w.issued", "w.pos")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not log.is_committed(batch_id):
-            log.commit(batch_id, {"winners": batch})
+            log.commit(batch_id, {
+                "winners": latest(batch.where(F.col("id").isNotNull())), "rejected": batch.where(F.col("id").isNull())})
 
-    def handle_rejected(batch: DataFrame, batch_id: int) -> None:
-        if not rejected_log.is_committed(batch_id):
-            rejected_log.commit(batch_id, {"rejected": batch})
-
-    run_to_end(winners, handle, f"{out}/_checkpoint", output_mode="update")
-    run_to_end(source.where(F.col("id").isNull()), handle_rejected, f"{out}/_checkpoint_rejected")
-    latest = log.read("winners", WINNER_SCHEMA).groupBy("id").agg(
-        F.max(F.struct("seq", "issued", "pos")).alias("w")
-    ).select("id", "w.issued", "w.pos", F.lit(True).alias("_req"))
+    run_to_end(source, handle, f"{out}/_checkpoint")
+    winners = latest(log.read("winners", WINNER_SCHEMA)).withColumn("_req", F.lit(True))
     stored = invoices.select("id", "issued", "pos", F.lit(True).alias("_stored"))
-    merged = stored.alias("n").join(latest.alias("r"), "id", "full_outer")
+    merged = stored.alias("n").join(winners.alias("r"), "id", "full_outer")
     req = F.col("r._req").isNotNull()
     return merged.select(
         "id",

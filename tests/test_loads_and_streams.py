@@ -22,7 +22,7 @@ from graphload.plans import load, reload
 from graphload.plans.reads import stored_graph
 from graphload.session import scratch_dir
 from graphload.sources import graph_store
-from graphload.sources.tables import Tables
+from graphload.sources.tables import SOURCE_SCHEMAS, Tables
 from graphload.streaming import jobs as streams
 from graphload.streaming.batches import BatchLog
 
@@ -163,3 +163,19 @@ def test_an_update_can_create_items_under_matching_invoices(spark):
     changed = create_items_of(g, F.col("pos") == "P01", new)
     assert [r["itemId"] for r in changed.items.where("itemId LIKE 'new%'").collect()] == ["new-1"]
     assert [(r["src"], r["dst"]) for r in changed.belongs_to.where("src LIKE 'new%'").collect()] == [("new-1", hit)]
+
+
+def test_late_upserts_never_overwrite_newer_ones(spark, tmp_path):
+    # Made-up requests: the second batch brings an older request for one key and a newer one for the other.
+    source, out = tmp_path / "in", str(tmp_path / "out")
+    source.mkdir()
+    invoices = spark.createDataFrame([("1", None, "P01"), ("3", None, "P03")], "id string, issued date, pos string")
+    batches = [[("1", None, "new", 9, None), ("2", None, "old", 1, None), (None, None, "none", 5, None)],
+               [("1", None, "late", 4, None), ("2", None, None, 2, None)]]
+    for n, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, SOURCE_SCHEMAS["invoice_upserts"])
+        df.coalesce(1).write.parquet(str(source / f"invoice_upserts_{n}.parquet"))
+        stream = streams.read_stream(spark, str(source), "invoice_upserts")
+        got = {r["id"]: (r["pos"], r["created"]) for r in streams.upsert_stream(spark, stream, invoices, out).collect()}
+    assert got == {"1": ("new", False), "2": (None, True), "3": ("P03", False)}
+    assert BatchLog(spark, f"{out}/batches").read("rejected", SOURCE_SCHEMAS["invoice_upserts"]).count() == 1
