@@ -13,7 +13,8 @@ from brute_replay import replay
 from conftest import tables_dir
 
 from graphload.operators.build import graph_from_tables
-from graphload.plans import changes, checks
+from graphload.operators.scans import running_totals
+from graphload.plans import changes, checks, totals
 from graphload.sources.tables import Tables
 from graphload.streaming import jobs as streams
 
@@ -322,3 +323,52 @@ def test_item_change_history_matches_sequential_replay(spark):
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert v[0] == got[k][0] and _same(v[1], got[k][1]) and _same(v[2], got[k][2]), (k, v, got[k])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_invoice_totals_follow_a_sequential_replay(spark, folder):
+    path = tables_dir(folder)
+    con = duckdb.connect()
+    ask = lambda sql: con.execute(sql.replace("@", path + "/")).fetchall()
+    prices = dict(ask("SELECT id, price FROM '@invoice_items.parquet'"))
+    invoices = {r[0] for r in ask("SELECT id FROM '@invoices.parquet'")}
+    links = {i: set() for i in prices}
+    held = {i: set() for i in invoices}
+    for item, invoice in ask("SELECT item_id, invoice_id FROM '@belongs_to.parquet'"):
+        if item in prices and invoice in invoices:
+            links[item].add(invoice)
+            held[invoice].add(item)
+    status = _replay_expected(path)[2][2]
+    expected = {}
+    for seq, change, item, op, value, invoice in ask(
+            "SELECT seq, change_id, item_id, op, value, invoice_id FROM '@item_changes.parquet' ORDER BY seq, change_id"):
+        if status[change] == "rejected":
+            continue
+        touched = set(links[item])
+        if op == "connect":
+            links[item].add(invoice)
+            held[invoice].add(item)
+        elif op == "disconnect":
+            links[item].discard(invoice)
+            held[invoice].discard(item)
+        elif op == "delete":
+            for i in links.pop(item):
+                held[i].discard(item)
+        elif op != "set_quantity":
+            now = prices[item]
+            prices[item] = {"set_price": lambda: value, "add_price": lambda: now + value, "subtract_price": lambda: now - value,
+                            "multiply_price": lambda: now * value, "divide_price": lambda: now / value}[op]()
+        for i in touched | links.get(item, set()):
+            known = [prices[x] for x in held[i] if prices[x] is not None and not math.isnan(prices[x])]
+            expected[str(i), change] = (seq, len(held[i]), math.fsum(known))
+    got = {(r["id"], r["change_id"]): (r["seq"], r["items"], r["price_total"]) for r in totals.invoice_totals_history(spark, path).collect()}
+    assert got == expected
+
+
+def test_running_totals_keep_no_trace_of_values_taken_out(spark):
+    rows = [("a", 1, 1, 0.1, None), ("a", 2, 1, 1e300, None), ("a", 3, 0, 0.2, 1e300), ("a", 4, 1, math.inf, math.nan),
+            ("a", 5, -1, None, math.inf), ("b", 1, 1, 5e-324, None)] + [("c", i, 1, 0.1, None) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, at long, step int, added double, removed double").repartition(3)
+    got = {(r["k"], r["at"]): (r["count"], r["total"]) for r in running_totals(df, "k", ["at"], "step", "added", "removed").collect()}
+    assert [got["a", i] for i in range(1, 6)] == [(1, 0.1), (2, 1e300), (2, math.fsum([0.1, 0.2])), (3, math.inf), (2, math.fsum([0.1, 0.2]))]
+    assert got["b", 1] == (1, 5e-324) and got["c", 299] == (300, math.fsum([0.1] * 300))
