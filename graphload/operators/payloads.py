@@ -81,21 +81,25 @@ def _typed_entry(entry: Column) -> Column:
     )
 
 
-def validate(payloads: DataFrame) -> DataFrame:
-    """Requests with `valid`, and for valid ones the invoice fields and typed items."""
+def validate(payloads: DataFrame, update: bool = False) -> DataFrame:
+    """Requests with `valid`, and for valid ones the invoice fields and typed items.
+
+    With `update`, `items` may be missing or null, and `fields` lists the top-level keys given."""
     v = F.col("_v")
     parsed = payloads.withColumn(
         "_v", F.when(is_complete_json("body"), F.try_parse_json("body"))
     )
     create = F.try_variant_get(v, "$.items.create", "array<variant>")
+    items = F.try_variant_get(v, "$.items", "variant")
+    no_create = create.isNull() & ~(items.isNull() | F.is_variant_null(items)) if update else create.isNull()
     issued_text = _text(v, "$.issued")
     invalid = (
         v.isNull()
         | (F.schema_of_variant(v) == "VOID")
         | ~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
         | _extra(v, TOP_KEYS)
-        | _extra(F.try_variant_get(v, "$.items", "variant"), ITEMS_KEYS)
-        | create.isNull()
+        | _extra(items, ITEMS_KEYS)
+        | no_create
         | _nested(v, "$.id")
         | _nested(v, "$.pos")
         | _text(v, "$.id").isNull()
@@ -108,6 +112,7 @@ def validate(payloads: DataFrame) -> DataFrame:
         parse_date(issued_text).alias("issued"),
         _text(v, "$.pos").alias("pos"),
         F.transform(create, _typed_entry).alias("items"),
+        *([_keys(v).alias("fields")] if update else []),
     )
 
 

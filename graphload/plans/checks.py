@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from graphload.functions.json_shape import field_paths, is_complete_json
+from graphload.functions.json_shape import field_paths, is_complete_json, json_type
 from graphload.functions.parse import id_text
+from graphload.model import INVOICE, INVOICE_GRAPH, INVOICE_ITEM, GraphSchema, labels_literal
 from graphload.operators import constraints as cs
 from graphload.operators.infer import edge_profile, node_profile
 from graphload.plans.reads import stored_graph
+from graphload.session import scratch_dir
 from graphload.sources.tables import Tables
 
 # Field paths of a create request: id, issued, pos and items.create[].node{...}.
@@ -75,6 +78,49 @@ def infer_payload_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def nodes_as_sent(payloads: DataFrame) -> DataFrame:
+    """(labels, properties): a node per invoice and item of every complete JSON object, with whatever
+    properties it carries.  Bodies that repeat a key within one object are left out."""
+    properties = lambda v: v.try_cast("map<string,variant>")
+    bodies = payloads.where(is_complete_json("body")).select(properties(F.parse_json("body")).alias("p")).where("p IS NOT NULL")
+    nodes = F.transform(
+        F.try_variant_get(F.col("p")["items"], "$.create", "array<variant>"), lambda e: properties(F.try_variant_get(e, "$.node", "variant")))
+    items = bodies.select(F.explode(nodes).alias("p")).where("p IS NOT NULL")
+    return bodies.select(labels_literal(INVOICE).alias("labels"), F.map_filter("p", lambda k, _: k != "items").alias("properties")).unionByName(
+        items.select(F.array(F.lit(INVOICE_ITEM.name)).alias("labels"), F.col("p").alias("properties")))
+
+
+def schema_departures(nodes: DataFrame, schema: GraphSchema = INVOICE_GRAPH) -> DataFrame:
+    """Where stored nodes (labels, properties) depart from the declared node types: per label,
+    property and rule (undeclared, type, required), how many nodes do.  A null value counts as absent.
+
+    Numbers are declared as numbers, everything else as text."""
+    declared = {
+        name: {f.name: "number" if isinstance(f.dataType, T.DoubleType) else "string" for f in t.fields.fields}
+        for name, t in schema.nodes.items()}
+    table = F.create_map(*[x for name, types in declared.items() for x in (
+        F.lit(name), F.create_map(*[F.lit(y) for pair in types.items() for y in pair]))])
+    required = F.create_map(*[x for name, t in schema.nodes.items() for x in (F.lit(name), F.array(*map(F.lit, t.required)))])
+    breach = lambda name, rule: F.struct(name.alias("property"), F.lit(rule).alias("rule"))
+    held = nodes.select(F.explode("labels").alias("entity"), "properties").select(
+        "entity", F.filter(F.transform(F.map_entries("properties"), lambda e: F.struct(e["key"].alias("k"), json_type(e["value"]).alias("t"))),
+                           lambda e: e["t"] != "null").alias("held"))
+    types, names = table[F.col("entity")], F.transform("held", lambda e: e["k"])
+    breaches = F.concat(
+        F.transform(F.filter("held", lambda e: types[e["k"]].isNull()), lambda e: breach(e["k"], "undeclared")),
+        F.transform(F.filter("held", lambda e: types[e["k"]] != e["t"]), lambda e: breach(e["k"], "type")),
+        F.transform(F.array_except(required[F.col("entity")], names), lambda k: breach(k, "required")))
+    return held.select("entity", F.inline(breaches)).groupBy("entity", "property", "rule").agg(F.count("*").alias("nodes"))
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the nodes of all create requests unchecked, then report from the stored nodes alone
+    where they depart from the declared schema."""
+    path = scratch_dir(spark, "unchecked-nodes")
+    nodes_as_sent(Tables(spark, tables_dir).invoice_payloads).write.parquet(path)
+    return schema_departures(spark.read.parquet(path))
+
+
 def infer_node_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per label set of the stored graph, each property, its types and whether every node has it."""
     return node_profile(stored_graph(spark, tables_dir, with_edges=False))

@@ -121,6 +121,7 @@ def read_csv_text(spark: SparkSession, path: str, header: tuple[str, ...]) -> Da
         .option("header", "true")
         .option("nullValue", NULL_SENTINEL)
         .option("multiLine", "true")
+        .option("escape", '"')
         .option("mode", "FAILFAST")
         .csv(path)
         .withColumn("file", F.input_file_name())

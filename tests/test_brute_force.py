@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import collections
+import datetime as dt
 import json
 import math
 import os
@@ -14,7 +16,7 @@ from conftest import tables_dir
 
 from graphload.operators.build import graph_from_tables
 from graphload.operators.scans import running_totals
-from graphload.plans import changes, checks, totals
+from graphload.plans import changes, checks, deliveries, totals
 from graphload.sources.tables import Tables
 from graphload.streaming import jobs as streams
 
@@ -154,58 +156,134 @@ def test_payload_shape_and_inference(spark, folder):
     assert got_inf == expected_inf
 
 
-def _payload_expected(folder):
-    """Status per request by the stated rules, judged one request at a time in send order."""
-    con = duckdb.connect()
-    rows = con.execute(
-        f"SELECT payload_id, body FROM '{folder}/invoice_payloads.parquet' ORDER BY sent_at, payload_id"
-    ).fetchall()
-    known = {str(r[0]) for r in con.execute(f"SELECT id FROM '{folder}/invoices.parquet'").fetchall()}
-    parsed = _json_walk(folder)
-    import datetime as dt
-
-    def is_date(s):
-        if not isinstance(s, str) or len(s) != 10 or s[4] != "-" or s[7] != "-":
-            return False
-        try:
-            dt.date.fromisoformat(s)
-            return True
-        except ValueError:
+def _text(x):
+    return None if x is None else (x if isinstance(x, str) else json.dumps(x))
+
+
+def _is_date(s):
+    if not isinstance(s, str) or len(s) != 10 or s[4] != "-" or s[7] != "-":
+        return False
+    try:
+        dt.date.fromisoformat(s)
+        return True
+    except ValueError:
+        return False
+
+
+def _number(x):
+    return isinstance(x, (int, float)) and not isinstance(x, bool)
+
+
+def _valid_request(v, items_optional=False):
+    """Whether a parsed body has the declared shape, by the stated rules."""
+    if not (isinstance(v, dict) and set(v) <= {"id", "issued", "pos", "items"} and _text(v.get("id")) is not None
+            and (v.get("issued") is None or _is_date(v.get("issued")))):
+        return False
+    if items_optional and v.get("items") is None:
+        return True
+    if not (isinstance(v.get("items"), dict) and set(v["items"]) <= {"create"} and isinstance(v["items"].get("create"), list)):
+        return False
+    for e in v["items"]["create"]:
+        n = e.get("node") if isinstance(e, dict) else None
+        if not (isinstance(e, dict) and set(e) <= {"node"} and isinstance(n, dict)
+                and set(n) <= {"itemId", "invoiceId", "price", "quantity"}
+                and _text(n.get("itemId")) is not None and _text(n.get("invoiceId")) is not None
+                and _number(n.get("price")) and _number(n.get("quantity"))
+                and _text(n.get("invoiceId")) == _text(v.get("id"))):
             return False
+    return True
 
-    def number(x):
-        return isinstance(x, (int, float)) and not isinstance(x, bool)
 
-    def text(x):
-        return None if x is None else (x if isinstance(x, str) else json.dumps(x))
+def _requests_in_order(folder):
+    parsed = _json_walk(folder)
+    rows = duckdb.execute(f"SELECT payload_id FROM '{folder}/invoice_payloads.parquet' ORDER BY sent_at, payload_id").fetchall()
+    return [(r[0], parsed[r[0]]) for r in rows]
+
 
+def _payload_expected(folder):
+    """Status per request by the stated rules, judged one request at a time in send order."""
+    known = {str(r[0]) for r in duckdb.execute(f"SELECT id FROM '{folder}/invoices.parquet'").fetchall()}
     out = {}
-    for pid, _ in rows:
-        v = parsed[pid]
-        ok = isinstance(v, dict) and set(v) <= {"id", "issued", "pos", "items"}
-        ok = ok and isinstance(v.get("items"), dict) and set(v["items"]) <= {"create"}
-        ok = ok and isinstance(v["items"].get("create"), list) and text(v.get("id")) is not None
-        ok = ok and (v.get("issued") is None or is_date(v.get("issued")))
-        if ok:
-            for e in v["items"]["create"]:
-                n = e.get("node") if isinstance(e, dict) else None
-                if not (isinstance(e, dict) and set(e) <= {"node"} and isinstance(n, dict)
-                        and set(n) <= {"itemId", "invoiceId", "price", "quantity"}
-                        and text(n.get("itemId")) is not None and text(n.get("invoiceId")) is not None
-                        and number(n.get("price")) and number(n.get("quantity"))
-                        and text(n.get("invoiceId")) == text(v.get("id"))):
-                    ok = False
-                    break
-        if not ok:
+    for pid, v in _requests_in_order(folder):
+        if not _valid_request(v):
             out[pid] = "rejected"
-        elif text(v["id"]) in known:
+        elif _text(v["id"]) in known:
             out[pid] = "duplicate"
         else:
-            known.add(text(v["id"]))
+            known.add(_text(v["id"]))
             out[pid] = "loaded"
     return out
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_requests_update_invoices_in_send_order(spark, folder):
+    path = tables_dir(folder)
+    invoices = {str(r[0]): [r[1], r[2], 0, 0] for r in duckdb.execute(f"SELECT id, issue_date, pos FROM '{path}/invoices.parquet'").fetchall()}
+    items = {str(r[0]) for r in duckdb.execute(f"SELECT id FROM '{path}/invoice_items.parquet'").fetchall()}
+    for _, v in _requests_in_order(path):
+        if not _valid_request(v, items_optional=True) or _text(v["id"]) not in invoices:
+            continue
+        row = invoices[_text(v["id"])]
+        row[2] += 1
+        if "issued" in v:
+            row[0] = v["issued"] and dt.date.fromisoformat(v["issued"])
+        if "pos" in v:
+            row[1] = _text(v["pos"])
+        for e in (v.get("items") or {}).get("create", []):
+            row[3] += _text(e["node"]["itemId"]) not in items
+            items.add(_text(e["node"]["itemId"]))
+    got = {r["id"]: list(r)[1:] for r in deliveries.update_invoices_with_items(spark, path).collect()}
+    assert got == {k: v for k, v in invoices.items() if v[2]}
+
+
+DECLARED = {
+    "Invoice": {"id": ("string", True), "issued": ("string", False), "pos": ("string", False)},
+    "InvoiceItem": {"itemId": ("string", True), "invoiceId": ("string", True), "price": ("number", True),
+                    "quantity": ("number", True), "total": ("number", False)},
+}
+
+
+def _departures(bodies):
+    found = collections.Counter()
+    for v in bodies:
+        if not isinstance(v, dict):
+            continue
+        nodes = [("Invoice", {k: x for k, x in v.items() if k != "items"})]
+        items = v.get("items")
+        create = items.get("create") if isinstance(items, dict) else None
+        for e in create if isinstance(create, list) else []:
+            if isinstance(e, dict) and isinstance(e.get("node"), dict):
+                nodes.append(("InvoiceItem", e["node"]))
+        for label, node in nodes:
+            held = {k: x for k, x in node.items() if x is not None}
+            for k, x in held.items():
+                if k not in DECLARED[label]:
+                    found[label, k, "undeclared"] += 1
+                elif _jtype(x) != DECLARED[label][k][0]:
+                    found[label, k, "type"] += 1
+            for k, (_, required) in DECLARED[label].items():
+                found[label, k, "required"] += required and k not in held
+    return +found
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_schema_departures_of_stored_nodes(spark, folder):
+    path = tables_dir(folder)
+    got = {(r[0], r[1], r[2]): r[3] for r in checks.schema_drift_report(spark, path).collect()}
+    assert got == _departures(v for _, v in _requests_in_order(path))
+
+
+def test_schema_departures_of_odd_bodies(spark):
+    # Bodies made up for this test.
+    bodies = [
+        '{"id":1,"a.b":true,"pos":null,"items":{"create":[{"node":{"itemId":"1","total":"x","x":{"y":1}}},{"node":3},7]}}',
+        '{"id":"2","items":[1]}', '{"items":{"create":{"node":{}}},"":0}', "[1]", "3", "null", '{"id":"5"} tail', "{}",
+    ]
+    df = spark.createDataFrame([(b,) for b in [*bodies, '{"id":"1","id":"2"}', "", None]], "body string")
+    got = {(r[0], r[1], r[2]): r[3] for r in checks.schema_departures(checks.nodes_as_sent(df)).collect()}
+    assert got == _departures(json.loads(b) for b in bodies if "tail" not in b)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_payload_stream_statuses(spark, folder):
     path = tables_dir(folder)

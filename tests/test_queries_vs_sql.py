@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_rows_equal, duck, rows_of, sql_rows, tables_dir
 
-from graphload.plans import aggregates, changes, checks, files, load, pages, reads, reload
+from graphload.plans import aggregates, changes, checks, files, load, pages, reads, reconcile, reload
 from graphload.streaming import jobs as streams
 
 CASES = [
@@ -86,6 +86,8 @@ CASES = [
     (changes.superseded_upserts, changes.SUPERSEDED_UPSERTS_SQL),
     (changes.late_upsert_arrivals, changes.LATE_UPSERTS_SQL),
     (aggregates.pos_month_rollup, aggregates.POS_MONTH_ROLLUP_SQL),
+    (reconcile.load_reconciliation, reconcile.SOURCE_OUTCOMES_SQL),
+    (reconcile.repair_item_links, reconcile.REPAIRED_LINKS_SQL),
 ]
 
 
