@@ -46,13 +46,13 @@ def check_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_violations(payloads: DataFrame) -> DataFrame:
     """Malformed bodies, and undeclared field paths (the outermost undeclared key of each)."""
     malformed = payloads.where(~is_complete_json("body"))
-    paths = field_paths(payloads, "body", ["payload_id"]).select("payload_id", "keys", "path").distinct()
+    paths = field_paths(payloads, "body", ["payload_id"])
     declared = F.array(*[F.array(*map(F.lit, p.split("."))) for p in DECLARED_PAYLOAD_PATHS])
     parent = F.slice("keys", 1, F.size("keys") - 1)
     undeclared = paths.where(
         ~F.array_contains(declared, F.col("keys"))
         & ((F.size("keys") == 1) | F.array_contains(declared, parent))
-    )
+    ).select("payload_id", "path").distinct()
     return cs.union_all([
         cs.violations(malformed, "payload", id_text("payload_id"), "malformed", F.lit(None)),
         cs.violations(undeclared, "payload", id_text("payload_id"), "undeclared", F.col("path")),
@@ -69,7 +69,7 @@ def infer_payload_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     payloads = Tables(spark, tables_dir).invoice_payloads
     paths = field_paths(payloads, "body", ["payload_id"])
     counted = payloads.where(is_complete_json("body")).agg(F.count("*").alias("_all"))
-    per = paths.groupBy("keys", "path").agg(
+    per = paths.groupBy("path").agg(
         F.array_sort(F.collect_set("type")).alias("types"),
         F.count_distinct("payload_id").alias("bodies"),
     )
