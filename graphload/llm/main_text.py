@@ -1,14 +1,17 @@
 """Main text of web pages: the article without menus, notices, adverts and other page furniture.
 
-Markup decides where a page names its parts.  What a page leaves open is decided per host by a
-suffix array over the token streams of its pages: suffixes that agree in their first `RUN_TOKENS`
-tokens stand next to each other, and a run that starts such suffixes in distinct pages is
-boilerplate.  Blocks that such runs cover are removed and unique ones kept.  The array is held as a
-table of suffixes grouped by host and leading tokens, so a large host is spread over many tasks.
-
-Defined results for odd input: a null or empty page has no text; repeated rows of a page are one
-page to the array; markup that never closes ends with the page; unknown character references stay
-as they are.
+Markup decides where a page names its parts.  What a page leaves open is decided by the runs of
+text that the pages of its host share: a run of `RUN_TOKENS` tokens or more, or a whole shorter
+block, is boilerplate if a good part of the host's pages have it (`is_common`).  Blocks that such
+runs cover are removed and the others kept.  Runs are found as a table of hashed token windows
+grouped by host and window, so a large host is spread over many tasks.
+
+Pages with the same text count as one page, so an article served under several addresses is not
+taken for boilerplate.
+
+Defined results for odd input: a null or empty page has no text; a host with fewer than three
+different pages with text has no boilerplate; markup that never closes ends with the page; unknown character
+references stay as they are.
 """
 
 from __future__ import annotations
@@ -18,13 +21,14 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphload.llm.common import staged
 
-RUN_TOKENS = 5
+#: Shorter runs are set phrases that unrelated texts share.
+RUN_TOKENS = 10
 #: Share of a block's tokens inside repeated runs from which it counts as boilerplate.
 COVERED = 0.5
 
@@ -114,8 +118,8 @@ def with_blocks(pages: DataFrame, source: str = "html") -> DataFrame:
     return pages.mapInArrow(parse, T.StructType([*kept, *PARSED.fields]))
 
 
-def suffixes(parsed: DataFrame) -> DataFrame:
-    """(_host, _row, _page, block, at, start): every suffix of the loose blocks, known by its first tokens."""
+def windows(parsed: DataFrame) -> DataFrame:
+    """(_host, _row, _page, block, n, at, start): every run of `RUN_TOKENS` tokens in the loose blocks; a shorter block is one run."""
     blocks = parsed.select("_host", "_row", "_page", F.posexplode("loose").alias("block", "words")).withColumn("words", F.split("words", " "))
     starts = F.transform(
         F.sequence(F.lit(0), F.greatest(F.size("words") - RUN_TOKENS, F.lit(0))),
@@ -123,22 +127,30 @@ def suffixes(parsed: DataFrame) -> DataFrame:
     return blocks.select("_host", "_row", "_page", "block", F.size("words").alias("n"), F.inline(starts))
 
 
+def is_common(having: Column, pages: Column) -> Column:
+    """Whether a run that `having` of a host's `pages` have is boilerplate: more than half of a few pages, ten of some, a tenth of many."""
+    return (pages > 2) & (having > F.greatest(F.least(pages / 2, F.lit(10)), pages / 10))
+
+
 def extract(pages: DataFrame, url: str = "url", source: str = "html") -> DataFrame:
     """`pages` without the markup, with `text`: its main text, one line per block."""
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/@]*@)?([^/:?#]*)", 1))
-    rows = pages.withColumns({"_host": host, "_page": F.xxhash64(url, source), "_row": F.monotonically_increasing_id()})
-    parsed = staged(with_blocks(rows, source), "page-blocks")
-    array = suffixes(parsed)
-    # A run is repeated if its smallest and largest page differ; both are summed up before the shuffle.
-    repeated = array.groupBy("_host", "start").agg(F.min("_page").alias("a"), F.max("_page").alias("b")).where("a <> b").select("_host", "start")
+    rows = pages.withColumns({"_host": host, "_row": F.monotonically_increasing_id()})
+    parsed = staged(with_blocks(rows, source).withColumn("_page", F.xxhash64("text", "loose")), "page-blocks")
     open_pages = parsed.where(~F.col("marked") & (F.size("loose") > 0))
+    sizes = parsed.where((F.col("text") != "") | (F.size("loose") > 0)).select("_host", "_page").distinct().groupBy("_host").agg(F.count("*").alias("pages"))
+    # Most runs are on one page only and leave before the join.
+    repeated = (
+        windows(parsed).select("_host", "start", "_page").distinct().groupBy("_host", "start").agg(F.count("*").alias("having"))
+        .where("having > 1").join(sizes, "_host").where(is_common(F.col("having"), F.col("pages"))).select("_host", "start")
+    )
     covered = (
-        suffixes(open_pages).join(repeated, ["_host", "start"])
+        windows(open_pages).join(repeated, ["_host", "start"])
         .select("_row", "block", "n", F.explode(F.sequence("at", F.least(F.col("at") + RUN_TOKENS, F.col("n")) - 1)).alias("token")).distinct()
         .groupBy("_row", "block", "n").agg(F.count("*").alias("hit")).where(F.col("hit") >= COVERED * F.col("n"))
         .groupBy("_row").agg(F.collect_list("block").alias("boilerplate"))
     )
     unique = F.array_join(F.filter("loose", lambda x, i: ~F.array_contains(F.coalesce("boilerplate", F.array().cast("array<int>")), i)), "\n")
-    # Only pages that the array decides are joined; the others keep their place.
+    # Only pages that the runs decide are joined; the others keep their place.
     decided = parsed.where(~F.col("marked")).join(covered, "_row", "left").withColumn("text", unique).drop("boilerplate")
     return parsed.where("marked").unionByName(decided).drop("_row", "_host", "_page", "loose", "marked")

@@ -264,3 +264,17 @@ def test_page_text_without_furniture(spark):
     ]
     got = {r["page_id"]: r["text"] for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {1: "One & only\nx y z\nend", 2: "Unique words stand here alone today", 3: "Other text that nobody else has written", 4: "", 5: "", 6: "never closed"}
+
+
+def test_text_of_unmarked_pages_keeps_what_few_pages_share(spark):
+    # Made-up pages of one host, all without an article tag.
+    pick = random.Random(8)
+    menu, notice = "Home", "We use cookies to give you the best experience on all our pages"
+    quote = sentence(pick, 30)
+    own = [sentence(pick, 40) for _ in range(12)]
+    texts = [[own[i]] + [quote] * (i < 2) for i in range(12)] + [[own[5]]]
+    rows = [(i, f"http://a.example/{i}", "".join(f"<p>{b}</p>" for b in [menu, *blocks, notice])) for i, blocks in enumerate(texts)]
+    # A host with one article under two addresses, the second with a line of its own.
+    rows += [(20, "http://b.example/x", f"<p>{own[0]}</p>"), (21, "http://b.example/x?print", f"<p>{own[0]}</p><p>Printed today</p>")]
+    got = {r["page_id"]: r["text"] for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "\n".join(blocks) for i, blocks in enumerate(texts)} | {20: own[0], 21: f"{own[0]}\nPrinted today"}
