@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,17 +38,21 @@ COVERED = 0.5
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
-ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-HIDDEN = re.compile(r"\bhidden\b|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
+UNSEEN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 FURNITURE = set("nav footer aside form menu dialog button select head".split())
-#: Words in class, id or role that name page furniture.
+#: Whole names in class, id or role that stand for page furniture, with '_' written as '-'.
 FURNITURE_NAMES = set("""ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
 consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices popup promo
-promoted promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+promoted promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
+ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper comment-form comment-list comments-area comments-section
+cookie-banner cookie-bar cookie-consent cookie-notice disqus-thread main-menu main-nav main-navigation nav-bar nav-menu
+newsletter-signup page-footer related-articles related-content related-posts search-form share-buttons share-links side-bar
+sidebar-left sidebar-right site-footer site-nav site-navigation social-links social-media social-share""".split())
 
 
 def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
@@ -54,17 +60,43 @@ def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ("html", "body", "main", "article") or not attributes:
         return False
-    named = " ".join(m[1].strip("\"'").lower() for m in ATTRIBUTE.finditer(attributes))
-    return not FURNITURE_NAMES.isdisjoint(re.split(r"[\s_-]+", named)) or bool(HIDDEN.search(attributes))
+    # The first of repeated attributes holds, as in browsers.
+    given = {m[1].lower(): (m[2] or "").strip("\"'").lower() for m in reversed(list(ATTRIBUTE.finditer(attributes)))}
+    names = " ".join(given.get(a, "") for a in ("class", "id", "role")).replace("_", "-").split()
+    return (not FURNITURE_NAMES.isdisjoint(names) or "hidden" in given or given.get("aria-hidden") == "true"
+            or bool(UNSEEN.search(given.get("style", ""))))
+
+
+def article_holders(tags: list[re.Match]) -> tuple[set[int], set[int]]:
+    """Places in `tags` of the elements that hold a <main>, and of those that hold an <article>; an unclosed one ends with the page."""
+    ends, opened = {}, defaultdict(list)
+    for i, m in enumerate(tags):
+        tag = m[3].lower()
+        if not m[2]:
+            opened[tag].append(i)
+            ends[i] = len(tags)
+        elif opened[tag]:
+            ends[opened[tag].pop()] = i
+    holders = []
+    for name in ("main", "article"):
+        starts = [i for i in ends if tags[i][3].lower() == name]
+        holders.append({i for i, end in ends.items() if (k := bisect_right(starts, i)) < len(starts) and starts[k] < end} if starts else set())
+    return holders[0], holders[1]
 
 
 def blocks_of(page: str | None) -> tuple[list[str], list[str], bool]:
-    """(blocks in the article, other blocks, whether the page marks an article)."""
+    """(blocks in the article, other blocks, whether the page marks an article).
+
+    Furniture is skipped with all it holds, but never around a <main> or the page's first <article>.
+    Later articles in furniture are comments and teasers.
+    """
     inside: list[str] = []
     outside: list[str] = []
     parts: list[str] = []
     article = skip = 0
-    skipped, marked, at = "", False, 0
+    skipped, marked, found, at, place = "", False, False, 0, -1
+    matches = list(MARKUP.finditer(page or ""))
+    with_main, with_article = article_holders([m for m in matches if m[3]])
 
     def close():
         if parts:
@@ -73,12 +105,13 @@ def blocks_of(page: str | None) -> tuple[list[str], list[str], bool]:
                 (inside if article else outside).append(text)
             parts.clear()
 
-    for m in MARKUP.finditer(page or ""):
+    for m in matches:
         if not skip and m.start() > at:
             parts.append(page[at : m.start()])
         at = m.end()
         if not m[3]:
             continue
+        place += 1
         closing, tag = m[2], m[3].lower()
         if skip:
             if tag == skipped:
@@ -91,7 +124,9 @@ def blocks_of(page: str | None) -> tuple[list[str], list[str], bool]:
         if tag in ("article", "main"):
             article = max(0, article - 1) if closing else article + 1
             marked = True
-        elif not closing and tag not in VOID and is_furniture(tag, m[4], bool(article)):
+            found |= tag == "article"
+        elif (not closing and tag not in VOID and place not in with_main and (found or place not in with_article)
+              and is_furniture(tag, m[4], bool(article))):
             close()
             skip, skipped = 1, tag
     if not skip and page:

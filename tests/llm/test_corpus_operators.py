@@ -278,3 +278,17 @@ def test_text_of_unmarked_pages_keeps_what_few_pages_share(spark):
     rows += [(20, "http://b.example/x", f"<p>{own[0]}</p>"), (21, "http://b.example/x?print", f"<p>{own[0]}</p><p>Printed today</p>")]
     got = {r["page_id"]: r["text"] for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: "\n".join(blocks) for i, blocks in enumerate(texts)} | {20: own[0], 21: f"{own[0]}\nPrinted today"}
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<div class='has-sidebar'><article><p>a</p></article></div>", "a"),
+    ("<div class='layout sidebar'><article><p>a</p></article><p>b</p></div>", "a"),
+    ("<form id=f><div style='display:none'><main><p>a</p></main></div></form>", "a"),
+    ("<main><h1>t</h1><div class=widget><article>a</article></div></main>", "t\na"),
+    ("<article><div class='overflow-hidden share-price'>a</div><p data-id='sidebar' title='not hidden'>b</p></article>", "a\nb"),
+    ("<article>a<div hidden>x</div><div aria-hidden='true'>x</div><p style='color:red; display: none'>x</p></article>", "a"),
+    ("<article>a<div class='cookie_notice'>x</div><div class='big sidebar'>x</div></article>", "a"),
+    ("<article>a<section id=comments><article>x</article></section></article><div class=related><article>x</article></div>", "a"),
+])
+def test_furniture_goes_by_whole_names_and_never_takes_the_article(page, text):
+    assert "\n".join(main_text.blocks_of(page)[0]) == text
