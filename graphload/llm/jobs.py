@@ -36,12 +36,12 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document, the words that a mix of all sources to their target weights takes of it."""
+    """Per document, the words that a mix of all sources to their target weights takes of it, and for which shards."""
     mix = mixing.Mix()
     docs = staged(table(spark, tables_dir, "documents").select(
         "doc_id", "source", mixing.n_words().alias("size"), F.xxhash64(F.lit(mix.seed), "doc_id", "text").alias("order")), "sizes")
     return mixing.take(docs, "source", "size", F.col("order"), mix).select(
-        "doc_id", "size", "source_size", "target", "taken", "source", "mix_shard")
+        "doc_id", "size", "source_size", "target", "taken", "source", "mix_shards")
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

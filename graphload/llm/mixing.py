@@ -5,11 +5,12 @@ words.  The mix as a whole has a number of blocks; Sainte-Laguë (award each blo
 with the highest quotient target / (2 * awarded + 1)) turns the target weights into whole blocks
 per source, for every output shard in turn.  A shard takes the next blocks of each source's stream,
 which starts again from its first word once it is used up.  As the stream is in random order, the
-blocks taken are a random sample, and at most one document of a source is cut.
+blocks taken are a random sample, and at most one document of a source is cut.  A document on the
+border of two shards goes whole to the one that takes its first word.
 
-Sources, one row each, pass through the driver; documents do not.  A document's place in its
-source's stream comes from a histogram of hash buckets, so only the documents of the one bucket in
-which a source's last block ends are sorted.
+Sources, one row each, pass through the driver; documents do not.  Where a shard's share of a
+source ends is looked up in a histogram of hash buckets, so only the documents of the few buckets
+with such an end are sorted; all others lie before or after it as their bucket does.
 
 Defined results for odd input: a null source is a source of its own, listed last; documents without
 words are never taken; repeated rows are separate documents; an empty table gives an empty mix.
@@ -80,8 +81,11 @@ def apportion(targets: np.ndarray, blocks: int) -> np.ndarray:
 
 
 def plan(docs: DataFrame, source: str, size: str, bucket: Column, mix: Mix) -> DataFrame:
-    """One row per source: its size, target, blocks after each shard, whole passes over its stream,
-    and the bucket in which the last, partial pass ends with the words taken before that bucket."""
+    """One row per source: its size, target, and where each shard's share of its repeated stream ends.
+
+    An end has the whole passes before it, the words `rest` of the pass it lies in, the bucket that
+    holds the word after it, and the words `before` that bucket.
+    """
     tally = staged(docs.groupBy(F.col(source).alias("source"), bucket.alias("bucket")).agg(F.sum(size).alias("n")), "mix-tally")
     # One row per source, whatever the number of documents.
     rows = tally.groupBy("source").agg(F.sum("n").alias("n")).collect()
@@ -92,25 +96,28 @@ def plan(docs: DataFrame, source: str, size: str, bucket: Column, mix: Mix) -> D
     quotas = [apportion(targets, blocks * (j + 1) // mix.shards) for j in range(mix.shards)]
     listed = []
     for i, row in enumerate(rows):
-        words = min(int(quotas[-1][i]) * BLOCK_WORDS, int(mix.most * sizes[i]))
-        passes, rest = divmod(words, sizes[i]) if sizes[i] else (0, 0)
-        listed.append((row["source"], sizes[i], float(targets[i]), [int(q[i]) for q in quotas], passes, rest))
-    sources = docs.sparkSession.createDataFrame(
-        listed, "source string, source_size long, target double, quotas array<long>, passes long, rest long")
+        for shard, quota in enumerate(quotas):
+            words = min(int(quota[i]) * BLOCK_WORDS, int(mix.most * sizes[i]))
+            passes, rest = divmod(words, sizes[i]) if sizes[i] else (0, 0)
+            listed.append((row["source"], sizes[i], float(targets[i]), shard, passes, rest))
+    ends = docs.sparkSession.createDataFrame(listed, "source string, source_size long, target double, shard int, passes long, rest long")
     upto = Window.partitionBy("source").orderBy("bucket")
-    ends = (
+    found = (
         tally.withColumn("before", F.sum("n").over(upto) - F.col("n")).alias("t")
-        .join(sources.alias("s"), F.expr("t.source <=> s.source AND t.before <= s.rest AND s.rest < t.before + t.n"))
-        .select(F.col("t.source").alias("of"), "bucket", "before")
+        .join(ends.alias("e"), F.expr("t.source <=> e.source AND t.before <= e.rest AND e.rest < t.before + t.n"))
+        .select(F.col("e.source").alias("of"), F.col("shard").alias("at"), "bucket", "before")
+    )
+    # A source without words has no such bucket.
+    return (
+        ends.join(found, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("at")), "left")
+        .groupBy(F.col("source").alias("_source"), "source_size", "target")
+        .agg(F.array_sort(F.collect_list(F.struct("shard", "passes", "rest", "bucket", "before"))).alias("_ends"))
     )
-    return sources.join(ends, F.col("source").eqNullSafe(F.col("of")), "left").drop("of").select(
-        F.col("source").alias("_source"), "source_size", "target", "quotas", "passes", "rest",
-        F.col("bucket").alias("_last"), F.col("before").alias("_before"))
 
 
 def take(docs: DataFrame, source: str, size: str, order: Column, mix: Mix = Mix()) -> DataFrame:
-    """`docs` with source_size, target, taken (words the mix takes of the row) and mix_shard (the
-    shard that takes its first word, null if none does).
+    """`docs` with source_size, target, taken (words the mix takes of the row) and mix_shards: the
+    shard and the words of each time that the row is taken, in the order of the passes.
 
     `size` holds each row's words, `order` a 64-bit hash that shuffles the stream.
     """
@@ -118,20 +125,27 @@ def take(docs: DataFrame, source: str, size: str, order: Column, mix: Mix = Mix(
     bucket = F.shiftrightunsigned("_order", 64 - BUCKET_BITS)
     sources = staged(plan(docs, source, size, bucket, mix), "mix-plan")
     joined = docs.withColumn("_bucket", bucket).join(sources, F.col(source).eqNullSafe(F.col("_source")))
-    # Without a last bucket the partial pass takes nothing.
-    last = F.coalesce("_last", F.lit(-1))
-    whole = joined.where(F.col("_bucket") != last).withColumn(
-        "taken", F.col(size) * (F.col("passes") + (F.col("_bucket") < last).cast("long")))
-    stream = Window.partitionBy("_source").orderBy("_order", size)
-    place = F.col("_before") + F.sum(size).over(stream.rowsBetween(Window.unboundedPreceding, 0)) - F.col(size)
-    ending = joined.where(F.col("_bucket") == last).withColumn("_place", place).withColumn(
-        "taken", F.col(size) * F.col("passes") + F.least(F.greatest(F.col("rest") - F.col("_place"), F.lit(0)), F.col(size))
-    ).drop("_place")
-    # Buckets hold equal shares of a stream, so a bucket's number tells which block it starts in.
-    block = F.col("source_size") * (F.col("_bucket") / F.lit(1 << BUCKET_BITS)) / BLOCK_WORDS
-    shard = F.when(F.col("taken") > 0, F.least(F.size(F.filter("quotas", lambda q: q <= block)), F.lit(mix.shards - 1)))
-    return whole.unionByName(ending).withColumn("mix_shard", shard).drop(
-        "_order", "_bucket", "_source", "_last", "_before", "quotas", "passes", "rest")
+    here = F.filter("_ends", lambda e: e["bucket"] == F.col("_bucket"))
+    joined = joined.withColumn("_before", F.get(here, F.lit(0))["before"])
+    # Words of the pass before the row; only buckets with an end in them need it.
+    stream = Window.partitionBy("_source", "_bucket").orderBy("_order", size).rowsBetween(Window.unboundedPreceding, 0)
+    placed = joined.where("_before IS NULL").withColumn("_place", F.lit(None).cast("long")).unionByName(
+        joined.where("_before IS NOT NULL").withColumn("_place", F.col("_before") + F.sum(size).over(stream) - F.col(size)))
+    last = F.element_at("_ends", -1)
+    rest = F.when(last["bucket"] == F.col("_bucket"), F.least(F.greatest(last["rest"] - F.col("_place"), F.lit(0)), F.col(size))).when(
+        last["bucket"] > F.col("_bucket"), F.col(size)).otherwise(0)
+
+    def ended(e: Column, turn: Column) -> Column:
+        """Whether the row's first word in pass `turn` comes after the end `e`."""
+        inside = (e["bucket"] < F.col("_bucket")) | (e["bucket"] == F.col("_bucket")) & (e["rest"] <= F.col("_place"))
+        return (e["passes"] < turn) | (e["passes"] == turn) & inside
+
+    times = F.transform(F.sequence(F.lit(0).cast("long"), last["passes"]), lambda turn: F.struct(
+        F.size(F.filter("_ends", lambda e: ended(e, turn))).alias("shard"),
+        F.when(turn < last["passes"], F.col(size)).otherwise(rest).cast("long").alias("words")))
+    return placed.withColumns({
+        "taken": F.col(size) * last["passes"] + rest, "mix_shards": F.filter(times, lambda t: t["words"] > 0),
+    }).drop("_order", "_bucket", "_source", "_ends", "_before", "_place")
 
 
 def first_words(text: Column, count: Column) -> Column:
@@ -139,15 +153,19 @@ def first_words(text: Column, count: Column) -> Column:
     return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++"), F.lit(0)), F.lit(1), count), "")
 
 
-def mixed(docs: DataFrame, mix: Mix = Mix(), doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+def mixed(
+    docs: DataFrame, mix: Mix = Mix(), doc_id: str = "doc_id", text: str = "text", source: str = "source", shard: str | None = None,
+) -> DataFrame:
     """The mix itself: a row of `docs` for each time it is taken, cut where only its first words are.
 
-    Columns are unchanged, except the text of a cut document.
+    Columns are unchanged, except the text of a cut document; `shard` names a column to add, with the
+    shard of the mix that the row belongs to.
     """
     packed = pack(docs, text).withColumns({"_source_of": F.col("_row")[source].cast("string"), "_size": n_words(text)})
     taken = take(packed, "_source_of", "_size", F.xxhash64(F.lit(mix.seed), F.col("_row")[doc_id], text), mix)
-    whole, rest = F.floor(F.col("taken") / F.col("_size")), (F.col("taken") % F.col("_size")).cast("int")
-    pieces = F.concat(
-        F.array_repeat(F.lit(-1), whole.cast("int")), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<int>")))
-    rows = taken.where("taken > 0").withColumn("_words", F.explode(pieces))
-    return unpack(rows.withColumn(text, F.when(F.col("_words") < 0, F.col(text)).otherwise(first_words(F.col(text), F.col("_words")))), docs, text)
+    rows = taken.withColumn("_time", F.explode("mix_shards"))
+    words = F.col("_time")["words"]
+    cut = rows.withColumn(text, F.when(words == F.col("_size"), F.col(text)).otherwise(first_words(F.col(text), words.cast("int"))))
+    if shard is None:
+        return unpack(cut, docs, text)
+    return unpack(cut.withColumn("_row", F.col("_row").withField(shard, F.col("_time")["shard"])), docs.withColumn(shard, F.lit(0)), text)

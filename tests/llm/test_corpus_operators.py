@@ -159,6 +159,39 @@ def test_mix_reaches_its_targets(docs):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_each_shard_of_a_mix_takes_its_quota_of_every_source(spark):
+    pick, mix = random.Random(4), mixing.Mix()
+    rows = [(i, f"s{i % 3}" if i % 7 else None, pick.randint(0, 60), pick.getrandbits(63) * pick.choice((1, -1))) for i in range(3000)]
+    # Half of the rows share one bucket of the stream.
+    rows = [(i, s, n, o if i % 2 else (5 << 48) + i) for i, s, n, o in rows]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long, place long")
+    got = {r["doc_id"]: r for r in mixing.take(sized, "source", "size", F.col("place"), mix).collect()}
+    names = ["s0", "s1", "s2", None]
+    sizes = [sum(r[2] for r in rows if r[1] == s) for s in names]
+    targets = mixing.targets_of(sizes, mix)
+    blocks = round(float(targets.sum()) / mixing.BLOCK_WORDS)
+    ends = [mixing.apportion(targets, blocks * (j + 1) // mix.shards) * mixing.BLOCK_WORDS for j in range(mix.shards)]
+    assert max(t / n for t, n in zip(targets, sizes)) > 1.5
+    for k, name in enumerate(names):
+        upto = [min(int(e[k]), int(mix.most * sizes[k])) for e in ends]
+        expected, words, at = collections.defaultdict(list), collections.Counter(), 0
+        stream = sorted((r for r in rows if r[1] == name), key=lambda r: r[3] % (1 << 64))
+        for i, _, n, _ in stream * 3:
+            if n and at < upto[-1]:
+                shard = sum(e <= at for e in upto)
+                expected[i].append((shard, min(n, upto[-1] - at)))
+                words[shard] += expected[i][-1][1]
+            at += n
+        assert all([tuple(t) for t in got[r[0]]["mix_shards"]] == expected[r[0]] for r in stream)
+        assert all(abs(words[j] - (upto[j] - (upto[j - 1] if j else 0))) <= 60 for j in range(mix.shards))
+
+
+def test_mixed_rows_name_their_shard(docs):
+    rows = mixing.mixed(docs, shard="part")
+    assert rows.columns == [*docs.columns, "part"]
+    assert {r["part"] for r in rows.select("part").distinct().collect()} == set(range(mixing.Mix().shards))
+
+
 def test_shards_are_minimax_and_keep_equal_texts_together(docs, texts):
     for sizes, shards in (([7, 2, 5, 10, 8], 2), ([1] * 9, 4), ([0, 0, 9], 3), ([5], 4), ([3, 1, 4, 1, 5, 9, 2, 6], 3)):
         starts = sharding.cuts(np.array(sizes), shards)
