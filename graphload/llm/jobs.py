@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphload.llm import (
-    decontaminate, language_model, main_text, mixing, near_duplicates, private_data, quality_ranker, quality_rules, sharding,
-    token_records,
+    decontaminate, language_model, lexical_search, main_text, mixing, near_duplicates, packing, private_data, quality_ranker,
+    quality_rules, sharding, token_records,
 )
 from graphload.llm.common import fold, staged, table
 
@@ -93,3 +93,17 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "kept",
         "mean_word_chars", "symbol_ratio", "stop_word_ratio", "dup_line_ratio")
+
+
+def packed_windows(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Packs the token ids of all documents into windows; per piece, its place in its document and in its window."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(table(spark, tables_dir, "documents"), tokenizer, end_id=2)
+    return packing.arrange(staged(packing.with_checksum(pieces), "piece-checksums")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per benchmark item, the twenty documents whose words match it best."""
+    docs, items = table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
+    return lexical_search.search(docs, items).select("item_id", "rank", "doc_id", "score")
