@@ -1,8 +1,8 @@
 """Walk JSON text as field paths, for shape checks and schema inference.
 
 A body counts only if it is one complete JSON value: Spark's JSON parser
-stops after the first value, so the body is also wrapped as `[body,0]` and must
-form an array of exactly two elements.  Paths name object keys from the top
+stops after the first value, so the body is also wrapped as `[body,0]` and as `[body]`, which must
+form arrays of exactly two elements and one.  Paths name object keys from the top
 joined by '.'; array elements add no step.
 """
 
@@ -19,8 +19,10 @@ from graphload.session import checkpoint_root
 def is_complete_json(body) -> Column:
     """True when the text is exactly one well-formed JSON value."""
     body = F.col(body) if isinstance(body, str) else body
-    # The closing 0 is the second element only if nothing follows the first value.
-    single = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    # The closing 0 is the second element only if nothing follows the first value, unless that closes
+    # the array itself; then the array without it has more than one element.
+    length = lambda end: F.json_array_length(F.concat(F.lit("["), body, F.lit(end)))
+    single = (length(",0]") == 2) & (length("]") == 1)
     return F.coalesce(single & F.try_parse_json(body).isNotNull(), F.lit(False))
 
 

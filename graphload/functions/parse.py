@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 # Blanks allowed around a field: space and tab.
 _B = "[ \\t]*"
 # Integer: optional sign and decimal digits.
-INTEGER_PATTERN = f"^{_B}[+-]?[0-9]+{_B}$"
+INTEGER_PATTERN = f"^{_B}[+-]?[0-9]+{_B}\\z"
 # Date written exactly yyyy-MM-dd.
-DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 # Float: decimal or exponent notation, or NaN.
-FLOAT_PATTERN = f"^{_B}[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[Nn][Aa][Nn]){_B}$"
+FLOAT_PATTERN = f"^{_B}[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[Nn][Aa][Nn]){_B}\\z"
 # Plain decimal: digits with an optional fraction, no exponent.
-DECIMAL_PATTERN = f"^{_B}[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+){_B}$"
+DECIMAL_PATTERN = f"^{_B}[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+){_B}\\z"
 
 # DECIMAL(10,2) holds absolute values below 10^8.
 DECIMAL_10_2_LIMIT = 100_000_000
@@ -57,8 +57,9 @@ def parse_float(c, allow_nan: bool = True) -> Column:
 def parse_decimal_10_2(c) -> Column:
     """Plain decimal rounded half away from zero to two places, |x| < 10^8; else null."""
     c = _col(c)
-    exact = F.when(c.rlike(DECIMAL_PATTERN), F.trim(c, F.lit(" \t")).try_cast("decimal(38,28)"))
-    rounded = F.round(exact, 2)
+    # Places after the third never decide how a number rounds, so they are cut, not rounded first.
+    cut = F.regexp_replace(F.trim(c, F.lit(" \t")), "([.][0-9]{3})[0-9]+", "$1")
+    rounded = F.round(F.when(c.rlike(DECIMAL_PATTERN), cut.try_cast("decimal(38,3)")), 2)
     return F.when(F.abs(rounded) < F.lit(DECIMAL_10_2_LIMIT), rounded.cast("decimal(10,2)"))
 
 

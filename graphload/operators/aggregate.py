@@ -1,4 +1,4 @@
-"""Aggregates over item nodes and over each side of BELONGS_TO.
+"""Aggregates over nodes and over the neighbours at either end of a relationship.
 
 Numeric statistics ignore nulls and NaN; over no values a sum is 0 and the
 other statistics are null.  String statistics give the shortest and longest
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from graphload.functions.logic import num
 from graphload.functions.strings import longest, shortest
-from graphload.model import Graph
-from graphload.operators.traverse import edge_pairs, item_links
+from graphload.model import Graph, Relation
+from graphload.operators.traverse import links, with_neighbours
 
 
 def total(v: Column) -> Column:
@@ -87,48 +87,38 @@ def count_where(df: DataFrame, filters: dict[str, Column | None]) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def invoice_item_stats(graph: Graph, links: DataFrame | None = None) -> DataFrame:
+def neighbour_stats(rel: Relation, stats: list[Column], zeros: list[str], rows: DataFrame, near_cols=()) -> DataFrame:
+    """Every near node's key (or `near_cols`) with aggregates over its link rows.  Without links, the
+    columns `zeros` are 0 and the others null."""
+    near = rel.nodes_at(rel.near).select(F.col("_nid").alias(rel.near), *(near_cols or [rel.type_at(rel.near).key]))
+    return near.join(rows.groupBy(rel.near).agg(*stats), rel.near, "left").fillna(0, zeros).drop(rel.near)
+
+
+def invoice_item_stats(graph: Graph) -> DataFrame:
     """Per invoice node (childless ones included): id, count and statistics of its items."""
-    links = links if links is not None else item_links(graph, ["itemId", "price", "quantity"])
-    per = links.groupBy("dst").agg(
+    rel = graph.relation("BELONGS_TO")
+    return neighbour_stats(rel, [
         F.count("*").alias("count"),
         *numeric_stats("price"),
         numeric_stats("quantity", stats=("sum",))[0],
         shortest("itemId").alias("shortest_item"),
         longest("itemId").alias("longest_item"),
-    )
-    inv = graph.invoices.select(F.col("_nid").alias("dst"), "id")
-    return inv.join(per, "dst", "left").select(
-        "id",
-        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-        "price_min", "price_max", "price_avg",
-        F.coalesce("price_sum", F.lit(0.0)).alias("price_sum"),
-        F.coalesce("quantity_sum", F.lit(0.0)).alias("quantity_sum"),
-        "shortest_item", "longest_item",
-    )
+    ], ["count", "price_sum", "quantity_sum"], links(rel, ["itemId", "price", "quantity"]))
 
 
 def item_invoice_stats(graph: Graph) -> DataFrame:
     """Per item node: number of distinct linked invoices, shortest and longest id and pos."""
-    inv = graph.invoices.select(F.col("_nid").alias("dst"), "id", "pos")
-    per = edge_pairs(graph).join(inv, "dst").groupBy("src").agg(
+    rel = graph.relation("BELONGS_TO", "src")
+    return neighbour_stats(rel, [
         F.count("*").alias("invoices"),
         shortest("id").alias("id_shortest"), longest("id").alias("id_longest"),
         shortest("pos").alias("pos_shortest"), longest("pos").alias("pos_longest"),
-    )
-    items = graph.items.select(F.col("_nid").alias("src"), "itemId")
-    return items.join(per, "src", "left").select(
-        "itemId", F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"),
-        "id_shortest", "id_longest", "pos_shortest", "pos_longest",
-    )
+    ], ["invoices"], links(rel, ["id", "pos"]))
 
 
 def items_of_matching_invoices_stats(graph: Graph, invoice_pred: Column) -> DataFrame:
     """One row: count and price statistics of distinct items linked to a matching invoice."""
-    matching = graph.invoices.where(F.coalesce(invoice_pred, F.lit(False))).select(F.col("_nid").alias("dst"))
-    item_ids = edge_pairs(graph).join(matching, "dst", "left_semi").select(F.col("src").alias("_nid")).distinct()
-    items = graph.items.join(item_ids, "_nid", "left_semi")
-    return items.agg(
+    return with_neighbours(graph.relation("BELONGS_TO", "src"), invoice_pred, "some").agg(
         F.count("*").alias("count"),
         *numeric_stats("price"),
         numeric_stats("quantity", stats=("sum",))[0],

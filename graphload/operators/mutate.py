@@ -8,11 +8,13 @@ a node changes only where its predicate is true.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphload.functions.logic import is_true
-from graphload.model import INVOICE, INVOICE_ITEM, Graph, labels_literal
+from graphload.model import INVOICE, Graph, NodeType, Relation, labels_literal
 
 
 def set_fields(nodes: DataFrame, updates: list[tuple[Column, dict[str, Column]]]) -> DataFrame:
@@ -60,40 +62,40 @@ def arithmetic_update(nodes: DataFrame, pred: Column, field: str, op: str, opera
     )
 
 
-def update_edges_of(graph: Graph, invoice_pred: Column, edge_set: dict[str, Column],
-                    item_set: dict[str, Column]) -> Graph:
-    """Set properties on the edges of matching invoices and on the items at their other end."""
-    targets = graph.invoices.where(is_true(invoice_pred)).select(F.col("_nid").alias("dst"), F.lit(True).alias("_hit"))
-    edges = graph.belongs_to.join(targets, "dst", "left")
+def update_neighbours(rel: Relation, pred: Column, edge_set: dict[str, Column], far_set: dict[str, Column]) -> Graph:
+    """Set properties on the edges of matching near nodes and on the nodes at their other end."""
+    targets = rel.nodes_at(rel.near).where(is_true(pred)).select(F.col("_nid").alias(rel.near), F.lit(True).alias("_hit"))
+    edges = rel.edges.join(targets, rel.near, "left")
     for k, v in edge_set.items():
         edges = edges.withColumn(k, F.when(F.col("_hit"), v).otherwise(F.col(k)))
-    edges = edges.drop("_hit")
     touched = (
-        graph.belongs_to.join(targets.select("dst"), "dst", "left_semi")
-        .select(F.col("src").alias("_nid")).distinct().withColumn("_hit", F.lit(True))
-    )
-    items = graph.items.join(touched, "_nid", "left")
-    for k, v in item_set.items():
-        items = items.withColumn(k, F.when(F.col("_hit"), v).otherwise(F.col(k)))
-    return graph.with_edges("BELONGS_TO", edges.select(*graph.belongs_to.columns)).with_nodes(
-        "InvoiceItem", items.select(*graph.items.columns)
+        rel.edges.join(targets.select(rel.near), rel.near, "left_semi")
+        .select(F.col(rel.far).alias("_nid")).distinct().withColumn("_hit", F.lit(True))
     )
+    far = rel.nodes_at(rel.far)
+    nodes = far.join(touched, "_nid", "left")
+    for k, v in far_set.items():
+        nodes = nodes.withColumn(k, F.when(F.col("_hit"), v).otherwise(F.col(k)))
+    return rel.graph.with_edges(rel.edge, edges.select(*rel.edges.columns)).with_nodes(
+        rel.type_at(rel.far).name, nodes.select(*far.columns))
 
 
-def create_items_of(graph: Graph, invoice_pred: Column, new_items: DataFrame) -> Graph:
-    """Create items under matching invoices as part of an update.
+def create_neighbours(rel: Relation, pred: Column, new: DataFrame, owner: str) -> Graph:
+    """Create nodes linked to matching near nodes as part of an update.
 
-    `new_items` holds itemId, invoiceId, price, quantity and the edge's date; an item whose
-    invoiceId names no matching invoice is not created.
+    `new` holds the properties of the nodes and their edges; those it lacks are null.  Its column
+    `owner` names the near node by key; a row that names no matching one is not created.
     """
-    targets = graph.invoices.where(is_true(invoice_pred)).select(F.col("_nid").alias("dst"), F.col("id").alias("invoiceId"))
-    created = new_items.join(targets, "invoiceId").withColumn("_nid", F.col("itemId"))
-    nodes = created.select(
-        "_nid", labels_literal(INVOICE_ITEM).alias("_labels"), "itemId", "invoiceId", "price", "quantity",
-        F.lit(None).cast("double").alias("total"))
-    edges = created.select(F.col("_nid").alias("src"), "dst", "date")
-    return graph.with_nodes("InvoiceItem", graph.items.unionByName(nodes)).with_edges(
-        "BELONGS_TO", graph.belongs_to.unionByName(edges))
+    near, far = rel.type_at(rel.near), rel.type_at(rel.far)
+    targets = rel.nodes_at(rel.near).where(is_true(pred)).select(F.col("_nid").alias("_owner"), F.col(near.key).alias(owner))
+    created = new.join(targets, owner)
+    held = lambda fields: [
+        (F.col(f.name) if f.name in new.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields.fields]
+    nodes = created.select(F.col(far.key).alias("_nid"), labels_literal(far).alias("_labels"), *held(far.fields))
+    edges = created.select(
+        F.col(far.key).alias(rel.far), F.col("_owner").alias(rel.near), *held(rel.graph.schema.edges[rel.edge].fields))
+    return rel.graph.with_nodes(far.name, rel.nodes_at(rel.far).unionByName(nodes)).with_edges(
+        rel.edge, rel.edges.unionByName(edges))
 
 
 def connect(edges: DataFrame, links: DataFrame) -> DataFrame:
@@ -114,42 +116,41 @@ def latest_per(df: DataFrame, keys: list[str], seq: str, cols: list[str]) -> Dat
     ).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in cols])
 
 
-def new_invoice_nodes(ids: DataFrame) -> DataFrame:
-    """Invoice nodes for the distinct ids given (text), with null issued and pos."""
-    return ids.select(F.col("id").cast("string").alias("id")).distinct().select(
-        F.col("id").alias("_nid"), labels_literal(INVOICE).alias("_labels"), "id",
-        F.lit(None).cast("date").alias("issued"), F.lit(None).cast("string").alias("pos"),
-    )
+def new_nodes(node_type: NodeType, keys: DataFrame) -> DataFrame:
+    """Nodes for the distinct keys given (text), with all other fields null."""
+    key = node_type.key
+    return keys.select(F.col(key).cast("string").alias(key)).distinct().select(
+        F.col(key).alias("_nid"), labels_literal(node_type).alias("_labels"),
+        *[F.col(key) if f.name == key else F.lit(None).cast(f.dataType).alias(f.name) for f in node_type.fields.fields])
 
 
-def delete_nodes(graph: Graph, invoices_to_delete: DataFrame | None = None,
-                 items_to_delete: DataFrame | None = None) -> tuple[Graph, dict[str, DataFrame]]:
-    """Delete nodes (given as `_nid` frames) and every edge touching them; neighbours stay.
+def delete_nodes(graph: Graph, doomed: dict[str, DataFrame]) -> tuple[Graph, dict[str, DataFrame]]:
+    """Delete nodes (`_nid` frames by node type) and every edge touching them; neighbours stay.
 
-    Edges are flagged against both deleted id sets in one pass, then split
-    into kept and removed.  Returns the new graph and the removed rows per table.
+    Edges are flagged against the deleted ids of both ends, then split into kept and removed.
+    Returns the new graph and the removed rows of each table with a deleted end.
     """
-    removed = {}
-    g = graph
-    edges = graph.belongs_to.withColumn("_gone", F.lit(False))
-    if invoices_to_delete is not None:
-        ids = invoices_to_delete.select("_nid").distinct()
-        removed["Invoice"] = graph.invoices.join(ids, "_nid", "left_semi")
-        g = g.with_nodes("Invoice", graph.invoices.join(ids, "_nid", "left_anti"))
-        hit = ids.select(F.col("_nid").alias("dst"), F.lit(True).alias("_d"))
-        edges = edges.join(hit, "dst", "left").withColumn("_gone", F.col("_gone") | F.col("_d").isNotNull()).drop("_d")
-    if items_to_delete is not None:
-        ids = items_to_delete.select("_nid").distinct()
-        removed["InvoiceItem"] = graph.items.join(ids, "_nid", "left_semi")
-        g = g.with_nodes("InvoiceItem", graph.items.join(ids, "_nid", "left_anti"))
-        hit = ids.select(F.col("_nid").alias("src"), F.lit(True).alias("_s"))
-        edges = edges.join(hit, "src", "left").withColumn("_gone", F.col("_gone") | F.col("_s").isNotNull()).drop("_s")
-    cols = graph.belongs_to.columns
-    removed["BELONGS_TO"] = edges.where("_gone").select(*cols)
-    return g.with_edges("BELONGS_TO", edges.where(~F.col("_gone")).select(*cols)), removed
-
-
-def upsert_nodes(nodes: DataFrame, requests: DataFrame, key: str, seq: str, fields: list[str]) -> DataFrame:
+    removed, g = {}, graph
+    ids = {name: df.select("_nid").distinct() for name, df in doomed.items()}
+    for name, gone in ids.items():
+        removed[name] = graph.nodes[name].join(gone, "_nid", "left_semi")
+        g = g.with_nodes(name, graph.nodes[name].join(gone, "_nid", "left_anti"))
+    for name, edges in graph.edges.items():
+        flagged, touched = edges, []
+        for end in ("dst", "src"):
+            if (node_type := getattr(graph.schema.edges[name], end)) in ids:
+                hit = ids[node_type].select(F.col("_nid").alias(end), F.lit(True).alias(f"_{end}"))
+                flagged, touched = flagged.join(hit, end, "left"), [*touched, F.col(f"_{end}").isNotNull()]
+        if touched:
+            gone = functools.reduce(lambda a, b: a | b, touched)
+            removed[name] = flagged.where(gone).select(*edges.columns)
+            g = g.with_edges(name, flagged.where(~gone).select(*edges.columns))
+    return g, removed
+
+
+def upsert_nodes(
+    nodes: DataFrame, requests: DataFrame, key: str, seq: str, fields: list[str], node_type: NodeType = INVOICE,
+) -> DataFrame:
     """Keyed upsert: per key the request with the highest `seq` overwrites `fields` (nulls
     included) on a matching node, or inserts a node.  Nodes keep their `_nid`.
 
@@ -161,7 +162,7 @@ def upsert_nodes(nodes: DataFrame, requests: DataFrame, key: str, seq: str, fiel
     req = F.col("r._req").isNotNull()
     out_cols = [
         F.coalesce(F.col("n._nid"), F.col(f"r.{key}")).alias("_nid"),
-        F.coalesce(F.col("n._labels"), labels_literal(INVOICE)).alias("_labels"),
+        F.coalesce(F.col("n._labels"), labels_literal(node_type)).alias("_labels"),
         F.coalesce(F.col(f"n.{key}"), F.col(f"r.{key}")).alias(key),
     ]
     for f in fields:
@@ -170,22 +171,16 @@ def upsert_nodes(nodes: DataFrame, requests: DataFrame, key: str, seq: str, fiel
     return merged.select(*out_cols)
 
 
-
 def graph_diff(before: Graph, after: Graph) -> DataFrame:
-    """Per table, rows present only after (added) and only before (removed), comparing whole
-    rows; a changed row counts once in each.  Multiset differences run as aggregations."""
-    parts = []
-    for name in [*before.nodes, *before.edges]:
-        b = (before.nodes.get(name) if name in before.nodes else before.edges[name])
-        a = (after.nodes.get(name) if name in after.nodes else after.edges[name])
-        cols = [c for c in b.columns if c != "_labels"]
-        b, a = b.select(*cols), a.select(*cols)
-        parts.append(
-            a.exceptAll(b).agg(F.count("*").alias("added"))
-            .crossJoin(b.exceptAll(a).agg(F.count("*").alias("removed")))
-            .select(F.lit(name).alias("table"), "added", "removed")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Per table, rows present only after (added) and only before (removed), comparing whole rows; a
+    changed row counts once in each.  Each table's two versions are grouped once, counting rows on
+    either side."""
+    tables = lambda graph: {**graph.nodes, **graph.edges}
+    old, parts = tables(before), []
+    for name, df in tables(after).items():
+        cols = [c for c in df.columns if c != "_labels"]
+        both = df.select(*cols, F.lit(1).alias("_more")).unionByName(old[name].select(*cols, F.lit(-1).alias("_more")))
+        more = both.groupBy(*cols).agg(F.sum("_more").alias("_more"))
+        count = lambda sign: F.coalesce(F.sum(F.greatest(sign * F.col("_more"), F.lit(0))), F.lit(0))
+        parts.append(more.agg(count(1).alias("added"), count(-1).alias("removed")).select(F.lit(name).alias("table"), "added", "removed"))
+    return functools.reduce(DataFrame.unionByName, parts)

@@ -1,13 +1,14 @@
-"""Traversals and relationship quantifiers over BELONGS_TO (item -> invoice).
+"""Traversals and relationship quantifiers over any declared edge type.
 
-Everything goes through the edge table: an item's `invoiceId` property is
-independent of its edges.  "An invoice's items" means the distinct items with
-an edge to it, so edges are reduced to distinct (src, dst) pairs first.
+Each takes a `Relation`: an edge type read from one of its ends.  `graph.relation("BELONGS_TO")` gives
+invoices with their items, `graph.relation("BELONGS_TO", "src")` items with their invoices.  Everything
+goes through the edge table: a property that names another node is independent of the edges.  "A node's
+neighbours" are the distinct nodes with an edge to it, so edges are reduced to distinct (src, dst) pairs
+first.
 
-Quantifiers are aggregations per invoice, never per-invoice collections:
-SOME and NONE are semi and anti joins, ALL and SINGLE count true and false
-predicate values with map-side combine, so a hot invoice costs one partial
-row per task.
+Quantifiers are aggregations per node, never collections: SOME and NONE are semi and anti joins, ALL and
+SINGLE count true and false predicate values with map-side combine, so a node with very many neighbours
+costs one partial row per task.
 """
 
 from __future__ import annotations
@@ -16,127 +17,114 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphload.functions.logic import count_false, count_true, is_true
-from graphload.model import Graph
+from graphload.model import Relation
 from graphload.session import checkpoint_root
 
 
-def edge_pairs(graph: Graph) -> DataFrame:
-    """Distinct (src, dst) pairs of BELONGS_TO."""
-    return graph.belongs_to.select("src", "dst").distinct()
+def edge_pairs(rel: Relation) -> DataFrame:
+    """Distinct (src, dst) pairs."""
+    return rel.edges.select("src", "dst").distinct()
 
 
-def item_links(graph: Graph, item_cols: list[str] | None = None) -> DataFrame:
-    """One row per distinct (item, invoice) link with the item's properties: src, dst, item columns."""
-    items = graph.items
-    cols = item_cols or [c for c in items.columns if c not in ("_labels",)]
-    cols = [c for c in cols if c != "_nid"]
-    return edge_pairs(graph).join(
-        items.select(F.col("_nid").alias("src"), *cols), "src", "inner"
-    )
+def links(rel: Relation, far_cols: list[str] | None = None) -> DataFrame:
+    """One row per distinct link with the far node's properties: src, dst, far columns."""
+    far = rel.nodes_at(rel.far)
+    cols = [c for c in far_cols or far.columns if c not in ("_nid", "_labels")]
+    return edge_pairs(rel).join(far.select(F.col("_nid").alias(rel.far), *cols), rel.far, "inner")
 
 
-def edge_rows(graph: Graph, item_cols=("itemId", "price"), invoice_cols=("id", "pos")) -> DataFrame:
-    """One row per edge with chosen item and invoice properties (edge read from the item side).
+def edge_rows(rel: Relation, far_cols=(), near_cols=()) -> DataFrame:
+    """One row per edge with its own properties and chosen ones of both ends, the far end joined first.
 
-    Edges have existing ends, so without invoice properties the invoices are not joined; rows then
-    stay spread by item, and a later grouping by invoice combines them before it shuffles.
+    Edges have existing ends, so an end without chosen properties is not joined; rows then stay spread
+    by the far node, and a later grouping by the near one combines them before it shuffles.
     """
-    items = graph.items.select(F.col("_nid").alias("src"), *item_cols)
-    rows = graph.belongs_to.join(items, "src")
-    if not invoice_cols:
-        return rows
-    return rows.join(graph.invoices.select(F.col("_nid").alias("dst"), *invoice_cols), "dst")
-
-
-def edge_rows_from_invoice(graph: Graph, item_cols=("itemId", "price"), invoice_cols=("id", "pos")) -> DataFrame:
-    """The same rows as `edge_rows`, read from the invoice end."""
-    invoices = graph.invoices.select(F.col("_nid").alias("dst"), *invoice_cols)
-    items = graph.items.select(F.col("_nid").alias("src"), *item_cols)
-    return invoices.join(graph.belongs_to, "dst").join(items, "src")
+    rows = rel.edges
+    for end, cols in ((rel.far, far_cols), (rel.near, near_cols)):
+        if cols:
+            rows = rows.join(rel.nodes_at(end).select(F.col("_nid").alias(end), *cols), end)
+    return rows
 
 
-def traverse_items(graph: Graph, child_pred: Column | None = None) -> DataFrame:
-    """Per invoice: `item_ids` (all linked items) and `matching_ids` (items where the predicate
-    is true), both in ascending numeric order; empty arrays, never null.
+def neighbour_lists(rel: Relation, pred: Column | None = None, names: tuple[str, str] = ("item_ids", "matching_ids")) -> DataFrame:
+    """Per near node: the keys of all its neighbours and of those where the predicate is true, both in
+    ascending numeric order; empty arrays, never null.
 
-    Items are collected and sorted once per invoice, each with its predicate
-    flag; the matching list is filtered from the sorted one.
+    Neighbours are collected and sorted once per node, each with its predicate flag; the matching list
+    is filtered from the sorted one.
     """
-    links = item_links(graph)
-    flag = is_true(child_pred) if child_pred is not None else F.lit(False)
+    key = F.col(rel.type_at(rel.far).key)
+    flag = is_true(pred) if pred is not None else F.lit(False)
     entry = F.struct(
-        F.col("itemId").try_cast("bigint").alias("n"),
-        F.when(F.col("itemId").try_cast("bigint").isNull(), F.col("itemId").try_cast("decimal(38,0)")).alias("w"),
-        F.col("itemId").alias("v"),
+        key.try_cast("bigint").alias("n"),
+        F.when(key.try_cast("bigint").isNull(), key.try_cast("decimal(38,0)")).alias("w"),
+        key.alias("v"),
         flag.alias("m"),
     )
-    per = links.groupBy("dst").agg(F.array_sort(F.collect_list(entry)).alias("_all"))
+    per = links(rel).groupBy(rel.near).agg(F.array_sort(F.collect_list(entry)).alias("_all"))
     empty = F.array().cast("array<string>")
-    out = graph.invoices.select("_nid", "id").join(per, graph.invoices["_nid"] == per["dst"], "left")
-    cols = [F.col("id"), F.coalesce(F.transform("_all", lambda e: e.getField("v")), empty).alias("item_ids")]
-    if child_pred is not None:
+    near = rel.nodes_at(rel.near).select(F.col("_nid").alias(rel.near), rel.type_at(rel.near).key)
+    cols = [F.coalesce(F.transform("_all", lambda e: e.getField("v")), empty).alias(names[0])]
+    if pred is not None:
         matching = F.transform(F.filter("_all", lambda e: e.getField("m")), lambda e: e.getField("v"))
-        cols.append(F.coalesce(matching, empty).alias("matching_ids"))
-    return out.select(*cols)
+        cols.append(F.coalesce(matching, empty).alias(names[1]))
+    return near.join(per, rel.near, "left").select(rel.type_at(rel.near).key, *cols)
 
 
-def traverse_invoice(graph: Graph, invoice_cols=("id", "issued", "pos")) -> DataFrame:
-    """Per item and distinct linked invoice: itemId and the invoice's columns; an item
-    without an edge gives one row of nulls."""
-    pairs = edge_pairs(graph)
-    invoices = graph.invoices.select(F.col("_nid").alias("dst"), *invoice_cols)
-    linked = pairs.join(invoices, "dst")
-    items = graph.items.select(F.col("_nid").alias("src"), "itemId")
-    return items.join(linked, "src", "left").select("itemId", *invoice_cols)
+def neighbours(rel: Relation, far_cols) -> DataFrame:
+    """Per near node and distinct neighbour: the near key and the neighbour's columns; a node without an
+    edge gives one row of nulls."""
+    far = rel.nodes_at(rel.far).select(F.col("_nid").alias(rel.far), *far_cols)
+    near = rel.nodes_at(rel.near).select(F.col("_nid").alias(rel.near), rel.type_at(rel.near).key)
+    return near.join(edge_pairs(rel).join(far, rel.far), rel.near, "left").select(rel.type_at(rel.near).key, *far_cols)
 
 
-def quantifier_counts(graph: Graph, pred: Column, links: DataFrame | None = None) -> DataFrame:
-    """Every invoice node with `_t` and `_f`, its links where the predicate is true and false
-    (0 for childless invoices): all four quantifiers read from one aggregation."""
-    links = links if links is not None else item_links(graph)
-    per = links.groupBy("dst").agg(count_true(pred).alias("_t"), count_false(pred).alias("_f"))
-    return graph.invoices.join(per.withColumnRenamed("dst", "_nid"), "_nid", "left").fillna(0, ["_t", "_f"])
+def quantifier_counts(rel: Relation, pred: Column, rows: DataFrame | None = None) -> DataFrame:
+    """Every near node with `_t` and `_f`, its links where the predicate is true and false (0 without
+    links): all four quantifiers read from one aggregation."""
+    rows = rows if rows is not None else links(rel)
+    per = rows.groupBy(rel.near).agg(count_true(pred).alias("_t"), count_false(pred).alias("_f"))
+    return rel.nodes_at(rel.near).join(per.withColumnRenamed(rel.near, "_nid"), "_nid", "left").fillna(0, ["_t", "_f"])
 
 
-def invoices_with_items(graph: Graph, pred: Column, quantifier: str, links: DataFrame | None = None) -> DataFrame:
-    """Invoice nodes by a quantifier over their linked items (or given link rows).
+def with_neighbours(rel: Relation, pred: Column, quantifier: str, rows: DataFrame | None = None) -> DataFrame:
+    """Near nodes by a quantifier over their neighbours (or given link rows).
 
     some:   at least one link where pred is true
-    none:   no link where pred is true (childless invoices pass)
+    none:   no link where pred is true (nodes without links pass)
     all:    at least one true and no false (unknown neither makes nor breaks)
     single: exactly one true
     """
-    links = links if links is not None else item_links(graph)
-    invoices = graph.invoices
+    rows = rows if rows is not None else links(rel)
+    near = rel.nodes_at(rel.near)
     if quantifier in ("some", "none"):
-        hits = links.where(is_true(pred)).select(F.col("dst").alias("_nid"))
-        return invoices.join(hits, "_nid", "left_semi" if quantifier == "some" else "left_anti")
-    per = links.groupBy("dst").agg(count_true(pred).alias("_t"), count_false(pred).alias("_f"))
+        hits = rows.where(is_true(pred)).select(F.col(rel.near).alias("_nid"))
+        return near.join(hits, "_nid", "left_semi" if quantifier == "some" else "left_anti")
+    per = rows.groupBy(rel.near).agg(count_true(pred).alias("_t"), count_false(pred).alias("_f"))
     if quantifier == "all":
         keep = per.where((F.col("_t") > 0) & (F.col("_f") == 0))
     elif quantifier == "single":
         keep = per.where(F.col("_t") == 1)
     else:
         raise ValueError(f"unknown quantifier {quantifier!r}")
-    return invoices.join(keep.select(F.col("dst").alias("_nid")), "_nid", "left_semi")
+    return near.join(keep.select(F.col(rel.near).alias("_nid")), "_nid", "left_semi")
 
 
-def has_linked_invoice_flag(graph: Graph, invoice_pred: Column, name: str) -> DataFrame:
-    """Items with a boolean column `name`: whether an edge leads to an invoice matching the
+def has_neighbour_flag(rel: Relation, far_pred: Column, name: str) -> DataFrame:
+    """Near nodes with a boolean column `name`: whether an edge leads to a neighbour matching the
     predicate.  False (not unknown) without such an edge, for use under OR and NOT."""
-    matching = graph.invoices.where(is_true(invoice_pred)).select(F.col("_nid").alias("dst"))
+    matching = rel.nodes_at(rel.far).where(is_true(far_pred)).select(F.col("_nid").alias(rel.far))
     hits = (
-        edge_pairs(graph).join(matching, "dst", "left_semi")
-        .select(F.col("src").alias("_nid")).distinct().withColumn(name, F.lit(True))
+        edge_pairs(rel).join(matching, rel.far, "left_semi")
+        .select(F.col(rel.near).alias("_nid")).distinct().withColumn(name, F.lit(True))
     )
-    return graph.items.join(hits, "_nid", "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+    return rel.nodes_at(rel.near).join(hits, "_nid", "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
-def multi_hop_counts(graph: Graph) -> DataFrame:
-    """Per item: `invoices` (distinct linked invoices) and `siblings` (distinct other items
-    linked to any of them).
+def sibling_counts(rel: Relation, names: tuple[str, str] = ("invoices", "siblings")) -> DataFrame:
+    """Per near node: its neighbours, and the distinct other nodes of its type linked to any of them.
 
-    Pairing items within an invoice would be quadratic in the hot invoice, so
+    Pairing an invoice's items would be quadratic in a hot invoice, so
     siblings are counted per distinct invoice set S.  Adding up the item
     counts of S's invoices counts an item with invoice set T once for each
     invoice that S and T share, so (shared - 1) is taken off again for every
@@ -144,8 +132,8 @@ def multi_hop_counts(graph: Graph) -> DataFrame:
     which only items with several invoices have.
     """
     # Read several times below; the edges are scanned and grouped once.
-    checkpoint_root(graph.belongs_to.sparkSession)
-    sets = graph.belongs_to.groupBy("src").agg(F.array_sort(F.collect_set("dst")).alias("S")).checkpoint(eager=True)
+    checkpoint_root(rel.edges.sparkSession)
+    sets = rel.edges.groupBy(rel.near).agg(F.array_sort(F.collect_set(rel.far)).alias("S")).checkpoint(eager=True)
     kinds = sets.groupBy("S").agg(F.count("*").alias("n"))
 
     members = kinds.select("S", "n", F.explode("S").alias("dst"))
@@ -165,10 +153,10 @@ def multi_hop_counts(graph: Graph) -> DataFrame:
     )
     counted = summed.join(repeated, "S", "left").select(
         "S", (F.col("linked") - F.coalesce("repeated", F.lit(0)) - 1).alias("siblings"))
-    per_item = sets.join(counted, "S").select("src", F.size("S").alias("invoices"), "siblings")
-    items = graph.items.select(F.col("_nid").alias("src"), "itemId")
-    return items.join(per_item, "src", "left").select(
-        "itemId",
-        F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"),
-        F.coalesce("siblings", F.lit(0)).cast("bigint").alias("siblings"),
+    per_node = sets.join(counted, "S").select(rel.near, F.size("S").alias("invoices"), "siblings")
+    near = rel.nodes_at(rel.near).select(F.col("_nid").alias(rel.near), rel.type_at(rel.near).key)
+    return near.join(per_node, rel.near, "left").select(
+        rel.type_at(rel.near).key,
+        F.coalesce("invoices", F.lit(0)).cast("bigint").alias(names[0]),
+        F.coalesce("siblings", F.lit(0)).cast("bigint").alias(names[1]),
     )

@@ -125,7 +125,7 @@ def filter_by_invoice_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items whose linked invoices' longest point-of-sale text exceeds 10 characters."""
     g = stored_graph(spark, tables_dir)
     inv = g.invoices.select(F.col("_nid").alias("dst"), "pos")
-    per = edge_pairs(g).join(inv, "dst").groupBy("src").agg(F.max(F.length("pos")).alias("_n"))
+    per = edge_pairs(g.relation("BELONGS_TO")).join(inv, "dst").groupBy("src").agg(F.max(F.length("pos")).alias("_n"))
     keep = per.where(F.col("_n") > 10).select(F.col("src").alias("_nid"))
     return g.items.join(keep, "_nid", "left_semi").select("itemId")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from graphload.functions.logic import is_true, num
 from graphload.functions.parse import id_text
-from graphload.model import INVOICE_GRAPH, INVOICE_ITEM, Graph, labels_literal
+from graphload.model import INVOICE, INVOICE_GRAPH, INVOICE_ITEM, Graph, labels_literal
 from graphload.operators import changelog, mutate
 from graphload.plans.files import _item_lines_sql
 from graphload.plans.graph_sql import with_graph
@@ -89,8 +89,8 @@ def update_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edges of P05 invoices get date 2025-06-30; their items get total = price * quantity."""
     g = stored_graph(spark, tables_dir)
     pred = F.col("pos") == "P05"
-    changed = mutate.update_edges_of(
-        g, pred, {"date": F.lit(dt.date(2025, 6, 30))}, {"total": F.col("price") * F.col("quantity")}
+    changed = mutate.update_neighbours(
+        g.relation("BELONGS_TO"), pred, {"date": F.lit(dt.date(2025, 6, 30))}, {"total": F.col("price") * F.col("quantity")}
     )
     targets = changed.invoices.where(is_true(pred)).select(F.col("_nid").alias("dst"))
     edges = changed.belongs_to.join(targets, "dst", "left_semi")
@@ -157,8 +157,8 @@ def connect_or_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     g, t = stored_graph(spark, tables_dir), Tables(spark, tables_dir)
     req = _request_links(t, "connect").where(F.col("invoice_id").isNotNull())
     req = req.join(g.items.select(F.col("_nid").alias("src")), "src", "left_semi")
-    created = mutate.new_invoice_nodes(
-        req.select(F.col("dst").alias("id")).join(g.invoices.select(F.col("_nid").alias("id")), "id", "left_anti")
+    created = mutate.new_nodes(
+        INVOICE, req.select(F.col("dst").alias("id")).join(g.invoices.select(F.col("_nid").alias("id")), "id", "left_anti")
     )
     graph = g.with_nodes("Invoice", g.invoices.unionByName(created))
     latest = mutate.latest_per(req, ["src", "dst"], "seq", ["edge_date"]).withColumnRenamed("edge_date", "date")
@@ -217,7 +217,7 @@ def delete_detach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete invoices issued before 2024-01-15 and their edges; report counts and orphans."""
     g = stored_graph(spark, tables_dir)
     doomed = g.invoices.where(is_true(F.col("issued") < F.lit(dt.date(2024, 1, 15)))).select("_nid")
-    new_graph, removed = mutate.delete_nodes(g, invoices_to_delete=doomed)
+    new_graph, removed = mutate.delete_nodes(g, {"Invoice": doomed})
     folders = _write(new_graph, "delete")
     kept_edges = spark.read.parquet(*folders["BELONGS_TO"])
     had = g.belongs_to.select("src").distinct()
@@ -246,7 +246,7 @@ def delete_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("src").alias("_nid")
     )
     doomed_items = g.items.join(linked, "_nid", "left_semi").where(is_true(num("price") > 50)).select("_nid")
-    new_graph, removed = mutate.delete_nodes(g, invoices_to_delete=doomed, items_to_delete=doomed_items)
+    new_graph, removed = mutate.delete_nodes(g, {"Invoice": doomed, "InvoiceItem": doomed_items})
     _write(new_graph, "delete-nested")
     return (
         removed["Invoice"].agg(F.count("*").alias("invoices_deleted"))
@@ -279,7 +279,7 @@ def create_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = F.col("invoice_id").isNull() | F.col("price").isNull() | F.isnan("price") | F.col("quantity").isNull()
     ok, rejected = rows.where(~bad), rows.where(bad)
     missing = ok.select(F.col("_inv").alias("id")).join(g.invoices.select(F.col("_nid").alias("id")), "id", "left_anti")
-    new_invoices = mutate.new_invoice_nodes(missing)
+    new_invoices = mutate.new_nodes(INVOICE, missing)
     new_items = ok.select(
         F.concat_ws(":", F.col("file"), F.col("line").cast("string")).alias("_nid"),
         labels_literal(INVOICE_ITEM).alias("_labels"), id_text("id").alias("itemId"), F.col("_inv").alias("invoiceId"),

@@ -10,9 +10,12 @@ from graphload.functions.json_shape import field_paths, is_complete_json, json_t
 from graphload.functions.parse import id_text
 from graphload.model import INVOICE, INVOICE_GRAPH, INVOICE_ITEM, GraphSchema, labels_literal
 from graphload.operators import constraints as cs
-from graphload.operators.infer import edge_profile, node_profile
+from graphload.operators.infer import derive_schema, edge_profile, node_profile, schema_breaches
+from graphload.plans.graph_sql import with_graph
+from graphload.plans.load import run_load
 from graphload.plans.reads import stored_graph
 from graphload.session import scratch_dir
+from graphload.sources import graph_store
 from graphload.sources.tables import Tables
 
 # Field paths of a create request: id, issued, pos and items.create[].node{...}.
@@ -138,6 +141,17 @@ def rebuild_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return node_profile(g).unionByName(edge_profile(g))
 
 
+def check_by_inferred_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Derive a schema from the loaded graph, which has passed every check, write it down, and hold the
+    stored graph to it: per rule, how many members break it."""
+    t = Tables(spark, tables_dir)
+    root = scratch_dir(spark, "model-graph")
+    run_load(spark, t.invoices, t.invoice_items, root)
+    graph_store.write_schema(spark, derive_schema(graph_store.read_graph(spark, root)), f"{root}/_schema")
+    breaches = schema_breaches(stored_graph(spark, tables_dir), graph_store.read_schema(spark, f"{root}/_schema"))
+    return breaches.select("entity", "property", "rule", "broken")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL
 
@@ -203,3 +217,38 @@ GRAPH_PROFILE_SQL = (
 # Node part and edge part of the profile.
 NODE_PROFILE_SQL = "SELECT * FROM (" + GRAPH_PROFILE_SQL + ") WHERE entity <> 'BELONGS_TO'"
 EDGE_PROFILE_SQL = "SELECT * FROM (" + GRAPH_PROFILE_SQL + ") WHERE entity = 'BELONGS_TO'"
+
+# Members of the stored graph that break a rule which the loaded graph keeps.
+_LOADED_PROPERTIES = {
+    "Invoice": {"id": "id", "issued": "issued", "pos": "pos"},
+    "InvoiceItem": {"itemId": "itemId", "invoiceId": "invoiceId", "price": "price", "quantity": "quantity", "total": "CAST(NULL AS DOUBLE)"},
+}
+
+
+def _derived_rules_sql() -> str:
+    parts = []
+    for entity, props in _LOADED_PROPERTIES.items():
+        model, checked, end = ("mi", "inv", "dst") if entity == "Invoice" else ("mt", "it", "src")
+        for p, c in props.items():
+            row = f"SELECT '{entity}' AS entity, '{p}' AS property,"
+            parts += [
+                f"{row} 'required' AS rule, (SELECT count(*) - count({c}) FROM {checked}) AS broken FROM {model} HAVING count(*) > 0 AND count({c}) = count(*)",
+                f"{row} 'unique', (SELECT COALESCE(CAST(sum(n) AS BIGINT), 0) FROM (SELECT count(*) AS n FROM {checked} WHERE {c} IS NOT NULL "
+                f"GROUP BY {c} HAVING count(*) > 1)) FROM {model} HAVING count(*) > 0 AND count(DISTINCT {c}) = count(*)",
+                f"{row} 'undeclared', (SELECT count({c}) FROM {checked}) FROM {model} HAVING count({c}) = 0 AND (SELECT count({c}) FROM {checked}) > 0"]
+        key = "id" if entity == "Invoice" else "itemId"
+        per = lambda nodes, edges: f"(SELECT {key}, count(e.{end}) AS n FROM {nodes} LEFT JOIN {edges} e ON e.{end} = {key} GROUP BY {key})"
+        for rule, broken in (("some_edge", "n = 0"), ("single_edge", "n > 1")):
+            parts.append(f"SELECT '{entity}', NULL, '{rule}', (SELECT count(*) FILTER (WHERE {broken}) FROM {per(checked, 'e')}) "
+                         f"FROM {per(model, 'me')} HAVING count(*) > 0 AND count(*) FILTER (WHERE {broken}) = 0")
+    parts.append("SELECT 'BELONGS_TO', 'date', 'undeclared', count(date) FROM e HAVING count(date) > 0")
+    return "\nUNION ALL ".join(parts)
+
+
+DERIVED_RULE_BREACHES_SQL = with_graph("""
+, ok AS (SELECT invoiceId FROM it JOIN inv ON inv.id = it.invoiceId GROUP BY invoiceId
+         HAVING count(*) = count(nprice) AND count(*) = count(quantity)),
+mi AS (SELECT * FROM inv WHERE id IN (SELECT invoiceId FROM ok)),
+mt AS (SELECT * FROM it WHERE invoiceId IN (SELECT invoiceId FROM ok)),
+me AS (SELECT itemId AS src, invoiceId AS dst FROM mt)
+""" + _derived_rules_sql())

@@ -1,8 +1,10 @@
 """Deliveries into a graph that already holds invoices: dropped CSV files that create or replace
-whole invoices, and JSON requests that update invoices and add items to them."""
+whole invoices, their undoing, and JSON requests that update invoices and add items to them."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from graphload.functions.parse import id_text
 from graphload.model import INVOICE, INVOICE_GRAPH, INVOICE_ITEM, Graph, labels_literal
 from graphload.operators.build import graph_from_tables
 from graphload.operators.payloads import validate
+from graphload.plans.load import run_load
 from graphload.session import checkpoint_root, scratch_dir
-from graphload.sources import graph_store
+from graphload.sources import graph_layers, graph_store
 from graphload.sources.dropped_files import (
     INVOICE_FILE_HEADER, ITEM_FILE_HEADER, load_invoice_lines, load_item_lines, read_csv_text,
 )
@@ -34,18 +37,11 @@ def load_delivery(spark: SparkSession, invoice_files: str, item_files: str, grap
     invoice_verdicts.unionByName(item_verdicts).write.parquet(f"{out}/_files")
     invoice_rows, item_rows = invoice_rows.checkpoint(), item_rows.checkpoint()
 
-    lacking = F.col("price").isNull() | F.isnan("price") | F.col("quantity").isNull()
-    per_item = item_rows.where("invoice_id IS NOT NULL").groupBy("invoice_id").agg(
-        F.count("*").alias("items"), F.count_if(lacking).alias("lacking"))
-    delivered = invoice_rows.groupBy("id").agg(
-        F.count("*").alias("lines"), F.first("issue_date").alias("issued"), F.first("pos").alias("pos"))
     stored = graph.invoices.select(F.col("_nid").alias("_held"), F.col("id").alias("_key"))
     removed = graph.belongs_to.groupBy("dst").agg(F.count_distinct("src").alias("n"))
-    judged = (
-        delivered.join(per_item, F.col("id") == F.col("invoice_id")).withColumn("id", id_text("id"))
-        .join(stored, F.col("id") == F.col("_key"), "left").join(removed, F.col("_held") == F.col("dst"), "left")
-    )
-    ok = (F.col("lines") == 1) & (F.col("lacking") == 0)
+    judged = delivered_invoices(invoice_rows, item_rows).join(stored, F.col("id") == F.col("_key"), "left").join(
+        removed, F.col("_held") == F.col("dst"), "left")
+    ok = F.col("accepted")
     status = F.when(~ok, "rejected").when(F.col("_held").isNotNull(), "replaced").otherwise("created")
     judged.select(
         "id", status.alias("status"), F.when(ok, F.col("issued")).alias("issued"), F.when(ok, F.col("pos")).alias("pos"),
@@ -58,24 +54,42 @@ def load_delivery(spark: SparkSession, invoice_files: str, item_files: str, grap
     return report.select("id", "status", "issued", "pos", "items", "removed")
 
 
+def delivered_invoices(invoice_rows: DataFrame, item_rows: DataFrame) -> DataFrame:
+    """One row per delivered invoice with items: id as text, issued, pos, items, lines, lacking (items
+    without price or quantity) and accepted."""
+    lacking = F.col("price").isNull() | F.isnan("price") | F.col("quantity").isNull()
+    per_item = item_rows.where("invoice_id IS NOT NULL").groupBy("invoice_id").agg(
+        F.count("*").alias("items"), F.count_if(lacking).alias("lacking"))
+    delivered = invoice_rows.groupBy("id").agg(
+        F.count("*").alias("lines"), F.first("issue_date").alias("issued"), F.first("pos").alias("pos"))
+    return delivered.join(per_item, F.col("id") == F.col("invoice_id")).withColumns({
+        "id": id_text("id"), "accepted": (F.col("lines") == 1) & (F.col("lacking") == 0)}).drop("invoice_id")
+
+
+def delivered_graph(invoices: DataFrame, item_rows: DataFrame) -> Graph:
+    """Nodes and edges of `invoices` (id, issued, pos) and their rows of `item_rows`.  A delivered item is
+    known by its line, so it never meets a stored node's key."""
+    items = item_rows.withColumns({"dst": id_text("invoice_id"), "src": F.concat_ws(":", "file", "line")}).join(
+        invoices.select(F.col("id").alias("dst")), "dst", "left_semi")
+    return Graph(INVOICE_GRAPH, {
+        "Invoice": invoices.select(F.col("id").alias("_nid"), labels_literal(INVOICE).alias("_labels"), "id", "issued", "pos"),
+        "InvoiceItem": items.select(
+            F.col("src").alias("_nid"), labels_literal(INVOICE_ITEM).alias("_labels"), id_text("id").alias("itemId"), F.col("dst").alias("invoiceId"),
+            "price", F.col("quantity").cast("double").alias("quantity"), F.lit(None).cast("double").alias("total")),
+    }, {"BELONGS_TO": items.select("src", "dst", F.lit(None).cast("date").alias("date"))})
+
+
 def replaced(graph: Graph, invoices: DataFrame, item_rows: DataFrame) -> Graph:
     """`graph` with `invoices` (id, issued, pos, _held: the node they replace, if any) and their
     rows of `item_rows` in place of the old nodes, items and edges."""
     old = invoices.select(F.col("_held").alias("dst")).where("dst IS NOT NULL")
     old_items = graph.belongs_to.join(old, "dst", "left_semi").select("src").distinct()
-    # A delivered item is known by its line, so it never meets a stored node's key.
-    items = item_rows.withColumns({"dst": id_text("invoice_id"), "src": F.concat_ws(":", "file", "line")}).join(
-        invoices.select(F.col("id").alias("dst")), "dst", "left_semi")
-    new_invoices = invoices.select(F.col("id").alias("_nid"), labels_literal(INVOICE).alias("_labels"), "id", "issued", "pos")
-    new_items = items.select(
-        F.col("src").alias("_nid"), labels_literal(INVOICE_ITEM).alias("_labels"), id_text("id").alias("itemId"), F.col("dst").alias("invoiceId"),
-        "price", F.col("quantity").cast("double").alias("quantity"), F.lit(None).cast("double").alias("total"))
+    new = delivered_graph(invoices, item_rows)
     return Graph(INVOICE_GRAPH, {
-        "Invoice": graph.invoices.join(old.withColumnRenamed("dst", "_nid"), "_nid", "left_anti").unionByName(new_invoices),
-        "InvoiceItem": graph.items.join(old_items.withColumnRenamed("src", "_nid"), "_nid", "left_anti").unionByName(new_items),
+        "Invoice": graph.invoices.join(old.withColumnRenamed("dst", "_nid"), "_nid", "left_anti").unionByName(new.invoices),
+        "InvoiceItem": graph.items.join(old_items.withColumnRenamed("src", "_nid"), "_nid", "left_anti").unionByName(new.items),
     }, {
-        "BELONGS_TO": graph.belongs_to.join(old_items, "src", "left_anti").unionByName(
-            items.select("src", "dst", F.lit(None).cast("date").alias("date"))),
+        "BELONGS_TO": graph.belongs_to.join(old_items, "src", "left_anti").unionByName(new.belongs_to),
     })
 
 
@@ -116,3 +130,49 @@ def update_invoices_with_items(spark: SparkSession, tables_dir: str) -> DataFram
     gained = created.groupBy("id").agg(F.count("*").alias("n"))
     return invoices.where("requests IS NOT NULL").join(gained, "id", "left").select(
         "id", "issued", "pos", "requests", F.coalesce("n", F.lit(0)).alias("created"))
+
+
+def deliver_layer(spark: SparkSession, invoice_lines: DataFrame, item_lines: DataFrame, root: str) -> str:
+    """Write one delivery of dropped lines as a layer at `root`, to be put over a graph: its accepted
+    invoices with their items.  Rejected invoices are set aside."""
+    checkpoint_root(spark)
+    invoice_rows, item_rows = (load(lines)[0].checkpoint() for load, lines in ((load_invoice_lines, invoice_lines), (load_item_lines, item_lines)))
+    delivered_invoices(invoice_rows, item_rows).write.parquet(f"{root}/_delivered")
+    judged = spark.read.parquet(f"{root}/_delivered")
+    judged.where("NOT accepted").select("id", "lines", "lacking").write.parquet(f"{root}/_quarantine")
+    accepted = judged.where("accepted")
+    return graph_layers.write_layer(delivered_graph(accepted, item_rows), accepted.select("id"), root)
+
+
+def undo_delivery(spark: SparkSession, layers: list[str], undone: str, out: str) -> DataFrame:
+    """Take the delivery `undone` out of a graph kept as `layers`, and write the resulting graph to `out`.
+
+    What it replaced shows again, later deliveries stay.  Returns one row per invoice the delivery had
+    created or replaced: id, status (kept, restored or removed), and issued, pos and items as they are now.
+    """
+    later = layers[layers.index(undone) + 1:]
+    remaining = [layer for layer in layers if layer != undone]
+    graph_store.write_graph(graph_layers.read_layers(spark, remaining), out)
+    graph = graph_store.read_graph(spark, out)
+    touched = graph_layers.decided(spark, [undone]).select("id")
+    kept = graph_layers.decided(spark, later).select("id", F.lit(True).alias("kept")) if later else touched.limit(0).withColumn("kept", F.lit(True))
+    now = graph.invoices.join(touched, "id", "left_semi").select("id", "issued", "pos", F.lit(True).alias("held"))
+    items = graph.belongs_to.join(touched.withColumnRenamed("id", "dst"), "dst", "left_semi").groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("items"))
+    status = F.when(F.col("kept"), "kept").when(F.col("held"), "restored").otherwise("removed")
+    return touched.join(kept, "id", "left").join(now, "id", "left").join(items, "id", "left").select(
+        "id", status.alias("status"), "issued", "pos", F.coalesce("items", F.lit(0)).alias("items"))
+
+
+def delivery_rollback(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2025, 11, 7)) -> DataFrame:
+    """Load all daily deliveries in order, each as a layer over the graph, then undo the one of `day`."""
+    t = Tables(spark, tables_dir)
+    root = scratch_dir(spark, "daily-deliveries")
+    run_load(spark, t.invoices, t.invoice_items, f"{root}/base")
+    days = sorted(r["day"] for r in t.daily_invoice_csv.select("day").union(t.daily_item_csv.select("day")).distinct().collect())
+    layers = {None: f"{root}/base"}
+    for delivered in days:
+        of_day = lambda lines: lines.where(F.col("day") == delivered).drop("day")
+        layers[delivered] = deliver_layer(spark, of_day(t.daily_invoice_csv), of_day(t.daily_item_csv), f"{root}/{delivered}")
+    if day not in layers:
+        return spark.createDataFrame([], "id string, status string, issued date, pos string, items long")
+    return undo_delivery(spark, list(layers.values()), layers[day], f"{root}/undone")

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from graphload.functions.parse import date_text, id_text
 from graphload.operators.build import item_violations, load_tables, validate_extract
 from graphload.operators.extract import extract_invoices as nest_extract
-from graphload.operators.extract import read_payload_json, write_payload_json
+from graphload.operators.extract import create_node, read_payload_json, write_payload_json
 from graphload.session import scratch_dir
 from graphload.sources import graph_store
 from graphload.sources.tables import Tables
 
+
 class SchemaViolation(ValueError):
     """Raised by the `fail` gate when any invoice would be rejected."""
 
@@ -97,15 +98,13 @@ def run_load(
     Restart-safe: tables committed by an earlier, stopped run under the same
     `root` are kept and only the missing ones are written.
     """
-    checked_data = graph_store.committed_attempt(spark, f"{root}/_checked")
-    if checked_data is None:
-        checked = validate_extract(invoices, invoice_items)
-        accepted, rejected = enforce(checked, mode)
-        if graph_store.committed_attempt(spark, f"{root}/_quarantine") is None:
-            graph_store.write_attempt(quarantine_rows(rejected, invoice_items), f"{root}/_quarantine")
-        checked_data = graph_store.write_attempt(checked, f"{root}/_checked")
+    checked_data = graph_store.committed_attempt(spark, f"{root}/_checked") or graph_store.write_attempt(
+        validate_extract(invoices, invoice_items), f"{root}/_checked")
     checked = spark.read.parquet(checked_data)
-    graph = load_tables(checked.where(F.col("accepted")), invoice_items)
+    accepted, rejected = enforce(checked, mode)
+    if graph_store.committed_attempt(spark, f"{root}/_quarantine") is None:
+        graph_store.write_attempt(quarantine_rows(rejected, invoice_items), f"{root}/_quarantine")
+    graph = load_tables(accepted, invoice_items)
     folders = graph_store.write_graph(graph, root, stop_after=stop_after)
     return run_counts(spark, checked, folders)
 
@@ -375,11 +374,8 @@ def map_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source columns mapped to graph fields for each extracted invoice: id to text,
     issue_date to issued, pos kept, and the number of nested items."""
     t = Tables(spark, tables_dir)
-    records = nest_extract(t.invoices, t.invoice_items, ordered=False)
-    return records.select(
-        F.col("id").cast("string").alias("id"), F.col("issue_date").alias("issued"), "pos",
-        F.size("items.create").cast("bigint").alias("items"),
-    )
+    counts = t.invoice_items.where("invoice_id IS NOT NULL").groupBy(F.col("invoice_id").alias("id")).agg(F.count("*").alias("items"))
+    return t.invoices.join(counts, "id").select(id_text("id").alias("id"), date_text("issue_date").alias("issued"), "pos", "items")
 
 
 MAPPED_FIELDS_SQL = """
@@ -393,9 +389,6 @@ def build_object(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per extracted item, its create object `{node: {itemId, invoiceId, price, quantity}}` as
     JSON text with null-valued keys kept."""
     t = Tables(spark, tables_dir)
-    records = nest_extract(t.invoices, t.invoice_items, ordered=False)
-    entries = records.select(F.explode("items.create").alias("e"))
-    return entries.select(
-        F.col("e.node.itemId").alias("itemId"),
-        F.to_json(F.col("e"), {"ignoreNullFields": "false"}).alias("object"),
-    )
+    items = t.invoice_items.join(t.invoices.select(F.col("id").alias("invoice_id")), "invoice_id", "left_semi")
+    return items.select(
+        id_text("id").alias("itemId"), F.to_json(F.struct(create_node().alias("node")), {"ignoreNullFields": "false"}).alias("object"))

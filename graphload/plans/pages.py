@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from graphload.functions.logic import num_filter
 from graphload.operators import paging as pg
-from graphload.operators.traverse import edge_rows, item_links
+from graphload.operators.traverse import edge_rows, links
 from graphload.plans.graph_sql import with_graph
 from graphload.plans.reads import stored_graph
 
@@ -70,9 +70,9 @@ FROM (SELECT id, row_number() OVER (ORDER BY id) AS position FROM inv)
 def nested_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per invoice, its items ranked 2 to 4 by price descending (nulls, then NaN, first)."""
     g = stored_graph(spark, tables_dir)
-    links = item_links(g, ["itemId", "price"])
+    items = links(g.relation("BELONGS_TO"), ["itemId", "price"])
     order = [F.col("price").desc_nulls_first(), F.col("itemId").asc()]
-    top = pg.top_k_per_group(links, "dst", order, skip=1, keep=3)
+    top = pg.top_k_per_group(items, "dst", order, skip=1, keep=3)
     inv = g.invoices.select(F.col("_nid").alias("dst"), "id")
     return top.join(inv, "dst").select("id", F.col("rank").cast("bigint").alias("rank"), "itemId")
 
@@ -90,7 +90,7 @@ SELECT id, rank, itemId FROM (
 def nested_cursor_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per invoice, its first 2 edges by date descending, price, itemId; with totals."""
     g = stored_graph(spark, tables_dir)
-    rows = edge_rows(g, item_cols=("itemId", "price"), invoice_cols=())
+    rows = edge_rows(g.relation("BELONGS_TO"), ["itemId", "price"])
     order = [F.col("date").desc_nulls_first(), F.col("price").asc_nulls_last(), F.col("itemId").asc()]
     top = pg.top_k_per_group(rows, "dst", order, skip=0, keep=2, rank="position")
     totals = g.belongs_to.groupBy("dst").agg(F.count("*").alias("total"))
@@ -117,14 +117,14 @@ def invoice_listing_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First 20 invoices having an item priced above 100, newest first, with item counts,
     each one's three dearest items and the number of qualifying invoices."""
     g = stored_graph(spark, tables_dir)
-    links = item_links(g, ["itemId", "price"])
-    expensive = links.where(num_filter("price", ">", 100)).select(F.col("dst").alias("_nid"))
+    items = links(g.relation("BELONGS_TO"), ["itemId", "price"])
+    expensive = items.where(num_filter("price", ">", 100)).select(F.col("dst").alias("_nid"))
     qualifying = g.invoices.join(expensive, "_nid", "left_semi")
     order = [F.col("issued").desc_nulls_first(), F.col("id").asc()]
     first = pg.page(qualifying.select("_nid", "id", "issued"), order, offset=0, limit=20)
     # The page holds at most 20 invoices: a proven bound, so it is broadcast into the item scan.
     page_ids = F.broadcast(first.select(F.col("_nid").alias("dst")))
-    page_links = links.join(page_ids, "dst", "left_semi")
+    page_links = items.join(page_ids, "dst", "left_semi")
     counts = page_links.groupBy("dst").agg(F.count("*").alias("items"))
     top = pg.top_k_per_group(
         page_links, "dst", [F.col("price").desc_nulls_first(), F.col("itemId").asc()], skip=0, keep=3

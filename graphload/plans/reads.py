@@ -51,25 +51,25 @@ def _big_quantity() -> Column:
 def filter_items_some(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices with at least one item of quantity above 25."""
     g = stored_graph(spark, tables_dir)
-    return tr.invoices_with_items(g, _big_quantity(), "some").select("id")
+    return tr.with_neighbours(g.relation("BELONGS_TO"), _big_quantity(), "some").select("id")
 
 
 def filter_items_none(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices with no item of quantity above 25, childless invoices included."""
     g = stored_graph(spark, tables_dir)
-    return tr.invoices_with_items(g, _big_quantity(), "none").select("id")
+    return tr.with_neighbours(g.relation("BELONGS_TO"), _big_quantity(), "none").select("id")
 
 
 def filter_items_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices whose items all have quantity above 25 (unknowns aside), with at least one."""
     g = stored_graph(spark, tables_dir)
-    return tr.invoices_with_items(g, _big_quantity(), "all").select("id")
+    return tr.with_neighbours(g.relation("BELONGS_TO"), _big_quantity(), "all").select("id")
 
 
 def filter_items_single(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices with exactly one item of quantity above 25."""
     g = stored_graph(spark, tables_dir)
-    return tr.invoices_with_items(g, _big_quantity(), "single").select("id")
+    return tr.with_neighbours(g.relation("BELONGS_TO"), _big_quantity(), "single").select("id")
 
 
 _QUANT_STATS = """
@@ -90,7 +90,7 @@ INVOICES_WITH_ONE_BIG_QUANTITY_SQL = with_graph(f", {_QUANT_STATS.strip()} SELEC
 def filter_by_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items linked to an invoice at point of sale P01, and the items that are not."""
     g = stored_graph(spark, tables_dir)
-    flagged = tr.has_linked_invoice_flag(g, F.col("pos") == "P01", "_hit")
+    flagged = tr.has_neighbour_flag(g.relation("BELONGS_TO", "src"), F.col("pos") == "P01", "_hit")
     return tag_rows(flagged, "itemId", {"invoice": F.col("_hit"), "invoice_not": ~F.col("_hit")}, prefilter=False)
 
 
@@ -105,9 +105,9 @@ SELECT 'invoice_not' AS test, itemId FROM it WHERE itemId NOT IN (SELECT src FRO
 def filter_by_edge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice quantifiers over edges dated 2025 or later whose item price is above 4."""
     g = stored_graph(spark, tables_dir)
-    rows = tr.edge_rows(g, item_cols=("price",), invoice_cols=())
+    rows = tr.edge_rows(g.relation("BELONGS_TO"), ["price"])
     pred = (F.col("date") >= F.lit(dt.date(2025, 1, 1))) & (num("price") > 4)
-    counts = tr.quantifier_counts(g, pred, links=rows)
+    counts = tr.quantifier_counts(g.relation("BELONGS_TO"), pred, rows)
     t, f = F.col("_t"), F.col("_f")
     tests = {"some": t > 0, "none": t == 0, "all": (t > 0) & (f == 0), "single": t == 1}
     return tag_rows(counts, "id", tests, prefilter=False)
@@ -135,7 +135,7 @@ UNION ALL SELECT 'single', id FROM q WHERE t = 1
 def traverse_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per invoice: all linked item ids and those priced above 4, in numeric order."""
     g = stored_graph(spark, tables_dir)
-    return tr.traverse_items(g, num("price") > 4)
+    return tr.neighbour_lists(g.relation("BELONGS_TO"), num("price") > 4)
 
 
 INVOICE_ITEM_LISTS_SQL = with_graph("""
@@ -152,7 +152,7 @@ GROUP BY inv.id
 def traverse_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item, each distinct linked invoice with its issued date and point of sale."""
     g = stored_graph(spark, tables_dir)
-    return tr.traverse_invoice(g)
+    return tr.neighbours(g.relation("BELONGS_TO", "src"), ["id", "issued", "pos"])
 
 
 ITEM_TO_INVOICE_SQL = with_graph("""
@@ -164,7 +164,7 @@ FROM it LEFT JOIN p ON p.src = it.itemId LEFT JOIN inv ON inv.id = p.dst
 def traverse_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each edge with its date, the item's price and the invoice's point of sale."""
     g = stored_graph(spark, tables_dir)
-    return tr.edge_rows(g, item_cols=("itemId", "price"), invoice_cols=("id", "pos")).select(
+    return tr.edge_rows(g.relation("BELONGS_TO"), ["itemId", "price"], ["id", "pos"]).select(
         "itemId", "id", "date", "price", "pos"
     )
 
@@ -178,7 +178,7 @@ FROM e JOIN it ON it.itemId = e.src JOIN inv ON inv.id = e.dst
 def traverse_multi_hop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item: linked invoices, and distinct other items sharing any of them."""
     g = stored_graph(spark, tables_dir)
-    return tr.multi_hop_counts(g)
+    return tr.sibling_counts(g.relation("BELONGS_TO", "src"))
 
 
 ITEM_SIBLING_COUNTS_SQL = with_graph("""
@@ -279,7 +279,7 @@ def filter_boolean(spark: SparkSession, tables_dir: str) -> DataFrame:
     price, qty = num("price"), num("quantity")
     and_not = (price > 100) | (qty >= 5)
     and_not = and_not & ~F.col("invoiceId").endswith("3")
-    flagged = tr.has_linked_invoice_flag(g, F.col("pos") == "P02", "_p02")
+    flagged = tr.has_neighbour_flag(g.relation("BELONGS_TO", "src"), F.col("pos") == "P02", "_p02")
     or_rel = (price < 1) | F.col("_p02")
     return tag_rows(flagged, "itemId", {"and_not": and_not, "or_rel": or_rel}, prefilter=False)
 

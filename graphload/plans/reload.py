@@ -14,6 +14,9 @@ snapshot line.  Policies:
 
 Added invoices, items and edges are written as new folders that extend the
 stored graph's published folders; the stored tables are never copied.
+
+`reload_changes` instead makes the graph equal to the snapshot, but writes
+only invoices whose content differs from what the graph holds.
 """
 
 from __future__ import annotations
@@ -23,10 +26,12 @@ from pyspark.sql import functions as F
 
 from graphload.functions.parse import id_text
 from graphload.model import INVOICE, INVOICE_GRAPH, INVOICE_ITEM, Graph, labels_literal
-from graphload.operators.build import item_violations
-from graphload.plans.load import run_load
+from graphload.operators import mutate
+from graphload.operators.build import item_violations, load_tables, validate_extract
+from graphload.plans.changes import replay_changes
+from graphload.plans.load import enforce, quarantine_rows, run_load
 from graphload.session import scratch_dir
-from graphload.sources import graph_store
+from graphload.sources import graph_layers, graph_store
 from graphload.sources.dropped_files import load_invoice_lines, load_item_lines
 from graphload.sources.tables import Tables
 
@@ -203,3 +208,70 @@ def _counts(spark: SparkSession, folders: dict[str, list[str]], tables) -> DataF
     for p in parts[1:]:
         out = out.crossJoin(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reload of what changed
+
+
+def digests(graph: Graph) -> DataFrame:
+    """(id, digest) per invoice of a loaded graph: its fields and, in any order, its items' ids, prices and
+    quantities.  Items are summed up as hashes, so a hot invoice costs one partial row per task."""
+    summed = lambda seed: F.sum(F.xxhash64(F.lit(seed), "itemId", "price", "quantity").cast("decimal(38,0)"))
+    per = graph.items.groupBy(F.col("invoiceId").alias("id")).agg(F.count("*").alias("items"), summed(1).alias("a"), summed(2).alias("b"))
+    content = F.to_json(F.struct("issued", "pos", "items", "a", "b"))
+    return graph.invoices.join(per, "id").select("id", F.md5(content).alias("digest"))
+
+
+def stored_digests(spark: SparkSession, layers: list[str]) -> DataFrame:
+    """The digests of a graph kept as layers.  Each layer keeps its own; a base without any gets them once."""
+    each = []
+    for layer in layers:
+        folder = f"{layer}/_digests"
+        done = graph_store.committed_attempt(spark, folder) or graph_store.write_attempt(digests(graph_store.read_graph(spark, layer)), folder)
+        each.append(spark.read.schema("id string, digest string").parquet(done))
+    return graph_layers.latest(each, "id", graph_layers.decided(spark, layers[1:], 1) if len(layers) > 1 else None)
+
+
+def reload_changes(spark: SparkSession, layers: list[str], invoices: DataFrame, invoice_items: DataFrame, out: str) -> DataFrame:
+    """Make the graph kept as `layers` equal to what a full load of the snapshot would write, as one more
+    layer at `out` that holds only changed and new invoices; publish the new list of layers there.
+
+    Rejected invoices are set aside, and leave the graph if it held them.  Returns one row per invoice that
+    differs: id, status (created, changed or removed), and issued, pos and items as they are now.
+    """
+    checked = spark.read.parquet(graph_store.write_attempt(validate_extract(invoices, invoice_items), f"{out}/_checked"))
+    accepted, rejected = enforce(checked, "quarantine")
+    graph_store.write_attempt(quarantine_rows(rejected, invoice_items), f"{out}/_quarantine")
+    new = digests(load_tables(accepted, invoice_items)).withColumnRenamed("digest", "new")
+    status = F.when(F.col("digest").isNull(), "created").when(F.col("new").isNull(), "removed").otherwise("changed")
+    differing = stored_digests(spark, layers).join(new, "id", "full_outer").where(~F.col("digest").eqNullSafe(F.col("new")))
+    changes = spark.read.parquet(graph_store.write_attempt(differing.select("id", status.alias("status"), "new"), f"{out}/_changes"))
+
+    written = accepted.withColumn("_id", id_text("id")).join(changes.select(F.col("id").alias("_id")), "_id", "left_semi")
+    graph_store.write_attempt(changes.where("new IS NOT NULL").select("id", F.col("new").alias("digest")), f"{out}/_digests")
+    graph_layers.write_layer(load_tables(written, invoice_items), changes, out)
+    graph_layers.publish(spark, [*layers, out], f"{out}/_layers")
+    now = written.select(F.col("_id").alias("id"), F.col("issue_date").alias("issued"), "pos", "items")
+    return changes.join(now, "id", "left").select("id", "status", "issued", "pos", F.coalesce("items", F.lit(0)).alias("items"))
+
+
+def corrected_snapshot(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """The source tables as the upsert requests and the item change log leave them, written to `out`: the
+    same invoices with their new fields, and the remaining items with their new prices and quantities."""
+    stored, changed, _ = replay_changes(spark, tables_dir)
+    requests = Tables(spark, tables_dir).invoice_upserts.where("id IS NOT NULL").dropDuplicates()
+    upserted = mutate.upsert_nodes(stored.invoices, requests, "id", "seq", ["issued", "pos"]).where("NOT _created")
+    upserted.select(F.col("id").cast("bigint").alias("id"), F.col("issued").alias("issue_date"), "pos").write.parquet(f"{out}/invoices")
+    changed.items.select(
+        F.col("itemId").cast("bigint").alias("id"), F.col("invoiceId").cast("bigint").alias("invoice_id"), "price", "quantity",
+    ).write.parquet(f"{out}/invoice_items")
+    return spark.read.parquet(f"{out}/invoices"), spark.read.parquet(f"{out}/invoice_items")
+
+
+def incremental_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the source tables, then reload them as later requests have corrected them."""
+    t = Tables(spark, tables_dir)
+    root = scratch_dir(spark, "incremental-reload")
+    run_load(spark, t.invoices, t.invoice_items, f"{root}/base")
+    return reload_changes(spark, [f"{root}/base"], *corrected_snapshot(spark, tables_dir, f"{root}/snapshot"), f"{root}/changes")

@@ -40,7 +40,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _read_pointer(spark: SparkSession, path: str) -> dict[str, list[str]]:
+def read_pointer(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """Table name to data folders, from a small pointer dataset (one row per folder)."""
     out: dict[str, list[str]] = {}
     for row in spark.read.schema(POINTER_SCHEMA).json(path).collect():
@@ -55,7 +55,7 @@ def _file_system(spark: SparkSession, path: str):
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
 
 
-def _write_pointer(spark: SparkSession, path: str, entries: dict[str, list[str]]) -> None:
+def write_pointer(spark: SparkSession, path: str, entries: dict[str, list[str]]) -> None:
     """Write the pointer beside its place and move it there once complete, so a stop in between
     leaves no half-written pointer in the way of the next run."""
     rows = [(k, p) for k, paths in sorted(entries.items()) for p in paths]
@@ -118,7 +118,7 @@ def write_graph(graph: Graph, root: str, stop_after: str | None = None,
     """
     spark = next(iter(graph.nodes.values())).sparkSession
     if is_published(spark, root):
-        return _read_pointer(spark, f"{root}/_published")
+        return read_pointer(spark, f"{root}/_published")
     done = committed_tables(spark, root, graph.schema)
     for name, df in graph_tables(graph).items():
         if name not in done:
@@ -126,21 +126,30 @@ def write_graph(graph: Graph, root: str, stop_after: str | None = None,
         if stop_after == name:
             raise StopRequested(f"stopped after writing {name}")
     published = {n: [*(base or {}).get(n, []), *paths] for n, paths in done.items()}
-    _write_pointer(spark, f"{root}/_published", published)
+    write_pointer(spark, f"{root}/_published", published)
     return published
 
 
 def published_folders(spark: SparkSession, root: str) -> dict[str, list[str]]:
     if not is_published(spark, root):
         raise FileNotFoundError(f"no published graph at {root}")
-    return _read_pointer(spark, f"{root}/_published")
+    return read_pointer(spark, f"{root}/_published")
+
+
+def write_schema(spark: SparkSession, schema: GraphSchema, path: str) -> None:
+    """Keep a declared or derived schema as one line of JSON in a new folder."""
+    spark.createDataFrame([(schema.to_json(),)], "value string").coalesce(1).write.mode("errorifexists").text(path)
+
+
+def read_schema(spark: SparkSession, path: str) -> GraphSchema:
+    return GraphSchema.from_json(spark.read.text(path).first()[0])
 
 
 def read_graph(spark: SparkSession, root: str, schema: GraphSchema = INVOICE_GRAPH) -> Graph:
     """Read a published graph; an unpublished one is refused."""
     if not is_published(spark, root):
         raise FileNotFoundError(f"no published graph at {root}")
-    folders = _read_pointer(spark, f"{root}/_published")
+    folders = read_pointer(spark, f"{root}/_published")
     nodes = {n: spark.read.schema(t.table_schema).parquet(*folders[n]) for n, t in schema.nodes.items()}
     edges = {n: spark.read.schema(t.table_schema).parquet(*folders[n]) for n, t in schema.edges.items()}
     return Graph(schema, nodes, edges)

@@ -36,6 +36,18 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("change_id", _L), ("item_id", _L), ("op", _S), ("value", _D), ("invoice_id", _L),
         ("edge_date", _DT), ("seq", _L), ("received_at", _TS),
     ),
+    # Lines of invoice and item files delivered day by day, fields as text.
+    "daily_invoice_csv": _schema(("file", _S), ("line", _L), ("day", _DT), ("no", _S), ("date", _S), ("pos", _S)),
+    "daily_item_csv": _schema(
+        ("file", _S), ("line", _L), ("day", _DT), ("no", _S), ("id", _S), ("quantity", _S), ("price", _S)),
+    # Customers, their orders and the orders' lines; lineitem has no key.
+    "customer": _schema(
+        ("c_custkey", _L), ("c_name", _S), ("c_nationkey", T.IntegerType()), ("c_acctbal", _D), ("c_mktsegment", _S)),
+    "orders": _schema(
+        ("o_orderkey", _L), ("o_custkey", _L), ("o_orderstatus", _S), ("o_totalprice", _D), ("o_orderdate", _TS), ("o_orderpriority", _S)),
+    "lineitem": _schema(
+        ("l_orderkey", _L), ("l_partkey", _L), ("l_suppkey", _L), ("l_linenumber", T.IntegerType()), ("l_quantity", _D),
+        ("l_extendedprice", _D), ("l_discount", _D), ("l_tax", _D), ("l_returnflag", _S), ("l_linestatus", _S), ("l_shipdate", _TS)),
 }
 
 

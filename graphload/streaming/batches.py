@@ -36,7 +36,7 @@ class BatchLog:
             path = f"{self.root}/batch-{batch_id:012d}/{name}/attempt-{uuid.uuid4().hex[:12]}"
             df.write.mode("errorifexists").parquet(path)
             folders[name] = [path]
-        graph_store._write_pointer(self.spark, self._marker(batch_id), folders)
+        graph_store.write_pointer(self.spark, self._marker(batch_id), folders)
 
     def folders(self, table: str) -> list[str]:
         try:

@@ -18,7 +18,8 @@ import pytest
 from graphload.session import build_session
 
 TABLES = ["invoices", "invoice_items", "belongs_to", "invoice_csv", "item_csv",
-          "invoice_payloads", "invoice_upserts", "item_changes"]
+          "invoice_payloads", "invoice_upserts", "item_changes", "daily_invoice_csv", "daily_item_csv",
+          "customer", "orders", "lineitem"]
 
 
 def data_root() -> str:

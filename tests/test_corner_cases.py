@@ -127,7 +127,7 @@ def test_seed_binding_by_header(spark, seed_graph):
 
 def test_seed_items_per_invoice(seed_graph):
     _, graph, _ = seed_graph
-    got = {r["id"]: r["item_ids"] for r in tr.traverse_items(graph).collect()}
+    got = {r["id"]: r["item_ids"] for r in tr.neighbour_lists(graph.relation("BELONGS_TO")).collect()}
     assert got == {"1": ["1", "2"], "2": ["3", "4"], "3": ["5"]}
 
 
@@ -139,7 +139,7 @@ def test_seed_quantifiers(seed_graph, condition, expected):
     _, graph, _ = seed_graph
     pred = F.expr(condition)
     for q, ids in expected.items():
-        assert {r["id"] for r in tr.invoices_with_items(graph, pred, q).collect()} == ids, q
+        assert {r["id"] for r in tr.with_neighbours(graph.relation("BELONGS_TO"), pred, q).collect()} == ids, q
 
 
 def test_csv_reader_keeps_quoted_empty_apart_from_null(spark):
@@ -164,7 +164,7 @@ def test_sibling_counts_for_items_with_few_and_many_invoices(spark):
         spark.createDataFrame([(i, v, None) for i, s in links.items() for v in s], SOURCE_SCHEMAS["belongs_to"]),
     )
     expected = {(str(i), len(s), sum(1 for j, t in links.items() if j != i and s & t)) for i, s in links.items()}
-    assert {tuple(r) for r in tr.multi_hop_counts(g).collect()} == expected
+    assert {tuple(r) for r in tr.sibling_counts(g.relation("BELONGS_TO", "src")).collect()} == expected
 
 
 def test_global_numbering_matches_sort(spark):
@@ -228,8 +228,8 @@ def test_edges_read_from_either_end_agree(spark):
     def key(r):
         return tuple((x is None, str(x)) for x in r)
 
-    a = sorted(key(r) for r in tr.edge_rows(g).select(*cols).collect())
-    b = sorted(key(r) for r in tr.edge_rows_from_invoice(g).select(*cols).collect())
+    a = sorted(key(r) for r in tr.edge_rows(g.relation("BELONGS_TO"), ["itemId", "price"], ["id", "pos"]).select(*cols).collect())
+    b = sorted(key(r) for r in tr.edge_rows(g.relation("BELONGS_TO", "src"), ["id", "pos"], ["itemId", "price"]).select(*cols).collect())
     assert a == b
 
 
@@ -282,12 +282,12 @@ def test_hot_invoice_and_multi_invoice_items(spark):
         invs = by_item.get(it, set())
         union = set().union(*(by_invoice[i] for i in invs)) if invs else set()
         expected[str(it)] = (len(invs), len(union - {it}))
-    got = {r["itemId"]: (r["invoices"], r["siblings"]) for r in tr.multi_hop_counts(g).collect()}
+    got = {r["itemId"]: (r["invoices"], r["siblings"]) for r in tr.sibling_counts(g.relation("BELONGS_TO", "src")).collect()}
     assert got == expected
 
     qty = {it: q for it, _, _, q in items}
     some = {str(i) for i, members in by_invoice.items() if any(qty[m] is not None and qty[m] > 25 for m in members)}
-    assert {r["id"] for r in tr.invoices_with_items(g, F.col("quantity") > 25, "some").collect()} == some
+    assert {r["id"] for r in tr.with_neighbours(g.relation("BELONGS_TO"), F.col("quantity") > 25, "some").collect()} == some
     stats = {r["id"]: r["count"] for r in ag.invoice_item_stats(g).collect()}
     assert stats == {str(i): len(by_invoice.get(i, ())) for i, *_ in invoices}
 
@@ -350,11 +350,11 @@ def test_childless_invoice_and_text_order(spark):
     assert [r["id"] for r in extract_invoices(inv, items).collect()] == [2, 10]
     # In the graph ids are text: '10' sorts before '2'.
     assert [r["id"] for r in g.invoices.orderBy("id").collect()] == ["10", "2", "9"]
-    lists = {r["id"]: r["item_ids"] for r in tr.traverse_items(g).collect()}
+    lists = {r["id"]: r["item_ids"] for r in tr.neighbour_lists(g.relation("BELONGS_TO")).collect()}
     assert lists["9"] == []
     pred = F.col("quantity") > 25
-    assert "9" in {r["id"] for r in tr.invoices_with_items(g, pred, "none").collect()}
-    assert "9" not in {r["id"] for r in tr.invoices_with_items(g, pred, "all").collect()}
+    assert "9" in {r["id"] for r in tr.with_neighbours(g.relation("BELONGS_TO"), pred, "none").collect()}
+    assert "9" not in {r["id"] for r in tr.with_neighbours(g.relation("BELONGS_TO"), pred, "all").collect()}
     stats = {r["id"]: r for r in ag.invoice_item_stats(g).collect()}
     assert stats["9"]["count"] == 0 and stats["9"]["price_sum"] == 0.0 and stats["9"]["price_avg"] is None
     order = [F.col("id").asc()]
@@ -408,3 +408,37 @@ def test_unpublished_graph_is_refused(spark):
         graph_store.write_graph(g, root, stop_after="InvoiceItem")
     with pytest.raises(FileNotFoundError):
         graph_store.read_graph(spark, root)
+
+
+def test_text_after_a_json_value_makes_a_body_malformed(spark):
+    from graphload.functions.json_shape import is_complete_json
+
+    # Made-up bodies: the tails close the value's wrapping in several ways.
+    bodies = {'{"a":1}': True, ' [1,2] ': True, '"x"': True, '{"a":1},0] junk': False, '{"a":1}]': False, '{"a":1},0]': False,
+              '{"a":1}],[0': False, "1 2": False, "[],1": False, "": False}
+    got = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", is_complete_json("body")).collect()
+    assert dict(map(tuple, got)) == bodies
+
+
+def test_payloads_with_text_after_the_body_are_malformed_everywhere(spark):
+    from graphload.operators.payloads import validate
+    from graphload.plans.checks import nodes_as_sent, payload_violations
+
+    # A made-up request, once whole and once followed by text that would close an array.
+    body = '{"id":"1","issued":null,"pos":null,"items":{"create":[{"node":{"itemId":"5","invoiceId":"1","price":1.5,"quantity":2}}]}}'
+    sent = dt.datetime(2024, 1, 1)
+    payloads = spark.createDataFrame([(1, sent, body), (2, sent, body + ",0] junk")], SOURCE_SCHEMAS["invoice_payloads"])
+    assert [(r["key"], r["rule"]) for r in payload_violations(payloads).collect()] == [("2", "malformed")]
+    assert {r["payload_id"]: r["valid"] for r in validate(payloads).collect()} == {1: True, 2: False}
+    assert {r["payload_id"]: r["valid"] for r in validate(payloads, update=True).collect()} == {1: True, 2: False}
+    assert nodes_as_sent(payloads).count() == 2
+
+
+def test_numbers_are_rounded_once_and_end_with_the_text(spark):
+    from graphload.functions.parse import parse_date, parse_decimal_10_2, parse_float, parse_int64
+
+    texts = {"0.00" + "4" + "9" * 30: "0.00", "0.005": "0.01", "-1.0050": "-1.01", "5\n": None, "0" * 50 + "7.125": "7.13", "99999999.995": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_decimal_10_2("t").cast("string")).collect()
+    assert dict(map(tuple, rows)) == texts
+    broken = spark.createDataFrame([("5\n", "2024-01-01\n")], "n string, d string")
+    assert tuple(broken.select(parse_int64("n"), parse_float("n"), parse_date("d")).first()) == (None, None, None)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from graphload.functions.json_shape import field_paths, is_complete_json
 from graphload.operators.aggregate import field_stats
 from graphload.operators.infer import node_profile
-from graphload.operators.mutate import create_items_of
+from graphload.operators.mutate import create_neighbours
 from graphload.plans import files as files_jobs
 from graphload.plans import load, reload
 from graphload.plans.reads import stored_graph
@@ -79,8 +79,8 @@ def test_restart_keeps_finished_tables_and_success_is_final(spark):
 def test_half_written_pointer_does_not_block_publishing(spark):
     root = scratch_dir(spark, "pointer-test")
     os.makedirs(f"{root.removeprefix('file:')}/_published-0123456789ab/_temporary")
-    graph_store._write_pointer(spark, f"{root}/_published", {"Invoice": ["a"]})
-    assert graph_store._read_pointer(spark, f"{root}/_published") == {"Invoice": ["a"]}
+    graph_store.write_pointer(spark, f"{root}/_published", {"Invoice": ["a"]})
+    assert graph_store.read_pointer(spark, f"{root}/_published") == {"Invoice": ["a"]}
 
 
 def test_json_walk_reaches_any_depth_and_keeps_dotted_keys(spark):
@@ -160,7 +160,7 @@ def test_an_update_can_create_items_under_matching_invoices(spark):
     new = spark.createDataFrame(
         [("new-1", hit, 1.0, 2.0, None), ("new-2", other, 1.0, 2.0, None)],
         "itemId string, invoiceId string, price double, quantity double, date date")
-    changed = create_items_of(g, F.col("pos") == "P01", new)
+    changed = create_neighbours(g.relation("BELONGS_TO"), F.col("pos") == "P01", new, "invoiceId")
     assert [r["itemId"] for r in changed.items.where("itemId LIKE 'new%'").collect()] == ["new-1"]
     assert [(r["src"], r["dst"]) for r in changed.belongs_to.where("src LIKE 'new%'").collect()] == [("new-1", hit)]
 

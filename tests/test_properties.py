@@ -25,8 +25,8 @@ from graphload.sources.tables import Tables
 def test_some_and_none_partition_the_invoices(spark):
     g = reads.stored_graph(spark, tables_dir("odd"))
     pred = F.col("price") > 50
-    some = {r["id"] for r in tr.invoices_with_items(g, pred, "some").collect()}
-    none = {r["id"] for r in tr.invoices_with_items(g, pred, "none").collect()}
+    some = {r["id"] for r in tr.with_neighbours(g.relation("BELONGS_TO"), pred, "some").collect()}
+    none = {r["id"] for r in tr.with_neighbours(g.relation("BELONGS_TO"), pred, "none").collect()}
     every = {r["id"] for r in g.invoices.collect()}
     assert some.isdisjoint(none) and some | none == every
 

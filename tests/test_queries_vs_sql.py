@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_rows_equal, duck, rows_of, sql_rows, tables_dir
 
-from graphload.plans import aggregates, changes, checks, files, load, pages, reads, reconcile, reload
+from graphload.plans import aggregates, changes, checks, files, load, orders, pages, reads, reconcile, reload
 from graphload.streaming import jobs as streams
 
 CASES = [
@@ -88,6 +88,9 @@ CASES = [
     (aggregates.pos_month_rollup, aggregates.POS_MONTH_ROLLUP_SQL),
     (reconcile.load_reconciliation, reconcile.SOURCE_OUTCOMES_SQL),
     (reconcile.repair_item_links, reconcile.REPAIRED_LINKS_SQL),
+    (checks.check_by_inferred_schema, checks.DERIVED_RULE_BREACHES_SQL),
+    (orders.load_order_graph, orders.ORDER_GRAPH_COUNTS_SQL),
+    (orders.archive_settled_customers, orders.SETTLED_CUSTOMERS_SQL),
 ]
 
 
