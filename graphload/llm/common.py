@@ -45,10 +45,18 @@ def fold(key: Column, folds: int) -> Column:
 
 def pack(docs: DataFrame, text: str = "text") -> DataFrame:
     """`docs` as its text and one struct of the other columns, so added names cannot clash."""
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    return docs.select(F.struct(F.lit(True).alias("_"), *others).alias("_row"), F.col(text))
+    # A struct must not be empty.
+    filler, = fresh(docs, "filler")
+    return docs.select(F.struct(F.lit(True).alias(filler), *[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("_row"), F.col(text))
 
 
-def unpack(packed: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
-    """The columns of `docs` again, in their order, for the rows left in a packed frame."""
-    return packed.select(*[F.col(text) if c == text else F.col("_row")[c].alias(c) for c in docs.columns])
+def unpack(packed: DataFrame, docs: DataFrame, text: str = "text", added: tuple[str, ...] = ()) -> DataFrame:
+    """The columns of `docs` again, in their order, for the rows left in a packed frame.
+
+    With `added`, those columns of the packed frame take the place of the text, and of columns with
+    their names.
+    """
+    if not added:
+        return packed.select(*[F.col(text) if c == text else F.col("_row")[c].alias(c) for c in docs.columns])
+    taken = {text.lower(), *map(str.lower, added)}
+    return packed.select(*[F.col("_row")[c].alias(c) for c in docs.columns if c.lower() not in taken], *added)

@@ -7,12 +7,13 @@ whose counts were deleted before.
 
 Counts are exact and cover all training texts.  Texts travel as batches of about `BATCH_TOKENS`
 tokens.  A batch sends its distinct n-grams with their counts to shards of the hash space; each shard adds
-up what it receives and answers every batch with totals in the same order.  So a frequent word costs
-one entry per batch, and neither vocabulary nor counts are gathered in one place.  N-grams are known
-by 64-bit hashes.
+up what it receives and answers every batch with totals in the same order.  Large corpora do so in steps
+(`answers_to`).  So a frequent word costs one entry per batch, and neither vocabulary nor counts are gathered
+in one place.  N-grams are known by 64-bit hashes.
 
 Defined results for odd input: a null text counts as empty; an empty text is just its end token;
-repeated rows count each time; without training texts every word is equally unlikely.
+repeated rows count each time; without training texts every word is equally unlikely; texts of any length
+are read whole; an empty table gives no rows; other columns are left out, whatever their names.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from graphload.llm.common import staged
 
 BATCH_TOKENS = 2_000_000
 SHARD_KEYS = 2_000_000
+#: Pieces that a batch's n-grams are sent out in, at most.
+FANOUT = 256
 REMEMBERED = 1 << 20
 #: What a text is used for.
 TRAINS, SCORED_ONLY, WEIGHS = 0, 1, 2
@@ -39,8 +42,9 @@ TRAINS, SCORED_ONLY, WEIGHS = 0, 1, 2
 BINS = 8
 
 BATCH = "batch string, role int, doc_ids array<long>, lengths array<long>, words binary, tokens binary"
-REQUEST = "shard int, batch string, role int, grams int, keys binary, counts binary"
-ANSWER = "batch string, grams int, shard int, totals binary, deleted binary, known long"
+BLOCK = "block string, grams int, keys binary, totals binary, deleted binary"
+PIECE = "block string, grams int, part int, keys binary, totals binary, deleted binary"
+ANSWER = "block string, grams int, part int, totals binary, deleted binary, known long"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 END = xxhash.xxh64_intdigest(b"")
 
@@ -110,52 +114,106 @@ def ngrams(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return words, tokens, pairs ^ (pairs >> np.uint64(32)), before
 
 
-def requests(texts: DataFrame, shards: int) -> DataFrame:
-    edges = np.array([(i << 64) // shards for i in range(shards)], np.uint64)
+def blocks_of(texts: DataFrame) -> DataFrame:
+    """Two blocks of n-grams for each batch, words and bigrams: distinct keys in order, how often training
+    texts hold each, and how much of that is to be deleted for learning weights."""
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 words, tokens, pairs, _ = ngrams(row)
-                grams = [(words, np.bincount(tokens, minlength=len(words))), np.unique(pairs, return_counts=True)]
-                for order, (keys, counts) in enumerate(grams, 1):
-                    cut = np.append(np.searchsorted(keys, edges), len(keys))
-                    parts = [(i, a, b) for i, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if b > a]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([i for i, _, _ in parts], pa.int32()), pa.array([row["batch"]] * len(parts)),
-                        pa.array([row["role"]] * len(parts), pa.int32()), pa.array([order] * len(parts), pa.int32()),
-                        pa.array([packed_sorted(keys[a:b]) for _, a, b in parts]), pa.array([packed(counts[a:b]) for _, a, b in parts]),
-                    ], names=["shard", "batch", "role", "grams", "keys", "counts"])
+                for order, (keys, counts) in enumerate([(words, np.bincount(tokens, minlength=len(words))), np.unique(pairs, return_counts=True)], 1):
+                    yield block_row(row["batch"], order, keys, counts * (row["role"] != SCORED_ONLY), counts * (row["role"] == WEIGHS))
 
-    return texts.mapInArrow(ask, REQUEST)
+    return texts.mapInArrow(count, BLOCK)
 
 
-def answer(asked: pa.Table) -> pa.Table:
-    """Totals over all training batches, and the deleted part of them, for each request to one shard."""
-    rows = asked.to_pylist()
-    keys = [unpacked_sorted(r["keys"]) for r in rows]
-    counts = [unpacked(r["counts"]).astype(np.int64) for r in rows]
+def block_row(block: str, grams: int, keys: np.ndarray, totals: np.ndarray, deleted: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([
+        pa.array([block]), pa.array([grams], pa.int32()), pa.array([packed_sorted(keys)]), pa.array([packed(totals)]), pa.array([packed(deleted)]),
+    ], names=["block", "grams", "keys", "totals", "deleted"])
+
+
+def cut(blocks: DataFrame, parts: int) -> DataFrame:
+    """Blocks cut into pieces by `parts` equal ranges of the hash space; empty pieces are left out."""
+    edges = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys, totals, deleted = unpacked_sorted(row["keys"]), unpacked(row["totals"]), unpacked(row["deleted"])
+                at = np.append(np.searchsorted(keys, edges), len(keys))
+                pieces = [(i, a, b) for i, (a, b) in enumerate(zip(at[:-1], at[1:])) if b > a]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([row["block"]] * len(pieces)), pa.array([row["grams"]] * len(pieces), pa.int32()),
+                    pa.array([i for i, _, _ in pieces], pa.int32()), pa.array([packed_sorted(keys[a:b]) for _, a, b in pieces]),
+                    *(pa.array([packed(n[a:b]) for _, a, b in pieces]) for n in (totals, deleted)),
+                ], names=["block", "grams", "part", "keys", "totals", "deleted"])
+
+    return blocks.mapInArrow(split, PIECE)
+
+
+def added_up(pieces: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """(distinct keys, their totals, the deleted part of these, the place of each piece's keys among them)."""
+    keys = [unpacked_sorted(r["keys"]) for r in pieces]
     known, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals, deleted = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
-    cut = np.cumsum([len(k) for k in keys])[:-1]
-    places = np.split(place, cut)
-    for row, at, n in zip(rows, places, counts):
-        if row["role"] != SCORED_ONLY:
-            totals[at] += n
-        if row["role"] == WEIGHS:
-            deleted[at] += n
-    seen = int((totals > 0).sum())
+    places = np.split(place, np.cumsum([len(k) for k in keys])[:-1])
+    sums = [np.zeros(len(known), np.int64) for _ in range(2)]
+    for row, at in zip(pieces, places):
+        for total, name in zip(sums, ("totals", "deleted")):
+            total[at] += unpacked(row[name]).astype(np.int64)
+    return known, *sums, places
+
+
+def answers_of(pieces: list[dict], places: list[np.ndarray], totals: np.ndarray, deleted: np.ndarray, known: int) -> pa.Table:
+    """What each piece is answered: totals in the order of its keys.  `known` is told once."""
     return pa.table({
-        "batch": [r["batch"] for r in rows], "grams": pa.array([r["grams"] for r in rows], pa.int32()),
-        "shard": pa.array([r["shard"] for r in rows], pa.int32()), "totals": [packed(totals[at]) for at in places],
-        "deleted": [packed(deleted[at]) for at in places], "known": pa.array([seen] + [0] * (len(rows) - 1), pa.int64())})
+        "block": [r["block"] for r in pieces], "grams": pa.array([r["grams"] for r in pieces], pa.int32()),
+        "part": pa.array([r["part"] for r in pieces], pa.int32()), "totals": [packed(totals[at]) for at in places],
+        "deleted": [packed(deleted[at]) for at in places], "known": pa.array([known] + [0] * (len(pieces) - 1), pa.int64())})
+
+
+def answer(asked: pa.Table) -> pa.Table:
+    """Totals over all blocks for each piece sent to one shard."""
+    pieces = asked.to_pylist()
+    _, totals, deleted, places = added_up(pieces)
+    return answers_of(pieces, places, totals, deleted, int((totals > 0).sum()))
+
+
+def merge(asked: pa.Table) -> pa.Table:
+    pieces = asked.to_pylist()
+    return pa.Table.from_batches([block_row(pieces[0]["bundle"], pieces[0]["grams"], *added_up(pieces)[:3])])
+
+
+def hand_down(asked: pa.Table, answered: pa.Table) -> pa.Table:
+    """Answers to a merged block, handed on to the pieces it was merged from."""
+    pieces, parts = asked.to_pylist(), sorted(answered.to_pylist(), key=lambda a: a["part"])
+    totals, deleted = (np.concatenate([unpacked(a[name]).astype(np.int64) for a in parts]) for name in ("totals", "deleted"))
+    return answers_of(pieces, added_up(pieces)[3], totals, deleted, sum(a["known"] for a in parts))
+
+
+def answers_to(blocks: DataFrame, n_blocks: int, shards: int, ranges: int = 1) -> DataFrame:
+    """Totals of every block's keys over all blocks, in pieces: block, grams, part, totals, deleted, known.
+
+    No block sends more than `FANOUT` pieces.  Where there are more shards, blocks are first cut into that
+    many ranges, and up to as many blocks' pieces of one range are merged into a block, which asks on their
+    behalf.  So the number of messages grows with the corpus, not with its square.
+    """
+    if shards <= ranges * FANOUT:
+        return staged(cut(blocks, shards).groupBy("grams", "part").applyInArrow(answer, ANSWER), "ngram-counts")
+    finer = ranges * FANOUT
+    bundle = F.concat_ws("-", "grams", "part", F.pmod(F.xxhash64("block"), F.lit(math.ceil(n_blocks / finer))))
+    pieces = staged(cut(blocks, finer).withColumn("bundle", bundle), "ngram-pieces")
+    merged = pieces.groupBy("bundle").applyInArrow(merge, BLOCK)
+    answered = answers_to(merged, n_blocks, shards, finer)
+    return staged(pieces.groupBy("bundle").cogroup(answered.groupBy("block")).applyInArrow(hand_down, ANSWER), "ngram-counts")
 
 
 def counted(row: dict, answers: pa.Table, deleted: bool):
     """Per token: count of its bigram, of the word before, of the word itself; without the deleted texts' part if asked."""
     _, tokens, pairs, before = ngrams(row)
     parts = {1: [], 2: []}
-    for a in sorted(answers.to_pylist(), key=lambda a: a["shard"]):
+    for a in sorted(answers.to_pylist(), key=lambda a: a["part"]):
         n = unpacked(a["totals"]).astype(np.int64)
         parts[a["grams"]].append(n - unpacked(a["deleted"]).astype(np.int64) if deleted else n)
     words, bigrams = (np.concatenate(parts[i]) for i in (1, 2))
@@ -179,7 +237,7 @@ def learn_weights(texts: DataFrame, answers: DataFrame, n: int, v: int) -> np.nd
         return pa.table({"bucket": found[0], "bin": found[1], "n": counts.astype(np.int64)})
 
     rows = (
-        texts.where(F.col("role") == WEIGHS).groupBy("batch").cogroup(answers.groupBy("batch"))
+        texts.where(F.col("role") == WEIGHS).groupBy("batch").cogroup(answers.groupBy("block"))
         .applyInArrow(_if_both(ratios, "bucket long, bin long, n long"), "bucket long, bin long, n long")
         # At most 64 buckets of a few hundred bins, however large the corpus.
         .groupBy("bucket", "bin").agg(F.sum("n").alias("n")).toPandas()
@@ -214,7 +272,7 @@ def score(docs: DataFrame, held_out: Column, weighing: Column, doc_id: str = "do
     sizes = {r["role"]: r["n"] for r in texts.groupBy("role").agg(tokens.alias("n")).collect()}
     n = sum(size for r, size in sizes.items() if r != SCORED_ONLY)
     shards = max(1, math.ceil(sum(sizes.values()) / SHARD_KEYS))
-    answers = staged(requests(texts, shards).groupBy("grams", "shard").applyInArrow(answer, ANSWER), "ngram-counts")
+    answers = answers_to(blocks_of(texts), texts.count(), shards)
     v = answers.where("grams = 1").agg(F.sum("known")).first()[0] or 0
     weights = learn_weights(texts, answers, n - sizes.get(WEIGHS, 0), v)
 
@@ -231,5 +289,5 @@ def score(docs: DataFrame, held_out: Column, weighing: Column, doc_id: str = "do
             "n_tokens": pa.array(row["lengths"], pa.int64()), "n_known": total((word > 0).astype(np.int64)),
             "base_score": total(np.log10(base)), "score": total(np.log10(mixed))})
 
-    scores = texts.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(_if_both(rate, SCORES), SCORES)
+    scores = texts.groupBy("batch").cogroup(answers.groupBy("block")).applyInArrow(_if_both(rate, SCORES), SCORES)
     return scores.withColumn("train_tokens", F.lit(n).cast("long"))

@@ -11,7 +11,8 @@ taken for boilerplate.
 
 Defined results for odd input: a null or empty page has no text; a host with fewer than three
 different pages with text has no boilerplate; markup that never closes ends with the page; unknown character
-references stay as they are.
+references stay as they are; texts of any length are read whole; an empty table gives no rows.  Other columns
+are kept, whatever their names, but for one called text, which the result replaces.
 """
 
 from __future__ import annotations
@@ -27,16 +28,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphload.llm.common import staged
+from graphload.llm.common import fresh, pack, staged, unpack
 
 #: Shorter runs are set phrases that unrelated texts share.
 RUN_TOKENS = 10
 #: Share of a block's tokens inside repeated runs from which it counts as boilerplate.
 COVERED = 0.5
 
-#: Raw elements, comments, other declarations, then tags; a raw element ends with its own end tag.
+#: Comments, pictures closed in their own tag, raw elements, other declarations, then tags; a raw element
+#: ends with its own end tag.  Names go on up to white space, '/' or '>', so <svg-icon> is no <svg>.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?:\s(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)?/>"
+    r"|<(script|style|noscript|template|textarea|title|svg|iframe|object)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
 UNSEEN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
@@ -56,6 +59,7 @@ sidebar-left sidebar-right site-footer site-nav site-navigation social-links soc
 
 
 def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element holds page furniture.  The header of an article is part of it, any other is not."""
     if tag in FURNITURE or tag == "header" and not in_article:
         return True
     if tag in ("html", "body", "main", "article") or not attributes:
@@ -85,7 +89,7 @@ def article_holders(tags: list[re.Match]) -> tuple[set[int], set[int]]:
 
 
 def blocks_of(page: str | None) -> tuple[list[str], list[str], bool]:
-    """(blocks in the article, other blocks, whether the page marks an article).
+    """(blocks in the article, other blocks, whether the page marks an article that has text).
 
     Furniture is skipped with all it holds, but never around a <main> or the page's first <article>.
     Later articles in furniture are comments and teasers.
@@ -94,9 +98,10 @@ def blocks_of(page: str | None) -> tuple[list[str], list[str], bool]:
     outside: list[str] = []
     parts: list[str] = []
     article = skip = 0
-    skipped, marked, found, at, place = "", False, False, 0, -1
+    skipped, found, at, place = "", 0, 0, -1
     matches = list(MARKUP.finditer(page or ""))
     with_main, with_article = article_holders([m for m in matches if m[3]])
+    open_articles = 0
 
     def close():
         if parts:
@@ -123,16 +128,17 @@ def blocks_of(page: str | None) -> tuple[list[str], list[str], bool]:
             parts.append(" ")
         if tag in ("article", "main"):
             article = max(0, article - 1) if closing else article + 1
-            marked = True
-            found |= tag == "article"
+            if tag == "article":
+                found += not closing
+                open_articles = max(0, open_articles + (-1 if closing else 1))
         elif (not closing and tag not in VOID and place not in with_main and (found or place not in with_article)
-              and is_furniture(tag, m[4], bool(article))):
+              and is_furniture(tag, m[4], bool(open_articles))):
             close()
             skip, skipped = 1, tag
     if not skip and page:
         parts.append(page[at:])
     close()
-    return inside, outside, marked
+    return inside, outside, bool(inside)
 
 
 PARSED = T.StructType([
@@ -154,12 +160,12 @@ def with_blocks(pages: DataFrame, source: str = "html") -> DataFrame:
 
 
 def windows(parsed: DataFrame) -> DataFrame:
-    """(_host, _row, _page, block, n, at, start): every run of `RUN_TOKENS` tokens in the loose blocks; a shorter block is one run."""
-    blocks = parsed.select("_host", "_row", "_page", F.posexplode("loose").alias("block", "words")).withColumn("words", F.split("words", " "))
+    """(_host, _at, _page, block, n, at, start): every run of `RUN_TOKENS` tokens in the loose blocks; a shorter block is one run."""
+    blocks = parsed.select("_host", "_at", "_page", F.posexplode("loose").alias("block", "words")).withColumn("words", F.split("words", " "))
     starts = F.transform(
         F.sequence(F.lit(0), F.greatest(F.size("words") - RUN_TOKENS, F.lit(0))),
         lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i + 1, RUN_TOKENS)).alias("start")))
-    return blocks.select("_host", "_row", "_page", "block", F.size("words").alias("n"), F.inline(starts))
+    return blocks.select("_host", "_at", "_page", "block", F.size("words").alias("n"), F.inline(starts))
 
 
 def is_common(having: Column, pages: Column) -> Column:
@@ -169,8 +175,11 @@ def is_common(having: Column, pages: Column) -> Column:
 
 def extract(pages: DataFrame, url: str = "url", source: str = "html") -> DataFrame:
     """`pages` without the markup, with `text`: its main text, one line per block."""
+    host_name, = fresh(pages, "host")
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/@]*@)?([^/:?#]*)", 1))
-    rows = pages.withColumns({"_host": host, "_row": F.monotonically_increasing_id()})
+    # The pages' own columns travel in one struct, so that no name clashes.
+    rows = pack(pages.withColumn(host_name, host), source).select(
+        "_row", F.col("_row")[host_name].alias("_host"), F.monotonically_increasing_id().alias("_at"), source)
     parsed = staged(with_blocks(rows, source).withColumn("_page", F.xxhash64("text", "loose")), "page-blocks")
     open_pages = parsed.where(~F.col("marked") & (F.size("loose") > 0))
     sizes = parsed.where((F.col("text") != "") | (F.size("loose") > 0)).select("_host", "_page").distinct().groupBy("_host").agg(F.count("*").alias("pages"))
@@ -181,11 +190,11 @@ def extract(pages: DataFrame, url: str = "url", source: str = "html") -> DataFra
     )
     covered = (
         windows(open_pages).join(repeated, ["_host", "start"])
-        .select("_row", "block", "n", F.explode(F.sequence("at", F.least(F.col("at") + RUN_TOKENS, F.col("n")) - 1)).alias("token")).distinct()
-        .groupBy("_row", "block", "n").agg(F.count("*").alias("hit")).where(F.col("hit") >= COVERED * F.col("n"))
-        .groupBy("_row").agg(F.collect_list("block").alias("boilerplate"))
+        .select("_at", "block", "n", F.explode(F.sequence("at", F.least(F.col("at") + RUN_TOKENS, F.col("n")) - 1)).alias("token")).distinct()
+        .groupBy("_at", "block", "n").agg(F.count("*").alias("hit")).where(F.col("hit") >= COVERED * F.col("n"))
+        .groupBy("_at").agg(F.collect_list("block").alias("boilerplate"))
     )
     unique = F.array_join(F.filter("loose", lambda x, i: ~F.array_contains(F.coalesce("boilerplate", F.array().cast("array<int>")), i)), "\n")
     # Only pages that the runs decide are joined; the others keep their place.
-    decided = parsed.where(~F.col("marked")).join(covered, "_row", "left").withColumn("text", unique).drop("boilerplate")
-    return parsed.where("marked").unionByName(decided).drop("_row", "_host", "_page", "loose", "marked")
+    decided = parsed.where(~F.col("marked")).join(covered, "_at", "left").withColumn("text", unique).drop("boilerplate")
+    return unpack(parsed.where("marked").unionByName(decided), pages, source, ("text",))

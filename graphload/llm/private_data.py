@@ -1,15 +1,16 @@
 """Personal data in texts: four kinds of identifiers by form, and more of them by context.
 
 Identifiers with a checkable form (email, ip, card, phone) are found by pattern and serve as seeds.
-The two words before a seed are a lexical pattern for its kind.  Patterns and the identifiers they
-introduce form a graph that is scored in rounds: a pattern is as good as the identifiers it
-introduces, an identifier as good as its patterns, and seeds stay certain.  Loosely formed strings
-that good patterns introduce are then reported as well.
+The two words before a seed are a lexical pattern for its kind.  Patterns and the strings they introduce
+form a graph that is scored in rounds (`good_patterns`): good patterns confirm loosely formed strings,
+which in turn make further patterns good.  All strings that good patterns introduce are reported as well.
 
 Everything runs on built-in expressions.
 
 Defined results for odd input: a null text counts as empty and holds nothing; repeated rows are
-reported alike; texts without any identifier keep an empty list.
+reported alike; texts without any identifier keep an empty list; texts of any length are read whole; an
+empty table gives no rows.  Other columns are kept, whatever their names, but for two called base and
+spans, which the result replaces.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphload.llm.common import staged
+from graphload.llm.common import pack, staged, unpack
 
 ROUNDS = 3
-#: Distinct seeds that a pattern must have introduced, and the least score of a pattern in use.
+#: Distinct identifiers that a good pattern introduces, and their least share of all it introduces.
 LEAST_SEEDS = 3
 LEAST_SCORE = 0.6
+#: Characters read back for the two words before an identifier, where they are no longer.
 CONTEXT_CHARS = 60
 
 
@@ -103,32 +105,58 @@ def listed(column: str | Column) -> Column:
     return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def words_before(text: Column, start: Column) -> Column:
+    """The two words before a place in the text, in lower case, digits left out; empty if there are fewer.
+
+    Reads `CONTEXT_CHARS` characters back, and further only where the words turn out longer.
+    """
+    def within(chars: Column | int) -> Column:
+        back = F.reverse(F.substring(text, F.greatest(start - chars + 1, F.lit(1)).cast("int"), F.least(start, F.lit(chars)).cast("int")))
+        # A word is whole if white space or the text's beginning comes before it.
+        found = F.regexp_extract(back, r"^\s*+(\S++\s++\S++)\s", 1)
+        return F.when(start <= chars, F.regexp_extract(back, r"^\s*+(\S++\s++\S++)", 1)).when(found != "", found)
+
+    # The regular expression never goes back over a character, so a long word is read once.
+    found = F.coalesce(within(CONTEXT_CHARS), within(100 * CONTEXT_CHARS), within(start))
+    return F.regexp_replace(F.lower(F.reverse(found)), r"\s+|[0-9]+", " ")
+
+
+def good_patterns(edges: DataFrame) -> DataFrame:
+    """(kind, context) of the patterns that introduce identifiers, learned from seeds in rounds.
+
+    `edges` links every context to each value it introduces: kind, context, value, seed.  A value counts
+    for a pattern if it is a seed or if another good pattern introduces it; what only the pattern itself
+    vouches for does not.  A pattern is good if enough of its values count, in number and in share.  So
+    strings found in one context can make a second one good, which then finds more.
+    """
+    good = None
+    for _ in range(ROUNDS):
+        judged = edges.withColumn("counts", F.col("seed"))
+        if good is not None:
+            marked = edges.join(good.withColumn("own", F.lit(1)), ["kind", "context"], "left").fillna(0, ["own"])
+            vouched = marked.groupBy("kind", "value").agg(F.sum("own").alias("all"))
+            judged = marked.join(vouched, ["kind", "value"]).withColumn("counts", F.col("seed") | (F.col("all") > F.col("own")))
+        good = staged(judged.groupBy("kind", "context").agg(F.count_if("counts").alias("n"), F.count("*").alias("values")).where(
+            (F.col("n") >= LEAST_SEEDS) & (F.col("n") >= LEAST_SCORE * F.col("values"))).select("kind", "context"), "good-patterns")
+    return good
+
+
 def find(docs: DataFrame, text: str = "text") -> DataFrame:
     """`docs` without the text, with `base` (spans found by form) and `spans` (those and the ones found by context)."""
     whole = F.coalesce(F.col(text), F.lit(""))
     by_form = lambda seed: F.array_sort(F.concat(*[spans(F.col("_whole"), i, k.form if seed else k.loose, seed) for i, k in enumerate(KINDS)]))
-    context = lambda s: F.regexp_replace(F.lower(F.regexp_extract(
-        F.substring(F.col("_whole"), F.greatest(s["start"] - CONTEXT_CHARS + 1, F.lit(1)).cast("int"), F.least(s["start"], F.lit(CONTEXT_CHARS)).cast("int")),
-        r"(\S+\s+\S+)\s*$", 1)), r"\s+|[0-9]+", " ")
-    with_context = lambda column: F.transform(column, lambda s: s.withField("context", context(s)))
+    with_context = lambda column: F.transform(column, lambda s: s.withField("context", words_before(F.col("_whole"), s["start"])))
     apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     found = staged(
-        docs.withColumn("_whole", whole).withColumns({"base": by_form(True), "_loose": by_form(False), "_row": F.monotonically_increasing_id()})
+        pack(docs, text).select("_row", whole.alias("_whole")).withColumns(
+            {"base": by_form(True), "_loose": by_form(False), "_at": F.monotonically_increasing_id()})
         .withColumn("_loose", F.when(F.size("_loose") > 0, with_context(F.filter("_loose", apart))))
-        .withColumn("_seeds", F.when(F.size("base") > 0, with_context("base"))).drop(text, "_whole"), "identifiers")
+        .withColumn("_seeds", F.when(F.size("base") > 0, with_context("base"))).drop("_whole"), "identifiers")
 
-    instances = found.select("_row", F.inline("_seeds")).withColumn("seed", F.lit(True)).unionByName(
-        found.select("_row", F.inline("_loose")).withColumn("seed", F.lit(False))).where("context <> ''")
+    instances = found.select("_at", F.inline("_seeds")).withColumn("seed", F.lit(True)).unionByName(
+        found.select("_at", F.inline("_loose")).withColumn("seed", F.lit(False))).where("context <> ''")
     edges = staged(instances.groupBy("kind", "context", "value").agg(F.max("seed").alias("seed")), "identifier-contexts")
-    belief = edges.select("kind", "value", F.col("seed").cast("double").alias("belief")).groupBy("kind", "value").agg(F.max("belief").alias("belief"))
-    for _ in range(ROUNDS):
-        patterns = edges.join(belief, ["kind", "value"]).groupBy("kind", "context").agg(
-            F.avg("belief").alias("score"), F.count_if("seed").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-        # A string is as credible as its best pattern; seeds stay certain.
-        belief = edges.join(patterns, ["kind", "context"], "left").groupBy("kind", "value").agg(
-            F.greatest(F.max(F.col("seed").cast("double")), F.coalesce(F.max("score"), F.lit(0.0))).alias("belief"))
-    good = patterns.where(F.col("score") >= LEAST_SCORE).select("kind", "context")
-    more = instances.where(~F.col("seed")).join(good, ["kind", "context"]).groupBy("_row").agg(
+    more = instances.where(~F.col("seed")).join(good_patterns(edges), ["kind", "context"]).groupBy("_at").agg(
         F.collect_list(F.struct("start", "rank", "kind", "end", "value")).alias("_more"))
-    return found.join(more, "_row", "left").withColumn(
-        "spans", F.array_sort(F.concat("base", F.coalesce("_more", F.array().cast(SPANS))))).drop("_row", "_loose", "_seeds", "_more")
+    return unpack(found.join(more, "_at", "left").withColumn(
+        "spans", F.array_sort(F.concat("base", F.coalesce("_more", F.array().cast(SPANS))))), docs, text, ("base", "spans"))

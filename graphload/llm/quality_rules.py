@@ -4,8 +4,9 @@ Every measure is a built-in expression, so the whole check runs inside the scan
 shuffle and without user functions.
 
 Defined results for odd input: a null text counts as empty; an empty text has no words, so its
-ratios are null and it fails the word-count rule.  Repeated rows are judged alike.  Columns of the
-input that share a name with a measure are replaced by it.
+ratios are null and it fails the word-count rule.  Repeated rows are judged alike; texts of any length are
+read whole; an empty table gives no rows.  Columns of the input that share a name with a measure are
+replaced by it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from graphload.llm.common import WORD, fresh, pack, unpack
 
 SYMBOLS = r"[#*$%&|<>]"
+#: A letter that is not Latin.
+OTHER_SCRIPTS = r"[\p{L}&&[^\p{IsLatin}]]"
 
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = {
@@ -29,21 +32,24 @@ STOP_WORDS = {
 
 
 class Rule(NamedTuple):
-    """Bounds for one measure; a text outside them, or without a value, is rejected."""
+    """Bounds for one measure; a text outside them, or without a value, is rejected.  `only` names a measure
+    that must be true for the rule to apply."""
 
     measure: str
     least: float | None = None
     most: float | None = None
+    only: str | None = None
 
 
 #: The words and repeated-word rules reject near-empty and looping texts; the others reject texts
-#: made of symbols, table debris, shouting or copied lines.
+#: made of symbols, table debris, shouting or copied lines.  Stop words are listed for languages in Latin
+#: letters only, so other scripts are not judged by them.
 RULES = (
     Rule("n_words", least=50),
     Rule("repeat_word_ratio", most=0.5),
     Rule("mean_word_chars", least=2, most=15),
     Rule("symbol_ratio", most=0.2),
-    Rule("stop_word_ratio", least=0.03),
+    Rule("stop_word_ratio", least=0.03, only="is_latin"),
     Rule("dup_line_ratio", most=0.5),
 )
 
@@ -53,7 +59,8 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
     n_words, word_chars (code points in words), n_symbols, n_lines (lines with a word), n_dup_lines
     (such lines equal to an earlier one), n_repeat_words (words inside a three-word window that the
-    text holds more than once), n_stop_words, and the ratios the rules test.
+    text holds more than once), n_stop_words, is_latin (no more than half of the characters in words are
+    letters of other scripts), and the ratios the rules test.
     """
     words, lines, windows, repeats = fresh(docs, "_words", "_lines", "_windows", "_repeats")
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -81,6 +88,7 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_lines": count(F.size(lines)),
         "n_dup_lines": count(F.size(lines) - F.size(F.array_distinct(lines))),
         "n_repeat_words": count(F.coalesce(F.when(F.size(repeats) > 0, F.size(covered)), F.lit(0))),
+        "is_latin": 2 * F.regexp_count(whole, F.lit(OTHER_SCRIPTS)) <= F.char_length(F.array_join(w, "")),
         "n_stop_words": count(F.size(F.filter(w, lambda x: F.lower(x).isin(stop)))),
     }).drop(words, lines, windows, repeats)
     ratio = lambda part, of: F.try_divide(F.col(part), F.col(of))
@@ -97,11 +105,11 @@ def passes(rules: tuple[Rule, ...]) -> Column:
     """True where every rule's measure lies within its bounds."""
     ok = F.lit(True)
     for rule in rules:
-        measure = F.col(rule.measure)
+        measure, exempt = F.col(rule.measure), ~F.col(rule.only) if rule.only else F.lit(False)
         if rule.least is not None:
-            ok = ok & F.coalesce(measure >= rule.least, F.lit(False))
+            ok = ok & (exempt | F.coalesce(measure >= rule.least, F.lit(False)))
         if rule.most is not None:
-            ok = ok & F.coalesce(measure <= rule.most, F.lit(False))
+            ok = ok & (exempt | F.coalesce(measure <= rule.most, F.lit(False)))
     return ok
 
 

@@ -325,3 +325,172 @@ def test_text_of_unmarked_pages_keeps_what_few_pages_share(spark):
 ])
 def test_furniture_goes_by_whole_names_and_never_takes_the_article(page, text):
     assert "\n".join(main_text.blocks_of(page)[0]) == text
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<svg-icon></svg-icon><p>Real text</p>", "Real text"),
+    ("<title-bar></title-bar><object-view>x</object-view><p>Real text</p>", "x\nReal text"),
+    ("<article><svg class='i'/><p>Real text</p></article>", "Real text"),
+    ("<article><svg viewBox='0'><path d='x'/></svg><svg/><p>Real text</p></article>", "Real text"),
+    ("<main></main><div><p>Real text here</p></div>", "Real text here"),
+    ("<article> </article><p>Real text here</p>", "Real text here"),
+    ("<main><header><ul><li>Home</li></ul></header><p>Real text</p></main>", "Real text"),
+    ("<article><header><h1>Title</h1></header><p>Real text</p></article>", "Title\nReal text"),
+])
+def test_text_survives_uncommon_markup(spark, page, text):
+    rows = spark.createDataFrame([(1, "http://a.example/1", page)], "page_id long, url string, html string")
+    assert main_text.extract(rows).first()["text"] == text
+
+
+def test_arbitrary_articles_give_their_blocks(spark):
+    """Made-up pages built from known blocks, with inline tags, references and furniture strewn in."""
+    pick = random.Random(21)
+    inline = ["<b>{}</b>", "{}", "<a href='/x>y'>{}</a>", "<span class='big'>{}</span>", "<!-- no -->{}", "{}<img src=x>", "&#65;{}", "{}&eacute;"]
+    shown = ["{}", "{}", "{}", "{}", "{}", "{}", "A{}", "{}é"]
+    noise = ["", "<nav><p>menu</p></nav>", "<div class='ad'>buy<div>now</div></div>", "<script>if (a < b) '</p>'</script>", "<form><input>x</form>",
+             "<svg><text>x</text></svg>", "<aside>more</aside>", "<style>p{}</style>"]
+    pages, expected = [], {}
+    for i in range(60):
+        body, blocks = "", []
+        for _ in range(pick.randint(0, 6)):
+            kinds = [pick.randrange(len(inline)) for _ in range(pick.randint(1, 5))]
+            words = [sentence(pick, 1) for _ in kinds]
+            tag, gap = pick.choice(["p", "h2", "li", "div", "blockquote"]), pick.choice([" ", "\n\t", "  "])
+            body += f"{pick.choice(noise)}<{tag}>" + gap.join(inline[k].format(w) for k, w in zip(kinds, words)) + f"</{tag}>"
+            blocks.append(" ".join(shown[k].format(w) for k, w in zip(kinds, words)))
+        pages.append((i, f"http://a.example/{i}", f"<body>{pick.choice(noise)}<article>{body}</article><footer>f</footer></body>"))
+        expected[i] = "\n".join(blocks)
+    got = main_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in got.collect()} == expected
+    assert main_text.extract(got.withColumn("html", F.lit("")).limit(0)).count() == 0
+
+
+def test_patterns_count_only_what_others_vouch_for(spark):
+    # Made-up identifiers and part numbers.
+    phones = [f"my phone +1 555 010 {1000 + i} ok" for i in range(3)]
+    parts = [f"my phone 555-010-{2000 + i} sold" for i in range(8)]
+    # "call me" is known from seeds; what it finds also stands after "ring us", which then finds one more.
+    known = [f"do call me +1 555 020 {1000 + i} ok" for i in range(6)] + [f"do call me 555-020-{3000 + i} ok" for i in range(3)]
+    second = [f"now ring us 555-020-{3000 + i} ok" for i in range(3)] + ["now ring us 555-020-9999 ok"]
+    long = "x" * 90
+    far = [f"{long} {long} +1 555 030 {1000 + i} ok" for i in range(4)] + [f"{long} {long} 555-030-9999 ok", f"{long}y {long} 555-030-9999 ok"]
+    texts = phones + parts + known + second + far
+    rows = spark.createDataFrame([(i, t, "a", "b") for i, t in enumerate(texts)], "doc_id long, text string, _row string, _ string")
+    found = private_data.find(rows)
+    assert found.columns == ["doc_id", "_row", "_", "base", "spans"]
+    extra = {texts[r["doc_id"]] for r in found.collect() if len(r["spans"]) > len(r["base"])}
+    assert extra == {*known[6:], *second, far[4]}
+    assert private_data.find(rows.limit(0)).count() == 0
+
+
+def test_base_identifiers_match_a_plain_search(spark):
+    """Made-up texts of identifier characters against the four definitions, applied one after another."""
+    pick = random.Random(17)
+    bits = ["a", "b.c", "@", "x-y", ".", "com", "1", "22", "192.168", ".0.1", " ", "-", "+", "(", ")", "4111 1111 1111 1111", "5500-0000-0000-0004",
+            "+49 30 1234567", "300.1.1.1", "%", "_", "é", "\n", "0"]
+    texts = ["".join(pick.choices(bits, k=pick.randint(1, 25))) for _ in range(1500)]
+
+    def luhn(digits):
+        return sum(sum(divmod(2 * int(d), 10)) if i % 2 else int(d) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    forms = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(d := re.sub("[^0-9]", "", m)) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15)}
+    expected = {}
+    for i, t in enumerate(texts):
+        spans = [(m.start(), k, kind, m.end()) for k, (kind, (form, ok)) in enumerate(forms.items()) for m in re.finditer(form, t) if ok(m[0])]
+        expected[i] = ",".join(f"{kind}:{a}:{b}" for a, _, kind, b in sorted(spans))
+    rows = private_data.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["base"] for r in rows.select("doc_id", private_data.listed("base").alias("base")).collect()} == expected
+
+
+def test_verdicts_and_remaining_measures_match_a_plain_count(spark):
+    pick = random.Random(9)
+    russian = " ".join("".join(pick.choices("абвгдежзиклмнопрст", k=pick.randint(3, 9))) for _ in range(95))
+    texts = [sentence(pick, n) + " #" * m for n in (10, 49, 50, 300) for m in (0, 3)] + ["go on now " * 40, russian, "", None, "<b>|x|</b> é ñ"]
+    rows = quality_rules.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in rows:
+        words = WORD.findall(texts[r["doc_id"]] or "")
+        assert r["word_chars"] == sum(map(len, words)) and r["n_symbols"] == len(re.findall(r"[#*$%&|<>]", texts[r["doc_id"]] or ""))
+        if len(words) < 50 or 100 * r["n_repeat_words"] > 50 * len(words):
+            assert not r["kept"]
+    assert {r["doc_id"] for r in rows if r["kept"]} == {3, 4, 5, 6, 7, 9}
+
+
+def test_stages_keep_columns_of_any_name(spark, texts):
+    from graphload.llm.common import pack, unpack
+
+    rows = spark.createDataFrame([(i, t, "a", "b", "c") for i, t, _ in texts], "doc_id long, text string, _ string, filler string, _at string")
+    for kept in (quality_rules.keep_good(rows), near_duplicates.keep_one(rows), sharding.sharded(rows, 3).drop("shard", "slot"),
+                 decontaminate.drop_contaminated(rows, spark.createDataFrame([(1, "none of this")], "item_id long, text string"))):
+        assert kept.columns == rows.columns and {tuple(r)[2:] for r in kept.select(*rows.columns).distinct().collect()} == {("a", "b", "c")}
+    assert unpack(pack(rows), rows).columns == rows.columns
+
+
+def plain_model(texts, held, weighs):
+    """Bigram scores by deleted interpolation, text by text: doc_id to score."""
+    tokens = lambda t: (t or "").encode().lower().split() + [b"\n"]
+    def counts(rows):
+        words, pairs = collections.Counter(), collections.Counter()
+        for t in rows:
+            seq = tokens(t)
+            words.update(seq)
+            pairs.update(zip([b"\n", *seq], seq))
+        return words, pairs
+    words, pairs = counts(t for i, t in texts if not held(i))
+    less_words, less_pairs = counts(t for i, t in texts if not held(i) and not weighs(i))
+    n, less_n, v = words.total(), less_words.total(), len(words)
+    ratios = collections.defaultdict(list)
+    for t in (t for i, t in texts if weighs(i) and not held(i)):
+        seq = tokens(t)
+        for a, b in zip([b"\n", *seq], seq):
+            if less_words[a]:
+                ratios[less_words[a].bit_length()].append(less_pairs[a, b] / less_words[a] / ((less_words[b] + 0.5) / (less_n + 0.5 * (v + 1))))
+    share = collections.defaultdict(float)
+    for bucket, r in ratios.items():
+        r, s = np.array(r), 0.5
+        for _ in range(200):
+            s = min(max(float(np.mean(s * r / (s * r + 1 - s))), 1e-6), 1 - 1e-6)
+        share[bucket] = s
+    out = collections.Counter()
+    for i, t in texts:
+        seq, score = tokens(t), 0.0
+        for a, b in zip([b"\n", *seq], seq):
+            base, w = (words[b] + 0.5) / (n + 0.5 * (v + 1)), share[words[a].bit_length()] if words[a] else 0.0
+            score += np.log10(w * pairs[a, b] / max(words[a], 1) + (1 - w) * base)
+        out[i] = score
+    return out
+
+
+@pytest.mark.parametrize("fanout, shard_keys", [(256, 2_000_000), (3, 400)])
+def test_language_model_scores_match_a_plain_model(spark, monkeypatch, fanout, shard_keys):
+    monkeypatch.setattr(language_model, "FANOUT", fanout)
+    monkeypatch.setattr(language_model, "SHARD_KEYS", shard_keys)
+    monkeypatch.setattr(language_model, "BATCH_TOKENS", 64)
+    pick = random.Random(31)
+    texts = [(i, " ".join(pick.choice(["the cat", "a dog", "sat on", "the mat", "ran", "to a", "far", "house"]) for _ in range(pick.randint(0, 40)))) for i in range(300)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string").repartition(6)
+    got = language_model.score(rows, F.col("doc_id") % 5 == 1, F.col("doc_id") % 5 == 2).collect()
+    expected = plain_model(texts, lambda i: i % 5 == 1, lambda i: i % 5 == 2)
+    assert len(got) == len(texts)
+    # Weights are learned from ratios put in bins, so scores differ a little.
+    assert all(abs(r["score"] - expected[r["doc_id"]]) <= 0.01 * abs(expected[r["doc_id"]]) for r in got)
+
+
+def test_messages_grow_with_the_corpus_not_its_square(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FANOUT", 4)
+    numbers = lambda k, i: np.unique(np.random.default_rng(i).integers(0, 1 << 63, k).astype(np.uint64) * np.uint64(2))
+    sent = []
+    for n in (16, 32, 64):
+        cuts, before = [], language_model.cut
+        monkeypatch.setattr(language_model, "cut", lambda blocks, parts: cuts.append(before(blocks, parts)) or cuts[-1])
+        rows = [language_model.block_row(str(i), 1, k := numbers(200, i), np.ones(len(k), np.int64), np.zeros(len(k), np.int64)).to_pylist()[0] for i in range(n)]
+        blocks = spark.createDataFrame([tuple(r.values()) for r in rows], language_model.BLOCK)
+        answers = language_model.answers_to(blocks, n, shards=n)
+        assert answers.agg(F.sum("known")).first()[0] == len(np.unique(np.concatenate([numbers(200, i) for i in range(n)])))
+        sent.append(sum(c.count() for c in cuts))
+        monkeypatch.setattr(language_model, "cut", before)
+    # Four times the blocks and shards: sixteen times the messages if every block wrote to every shard.
+    assert sent[2] < 8 * sent[0]
