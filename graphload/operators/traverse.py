@@ -121,38 +121,60 @@ def has_neighbour_flag(rel: Relation, far_pred: Column, name: str) -> DataFrame:
     return rel.nodes_at(rel.near).join(hits, "_nid", "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
-def sibling_counts(rel: Relation, names: tuple[str, str] = ("invoices", "siblings")) -> DataFrame:
-    """Per near node: its neighbours, and the distinct other nodes of its type linked to any of them.
+#: An invoice in more distinct sets than this is crowded: its sets are no longer compared one by one.
+CROWDED = 100
 
-    Pairing an invoice's items would be quadratic in a hot invoice, so
-    siblings are counted per distinct invoice set S.  Adding up the item
-    counts of S's invoices counts an item with invoice set T once for each
-    invoice that S and T share, so (shared - 1) is taken off again for every
-    item whose set shares two or more.  Those sets meet on pairs of invoices,
-    which only items with several invoices have.
-    """
-    # Read several times below; the edges are scanned and grouped once.
-    checkpoint_root(rel.edges.sparkSession)
-    sets = rel.edges.groupBy(rel.near).agg(F.array_sort(F.collect_set(rel.far)).alias("S")).checkpoint(eager=True)
-    kinds = sets.groupBy("S").agg(F.count("*").alias("n"))
 
-    members = kinds.select("S", "n", F.explode("S").alias("dst"))
-    linked = members.groupBy("dst").agg(F.sum("n").alias("linked"))
-    summed = members.join(linked, "dst").groupBy("S").agg(F.sum("linked").alias("linked"))
+def reached(kinds: DataFrame) -> DataFrame:
+    """Per set `S` of `kinds` (S, n), `reached`: how many members, n of each set, share an element with it.
 
+    Adding up the members of S's elements counts a member with set T once for each element that S and T
+    share, so (shared - 1) is taken off again for every member whose set shares two or more.  Those sets
+    meet on pairs of elements.
+    """
+    members = kinds.select("S", "n", F.explode("S").alias("a"))
+    linked = members.groupBy("a").agg(F.sum("n").alias("linked"))
+    summed = members.join(linked, "a").groupBy("S").agg(F.sum("linked").alias("linked"))
     pairs = (
         kinds.where(F.size("S") > 1).select("S", "n", F.explode("S").alias("a"))
         .select("S", "n", "a", F.explode(F.filter("S", lambda x: x > F.col("a"))).alias("b"))
     )
-    # Two sets that share k invoices meet on k (k - 1) / 2 pairs.
+    # Two sets that share k elements meet on k (k - 1) / 2 pairs.
     shared = (F.sqrt(8 * F.col("met") + 1) + 1) / 2
     repeated = (
         pairs.join(pairs.select(F.col("S").alias("T"), F.col("n").alias("m"), "a", "b"), ["a", "b"])
         .groupBy("S", "T", "m").agg(F.count("*").alias("met"))
         .groupBy("S").agg(F.sum(F.col("m") * (F.round(shared).cast("bigint") - 1)).alias("repeated"))
     )
-    counted = summed.join(repeated, "S", "left").select(
-        "S", (F.col("linked") - F.coalesce("repeated", F.lit(0)) - 1).alias("siblings"))
+    return summed.join(repeated, "S", "left").select("S", (F.col("linked") - F.coalesce("repeated", F.lit(0))).alias("reached"))
+
+
+def sibling_counts(rel: Relation, names: tuple[str, str] = ("invoices", "siblings")) -> DataFrame:
+    """Per near node: its neighbours, and the distinct other nodes of its type linked to any of them.
+
+    Pairing an invoice's items would be quadratic in a hot invoice, so siblings are counted per distinct set
+    of invoices.  Each set is split into its crowded invoices, which are in many sets, and the others.  The
+    items that the crowded part reaches are counted once per distinct combination (`reached`).  To these come
+    the items of the other invoices that it does not reach, found by comparing the few sets that hold each.
+    """
+    # Read several times below; the edges are scanned and grouped once.
+    checkpoint_root(rel.edges.sparkSession)
+    sets = rel.edges.groupBy(rel.near).agg(F.array_sort(F.collect_set(rel.far)).alias("S")).checkpoint(eager=True)
+    kinds = sets.groupBy("S").agg(F.count("*").alias("n"))
+    members = kinds.select("S", "n", F.explode("S").alias("a"))
+    crowded = members.groupBy("a").agg((F.count("*") > CROWDED).alias("crowded")).where("crowded")
+    part = lambda hot: F.array_sort(F.collect_list(F.when(F.col("crowded").isNotNull() == hot, F.col("a"))))
+    split = members.join(crowded, "a", "left").groupBy("S", "n").agg(part(True).alias("H"), part(False).alias("O")).checkpoint(eager=True)
+
+    by_crowd = reached(split.where(F.size("H") > 0).groupBy(F.col("H").alias("S")).agg(F.sum("n").alias("n"))).withColumnRenamed("S", "H")
+    others = split.select("S", "n", "H", F.explode("O").alias("a"))
+    beside = (
+        others.select("S", "H", "a").join(others.select(F.col("S").alias("T"), F.col("H").alias("G"), F.col("n").alias("m"), "a"), "a")
+        .where(~F.arrays_overlap("H", "G")).select("S", "T", "m").distinct().groupBy("S").agg(F.sum("m").alias("beside"))
+    )
+    count = lambda name: F.coalesce(name, F.lit(0))
+    counted = split.select("S", "H").join(by_crowd, "H", "left").join(beside, "S", "left").select(
+        "S", (count("reached") + count("beside") - 1).alias("siblings"))
     per_node = sets.join(counted, "S").select(rel.near, F.size("S").alias("invoices"), "siblings")
     near = rel.nodes_at(rel.near).select(F.col("_nid").alias(rel.near), rel.type_at(rel.near).key)
     return near.join(per_node, rel.near, "left").select(

@@ -155,7 +155,9 @@ def test_csv_reader_keeps_quoted_empty_apart_from_null(spark):
 # Skew paths and numbering
 
 
-def test_sibling_counts_for_items_with_few_and_many_invoices(spark):
+@pytest.mark.parametrize("crowded", [100, 2, 0])
+def test_sibling_counts_for_items_with_few_and_many_invoices(spark, monkeypatch, crowded):
+    monkeypatch.setattr(tr, "CROWDED", crowded)
     links = {1: {1}, 2: {1}, 3: {1, 2, 3}, 4: {2, 3}, 5: set(range(1, 21)), 6: set(range(2, 22)), 7: {30}, 8: set()}
     everything = set().union(*links.values())
     g = graph_from_tables(
@@ -442,3 +444,15 @@ def test_numbers_are_rounded_once_and_end_with_the_text(spark):
     assert dict(map(tuple, rows)) == texts
     broken = spark.createDataFrame([("5\n", "2024-01-01\n")], "n string, d string")
     assert tuple(broken.select(parse_int64("n"), parse_float("n"), parse_date("d")).first()) == (None, None, None)
+
+
+def test_items_that_share_two_hot_invoices_are_not_paired(spark):
+    """100,000 items share two invoices and have a third each; every tenth shares that with another item."""
+    n = 100_000
+    ids = spark.range(n).select(F.col("id").alias("item_id"), F.explode(F.array(F.lit(-1), F.lit(-2), F.col("id") - F.when(F.col("id") % 10 == 1, 1).otherwise(0))).alias("invoice_id"))
+    edges = ids.unionByName(spark.createDataFrame([(n, 0), (n + 1, -1)], "item_id long, invoice_id long")).withColumn("date", F.lit(None).cast("date"))
+    keys = lambda name, column: edges.select(F.col(column).alias("id")).distinct().selectExpr("id", *[f"CAST(NULL AS {f.dataType.simpleString()}) {f.name}" for f in SOURCE_SCHEMAS[name].fields[1:]])
+    g = graph_from_tables(keys("invoices", "invoice_id"), keys("invoice_items", "item_id"), edges)
+    got = tr.sibling_counts(g.relation("BELONGS_TO", "src")).groupBy("invoices", "siblings").count().collect()
+    # Items 0 and 1 reach the item that shares only invoice 0 as well.
+    assert {(r["invoices"], r["siblings"]): r["count"] for r in got} == {(3, n): n - 2, (3, n + 1): 2, (1, 2): 1, (1, n): 1}
