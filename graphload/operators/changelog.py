@@ -55,41 +55,39 @@ def _fold_prices(batches):
     first price change or with a `set_price`; `start` is the item's price
     before any change.  Emits, per row, whether it applied and the price after it (null
     stays null, NaN stays NaN).
+
+    All stretches of a batch advance together, one change of each at a time, longest first, so
+    those that still go on stand at the front.
     """
-    item, price = None, None
+    item, price, absent = None, np.nan, False
     for pdf in batches:
-        items = pdf["item_id"].to_numpy()
-        ops = pdf["op"].to_numpy()
-        vals = pdf["value"].to_numpy(dtype="float64", na_value=np.nan)
-        nulls = pdf["value_null"].to_numpy(dtype=bool)
-        starts = pdf["start"].to_numpy(dtype="float64", na_value=np.nan)
-        start_nulls = pdf["start_null"].to_numpy(dtype=bool)
-        applied = np.zeros(len(pdf), dtype=bool)
-        after = np.full(len(pdf), np.nan, dtype="float64")
-        after_null = np.zeros(len(pdf), dtype=bool)
-        for i in range(len(pdf)):
-            if items[i] != item:
-                item = items[i]
-                price = None if start_nulls[i] else float(starts[i])
-            op = ops[i]
-            if op == "set_price":
-                price = None if nulls[i] else float(vals[i])
-                applied[i] = True
-            elif price is not None and not np.isnan(price):
-                v = float(vals[i])
-                if op == "add_price":
-                    price = price + v
-                elif op == "subtract_price":
-                    price = price - v
-                elif op == "multiply_price":
-                    price = price * v
-                else:
-                    price = price / v
-                applied[i] = True
-            if price is None:
-                after_null[i] = True
-            else:
-                after[i] = price
+        if not len(pdf):
+            continue
+        items, op = pdf["item_id"].to_numpy(), pdf["op"].to_numpy()
+        value = pdf["value"].to_numpy(dtype="float64", na_value=np.nan)
+        is_set = op == "set_price"
+        begins = is_set | np.append(True, items[1:] != items[:-1])
+        first = np.flatnonzero(begins)
+        length = np.diff(np.append(first, len(pdf)))
+        # No price stays no price until the next set_price, so whether it is null is settled at the start.
+        null = np.where(is_set, pdf["value_null"].to_numpy(dtype=bool), pdf["start_null"].to_numpy(dtype=bool))[first]
+        now = pdf["start"].to_numpy(dtype="float64", na_value=np.nan)[first]
+        if items[0] == item and not is_set[0]:
+            now[0], null[0] = price, absent
+        after_null = np.repeat(null, length)
+        order = np.argsort(-length, kind="stable")
+        first, length, now = first[order], length[order], np.where(null, np.nan, now)[order]
+        applied, after = np.zeros(len(pdf), dtype=bool), np.full(len(pdf), np.nan)
+        with np.errstate(all="ignore"):
+            for step in range(length[0]):
+                going = np.searchsorted(-length, -step)
+                rows, p = first[:going] + step, now[:going]
+                v, kind = value[rows], op[rows]
+                result = np.select([kind == name for name in PRICE_OPS], [v, p + v, p - v, p * v, p / v])
+                ok = is_set[rows] | ~np.isnan(p)
+                now[:going] = np.where(ok, result, p)
+                applied[rows], after[rows] = ok, now[:going]
+        item, price, absent = items[-1], after[-1], after_null[-1]
         yield pd.DataFrame({
             "item_id": items,
             "seq": pdf["seq"].to_numpy(),

@@ -450,3 +450,32 @@ def test_running_totals_keep_no_trace_of_values_taken_out(spark):
     got = {(r["k"], r["at"]): (r["count"], r["total"]) for r in running_totals(df, "k", ["at"], "step", "added", "removed").collect()}
     assert [got["a", i] for i in range(1, 6)] == [(1, 0.1), (2, 1e300), (2, math.fsum([0.1, 0.2])), (3, math.inf), (2, math.fsum([0.1, 0.2]))]
     assert got["b", 1] == (1, 5e-324) and got["c", 299] == (300, math.fsum([0.1] * 300))
+
+
+@pytest.mark.parametrize("batch", [1, 7, 5000])
+def test_price_fold_equals_one_change_at_a_time(batch):
+    """Made-up price histories, cut into batches of any size."""
+    import random
+
+    import pandas as pd
+
+    from graphload.operators.changelog import PRICE_OPS, _fold_prices
+
+    pick, rows, expected = random.Random(batch), [], []
+    for item in range(300):
+        start = price = pick.choice([None, math.nan, 1.5, -3.0, 1e308])
+        for seq in range(pick.randint(1, 40) if item % 50 else 400):
+            op, value = pick.choice(PRICE_OPS if pick.random() < 0.3 else PRICE_OPS[1:]), pick.choice([0.1, 3.0, -7.25, 1e200, math.inf])
+            if op == "set_price":
+                value = pick.choice([value, None, math.nan])
+            rows.append((item, seq, op, value, value is None, start, start is None))
+            ok = op == "set_price" or price is not None and not math.isnan(price)
+            if ok:
+                price = {"set_price": lambda: value, "add_price": lambda: price + value, "subtract_price": lambda: price - value,
+                         "multiply_price": lambda: price * value, "divide_price": lambda: price / value}[op]()
+            expected.append((item, seq, ok, price))
+    frame = pd.DataFrame(rows, columns=["item_id", "seq", "op", "value", "value_null", "start", "start_null"]).astype({"value": "float64", "start": "float64"})
+    got = pd.concat(_fold_prices(frame.iloc[i : i + batch] for i in range(0, len(frame), batch)))
+    for row, (item, seq, ok, price) in zip(got.itertuples(index=False), expected, strict=True):
+        assert (row.item_id, row.seq, row.applied) == (item, seq, ok)
+        assert row.price is pd.NA if price is None else _same(float(row.price), float(price))
