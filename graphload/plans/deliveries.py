@@ -4,6 +4,7 @@ whole invoices, their undoing, and JSON requests that update invoices and add it
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ from graphload.sources.dropped_files import (
 from graphload.sources.tables import Tables
 
 
+#: Daily deliveries written at the same time.
+DELIVERIES_AT_ONCE = 4
+
+
 def load_delivery(spark: SparkSession, invoice_files: str, item_files: str, graph: Graph, out_dir: str | None = None) -> DataFrame:
     """Load dropped invoice and item files into `graph`, creating new invoices and replacing
     delivered ones together with their items.
@@ -144,6 +149,20 @@ def deliver_layer(spark: SparkSession, invoice_lines: DataFrame, item_lines: Dat
     return graph_layers.write_layer(delivered_graph(accepted, item_rows), accepted.select("id"), root)
 
 
+def deliver_days(t: Tables, root: str) -> dict[dt.date, str]:
+    """Write every day's delivery as a layer under `root`; the layers by day, in order.
+
+    What a delivery accepts does not depend on the graph, so several are written at a time; their order is
+    that of the layers."""
+    def deliver(day: dt.date) -> str:
+        lines = (df.where(F.col("day") == day).drop("day") for df in (t.daily_invoice_csv, t.daily_item_csv))
+        return deliver_layer(t.spark, *lines, f"{root}/{day}")
+
+    days = sorted(r["day"] for r in t.daily_invoice_csv.select("day").union(t.daily_item_csv.select("day")).distinct().collect())
+    with ThreadPoolExecutor(DELIVERIES_AT_ONCE) as pool:
+        return dict(zip(days, pool.map(deliver, days)))
+
+
 def undo_delivery(spark: SparkSession, layers: list[str], undone: str, out: str) -> DataFrame:
     """Take the delivery `undone` out of a graph kept as `layers`, and write the resulting graph to `out`.
 
@@ -168,11 +187,7 @@ def delivery_rollback(spark: SparkSession, tables_dir: str, day: dt.date = dt.da
     t = Tables(spark, tables_dir)
     root = scratch_dir(spark, "daily-deliveries")
     run_load(spark, t.invoices, t.invoice_items, f"{root}/base")
-    days = sorted(r["day"] for r in t.daily_invoice_csv.select("day").union(t.daily_item_csv.select("day")).distinct().collect())
-    layers = {None: f"{root}/base"}
-    for delivered in days:
-        of_day = lambda lines: lines.where(F.col("day") == delivered).drop("day")
-        layers[delivered] = deliver_layer(spark, of_day(t.daily_invoice_csv), of_day(t.daily_item_csv), f"{root}/{delivered}")
+    layers = {None: f"{root}/base"} | deliver_days(t, root)
     if day not in layers:
         return spark.createDataFrame([], "id string, status string, issued date, pos string, items long")
     return undo_delivery(spark, list(layers.values()), layers[day], f"{root}/undone")

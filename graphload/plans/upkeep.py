@@ -18,7 +18,7 @@ from graphload.operators.aggregate import neighbour_stats
 from graphload.operators.infer import schema_breaches
 from graphload.operators.mutate import upsert_nodes
 from graphload.operators.traverse import links
-from graphload.plans.deliveries import deliver_layer
+from graphload.plans.deliveries import deliver_days
 from graphload.plans.load import run_load
 from graphload.plans.reads import stored_graph
 from graphload.session import checkpoint_root, scratch_dir
@@ -52,10 +52,7 @@ def create_only_loads(spark: SparkSession, tables_dir: str, root: str) -> Graph:
     delivery.  Nodes carry `load`, the number of theirs."""
     t = Tables(spark, tables_dir)
     run_load(spark, t.invoices, t.invoice_items, f"{root}/base")
-    roots = [f"{root}/base"]
-    for day in sorted(r["day"] for r in t.daily_invoice_csv.select("day").distinct().collect()):
-        of_day = lambda lines: lines.where(F.col("day") == day).drop("day")
-        roots.append(deliver_layer(spark, of_day(t.daily_invoice_csv), of_day(t.daily_item_csv), f"{root}/{day}"))
+    roots = [f"{root}/base", *deliver_days(t, root).values()]
     graphs = [graph_store.read_graph(spark, r) for r in roots]
     apart = lambda df, n, *ids: df.withColumns({c: F.concat_ws("/", F.lit(n), c) for c in ids})
     together = lambda frames: reduce(DataFrame.unionByName, frames)
