@@ -8,8 +8,6 @@ and readers see committed batches only.  Nothing is overwritten or deleted.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,13 +29,24 @@ class BatchLog:
 
     def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
         """Write every table of the batch, then its commit record."""
-        folders = {}
-        for name, df in tables.items():
-            path = f"{self.root}/batch-{batch_id:012d}/{name}/attempt-{uuid.uuid4().hex[:12]}"
-            df.write.mode("errorifexists").parquet(path)
-            folders[name] = [path]
+        self.finish(batch_id, self.write(batch_id, tables))
+
+    def write(self, batch_id: int, tables: dict[str, DataFrame]) -> dict[str, list[str]]:
+        """Write tables of the batch; return their folders, which count once `finish` names them."""
+        return {name: [graph_store.write_attempt(df, f"{self.root}/batch-{batch_id:012d}/{name}")]
+                for name, df in tables.items()}
+
+    def finish(self, batch_id: int, folders: dict[str, list[str]]) -> None:
+        """Write the batch's commit record.  It may name folders of earlier batches, for tables that
+        are read through `last_folders`."""
         graph_store.write_pointer(self.spark, self._marker(batch_id), folders)
 
+    def last_folders(self) -> dict[str, list[str]]:
+        """The folders that the last committed batch names, per table (empty before the first)."""
+        files, markers = graph_store._file_system(self.spark, f"{self.root}/batch-*/_committed")
+        found = files.globStatus(markers) or []
+        return graph_store.read_pointer(self.spark, found[len(found) - 1].getPath().toString()) if len(found) else {}
+
     def folders(self, table: str) -> list[str]:
         try:
             rows = (
@@ -50,7 +59,9 @@ class BatchLog:
 
     def read(self, table: str, schema) -> DataFrame:
         """All committed rows of one table (empty, typed, when none)."""
-        paths = self.folders(table)
+        return self.read_folders(self.folders(table), schema)
+
+    def read_folders(self, paths: list[str] | None, schema) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

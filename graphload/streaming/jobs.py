@@ -19,6 +19,7 @@ from graphload.operators.build import graph_from_tables
 from graphload.session import checkpoint_root
 from graphload.sources.tables import SOURCE_SCHEMAS
 from graphload.streaming.batches import BatchLog, run_to_end
+from graphload.streaming.item_states import LINK_SCHEMA, REJECTED_SCHEMA, STATE_SCHEMA, latest_states, links_of, resumed
 
 # Input that one micro-batch takes.
 BATCH_BYTES = 4 << 30
@@ -170,86 +171,101 @@ def stream_upserts(spark: SparkSession, tables_dir: str, out: str | None = None,
 # Item changes
 
 CHANGE_SCHEMA = SOURCE_SCHEMAS["item_changes"]
-
-# Buckets of the change log: a batch reads the logged history of the buckets its items fall in.
-LOG_BUCKETS = 64
-
-
 LOGGED_CHANGE_SCHEMA = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("bucket", T.IntegerType(), True)])
 
+# Buckets of the change log: late changes need the logged history of the buckets their items fall in.
+LOG_BUCKETS = 64
 
-def _bucket(col: str):
-    return F.pmod(F.xxhash64(col), F.lit(LOG_BUCKETS)).cast("int")
-ITEM_STATE_SCHEMA = "_nid STRING, itemId STRING, price DOUBLE, quantity DOUBLE, batch BIGINT"
-EDGE_STATE_SCHEMA = "src STRING, dst STRING, date DATE, batch BIGINT"
-TOUCHED_SCHEMA = "_nid STRING, batch BIGINT"
+# Item states are merged into one table when they lie in more folders than this.
+STATE_FOLDERS = 32
 
 
-def changes_stream(spark: SparkSession, source: DataFrame, graph: Graph, out: str) -> DataFrame:
+def changes_stream(spark: SparkSession, source: DataFrame, graph: Graph, out: str,
+        state_folders: int = STATE_FOLDERS) -> DataFrame:
     """Apply item changes arriving in any order; return per remaining item its itemId, price,
     quantity and edge count, equal to replaying all changes in seq order.
 
-    Every batch appends its changes to a change log.  Items are independent,
-    so the batch re-replays only the items it touches, over their whole
-    logged history: a late change lands before later-numbered ones and those
-    are judged again.  Each batch commits the new state of its touched items;
-    an item's current state is the one of the last batch that touched it.
+    Items are independent, so a batch works on the items it touches only.  Changes that follow all
+    earlier ones of their item continue from its stored state.  An item with a late change is
+    replayed over its whole logged history, since changes with a higher seq are judged again.
     """
     log = BatchLog(spark, f"{out}/batches")
     checkpoint_root(spark)
 
+    def stored(folders: dict[str, list[str]]) -> tuple[DataFrame, DataFrame]:
+        return (latest_states(log.read_folders(folders.get("states"), STATE_SCHEMA)),
+                log.read_folders(folders.get("links"), LINK_SCHEMA))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        # The log is written clustered by item bucket; a batch reads back only the buckets its
-        # items fall in (at most LOG_BUCKETS values), skipping the rest by Parquet statistics.
+        # Clustered by item bucket, so that readers of the log skip other buckets by Parquet statistics.
         batch = (
-            batch.withColumn("bucket", _bucket("item_id"))
+            batch.withColumn("bucket", F.pmod(F.xxhash64("item_id"), F.lit(LOG_BUCKETS)).cast("int"))
             .repartitionByRange("bucket").sortWithinPartitions("bucket", "item_id", "seq")
             .checkpoint(eager=True)
         )
-        touched_ids = batch.select("item_id").distinct()
-        buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-        history = (
-            log.read_where_in("changes", LOGGED_CHANGE_SCHEMA, "bucket", buckets)
-            .unionByName(batch)
-            .join(touched_ids, "item_id", "left_semi")
-            .drop("bucket")
+        before = log.last_folders()
+        states, links = stored(before)
+        touched = (
+            batch.groupBy("item_id", "bucket").agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+            .join(states, "item_id", "left")
+            .withColumn("late", F.coalesce(F.col("first") <= F.col("last_seq"), F.lit(False)))
+            .checkpoint(eager=True)
         )
-        touched = touched_ids.select(id_text("item_id").alias("_nid"))
-        sub = Graph(graph.schema, {
-            "Invoice": graph.invoices,
-            "InvoiceItem": graph.items.join(touched, "_nid", "left_semi"),
-        }, {"BELONGS_TO": graph.belongs_to.join(touched.withColumnRenamed("_nid", "src"), "src", "left_semi")})
-        new_graph, judged = changelog.replay(sub, history)
-        log.commit(batch_id, {
-            "changes": batch,
-            "touched": touched.withColumn("batch", F.lit(batch_id).cast("bigint")),
-            "items": new_graph.items.select("_nid", "itemId", "price", "quantity",
-                                            F.lit(batch_id).cast("bigint").alias("batch")),
-            "edges": new_graph.belongs_to.withColumn("batch", F.lit(batch_id).cast("bigint")),
-            "rejected": judged.where(F.col("status") == "rejected"),
+        late = touched.where("late")
+        goes_on = F.col("batch").isNotNull() & ~F.col("late")
+        resuming = touched.where(goes_on)
+        # A deleted item's deletion is replayed with what follows it, which it rejects.
+        deletions = resuming.where(F.col("deleted_at").isNotNull()).select(
+            "item_id", F.lit("delete").alias("op"), F.col("deleted_at").alias("seq"))
+        history = batch.unionByName(deletions, allowMissingColumns=True)
+        buckets = [r["bucket"] for r in late.select("bucket").distinct().collect()]
+        if buckets:
+            logged = log.read_where_in("changes", LOGGED_CHANGE_SCHEMA, "bucket", buckets)
+            history = history.unionByName(logged.join(late.select("item_id"), "item_id", "left_semi"))
+
+        ids = touched.select(id_text("item_id").alias("_nid"))
+        part = graph.with_nodes("InvoiceItem", graph.items.join(ids, "_nid", "left_semi")).with_edges(
+            "BELONGS_TO", graph.belongs_to.join(ids.withColumnRenamed("_nid", "src"), "src", "left_semi"))
+        after, judged = changelog.replay(resumed(part, resuming, links), history.drop("bucket"))
+
+        this = F.lit(batch_id).cast("bigint")
+        deleted = judged.where("op = 'delete' AND status = 'applied'").groupBy("item_id").agg(F.min("seq").alias("deleted_at"))
+        values = after.items.select(F.col("_nid").cast("bigint").alias("item_id"), "price", "quantity")
+        new_states = touched.select(
+            "item_id", this.alias("batch"), F.when(goes_on, F.col("since")).otherwise(this).alias("since"),
+            F.greatest("last", "last_seq").alias("last_seq"),
+        ).join(deleted, "item_id", "left").join(values, "item_id", "left")
+        written = log.write(batch_id, {
+            "changes": batch, "states": new_states, "links": after.belongs_to.withColumn("batch", this),
+            "rejected": judged.where("status = 'rejected'").withColumn("batch", this),
         })
+        kept = {name: [*before.get(name, []), *written[name]] for name in ("states", "links")}
+        if len(kept["states"]) > state_folders:
+            states, links = stored(kept)
+            kept = log.write(batch_id, {"states": states, "links": links_of(states, links)})
+        log.finish(batch_id, written | kept)
 
     run_to_end(source, handle, f"{out}/_checkpoint")
-    last = log.read("touched", TOUCHED_SCHEMA).groupBy("_nid").agg(F.max("batch").alias("batch"))
-    items = (
-        graph.items.join(last, "_nid", "left_anti").select("_nid", "itemId", "price", "quantity")
-        .unionByName(log.read("items", ITEM_STATE_SCHEMA).join(last, ["_nid", "batch"], "left_semi").drop("batch"))
-    )
-    edges = (
-        graph.belongs_to.join(last.withColumnRenamed("_nid", "src"), "src", "left_anti")
-        .unionByName(
-            log.read("edges", EDGE_STATE_SCHEMA)
-            .join(last.withColumnRenamed("_nid", "src"), ["src", "batch"], "left_semi").drop("batch")
-        )
-    )
-    counts = edges.groupBy("src").agg(F.count("*").alias("edges")).withColumnRenamed("src", "_nid")
-    return items.join(counts, "_nid", "left").select(
+    states, links = stored(log.last_folders())
+    now = resumed(graph, states, links)
+    deleted = states.where(F.col("deleted_at").isNotNull()).select(id_text("item_id").alias("_nid"))
+    counts = now.belongs_to.groupBy(F.col("src").alias("_nid")).agg(F.count("*").alias("edges"))
+    return now.items.join(deleted, "_nid", "left_anti").join(counts, "_nid", "left").select(
         "itemId", "price", "quantity", F.coalesce("edges", F.lit(0)).cast("bigint").alias("edges")
     )
 
 
+def rejected_by_stream(spark: SparkSession, out: str) -> DataFrame:
+    """The changes rejected so far by the stream that writes to `out`, with reasons, each judged on
+    what the changes with a lower seq left, whatever their arrival."""
+    log = BatchLog(spark, f"{out}/batches")
+    judged = latest_states(log.read_folders(log.last_folders().get("states"), STATE_SCHEMA)).select("item_id", "since")
+    return log.read("rejected", REJECTED_SCHEMA).join(judged, "item_id").where("batch >= since").drop(
+        "batch", "since", "status")
+
+
 def stream_item_changes(spark: SparkSession, tables_dir: str, out: str | None = None,
         files_per_batch: int | None = None) -> DataFrame:
     """Stream the item change log of a table folder onto the stored graph."""

@@ -39,7 +39,7 @@ def replay(items, invoices, edges, changes):
             ok = v is not None and not (op == "divide_price" and v == 0) and p is not None and not _isnan(p)
             if ok:
                 state[it][0] = {"add_price": p + v, "subtract_price": p - v,
-                                "multiply_price": p * v, "divide_price": (p / v) if ok else p}[op]
+                                "multiply_price": p * v, "divide_price": (p / v) if ok and v else p}[op]
         elif op in ("connect", "disconnect"):
             ok = inv is not None and inv in invoices
             if ok:

@@ -71,7 +71,8 @@ def test_change_stream_out_of_order_and_restart(spark):
     """Changes split into files by arrival time (not seq order) stream in several batches;
     a second run over the same checkpoint changes nothing."""
     path = tables_dir("sf0.001")
-    _, _, (expected, _, _) = _replay_expected(path)
+    _, _, (expected, _, statuses) = _replay_expected(path)
+    rejected = sorted(change for change, status in statuses.items() if status == "rejected")
     src = tempfile.mkdtemp(prefix="run-")
     con = duckdb.connect()
     for part in range(4):
@@ -88,7 +89,35 @@ def test_change_stream_out_of_order_and_restart(spark):
             "change_id BIGINT, item_id BIGINT, op STRING, value DOUBLE, invoice_id BIGINT, edge_date DATE, "
             "seq BIGINT, received_at TIMESTAMP, part BIGINT"
         ).option("maxFilesPerTrigger", 1).parquet(src).drop("part")
-        _assert_state(expected, streams.changes_stream(spark, source, graph, out))
+        _assert_state(expected, streams.changes_stream(spark, source, graph, out, state_folders=2))
+        assert sorted(r["change_id"] for r in streams.rejected_by_stream(spark, out).collect()) == rejected
+
+
+def test_change_stream_of_few_items_changed_often(spark, tmp_path):
+    """Made-up changes in random arrival order: most batches bring late changes, and changes of deleted items."""
+    import random
+
+    pick = random.Random(5)
+    items = {i: (pick.choice([None, 1.5, 4.0]), 1.0) for i in range(1, 25)}
+    links = [(i, 1 + i % 3, None) for i in items]
+    ops = ["set_price", "add_price", "multiply_price", "divide_price", "set_quantity", "connect", "disconnect", "connect", "DELETE"]
+    log = [{"change_id": 1000 - n, "item_id": pick.randint(1, 26), "op": "delete" if pick.random() < 0.04 else pick.choice(ops),
+            "value": pick.choice([None, 0.0, 2.5, 3.0]), "invoice_id": pick.choice([None, 1, 2, 3, 4]), "edge_date": None, "seq": n}
+           for n in range(1, 301)]
+    expected, _, statuses = replay(items, {1, 2, 3}, links, log)
+    graph = graph_from_tables(
+        spark.createDataFrame([(i, None, "P01") for i in (1, 2, 3)], "id long, issue_date date, pos string"),
+        spark.createDataFrame([(i, 1, p, q) for i, (p, q) in items.items()], "id long, invoice_id long, price double, quantity double"),
+        spark.createDataFrame(links, "item_id long, invoice_id long, date date"))
+    arrival = sorted(log, key=lambda c: c["seq"] + pick.choice([0, 0, 0, 90]))
+    for n in range(5):
+        rows = [(*c.values(), None) for c in arrival[60 * n: 60 * n + 60]]
+        spark.createDataFrame(rows, streams.CHANGE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"in/item_changes_{n}.parquet"))
+    source = streams.read_stream(spark, str(tmp_path / "in"), "item_changes", files_per_batch=1)
+    out = str(tmp_path / "out")
+    _assert_state(expected, streams.changes_stream(spark, source, graph, out, state_folders=2))
+    rejected = [r["change_id"] for r in streams.rejected_by_stream(spark, out).collect()]
+    assert sorted(rejected) == sorted(c for c, status in statuses.items() if status == "rejected")
 
 
 def _json_walk(folder):
