@@ -18,6 +18,9 @@ from graphload.plans.reads import stored_graph
 from graphload.session import checkpoint_root
 from graphload.sources.tables import Tables
 
+# Changes of one item that a link is compared with at a time.
+PART_ROWS = 1000
+
 
 def link_stretches(links: DataFrame, applied: DataFrame) -> DataFrame:
     """(item_id, invoice_id, since, until): the changes that make and end each link; `since` is 0
@@ -48,6 +51,21 @@ def prices_around(items: DataFrame, applied: DataFrame, folded: DataFrame) -> Da
     return filled.select("item_id", "seq", F.col("old.x").alias("price_before"), F.coalesce("new", "old")["x"].alias("price_after"))
 
 
+def changes_within(changes: DataFrame, stretches: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """Each change with every stretch of its item that it falls in, both ends included.
+
+    An item's changes are cut into parts, and a stretch meets only the parts that it overlaps, so an
+    item with many changes and many links gives few pairs beyond the result, spread over tasks.
+    """
+    numbered = global_row_number(changes, [F.col("item_id").asc(), F.col("seq").asc()], name="_at")
+    cut = numbered.withColumn("_part", F.floor(F.col("_at") / part_rows)).drop("_at")
+    parts = cut.groupBy("item_id", "_part").agg(F.min("seq").alias("_first"), F.max("seq").alias("_last"))
+    lasts_to = lambda seq: F.col("until").isNull() | (F.col("until") >= F.col(seq))
+    met = stretches.join(parts, "item_id").where((F.col("since") <= F.col("_last")) & lasts_to("_first"))
+    pairs = cut.join(met.drop("_first", "_last"), ["item_id", "_part"])
+    return pairs.where((F.col("since") <= F.col("seq")) & lasts_to("seq")).drop("_part")
+
+
 def invoice_totals_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per invoice and accepted change that touches one of its items: how many items the invoice has
     right after the change and what their prices add up to, rounded once from the exact sum."""
@@ -65,9 +83,7 @@ def invoice_totals_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     stretches = link_stretches(links, applied)
     changed = applied.select("change_id", "item_id", "seq").join(prices_around(items, applied, folded), ["item_id", "seq"])
     before, after = F.col("since") < F.col("seq"), F.coalesce(F.col("seq") < F.col("until"), F.lit(True))
-    touches = changed.join(stretches, "item_id").where(
-        (F.col("since") <= F.col("seq")) & F.coalesce(F.col("seq") <= F.col("until"), F.lit(True))
-    ).select(
+    touches = changes_within(changed, stretches).select(
         "invoice_id", "seq", "item_id", "change_id", (after.cast("int") - before.cast("int")).alias("step"),
         F.when(after, F.col("price_after")).alias("added"), F.when(before, F.col("price_before")).alias("removed"),
     ).checkpoint()

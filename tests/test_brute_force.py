@@ -472,6 +472,22 @@ def test_invoice_totals_follow_a_sequential_replay(spark, folder):
     assert got == expected
 
 
+def test_changes_meet_the_links_that_hold_at_them(spark):
+    """Made-up changes and links, most of them of one item."""
+    import random
+
+    pick = random.Random(3)
+    made = [(1 if n % 4 else n % 7, n) for n in range(1, 201)]
+    links = [(pick.choice([1, 1, 1, 4, 9]), n, since, pick.choice([None, since + 1, since + 60]))
+             for n in range(60) for since in [pick.randint(0, 200)]]
+    found = totals.changes_within(
+        spark.createDataFrame(made, "item_id long, seq long"),
+        spark.createDataFrame(links, "item_id long, invoice_id long, since long, until long"), part_rows=7)
+    expected = [(i, seq, invoice) for i, seq in made for item, invoice, since, until in links
+                if item == i and since <= seq and (until is None or seq <= until)]
+    assert sorted((r["item_id"], r["seq"], r["invoice_id"]) for r in found.collect()) == sorted(expected)
+
+
 def test_running_totals_keep_no_trace_of_values_taken_out(spark):
     rows = [("a", 1, 1, 0.1, None), ("a", 2, 1, 1e300, None), ("a", 3, 0, 0.2, 1e300), ("a", 4, 1, math.inf, math.nan),
             ("a", 5, -1, None, math.inf), ("b", 1, 1, 5e-324, None)] + [("c", i, 1, 0.1, None) for i in range(300)]
