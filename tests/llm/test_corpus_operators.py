@@ -494,3 +494,21 @@ def test_messages_grow_with_the_corpus_not_its_square(spark, monkeypatch):
         monkeypatch.setattr(language_model, "cut", before)
     # Four times the blocks and shards: sixteen times the messages if every block wrote to every shard.
     assert sent[2] < 8 * sent[0]
+
+
+def test_the_ranker_learns_from_every_labelled_text(spark):
+    """Numbers made up for the test: the steps over groups of texts find what all pairs, listed, ask for."""
+    pick = np.random.default_rng(5)
+    good = pick.random(400) < 0.4
+    x = pick.normal(size=(400, len(quality_ranker.FEATURES))) + good[:, None] * np.linspace(0, 0.6, len(quality_ranker.FEATURES))
+    described = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "doc_id long, features array<double>")
+    labels = spark.createDataFrame([(i, int(g)) for i, g in enumerate(good)], "doc_id long, quality int")
+    found = quality_ranker.fit(described, labels)
+
+    scale = x.std(axis=0)
+    pairs = ((x[good][:, None] - x[~good][None]) / scale).reshape(-1, x.shape[1])
+    w = found.weights * scale
+    slope = pairs.T @ (1 / (1 + np.exp(-pairs @ w)) - 1) / len(pairs) + 1e-3 * w
+    assert np.abs(slope).max() < 1e-3
+    # As many texts fall below the threshold as are poor.
+    assert (1 / (1 + np.exp(-found.offset - x @ found.weights)) < quality_ranker.THRESHOLD).sum() == (~good).sum()
