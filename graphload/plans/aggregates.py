@@ -66,7 +66,7 @@ FROM it
 
 def invoice_items_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per invoice: item count, price statistics, quantity sum, shortest and longest itemId."""
-    return ag.invoice_item_stats(stored_graph(spark, tables_dir))
+    return ag.invoice_item_stats(stored_graph(spark, tables_dir, matched=False))
 
 
 INVOICE_ITEM_STATS_SQL = with_graph("""
@@ -98,7 +98,7 @@ GROUP BY it.itemId
 
 def filter_by_items_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices kept by item count (above 10, or zero), price sum above 1000, average below 1."""
-    stats = ag.invoice_item_stats(stored_graph(spark, tables_dir))
+    stats = ag.invoice_item_stats(stored_graph(spark, tables_dir, matched=False))
     tests = {
         "count_gt_10": F.col("count") > 10,
         "count_eq_0": F.col("count") == 0,
@@ -152,7 +152,7 @@ def pos_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Billing rollup of the stored graph: per point of sale and issue month (yyyy-MM, null
     when the invoice has no date), the invoices, the items linked to them (an item linked to
     two invoices counts under each) and the exact sum of those items' prices."""
-    g = stored_graph(spark, tables_dir)
+    g = stored_graph(spark, tables_dir, matched=False)
     per_invoice = ag.invoice_item_stats(g)
     months = g.invoices.select("id", "pos", F.date_format("issued", "yyyy-MM").alias("month"))
     return months.join(per_invoice, "id").groupBy("pos", "month").agg(

@@ -3,6 +3,8 @@ filters run early."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from conftest import tables_dir
 
@@ -71,3 +73,16 @@ def test_one_items_price_changes_are_folded_in_stretches(spark):
     rows = spark.createDataFrame([(1, i, op) for i, op in enumerate(ops)], "item_id long, seq long, op string")
     got = {r["seq"]: r["stretch"] for r in changelog.price_stretches(rows).collect()}
     assert got == {i: max((j for j in range(i + 1) if ops[j] == "set_price"), default=None) for i in range(len(ops))}
+
+
+#: Jobs whose edges are grouped by item.
+GROUPED_BY_ITEM = {
+    "filter_items_all": reads.filter_items_all,
+}
+
+
+@pytest.mark.parametrize("query", GROUPED_BY_ITEM.values(), ids=GROUPED_BY_ITEM)
+def test_edges_stay_in_as_many_parts_as_set(spark, query):
+    """Parts merged by their compressed size would make a task's memory grow with the tables."""
+    plan = _plan(query(spark, tables_dir("sf0.001")))
+    assert re.search(r"Exchange hashpartitioning\((src|item_id)#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
