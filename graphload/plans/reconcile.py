@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphload.functions.parse import id_text
-from graphload.operators.build import item_violations
+from graphload.operators.build import item_violations, spread
 from graphload.session import checkpoint_root, scratch_dir
 from graphload.sources.tables import Tables
 
@@ -76,11 +76,9 @@ def repair_item_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leave each item with one edge, to the invoice it belongs to; write the repaired edges and
     return the items whose edges changed and those whose invoice cannot be told."""
     t = Tables(spark, tables_dir)
-    edges = (
-        t.belongs_to.join(t.invoices.select(F.col("id").alias("invoice_id")), "invoice_id", "left_semi")
-        .join(t.invoice_items.select(F.col("id").alias("item_id")), "item_id", "left_semi")
-        .select("item_id", "invoice_id", "date").distinct()
-    )
+    # Edges without an item meet none below.
+    held = t.belongs_to.join(t.invoices.select(F.col("id").alias("invoice_id")), "invoice_id", "left_semi")
+    edges = spread(held.select("item_id", "invoice_id", "date"), "item_id").distinct()
     checkpoint_root(spark)
     owned = owned_items(t.invoices, t.invoice_items, edges).checkpoint()
     unresolved = F.col("owner").isNull()

@@ -7,8 +7,10 @@ import re
 
 import pytest
 from conftest import tables_dir
+from pyspark.sql import functions as F
 
 from graphload.operators import changelog
+from graphload.operators.build import spread
 from graphload.plans import aggregates, pages, reads
 
 JVM_ONLY = [
@@ -86,3 +88,8 @@ def test_edges_stay_in_as_many_parts_as_set(spark, query):
     """Parts merged by their compressed size would make a task's memory grow with the tables."""
     plan = _plan(query(spark, tables_dir("sf0.001")))
     assert re.search(r"Exchange hashpartitioning\((src|item_id)#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
+
+
+def test_spread_rows_are_not_merged_again(spark):
+    parts = spread(spark.range(1000), "id").select(F.spark_partition_id()).distinct().count()
+    assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
