@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from graphload.functions.parse import (
     fails, id_text, parse_date, parse_decimal_10_2, parse_float, parse_int64,
 )
+from graphload.operators.build import spread
 
 
 def _lit(v) -> Column:
@@ -105,7 +106,7 @@ def unique(batch_ids: DataFrame, stored_ids: DataFrame, entity: str, field: str)
 
 def cardinality(items: DataFrame, invoices: DataFrame, belongs_to: DataFrame) -> DataFrame:
     """Items without exactly one edge to an existing invoice, and edges with a missing end."""
-    pairs = belongs_to.select("item_id", "invoice_id").distinct()
+    pairs = spread(belongs_to.select("item_id", "invoice_id"), "item_id").distinct()
     inv_ids = invoices.select(F.col("id").alias("invoice_id"))
     live = pairs.join(inv_ids, "invoice_id", "left_semi").groupBy("item_id").agg(F.count("*").alias("_n"))
     per_item = items.select(F.col("id").alias("item_id")).join(live, "item_id", "left").select(

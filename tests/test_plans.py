@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from graphload.operators import changelog
 from graphload.operators.build import spread
-from graphload.plans import aggregates, pages, reads
+from graphload.plans import aggregates, checks, pages, reads
 
 JVM_ONLY = [
     reads.filter_items_some, reads.filter_items_none, reads.filter_items_all, reads.filter_items_single,
@@ -80,6 +80,7 @@ def test_one_items_price_changes_are_folded_in_stretches(spark):
 #: Jobs whose edges are grouped by item.
 GROUPED_BY_ITEM = {
     "filter_items_all": reads.filter_items_all,
+    "check_cardinality": checks.check_cardinality,
 }
 
 
