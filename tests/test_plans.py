@@ -9,7 +9,7 @@ import pytest
 from conftest import tables_dir
 from pyspark.sql import functions as F
 
-from graphload.operators import changelog
+from graphload.operators import build, changelog
 from graphload.operators.build import spread
 from graphload.plans import aggregates, checks, pages, reads
 
@@ -102,3 +102,17 @@ def test_edges_stay_in_as_many_parts_as_set(spark, query):
 def test_spread_rows_are_not_merged_again(spark):
     parts = spread(spark.range(1000), "id").select(F.spark_partition_id()).distinct().count()
     assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+#: Jobs whose edges lie in more parts, not larger ones, when the tables grow.
+PARTS_BY_ROWS = {
+    "filter_items_none": reads.filter_items_none,
+}
+
+
+@pytest.mark.parametrize("query", PARTS_BY_ROWS.values(), ids=PARTS_BY_ROWS)
+def test_number_of_parts_follows_the_rows(spark, query, monkeypatch):
+    monkeypatch.setattr(build, "PART_ROWS", 100)
+    plan = _plan(query(spark, tables_dir("sf0.001")))
+    edges = spark.read.parquet(f"{tables_dir('sf0.001')}/belongs_to.parquet").count()
+    assert f", {-(-edges // 100)}), REPARTITION_BY_NUM" in plan
