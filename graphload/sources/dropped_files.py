@@ -12,7 +12,7 @@ Bound by position, an item file's `quantity` column fills `price` and its
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,7 +113,7 @@ def read_csv_text(spark: SparkSession, path: str, header: tuple[str, ...]) -> Da
     The null marker is set to a character that never occurs in the files, so
     only a truly empty unquoted field reads as null.  The line number counts
     the header as line 1.  `multiLine` keeps each file in one task, read in
-    order, so line numbers are exact.
+    order, so line numbers are exact.  Every file is opened once.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
     raw = (
@@ -126,9 +126,7 @@ def read_csv_text(spark: SparkSession, path: str, header: tuple[str, ...]) -> Da
         .csv(path)
         .withColumn("file", F.input_file_name())
     )
-    numbered = raw.withColumn("_mid", F.monotonically_increasing_id())
-    first = numbered.groupBy("file").agg(F.min("_mid").alias("_m0"))
-    return numbered.join(first, "file").select(
-        "file", (F.col("_mid") - F.col("_m0") + 2).alias("line"), *header
+    in_order = Window.partitionBy("file").orderBy("_mid")
+    return raw.withColumn("_mid", F.monotonically_increasing_id()).select(
+        "file", (F.row_number().over(in_order) + 1).cast("long").alias("line"), *header
     )
-

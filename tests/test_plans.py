@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from graphload.operators import build, changelog
 from graphload.operators.build import spread
 from graphload.plans import aggregates, checks, pages, reads
+from graphload.sources.dropped_files import INVOICE_FILE_HEADER, read_csv_text
 
 JVM_ONLY = [
     reads.filter_items_some, reads.filter_items_none, reads.filter_items_all, reads.filter_items_single,
@@ -77,6 +78,11 @@ def test_one_items_price_changes_are_folded_in_stretches(spark):
     assert got == {i: max((j for j in range(i + 1) if ops[j] == "set_price"), default=None) for i in range(len(ops))}
 
 
+def test_dropped_files_are_opened_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("no,date,pos\n1,2025-01-01,P01\n")
+    assert _plan(read_csv_text(spark, str(tmp_path), INVOICE_FILE_HEADER)).count("FileScan csv") == 1
+
+
 #: Jobs whose edges are grouped by item.
 GROUPED_BY_ITEM = {
     "filter_items_all": reads.filter_items_all,
