@@ -128,3 +128,14 @@ def test_number_of_parts_follows_the_rows(spark, query, monkeypatch):
     plan = _plan(query(spark, tables_dir("sf0.001")))
     edges = spark.read.parquet(f"{tables_dir('sf0.001')}/belongs_to.parquet").count()
     assert f", {-(-edges // 100)}), REPARTITION_BY_NUM" in plan
+
+
+def test_matched_edges_stay_in_parts_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(build, "PART_ROWS", 100)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        graph = reads.stored_graph(spark, tables_dir("sf0.001"))
+        parts = graph.belongs_to.select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert parts == -(-graph.items.count() // 100)
