@@ -241,11 +241,14 @@ SELECT (SELECT count(*) FROM d) AS invoices_deleted,
 def delete_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete P09 invoices and their items priced above 50, with every edge touching them."""
     g = stored_graph(spark, tables_dir)
+    # Read several times below.  Matched anew each time, they would also share a task's memory with the deletions.
+    checkpoint_root(spark)
+    g = g.with_edges("BELONGS_TO", g.belongs_to.checkpoint())
     doomed = g.invoices.where(is_true(F.col("pos") == "P09")).select("_nid")
     linked = g.belongs_to.join(doomed.withColumnRenamed("_nid", "dst"), "dst", "left_semi").select(
         F.col("src").alias("_nid")
     )
-    doomed_items = g.items.join(linked, "_nid", "left_semi").where(is_true(num("price") > 50)).select("_nid")
+    doomed_items = g.items.join(linked, "_nid", "left_semi").where(is_true(num("price") > 50)).select("_nid").checkpoint()
     new_graph, removed = mutate.delete_nodes(g, {"Invoice": doomed, "InvoiceItem": doomed_items})
     _write(new_graph, "delete-nested")
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from graphload.operators import build, changelog
 from graphload.operators.build import spread
-from graphload.plans import aggregates, checks, pages, reads
+from graphload.plans import aggregates, changes, checks, pages, reads
 from graphload.sources.dropped_files import INVOICE_FILE_HEADER, read_csv_text
 
 JVM_ONLY = [
@@ -139,3 +139,8 @@ def test_matched_edges_stay_in_parts_by_rows(spark, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert parts == -(-graph.items.count() // 100)
+
+
+def test_nested_delete_matches_the_edges_once(spark):
+    """Its result comes from the matched edges as stored, not from the source table again."""
+    assert "FileScan parquet [item_id" not in _plan(changes.delete_nested(spark, tables_dir("sf0.001")))
