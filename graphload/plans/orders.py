@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphload.functions.parse import id_text
 from graphload.model import ORDER_GRAPH, Graph
 from graphload.operators.aggregate import neighbour_stats
+from graphload.operators.build import spread
 from graphload.operators.gate import load_nodes
-from graphload.operators.mutate import delete_nodes
-from graphload.operators.traverse import links, with_neighbours
+from graphload.operators.traverse import edge_rows, links, with_neighbours
 from graphload.session import scratch_dir
 from graphload.sources import graph_store
 from graphload.sources.tables import Tables
@@ -18,10 +18,16 @@ from graphload.sources.tables import Tables
 
 def order_nodes(customer: DataFrame, orders: DataFrame, lineitem: DataFrame) -> dict[str, DataFrame]:
     """The source rows as nodes that name their neighbours.  A line has no key of its own: its whole row
-    identifies it, so identical rows are one line."""
-    lines = lineitem.select(
-        F.md5(F.to_json(F.struct("*"))).alias("_nid"), id_text("l_orderkey").alias("orderId"), F.col("l_quantity").alias("quantity"),
-        F.col("l_extendedprice").alias("price")).distinct()
+    identifies it, so identical rows are one line.
+
+    Lines are the bulk of the graph and their ids stand in every table and lookup, so they are short: the
+    lines of an order are numbered, by a hash of the row to give the same ids again after a restart.
+    """
+    rows = lineitem.select(
+        id_text("l_orderkey").alias("orderId"), F.xxhash64(F.to_json(F.struct("*"))).alias("_row"), F.col("l_quantity").alias("quantity"),
+        F.col("l_extendedprice").alias("price"))
+    number = F.row_number().over(Window.partitionBy("orderId").orderBy("_row", "quantity", "price"))
+    lines = spread(rows, "orderId").distinct().withColumn("_nid", F.concat_ws("-", "orderId", number)).drop("_row")
     return {
         "Customer": customer.select(id_text("c_custkey").alias("_nid"), id_text("c_custkey").alias("id"), F.col("c_name").alias("name")),
         "Order": orders.select(
@@ -50,17 +56,23 @@ def archive_settled(graph: Graph, root: str) -> DataFrame:
     """
     spark = graph.nodes["Customer"].sparkSession
     closed = F.col("status").isNotNull() & (F.col("status") != "O")
-    doomed = {"Customer": with_neighbours(graph.relation("PLACED_BY"), closed, "all").select("_nid")}
-    for edge, parent, child in (("PLACED_BY", "Customer", "Order"), ("PART_OF", "Order", "OrderLine")):
-        doomed[child] = graph.edges[edge].join(doomed[parent].withColumnRenamed("_nid", "dst"), "dst", "left_semi").select(F.col("src").alias("_nid"))
-    # The ids are looked up in every table below.
-    for name, ids in doomed.items():
-        ids.write.parquet(f"{root}/_archived/{name}")
-        doomed[name] = spark.read.parquet(f"{root}/_archived/{name}")
-    remaining, removed = delete_nodes(graph, doomed)
-    graph_store.write_graph(remaining, f"{root}/graph")
-    pick = lambda tables: {name: removed[name] for name in tables}
-    graph_store.write_graph(Graph(graph.schema, pick(graph.nodes), pick(graph.edges)), f"{root}/archive")
+    placed = graph.relation("PLACED_BY")
+    stored = {}
+
+    def split(name: str, rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+        """Write a table's rows apart by whether `ids` has their `key`; return those it has."""
+        found = ids.select(F.col(ids.columns[0]).alias(key)).distinct().withColumn("archived", F.lit(True))
+        stored[name] = graph_store.write_apart(rows.join(found, key, "left").fillna(False, ["archived"]), "archived", f"{root}/_tables/{name}")
+        return spark.read.schema(rows.schema).parquet(stored[name][True])
+
+    settled = with_neighbours(placed, closed, "all", edge_rows(placed, ["status"])).select("_nid")
+    gone = split("Customer", graph.nodes["Customer"], "_nid", settled)
+    # An order has one customer and a line one order, so an edge goes where the node it leads to goes.
+    for edge, child in (("PLACED_BY", "Order"), ("PART_OF", "OrderLine")):
+        gone = split(edge, graph.edges[edge], "dst", gone.select("_nid"))
+        gone = split(child, graph.nodes[child], "_nid", gone.select("src"))
+    for part, archived in (("graph", False), ("archive", True)):
+        graph_store.write_pointer(spark, f"{root}/{part}/_published", {name: [folders[archived]] for name, folders in stored.items()})
 
     archive = graph_store.read_graph(spark, f"{root}/archive", graph.schema)
     placed, lines = archive.relation("PLACED_BY"), archive.edges["PART_OF"].groupBy(F.col("dst").alias("src")).agg(F.count("*").alias("n"))

@@ -89,6 +89,19 @@ def write_attempt(df: DataFrame, folder: str) -> str:
     return path
 
 
+def write_apart(df: DataFrame, flag: str, folder: str) -> dict[bool, str]:
+    """Write `df` to a new attempt folder under `folder` in one pass, its rows apart by the boolean column
+    `flag`; return the data folder of each value."""
+    spark, path = df.sparkSession, f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").partitionBy(flag).parquet(path)
+    parts = {value: f"{path}/{flag}={str(value).lower()}" for value in (False, True)}
+    for part in parts.values():
+        files, place = _file_system(spark, part)
+        if not files.exists(place):
+            spark.createDataFrame([], df.drop(flag).schema).write.parquet(part)
+    return parts
+
+
 def committed_tables(spark: SparkSession, root: str, schema: GraphSchema = INVOICE_GRAPH) -> dict[str, list[str]]:
     """Tables of `root` whose write completed before, with their data folders."""
     done = {}

@@ -43,6 +43,19 @@ def test_rejections_spread_to_wholes_and_parts(spark, loaded):
         "21": "part", "30": "PLACED_BY", "40": "required", "50": "PLACED_BY", "60": "PLACED_BY"}
 
 
+def test_lines_have_short_ids_by_order(loaded):
+    """Ids of lines stand in every table and lookup of the graph's largest type."""
+    _, graph, _ = loaded
+    assert sorted(r["_nid"] for r in graph.nodes["OrderLine"].collect()) == ["10-1", "10-2", "11-1", "20-1"]
+
+
+def test_lines_that_differ_in_which_value_is_missing_stay_apart(spark):
+    table = lambda name, rows: spark.createDataFrame(rows, SOURCE_SCHEMAS[name])
+    line = [(1, 7, None, 1, 2.0, 3.0, *[None] * 5), (1, None, 7, 1, 2.0, 3.0, *[None] * 5), (1, None, 7, 1, 2.0, 3.0, *[None] * 5)]
+    nodes = orders.order_nodes(table("customer", []), table("orders", []), table("lineitem", line))
+    assert sorted(r["_nid"] for r in nodes["OrderLine"].collect()) == ["1-1", "1-2"]
+
+
 def test_quantifiers_traversals_and_aggregates(loaded):
     _, graph, _ = loaded
     placed, bought = graph.relation("PLACED_BY"), graph.relation("PLACED_BY", "src")
