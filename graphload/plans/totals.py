@@ -26,8 +26,10 @@ def link_stretches(links: DataFrame, applied: DataFrame) -> DataFrame:
     """(item_id, invoice_id, since, until): the changes that make and end each link; `since` is 0
     for a link held before all changes, `until` null for one that lasts.
 
-    `links` holds the starting (item_id, invoice_id), `applied` the accepted changes in `seq` order.
+    `links` holds the starting (item_id, invoice_id), `applied` the accepted changes in `seq` order.  Links
+    of items without an accepted change are left out: no change falls in them, and they are most of a graph.
     """
+    links = links.join(applied.select("item_id"), "item_id", "left_semi")
     switches = applied.where(F.col("op").isin("connect", "disconnect")).select(
         "item_id", "invoice_id", "seq", (F.col("op") == "connect").alias("on"))
     states = links.select("item_id", "invoice_id", F.lit(0).cast("bigint").alias("seq"), F.lit(True).alias("on")).unionByName(switches)

@@ -488,6 +488,14 @@ def test_changes_meet_the_links_that_hold_at_them(spark):
     assert sorted((r["item_id"], r["seq"], r["invoice_id"]) for r in found.collect()) == sorted(expected)
 
 
+def test_links_of_unchanged_items_are_left_out(spark):
+    links = spark.createDataFrame([(1, 7), (2, 7), (3, 8)], "item_id long, invoice_id long")
+    applied = spark.createDataFrame(
+        [(1, 1, None, "set_price", 5), (2, 3, 8, "disconnect", 6)], "change_id long, item_id long, invoice_id long, op string, seq long")
+    found = totals.link_stretches(links, applied).select("item_id", "invoice_id", "since", "until").collect()
+    assert {tuple(r) for r in found} == {(1, 7, 0, None), (3, 8, 0, 6)}
+
+
 def test_running_totals_keep_no_trace_of_values_taken_out(spark):
     rows = [("a", 1, 1, 0.1, None), ("a", 2, 1, 1e300, None), ("a", 3, 0, 0.2, 1e300), ("a", 4, 1, math.inf, math.nan),
             ("a", 5, -1, None, math.inf), ("b", 1, 1, 5e-324, None)] + [("c", i, 1, 0.1, None) for i in range(300)]
