@@ -19,6 +19,7 @@ from graphload.operators.infer import schema_breaches
 from graphload.operators.mutate import upsert_nodes
 from graphload.operators.traverse import links
 from graphload.plans.deliveries import deliver_days
+from graphload.plans.files import written
 from graphload.plans.load import run_load
 from graphload.plans.reads import stored_graph
 from graphload.session import checkpoint_root, scratch_dir
@@ -33,15 +34,17 @@ from graphload.sources.tables import Tables
 def merge_duplicates(rel: Relation, version: str, tie: str) -> Graph:
     """One node per key at the near end, with the fields of the highest `version` and everything its
     duplicates were linked to.  Far nodes that then share a key under one node become one as well, with the
-    values of the highest `version`, then `tie`.  Both node types carry the column `version`."""
+    values of the highest `version`, then `tie`.  Both node types carry the column `version`.
+
+    What remains at each end is stored once, since several tables of the result come from it."""
     near, far = rel.type_at(rel.near), rel.type_at(rel.far)
     nodes, others = rel.nodes_at(rel.near), rel.nodes_at(rel.far)
     last = nodes.groupBy(near.key).agg(F.max_by(F.struct(*[c for c in nodes.columns if c != near.key]), F.struct(version, "_nid")).alias("_last"))
-    merged = last.select(near.key, "_last.*")
+    merged = written(last.select(near.key, "_last.*"))
     target = nodes.select(F.col("_nid").alias(rel.near), near.key).join(merged.select(near.key, F.col("_nid").alias("_to")), near.key).drop(near.key)
     held = rel.edges.join(target, rel.near).drop(rel.near).join(others.withColumnRenamed("_nid", rel.far), rel.far)
     fields = [c for c in held.columns if c not in ("_to", far.key)]
-    kept = held.groupBy("_to", far.key).agg(F.max_by(F.struct(*fields), F.struct(version, tie, rel.far)).alias("_last")).select("_to", far.key, "_last.*")
+    kept = written(held.groupBy("_to", far.key).agg(F.max_by(F.struct(*fields), F.struct(version, tie, rel.far)).alias("_last")).select("_to", far.key, "_last.*"))
     edges = kept.select(F.col(rel.far), F.col("_to").alias(rel.near), *rel.graph.schema.edges[rel.edge].fields.names)
     return rel.graph.with_nodes(near.name, merged.select(*nodes.columns)).with_nodes(
         far.name, kept.withColumnRenamed(rel.far, "_nid").select(*others.columns)).with_edges(rel.edge, edges.select(*rel.edges.columns))
@@ -72,12 +75,17 @@ def merge_duplicate_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     plain = Graph(INVOICE_GRAPH, {n: df.drop("load") for n, df in merged.nodes.items()}, merged.edges)
     graph_store.write_graph(plain, f"{root}/merged")
     stored = graph_store.read_graph(spark, f"{root}/merged")
-    if not schema_breaches(stored, INVOICE_GRAPH).where("rule = 'unique' AND broken > 0").isEmpty():
+    ids = GraphSchema({"Invoice": INVOICE}, {})
+    if not schema_breaches(Graph(ids, {"Invoice": stored.invoices}), ids).where("rule = 'unique' AND broken > 0").isEmpty():
         raise ValueError("invoice ids still repeat after merging")
     several = graph.invoices.groupBy("id").agg(F.count("*").alias("nodes")).where("nodes > 1")
-    rel = stored.relation("BELONGS_TO")
-    return neighbour_stats(rel, [F.count("*").alias("items"), F.sum("price").alias("price_total")], ["items"], links(rel, ["price"]), ["id", "issued", "pos"]).join(
-        several, "id").select("id", "nodes", "issued", "pos", "items", "price_total")
+    # Only invoices that stood on several nodes are reported, so only their links are followed.
+    invoices = written(stored.invoices.join(several, "id"))
+    edges = stored.belongs_to.join(invoices.select(F.col("_nid").alias("dst")), "dst", "left_semi")
+    rel = stored.with_nodes("Invoice", invoices).with_edges("BELONGS_TO", edges).relation("BELONGS_TO")
+    return neighbour_stats(
+        rel, [F.count("*").alias("items"), F.sum("price").alias("price_total")], ["items"], links(rel, ["price"]), ["id", "nodes", "issued", "pos"],
+    ).select("id", "nodes", "issued", "pos", "items", "price_total")
 
 
 # ---------------------------------------------------------------------------

@@ -9,8 +9,10 @@ import unicodedata
 import pytest
 from conftest import tables_dir
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from test_layers import loadable
 
+from graphload.model import INVOICE_GRAPH, Graph
 from graphload.plans import upkeep
 from graphload.sources.dropped_files import load_invoice_lines, load_item_lines
 from graphload.sources.tables import Tables
@@ -81,3 +83,19 @@ def test_edits_of_both_sides(spark, folder):
             expected.add((k, *row))
     assert {tuple(r) for r in upkeep.sync_source_and_graph_edits(spark, path).collect()} == expected
     assert {r[i] for r in expected for i in (2, 4)} >= {"none", "graph", "source", "conflict"}
+
+
+def test_merged_tables_come_from_stored_nodes(spark):
+    """Duplicates are sorted out once, not for every table of the merged graph."""
+    nodes = {"Invoice": [("0/7", ["Invoice"], "7", None, "P01", 0), ("1/7", ["Invoice"], "7", None, "P02", 1)],
+             "InvoiceItem": [(f"{n}/1", ["InvoiceItem"], "1", "7", 2.0 + n, 1.0, None, n) for n in (0, 1)]}
+    frame = lambda rows, kind, *more: spark.createDataFrame(rows, T.StructType([*kind.table_schema.fields, *more]))
+    load = T.StructField("load", T.IntegerType())
+    graph = Graph(
+        INVOICE_GRAPH, {name: frame(rows, INVOICE_GRAPH.nodes[name], load) for name, rows in nodes.items()},
+        {"BELONGS_TO": frame([("0/1", "0/7", None), ("1/1", "1/7", None)], INVOICE_GRAPH.edges["BELONGS_TO"])})
+    merged = upkeep.merge_duplicates(graph.relation("BELONGS_TO"), "load", "price")
+    assert [tuple(r) for r in merged.belongs_to.collect()] == [("1/1", "1/7", None)]
+    assert [(r["id"], r["pos"]) for r in merged.invoices.collect()] == [("7", "P02")]
+    for table in (merged.invoices, merged.items, merged.belongs_to):
+        assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
