@@ -115,8 +115,13 @@ def judge_changes(
     `invoices` holds (invoice_id BIGINT) of existing invoices.
     """
     ch = changes.select("change_id", "item_id", "op", "value", "invoice_id", "edge_date", "seq")
-    ch = ch.join(graph_items.select("item_id", F.lit(True).alias("_item")), "item_id", "left")
+    found = graph_items.select("item_id", F.lit(True).alias("_item"), *[F.col("price").alias("start")] * prices)
+    ch = ch.join(found, "item_id", "left")
     ch = ch.join(invoices.select("invoice_id", F.lit(True).alias("_inv")).distinct(), "invoice_id", "left")
+    if prices:
+        # Read several times below; the items are looked up once.
+        checkpoint_root(ch.sparkSession)
+        ch = ch.checkpoint(eager=True)
     op = F.col("op")
     needs_value = op.isin(*PRICE_OPS, "set_quantity")
     needs_invoice = op.isin("connect", "disconnect")
@@ -146,14 +151,9 @@ def judge_changes(
     # The price fold over changes still valid so far.
     # Each price change carries its item's starting price, so the fold needs only the rows of
     # one stretch together and in order.
-    starts = graph_items.select("item_id", F.col("price").alias("start"), F.col("price").isNull().alias("start_null"))
-    price_rows = (
-        ch.where(op.isin(*PRICE_OPS) & F.col("_reason").isNull())
-        .select("item_id", "seq", "op", "value", F.col("value").isNull().alias("value_null"))
-        .join(starts, "item_id", "inner")
-    )
+    price_rows = ch.where(op.isin(*PRICE_OPS) & F.col("_reason").isNull()).select(
+        "item_id", "seq", "op", "value", F.col("value").isNull().alias("value_null"), "start", F.col("start").isNull().alias("start_null"))
     # Checkpointed: statuses and final prices both read the fold, which runs once.
-    checkpoint_root(ch.sparkSession)
     folded = (
         price_stretches(price_rows).repartition("item_id", "stretch")
         .sortWithinPartitions("item_id", "seq").drop("stretch")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from graphload.functions.parse import id_text
 from graphload.model import INVOICE, INVOICE_GRAPH, INVOICE_ITEM, Graph, labels_literal
-from graphload.operators.build import graph_from_tables
+from graphload.operators.build import LOADED_EDGES, graph_from_tables
 from graphload.operators.payloads import validate
 from graphload.plans.load import run_load
 from graphload.session import checkpoint_root, scratch_dir
@@ -146,7 +146,7 @@ def deliver_layer(spark: SparkSession, invoice_lines: DataFrame, item_lines: Dat
     judged = spark.read.parquet(f"{root}/_delivered")
     judged.where("NOT accepted").select("id", "lines", "lacking").write.parquet(f"{root}/_quarantine")
     accepted = judged.where("accepted")
-    return graph_layers.write_layer(delivered_graph(accepted, item_rows), accepted.select("id"), root)
+    return graph_layers.write_layer(delivered_graph(accepted, item_rows), accepted.select("id"), root, LOADED_EDGES)
 
 
 def deliver_days(t: Tables, root: str) -> dict[dt.date, str]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphload.functions.parse import date_text, id_text
-from graphload.operators.build import item_violations, load_tables, validate_extract
+from graphload.operators.build import LOADED_EDGES, item_violations, load_tables, validate_extract
 from graphload.operators.extract import extract_invoices as nest_extract
 from graphload.operators.extract import create_node, read_payload_json, write_payload_json
 from graphload.session import scratch_dir
@@ -105,7 +105,7 @@ def run_load(
     if graph_store.committed_attempt(spark, f"{root}/_quarantine") is None:
         graph_store.write_attempt(quarantine_rows(rejected, invoice_items), f"{root}/_quarantine")
     graph = load_tables(accepted, invoice_items)
-    folders = graph_store.write_graph(graph, root, stop_after=stop_after)
+    folders = graph_store.write_graph(graph, root, stop_after=stop_after, from_stored=LOADED_EDGES)
     return run_counts(spark, checked, folders)
 
 

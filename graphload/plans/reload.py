@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from graphload.functions.parse import id_text
 from graphload.model import INVOICE, INVOICE_GRAPH, INVOICE_ITEM, Graph, labels_literal
 from graphload.operators import mutate
-from graphload.operators.build import item_violations, load_tables, validate_extract
+from graphload.operators.build import LOADED_EDGES, item_violations, load_tables, validate_extract
 from graphload.plans.changes import replay_changes
 from graphload.plans.load import enforce, quarantine_rows, run_load
 from graphload.session import scratch_dir
@@ -220,16 +220,16 @@ def digests(graph: Graph) -> DataFrame:
     summed = lambda seed: F.sum(F.xxhash64(F.lit(seed), "itemId", "price", "quantity").cast("decimal(38,0)"))
     per = graph.items.groupBy(F.col("invoiceId").alias("id")).agg(F.count("*").alias("items"), summed(1).alias("a"), summed(2).alias("b"))
     content = F.to_json(F.struct("issued", "pos", "items", "a", "b"))
-    return graph.invoices.join(per, "id").select("id", F.md5(content).alias("digest"))
+    return graph.invoices.join(per, "id").select("id", F.unhex(F.md5(content)).alias("digest"))
 
 
 def stored_digests(spark: SparkSession, layers: list[str]) -> DataFrame:
     """The digests of a graph kept as layers.  Each layer keeps its own; a base without any gets them once."""
     each = []
     for layer in layers:
-        folder = f"{layer}/_digests"
+        folder = f"{layer}/_digest"
         done = graph_store.committed_attempt(spark, folder) or graph_store.write_attempt(digests(graph_store.read_graph(spark, layer)), folder)
-        each.append(spark.read.schema("id string, digest string").parquet(done))
+        each.append(spark.read.schema("id string, digest binary").parquet(done))
     return graph_layers.latest(each, "id", graph_layers.decided(spark, layers[1:], 1) if len(layers) > 1 else None)
 
 
@@ -249,8 +249,8 @@ def reload_changes(spark: SparkSession, layers: list[str], invoices: DataFrame,
     changes = spark.read.parquet(graph_store.write_attempt(differing.select("id", status.alias("status"), "new"), f"{out}/_changes"))
 
     written = accepted.withColumn("_id", id_text("id")).join(changes.select(F.col("id").alias("_id")), "_id", "left_semi")
-    graph_store.write_attempt(changes.where("new IS NOT NULL").select("id", F.col("new").alias("digest")), f"{out}/_digests")
-    graph_layers.write_layer(load_tables(written, invoice_items), changes, out)
+    graph_store.write_attempt(changes.where("new IS NOT NULL").select("id", F.col("new").alias("digest")), f"{out}/_digest")
+    graph_layers.write_layer(load_tables(written, invoice_items), changes, out, LOADED_EDGES)
     graph_layers.publish(spark, [*layers, out], f"{out}/_layers")
     now = written.select(F.col("_id").alias("id"), F.col("issue_date").alias("issued"), "pos", "items")
     return changes.join(now, "id", "left").select("id", "status", "issued", "pos", F.coalesce("items", F.lit(0)).alias("items"))
@@ -264,7 +264,7 @@ def corrected_snapshot(spark: SparkSession, tables_dir: str, out: str) -> tuple[
     upserted = mutate.upsert_nodes(stored.invoices, requests, "id", "seq", ["issued", "pos"]).where("NOT _created")
     upserted.select(F.col("id").cast("bigint").alias("id"), F.col("issued").alias("issue_date"), "pos").write.parquet(f"{out}/invoices")
     changed.items.select(
-        F.col("itemId").cast("bigint").alias("id"), F.col("invoiceId").cast("bigint").alias("invoice_id"), "price", "quantity",
+        F.col("_nid").cast("bigint").alias("id"), F.col("invoiceId").cast("bigint").alias("invoice_id"), "price", "quantity",
     ).write.parquet(f"{out}/invoice_items")
     return spark.read.parquet(f"{out}/invoices"), spark.read.parquet(f"{out}/invoice_items")
 

@@ -23,12 +23,13 @@ from graphload.sources import graph_store
 OWNER = {"Invoice": "id", "InvoiceItem": "invoiceId", "BELONGS_TO": "dst"}
 
 
-def write_layer(graph: Graph, ids: DataFrame, root: str) -> str:
-    """Write `graph`, the new state of the invoices `ids` (column id), as a layer at `root`."""
+def write_layer(graph: Graph, ids: DataFrame, root: str, from_stored: dict | None = None) -> str:
+    """Write `graph`, the new state of the invoices `ids` (column id), as a layer at `root`; `from_stored` as
+    in `write_graph`."""
     spark = ids.sparkSession
     if graph_store.committed_attempt(spark, f"{root}/_decided") is None:
         graph_store.write_attempt(ids.select("id").distinct(), f"{root}/_decided")
-    graph_store.write_graph(graph, root)
+    graph_store.write_graph(graph, root, from_stored=from_stored)
     return root
 
 

@@ -20,6 +20,7 @@ table.  Nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -120,12 +121,14 @@ class StopRequested(RuntimeError):
     """Raised by a test hook to stop a write part-way, as a crash would."""
 
 
-def write_graph(graph: Graph, root: str, stop_after: str | None = None,
-                base: dict[str, list[str]] | None = None) -> dict[str, list[str]]:
+def write_graph(graph: Graph, root: str, stop_after: str | None = None, base: dict[str, list[str]] | None = None,
+                from_stored: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] | None = None) -> dict[str, list[str]]:
     """Write every table of `graph` under `root`, then publish.  Restart-safe.
 
     Returns the published table folders.  With `base` (the folders of a
-    published graph) the written tables extend it.  `stop_after` names a
+    published graph) the written tables extend it.  `from_stored` names
+    tables that follow from one written before them, with that table's name
+    and a function of it, so its rows are not worked out again.  `stop_after` names a
     table after whose commit the write stops, simulating a crash for
     restart tests.
     """
@@ -135,6 +138,9 @@ def write_graph(graph: Graph, root: str, stop_after: str | None = None,
     done = committed_tables(spark, root, graph.schema)
     for name, df in graph_tables(graph).items():
         if name not in done:
+            if name in (from_stored or {}):
+                source, made = from_stored[name]
+                df = made(spark.read.parquet(*done[source]))
             done[name] = [write_attempt(df, f"{root}/{name}")]
         if stop_after == name:
             raise StopRequested(f"stopped after writing {name}")

@@ -95,3 +95,20 @@ def test_an_undone_delivery_leaves_no_trace(spark, day):
 
 def test_a_day_without_delivery_gives_no_rows(spark):
     assert deliveries.delivery_rollback(spark, tables_dir("odd"), dt.date(2020, 1, 1)).count() == 0
+
+
+def test_edges_of_a_load_come_from_its_stored_items(spark, tmp_path, monkeypatch):
+    """The items are matched to accepted invoices once, not for the edges again."""
+    plans, write = {}, graph_store.write_attempt
+
+    def noted(df, folder):
+        plans[folder.rsplit("/", 1)[-1]] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, folder)
+
+    monkeypatch.setattr(graph_store, "write_attempt", noted)
+    t = Tables(spark, tables_dir("sf0.001"))
+    run_load(spark, t.invoices, t.invoice_items, str(tmp_path / "graph"))
+    assert "Join" in plans["InvoiceItem"] and "Join" not in plans["BELONGS_TO"]
+    graph = graph_store.read_graph(spark, str(tmp_path / "graph"))
+    ends = {(r["src"], r["dst"]) for r in graph.belongs_to.collect()}
+    assert ends == {(r["_nid"], r["invoiceId"]) for r in graph.items.collect()} and ends
