@@ -42,7 +42,7 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def primary_key(df: DataFrame, entity: str, field: str, key: Column) -> DataFrame:
     """Null keys (one row per entity with the number of such rows) and keys held by more than
     one row (one row per key with its row count).  Every row counts."""
-    counted = df.select(key.alias("_k")).groupBy("_k").agg(F.count("*").alias("_n"))
+    counted = spread(df.select(key.alias("_k")), "_k").groupBy("_k").agg(F.count("*").alias("_n"))
     nulls = counted.where(F.col("_k").isNull())
     repeated = counted.where(F.col("_k").isNotNull() & (F.col("_n") > 1))
     return union_all([
@@ -95,7 +95,7 @@ def types(lines: DataFrame, entity: str, fields: tuple[str, ...]) -> DataFrame:
 
 def unique(batch_ids: DataFrame, stored_ids: DataFrame, entity: str, field: str) -> DataFrame:
     """Ids repeated within the batch (with their row count) and batch ids already stored."""
-    counted = batch_ids.groupBy("_id").agg(F.count("*").alias("_n"))
+    counted = spread(batch_ids, "_id").groupBy("_id").agg(F.count("*").alias("_n"))
     in_batch = counted.where(F.col("_n") > 1)
     in_graph = counted.select("_id").join(stored_ids.select(F.col("_sid").alias("_id")), "_id", "left_semi")
     return union_all([

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from graphload.functions.parse import parse_int64
 from graphload.operators import constraints as cs
+from graphload.operators.build import spread
 from graphload.operators.paging import global_row_number
 from graphload.session import scratch_dir
 from graphload.sources.dropped_files import (
@@ -93,9 +94,10 @@ def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def type_violations(t: Tables) -> DataFrame:
+    lines = lambda table: distinct_lines(spread(table, "file", "line"))
     return cs.union_all([
-        cs.types(distinct_lines(t.invoice_csv), "invoice_csv", ("no", "date", "pos")),
-        cs.types(distinct_lines(t.item_csv), "item_csv", ("no", "id", "quantity", "price")),
+        cs.types(lines(t.invoice_csv), "invoice_csv", ("no", "date", "pos")),
+        cs.types(lines(t.item_csv), "item_csv", ("no", "id", "quantity", "price")),
     ])
 
 

@@ -78,7 +78,7 @@ def repair_item_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     # Edges without an item meet none below.
     held = t.belongs_to.join(t.invoices.select(F.col("id").alias("invoice_id")), "invoice_id", "left_semi")
-    edges = spread(held.select("item_id", "invoice_id", "date"), "item_id", t.belongs_to.count()).distinct()
+    edges = spread(held.select("item_id", "invoice_id", "date"), "item_id", rows=t.belongs_to.count()).distinct()
     checkpoint_root(spark)
     owned = owned_items(t.invoices, t.invoice_items, edges).checkpoint()
     unresolved = F.col("owner").isNull()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from graphload.operators import build, changelog
 from graphload.operators.build import spread
-from graphload.plans import aggregates, changes, checks, pages, reads
+from graphload.plans import aggregates, changes, checks, files, pages, reads
 from graphload.sources.dropped_files import INVOICE_FILE_HEADER, read_csv_text
 
 JVM_ONLY = [
@@ -130,6 +130,17 @@ def test_number_of_parts_follows_the_rows(spark, query, monkeypatch):
     assert f", {-(-edges // 100)}), REPARTITION_BY_NUM" in plan
 
 
+def test_dropped_lines_are_checked_in_parts_by_rows(spark, monkeypatch):
+    """Lines and keys are dealt into more parts, not larger ones, before they are grouped."""
+    monkeypatch.setattr(build, "PART_ROWS", 10)
+    plan = _plan(files.drop_violation_report(spark, tables_dir("sf0.001")))
+    for table, keys in (("invoice_csv", ("file#", "_k#", "_id#")), ("item_csv", ("file#", "_k#"))):
+        parts = -(-spark.read.parquet(f"{tables_dir('sf0.001')}/{table}.parquet").count() // 10)
+        for key in keys:
+            assert re.search(rf"Exchange hashpartitioning\({key}\d+L?.*, \d+\), REPARTITION_BY_NUM", plan), (table, key)
+        assert f", {parts}), REPARTITION_BY_NUM" in plan, table
+
+
 def test_matched_edges_stay_in_parts_by_rows(spark, monkeypatch):
     monkeypatch.setattr(build, "PART_ROWS", 100)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
