@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from conftest import norm, tables_dir
@@ -14,7 +15,7 @@ from graphload.plans import deliveries, reload
 from graphload.plans.load import run_load
 from graphload.sources import graph_layers, graph_store
 from graphload.sources.dropped_files import load_invoice_lines, load_item_lines
-from graphload.sources.tables import Tables
+from graphload.sources.tables import SOURCE_SCHEMAS, Tables
 
 
 def contents(graph):
@@ -106,9 +107,9 @@ def test_edges_of_a_load_come_from_its_stored_items(spark, tmp_path, monkeypatch
         return write(df, folder)
 
     monkeypatch.setattr(graph_store, "write_attempt", noted)
-    t = Tables(spark, tables_dir("sf0.001"))
-    run_load(spark, t.invoices, t.invoice_items, str(tmp_path / "graph"))
+    invoices = spark.createDataFrame([(1, None, "P01"), (2, None, None)], SOURCE_SCHEMAS["invoices"])
+    items = [(10, 1, 2.0, Decimal(1)), (11, 1, 3.0, Decimal(1)), (12, 2, None, Decimal(1)), (13, None, 1.0, Decimal(1))]
+    run_load(spark, invoices, spark.createDataFrame(items, SOURCE_SCHEMAS["invoice_items"]), str(tmp_path / "graph"))
     assert "Join" in plans["InvoiceItem"] and "Join" not in plans["BELONGS_TO"]
     graph = graph_store.read_graph(spark, str(tmp_path / "graph"))
-    ends = {(r["src"], r["dst"]) for r in graph.belongs_to.collect()}
-    assert ends == {(r["_nid"], r["invoiceId"]) for r in graph.items.collect()} and ends
+    assert sorted(map(tuple, graph.belongs_to.collect())) == [("10", "1", None), ("11", "1", None)]

@@ -13,6 +13,7 @@ from graphload.operators import build, changelog
 from graphload.operators.build import spread
 from graphload.plans import aggregates, changes, checks, files, pages, reads
 from graphload.sources.dropped_files import INVOICE_FILE_HEADER, read_csv_text
+from graphload.sources.tables import SOURCE_SCHEMAS
 
 JVM_ONLY = [
     reads.filter_items_some, reads.filter_items_none, reads.filter_items_all, reads.filter_items_single,
@@ -130,15 +131,17 @@ def test_number_of_parts_follows_the_rows(spark, query, monkeypatch):
     assert f", {-(-edges // 100)}), REPARTITION_BY_NUM" in plan
 
 
-def test_dropped_lines_are_checked_in_parts_by_rows(spark, monkeypatch):
+def test_dropped_lines_are_checked_in_parts_by_rows(spark, tmp_path, monkeypatch):
     """Lines and keys are dealt into more parts, not larger ones, before they are grouped."""
     monkeypatch.setattr(build, "PART_ROWS", 10)
-    plan = _plan(files.drop_violation_report(spark, tables_dir("sf0.001")))
-    for table, keys in (("invoice_csv", ("file#", "_k#", "_id#")), ("item_csv", ("file#", "_k#"))):
-        parts = -(-spark.read.parquet(f"{tables_dir('sf0.001')}/{table}.parquet").count() // 10)
-        for key in keys:
-            assert re.search(rf"Exchange hashpartitioning\({key}\d+L?.*, \d+\), REPARTITION_BY_NUM", plan), (table, key)
-        assert f", {parts}), REPARTITION_BY_NUM" in plan, table
+    for table, rows in (("invoice_csv", 200), ("item_csv", 300), ("invoices", 1)):
+        schema = SOURCE_SCHEMAS[table]
+        values = [F.col("id").cast(f.dataType).alias(f.name) if f.dataType.typeName() != "date" else F.lit(None).cast("date").alias(f.name) for f in schema]
+        spark.range(rows).select(*values).write.parquet(f"{tmp_path}/{table}.parquet")
+    report = files.drop_violation_report(spark, str(tmp_path))
+    for key, parts in (("file", 20), ("_k", 20), ("_id", 20), ("file", 30), ("_k", 30)):
+        assert re.search(rf"Exchange hashpartitioning\({key}#\d+L?.*, {parts}\), REPARTITION_BY_NUM", _plan(report)), (key, parts)
+    assert {tuple(r) for r in report.collect()} == {("invoice_csv", "type", "date", 200), ("Invoice", "unique_graph", "id", 1)}
 
 
 def test_matched_edges_stay_in_parts_by_rows(spark, monkeypatch):
